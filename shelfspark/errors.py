@@ -5,6 +5,10 @@ class ShelfsparkError(Exception):
     """Base of all errors raised on purpose by this library."""
 
 
+class SettingError(ShelfsparkError, ValueError):
+    """A job was given a setting that makes no sense."""
+
+
 class CatalogError(ShelfsparkError):
     """The term catalog, its categories or the rules in force are invalid."""
 

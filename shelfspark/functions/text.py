@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from shelfspark.functions import ColumnOrName
 
 _WHITE_SPACE = r"(?U)\s+"
-_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 _NOT_ALPHANUMERIC = "[^a-z0-9]+"
 
+# The characters with Unicode's White_Space property, which the pattern above matches too.
+_WHITE_SPACE_CHARACTERS = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def or_blank(text: ColumnOrName) -> Column:
     """The text, with null read as the empty string."""
@@ -22,7 +27,7 @@ def or_empty(texts: ColumnOrName) -> Column:
 
 def trim_white_space(text: ColumnOrName) -> Column:
     """Remove all Unicode white space at both ends, where ``trim`` removes only spaces."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE_CHARACTERS))
 
 
 def fold_term(term: ColumnOrName) -> Column:
@@ -74,7 +79,8 @@ def strip_phrases(normalized: Column, pattern: Column) -> Column:
 
     A match uses up the spaces around it, so of two adjacent phrases only the first goes.
     """
-    return F.coalesce(F.regexp_replace(normalized, pattern, F.lit(" ")), normalized)
+    stripped = F.regexp_replace(normalized, pattern, F.lit(" "))
+    return F.when(pattern.isNull(), normalized).otherwise(stripped)
 
 
 def split_categories(categories: ColumnOrName) -> Column:

@@ -5,7 +5,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.jobs.loading import LOADED_LOG, LoadReport, OnEmpty, log_rows, not_yet_loaded, report_rows
+from shelfspark.jobs.loading import (
+    LOADED_LOG,
+    LoadReport,
+    OnEmpty,
+    log_rows,
+    not_yet_loaded,
+    report_rows,
+)
 from shelfspark.operators.basket import basket_runs, basket_snapshot, nest_payloads
 from shelfspark.operators.responses import BASKET, of_feed
 from shelfspark.scratch import materialize, materialize_measured
@@ -29,7 +36,9 @@ def load_basket_snapshots(
     """
     table = Table(responses.sparkSession, table_path, BASKET_SNAPSHOTS)
     new = not_yet_loaded(of_feed(responses, BASKET), table, "run_id")
-    run_ids, span = materialize_measured(new.select("run_id").distinct(), low=F.min("run_id"), high=F.max("run_id"))
+    run_ids, span = materialize_measured(
+        new.select("run_id").distinct(), low=F.min("run_id"), high=F.max("run_id")
+    )
     new_details = details.where(F.col("run_id").between(span["low"], span["high"]))
     snapshot = materialize(basket_snapshot(new, new_details, tracked))
 
@@ -41,7 +50,8 @@ def load_basket_snapshots(
     log_rows(logging.INFO, "basket run {run_id}: {records} records", runs)
     incomplete = runs.where(F.size("missing_items") > 0)
     log_rows(logging.WARNING, "basket run {run_id} has no hit for {missing_items}", incomplete)
-    errors = log_rows(logging.ERROR, "basket run {run_id} has no hit at all", runs.where(F.col("records") == 0))
+    empty = runs.where(F.col("records") == 0)
+    errors = log_rows(logging.ERROR, "basket run {run_id} has no hit at all", empty)
     report_rows(rows, table, on_empty)
     return snapshot, LoadReport(rows, runs, errors)
 
@@ -50,4 +60,5 @@ def archive_snapshot(snapshot: DataFrame, archive_path: str) -> int:
     """Append the runs that it lacks to a JSON Lines archive with one folder per UTC day."""
     archive = Table(snapshot.sparkSession, archive_path, BASKET_ARCHIVE)
     new = not_yet_loaded(snapshot, archive, "run_id")
-    return archive.append(nest_payloads(new).drop("run_id"), logs={LOADED_LOG: new.select("run_id").distinct()})
+    run_ids = new.select("run_id").distinct()
+    return archive.append(nest_payloads(new).drop("run_id"), logs={LOADED_LOG: run_ids})

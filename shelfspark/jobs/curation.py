@@ -19,7 +19,12 @@ LOOKBACK_DAYS = 14
 
 
 def curate(
-    hits: DataFrame, catalog: Catalog, table_path: str, *, nulls_match: bool = False, change: str | None = None
+    hits: DataFrame,
+    catalog: Catalog,
+    table_path: str,
+    *,
+    nulls_match: bool = False,
+    change: str | None = None,
 ) -> int:
     """Merge the curated form of ``hits`` into the table, and return the number of rows merged.
 
@@ -37,7 +42,12 @@ def curate(
 
 
 def run_daily_search(
-    responses: DataFrame, catalog: Catalog, raw_path: str, curated_path: str, *, nulls_match: bool = False
+    responses: DataFrame,
+    catalog: Catalog,
+    raw_path: str,
+    curated_path: str,
+    *,
+    nulls_match: bool = False,
 ) -> LoadReport:
     """The scheduled job: load newly landed searches, then curate the whole raw table.
 

@@ -15,22 +15,33 @@ from shelfspark.sources.layouts import LOCATIONS, PRODUCTS, Layout
 from shelfspark.sources.tables import Table
 
 
-def load_products(hits: DataFrame, table_path: str, *, strict: bool = False, change: str | None = None) -> LoadReport:
+def load_products(
+    hits: DataFrame, table_path: str, *, strict: bool = False, change: str | None = None
+) -> LoadReport:
     """Replay the hits' kept payloads into the product table. See :func:`append_conformed`."""
     conformed = conform_table(replay_payloads(hits), PRODUCTS.schema)
     return append_conformed(conformed, table_path, PRODUCTS, strict=strict, change=change)
 
 
-def load_locations(stores: DataFrame, table_path: str, *, strict: bool = False, change: str | None = None) -> LoadReport:
+def load_locations(
+    stores: DataFrame, table_path: str, *, strict: bool = False, change: str | None = None
+) -> LoadReport:
     """Append fetched store records to the location table. See :func:`append_conformed`."""
-    records = stores.select("snapshot_ts", "location_id", "raw_payload", F.lit("locations").alias("source"))
+    records = stores.select(
+        "snapshot_ts", "location_id", "raw_payload", F.lit("locations").alias("source")
+    )
     problem = F.coalesce("problem", F.when(~is_json("raw_payload"), "invalid_json"))
     conformed = conform_table(records, LOCATIONS.schema).withColumn("problem", problem)
     return append_conformed(conformed, table_path, LOCATIONS, strict=strict, change=change)
 
 
 def append_conformed(
-    conformed: DataFrame, table_path: str, layout: Layout, *, strict: bool = False, change: str | None = None
+    conformed: DataFrame,
+    table_path: str,
+    layout: Layout,
+    *,
+    strict: bool = False,
+    change: str | None = None,
 ) -> LoadReport:
     """Append the rows without a ``problem``, and set the others aside in the ``rejected`` log.
 
@@ -41,13 +52,17 @@ def append_conformed(
         LoadError: if ``strict`` and any row is rejected. Nothing is written then.
     """
     is_rejected = F.col("problem").isNotNull()
-    rejected, found = materialize_measured(conformed.where(is_rejected), rows=F.count("*"), example=F.min("problem"))
-    if strict and found["rows"]:
-        raise LoadError(f"{found['rows']} rows do not fit the table, such as by {found['example']}")
+    conformed, found = materialize_measured(
+        conformed, rejected=F.count("problem"), example=F.min("problem")
+    )
+    if strict and found["rejected"]:
+        raise LoadError(f"{found['rejected']} rows break a rule, such as {found['example']}")
 
     table = Table(conformed.sparkSession, table_path, layout)
-    valid = conformed.where(~is_rejected).drop("problem")
+    valid, rejected = conformed.where(~is_rejected).drop("problem"), conformed.where(is_rejected)
     rows = table.append(valid, logs={REJECTED_LOG: rejected}, change=change)
-    log_rows(logging.WARNING, "rejected {count} rows: {problem}", rejected.groupBy("problem").count())
+    log_rows(
+        logging.WARNING, "rejected {count} rows: {problem}", rejected.groupBy("problem").count()
+    )
     report_rows(rows, table, "pass")
     return LoadReport(rows, rejected)

@@ -8,15 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.errors import CatalogError, ShelfsparkError
+from shelfspark.errors import CatalogError, SettingError
 from shelfspark.jobs.loading import log_rows
 from shelfspark.models.match_judge import MatchJudge, area_under_curve, split_by_time
-from shelfspark.operators.coverage import coverage_report, coverage_summary, list_terms, term_presence
+from shelfspark.operators.coverage import (
+    coverage_report,
+    coverage_summary,
+    list_terms,
+    term_presence,
+)
 from shelfspark.operators.judging import RETRY_WAITS, Judge, classify_batches, pack_batches
 from shelfspark.operators.sampling import BATCH_SIZE, LIMIT_PER_TERM, audit_sample
 from shelfspark.operators.verdicts import judge_batch_outcomes, reconcile_verdicts
 from shelfspark.scratch import materialize, materialize_measured
 from shelfspark.sources.files import dated_folder, write_report
+from shelfspark.sources.folders import Folder
 from shelfspark.sources.layouts import JUDGE_CALLS
 from shelfspark.sources.tables import Table
 
@@ -35,7 +41,9 @@ class AuditReport:
     empty_terms: int
 
 
-def check_coverage(buckets: DataFrame, hits: DataFrame, curated: DataFrame, limit: int = 500) -> DataFrame:
+def check_coverage(
+    buckets: DataFrame, hits: DataFrame, curated: DataFrame, limit: int = 500
+) -> DataFrame:
     """Log the coverage counts and the start of the lost and never-collected lists.
 
     Returns the status of every catalog term.
@@ -75,9 +83,11 @@ def audit(
     Args:
         terms: the result of :func:`select_audit_terms`.
     """
-    if terms.isEmpty():
-        raise ShelfsparkError("there is no term to audit")
     run_time = run_time or datetime.datetime.now(datetime.UTC)
+    folder = dated_folder(output_root, run_time)
+    if Folder(curated.sparkSession, folder).exists():
+        raise SettingError(f"the audit of {run_time.isoformat()} is already complete in {folder}")
+    log.info("starting the audit of %s", run_time.isoformat(timespec="seconds"))
     audit_id = int(run_time.timestamp())
     call_log = Table(curated.sparkSession, f"{output_root}/judge_calls", JUDGE_CALLS)
 
@@ -85,11 +95,14 @@ def audit(
     if not call_log.is_new():
         answered = judge_batch_outcomes(call_log.read([audit_id])).where("answered")
         batches = batches.join(answered, ["search_term", "batch_no"], "left_anti")
-    call_log.append(classify_batches(batches, judge, audit_id, retry_waits=retry_waits, concurrency=concurrency))
+    call_log.append(
+        classify_batches(batches, judge, audit_id, retry_waits=retry_waits, concurrency=concurrency)
+    )
 
     verdicts = reconcile_verdicts(call_log.read([audit_id])).select(*AUDIT_COLUMNS)
-    verdicts, total = materialize_measured(verdicts.orderBy("search_term", "idx"), rows=F.count("*"))
-    folder = dated_folder(output_root, run_time)
+    verdicts, total = materialize_measured(
+        verdicts.orderBy("search_term", "idx"), rows=F.count("*")
+    )
     write_report(verdicts, folder)
     empty_terms = terms.subtract(verdicts.select("search_term").distinct()).count()
     log.info("wrote %d verdicts to %s; %d terms had no rows", total["rows"], folder, empty_terms)

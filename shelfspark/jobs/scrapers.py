@@ -5,12 +5,29 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.jobs.loading import LOADED_LOG, LoadReport, OnEmpty, log_rows, not_yet_loaded, report_rows
+from shelfspark.jobs.loading import (
+    LOADED_LOG,
+    LoadReport,
+    OnEmpty,
+    log_rows,
+    not_yet_loaded,
+    report_rows,
+)
 from shelfspark.operators.catalog import Catalog, build_term_map
 from shelfspark.operators.collection import pending_collections, skipped_polls
-from shelfspark.operators.listings import conform_scraped, curate_scraped_listings, requested_listings
+from shelfspark.operators.listings import (
+    conform_scraped,
+    curate_scraped_listings,
+    requested_listings,
+)
 from shelfspark.scratch import materialize
-from shelfspark.sources.layouts import CURATED_LISTINGS, ISSUED_REQUESTS, LISTING_KEY, REQUEST_KEY, SCRAPED_LISTINGS
+from shelfspark.sources.layouts import (
+    CURATED_LISTINGS,
+    ISSUED_REQUESTS,
+    LISTING_KEY,
+    REQUEST_KEY,
+    SCRAPED_LISTINGS,
+)
 from shelfspark.sources.tables import Table
 
 
@@ -19,7 +36,9 @@ def issue_collections(polls: DataFrame, records: DataFrame, issued_path: str) ->
     issued = Table(polls.sparkSession, issued_path, ISSUED_REQUESTS)
     new = materialize(not_yet_issued(pending_collections(polls, records), issued))
     issued.append(new)
-    log_rows(logging.WARNING, "skipped {retailer}: no zip codes in {polls} polls", skipped_polls(polls))
+    log_rows(
+        logging.WARNING, "skipped {retailer}: no zip codes in {polls} polls", skipped_polls(polls)
+    )
     return new
 
 

@@ -20,13 +20,20 @@ from shelfspark.jobs.loading import (
 )
 from shelfspark.operators.responses import BROAD, SPEC, bad_responses, broad_hits, of_feed
 from shelfspark.operators.runs import EMPTY, with_outcome
-from shelfspark.operators.specs import ACCEPTED, filter_by_spec, flatten_spec_products, verdict_counts
+from shelfspark.operators.specs import (
+    ACCEPTED,
+    filter_by_spec,
+    flatten_spec_products,
+    verdict_counts,
+)
 from shelfspark.scratch import as_lookup, materialize
 from shelfspark.sources.layouts import SEARCH_HITS, SPEC_HITS
 from shelfspark.sources.tables import Table
 
 
-def load_search_hits(responses: DataFrame, table_path: str, *, on_empty: OnEmpty = "pass") -> LoadReport:
+def load_search_hits(
+    responses: DataFrame, table_path: str, *, on_empty: OnEmpty = "pass"
+) -> LoadReport:
     """Append the hits of new broad responses to the raw hit table, repeats included.
 
     A run with a client error or an unreadable body loads nothing. The report's details are those
@@ -54,7 +61,8 @@ def load_spec_hits(
     new = not_yet_loaded(of_feed(responses, SPEC), table, "response_id")
     bad = materialize(bad_responses(new))
     failed_runs = _failed_runs(bad, table)
-    judged = materialize(filter_by_spec(new.join(failed_runs, "run_id", "left_anti"), tracked).drop("raw"))
+    sound = new.join(failed_runs, "run_id", "left_anti")
+    judged = materialize(filter_by_spec(sound, tracked).drop("raw"))
     accepted = flatten_spec_products(judged.where(F.col("verdict") == ACCEPTED))
     rows = table.append(accepted, logs=_logs(new, bad))
 

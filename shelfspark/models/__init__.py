@@ -14,5 +14,5 @@ def in_last_week(date: Column, latest: Column) -> Column:
 
 
 def tagged(values: ColumnOrName, *tags: Column) -> Column:
-    """Prefix each value of a list, so that equal words in different roles are different features."""
+    """Prefix each value of a list, so that one word in two roles makes two features."""
     return F.transform(values, lambda value: F.concat_ws("|", *tags, value))

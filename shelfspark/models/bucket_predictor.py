@@ -1,42 +1,44 @@
 """Guessing a product's bucket from its name, for products that come without a usable shelf."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.rules import match_category
-from shelfspark.functions.text import normalize_text, tokenize
+from shelfspark.functions.text import normalize_text, or_empty, tokenize
 from shelfspark.models import in_last_week
-from shelfspark.operators.common.columns import with_costly_column
+from shelfspark.operators.common.expand import repeat_for_each
+from shelfspark.operators.common.ranking import first_per_key
 from shelfspark.operators.curation import latest_date
 from shelfspark.operators.products import described
-from shelfspark.scratch import materialize_measured
+from shelfspark.scratch import as_lookup, materialize
 
-FEATURES = 1 << 16
+# A word counts as if it had also been seen this often in other buckets, so rare words say little.
+WORD_PRIOR = 2
 
 
 def with_known_buckets(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the sorted ``known_buckets``: those whose category check the product would pass."""
-    expectations = (
-        categories.where(F.col("expected_category") != "")
-        .select(F.struct("bucket_key", normalize_text("expected_category").alias("expected")).alias("entry"))
-        .select(F.sort_array(F.collect_list("entry")))
-        .scalar()
+    expectations = categories.where(F.col("expected_category") != "").select(
+        "bucket_key", normalize_text("expected_category").alias("expected")
+    )
+    shelved = products.withColumn("shelf", normalize_text("categories"))
+    buckets_of_shelf = (
+        repeat_for_each(shelved.select("shelf").distinct(), expectations)
+        .where(match_category(F.col("shelf"), F.col("expected")))
+        .groupBy("shelf")
+        .agg(F.sort_array(F.collect_list("bucket_key")).alias("known_buckets"))
     )
-    met = F.filter("expectations", lambda entry: match_category(F.col("shelf"), entry["expected"]))
     return (
-        with_costly_column(products.withColumn("expectations", expectations), "shelf", normalize_text("categories"))
-        .withColumn("known_buckets", met["bucket_key"])
-        .drop("expectations", "shelf")
+        shelved.join(as_lookup(buckets_of_shelf), "shelf", "left")
+        .withColumn("known_buckets", or_empty("known_buckets"))
+        .drop("shelf")
     )
 
 
-def predict_missing_category(hits: DataFrame, categories: DataFrame, features: int = FEATURES) -> DataFrame:
+def predict_missing_category(hits: DataFrame, categories: DataFrame) -> DataFrame:
     """A ``predicted_bucket`` for every product that is new in the last week or has no known one.
 
-    A naive Bayes model learns from the descriptions of the other products. New products that do
+    The model learns from the descriptions of the other products. New products that do
     have ``known_buckets`` show how well it does. With nothing to learn from, it predicts null.
     """
     age = F.struct(-F.unix_micros("ingestion_ts"), "raw", "description", "categories")
@@ -52,27 +54,38 @@ def predict_missing_category(hits: DataFrame, categories: DataFrame, features: i
         )
     )
     teaches = ~F.col("is_new") & (F.size("known_buckets") > 0)
-    products, counted = materialize_measured(
-        with_known_buckets(latest, categories).withColumn("words", tokenize("description")),
-        examples=F.count_if(teaches),
-    )
-    wanted = products.where(~teaches)
-    if counted["examples"]:
-        examples = products.where(teaches).withColumn("bucket_key", F.explode("known_buckets"))
-        predicted = _classify(examples, wanted, features)
-    else:
-        predicted = wanted.withColumn("predicted_bucket", F.lit(None).cast("string"))
+    words = F.array_distinct(tokenize("description"))
+    products = with_known_buckets(materialize(latest.withColumn("words", words)), categories)
+    predicted = _vote(products.where(teaches), products.where(~teaches))
     return predicted.select("product_id", "description", "known_buckets", "predicted_bucket")
 
 
-def _classify(examples: DataFrame, products: DataFrame, features: int) -> DataFrame:
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="bucket_key", outputCol="label"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
-            NaiveBayes(smoothing=0.03),
-        ]
-    ).fit(examples)
-    buckets, hashing, classifier = model.stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_bucket", labels=buckets.labels)
-    return naming.transform(classifier.transform(hashing.transform(products)))
+def _vote(examples: DataFrame, products: DataFrame) -> DataFrame:
+    """Let each word of a name vote for the buckets in which the examples have it.
+
+    A vote is the cube of the word's share in that bucket. So one word such as "kefir" outvotes
+    the brand and advertising words that are spread over all buckets. Without any known word, the
+    largest bucket wins.
+    """
+    seen = examples.withColumn("word", F.explode("words"))
+    totals = seen.groupBy("word").agg(F.count("*").alias("total"))
+    share = F.col("count") / (F.col("total") + WORD_PRIOR)
+    votes = (
+        seen.select("word", F.explode("known_buckets").alias("bucket_key"))
+        .groupBy("word", "bucket_key")
+        .count()
+        .join(totals, "word")
+        .select("word", "bucket_key", (share**3).cast("decimal(18, 15)").alias("vote"))
+    )
+    tally = (
+        products.select("product_id", F.explode("words").alias("word"))
+        .join(as_lookup(votes), "word")
+        .groupBy("product_id", "bucket_key")
+        .agg(F.sum("vote").alias("votes"))
+    )
+    winners = first_per_key(tally, ["product_id"], [F.desc("votes"), "bucket_key"])
+    buckets = examples.select(F.explode("known_buckets").alias("bucket"))
+    largest = buckets.select(F.mode("bucket", deterministic=True)).scalar()
+    return products.join(winners, "product_id", "left").withColumn(
+        "predicted_bucket", F.coalesce("bucket_key", largest)
+    )

@@ -37,9 +37,11 @@ class MatchJudge:
         Repeated reviews of a case add to its weight.
         """
         clear = as_cases(labels.where(F.col("label").isin(PASS, FAIL)))
-        counts = clear.groupBy(*CASE_KEY, (F.col("label") == PASS).cast("bigint").alias("passed")).count()
-        # One blank case per label keeps the fit defined even if reviews lack that label.
-        prior = labels.sparkSession.range(0, 2, 1, 1).select(*[F.lit("")] * len(CASE_KEY), "id", F.lit(1))
+        passed = (F.col("label") == PASS).cast("bigint").alias("passed")
+        counts = clear.groupBy(*CASE_KEY, passed).count()
+        # One blank case per label keeps the fit defined even if the reviews lack that label.
+        blank_case = [F.lit("") for _ in CASE_KEY]
+        prior = labels.sparkSession.range(2, numPartitions=1).select(*blank_case, "id", F.lit(1))
         learner = LogisticRegression(
             labelCol="passed", weightCol="count", regParam=3e-4, standardization=False, maxIter=25
         )
@@ -66,7 +68,9 @@ def split_by_time(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def area_under_curve(scored: DataFrame) -> float:
     """The area under the ROC curve of scored reviews."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="pass_probability", labelCol="passed")
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="pass_probability", labelCol="passed"
+    )
     return evaluator.evaluate(scored.withColumn("passed", (F.col("label") == PASS).cast("double")))
 
 
@@ -86,14 +90,25 @@ def rank_suspect_matches(
     scored = judge.score(unreviewed.withColumn("search_term", F.col("term")))
     order = ["pass_probability", F.desc("curated_rows"), "description", "categories"]
     return top_per_key(scored, ["term"], order, top).select(
-        "term", "place", "description", "categories", "pass_probability", "predicted_label", "curated_rows", "stores"
+        "term",
+        "place",
+        "description",
+        "categories",
+        "pass_probability",
+        "predicted_label",
+        "curated_rows",
+        "stores",
     )
 
 
 def _with_features(cases: DataFrame, features: int) -> DataFrame:
     text, noun, cover = F.col("text"), F.col("noun"), F.col("cover")
     parts = with_costly_column(cases, "text", normalize_text("description")).withColumns(
-        {"tokens": tokenize("term"), "words": split_words(text), "shelves": split_categories("categories")}
+        {
+            "tokens": tokenize("term"),
+            "words": split_words(text),
+            "shelves": split_categories("categories"),
+        }
     )
     absent = F.size(F.filter("tokens", lambda token: ~text.contains(token)))
     not_whole = F.size(F.array_except("tokens", "words"))

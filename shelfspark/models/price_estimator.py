@@ -38,28 +38,24 @@ def estimate_missing_prices(hits: DataFrame, features: int = FEATURES) -> DataFr
     is_recent = in_last_week(F.col("snapshot_date"), latest)
     identified = hits.where(F.col("product_id").isNotNull())
     daily = materialize(_daily_log_prices(identified))
-
     earlier = daily.where(~is_recent & F.col("log_price").isNotNull())
-    usual = exact_medians(earlier, ["product_id"], "log_price").select("product_id", F.col("median").alias("usual"))
-    products = _with_expected_price(_with_features(identified, features).join(usual, "product_id", "left"))
 
-    deviation = F.col("log_price") - F.col("expected")
-    plausible = F.abs(deviation) <= MAX_LOG_DEVIATION
-    last_seen = first_per_key(earlier.join(products, "product_id"), SERIES, [plausible.desc(), F.desc("snapshot_date")])
-    last_seen = materialize(
-        last_seen.select(*SERIES, F.col("log_price").alias("last"), F.when(plausible, deviation).alias("deviation"))
-    )
-    levels = last_seen.groupBy("location_id").agg(
-        (F.sum("deviation") / (F.count("deviation") + STORE_PRIOR)).alias("level")
-    )
+    products = as_lookup(_expected_prices(_product_features(identified, features), earlier))
+    last_prices = materialize(_last_prices(earlier.join(products, "product_id")))
+    level = F.sum("deviation") / (F.count("deviation") + STORE_PRIOR)
+    stores = as_lookup(last_prices.groupBy("location_id").agg(level.alias("level")))
 
-    history = F.when(F.col("last").isNotNull(), "store").when(F.col("has_history"), "product").otherwise("none")
+    history = (
+        F.when(F.col("last").isNotNull(), "store")
+        .when(F.col("median").isNotNull(), "product")
+        .otherwise("none")
+    )
     estimate = F.coalesce("last", F.col("expected") + F.coalesce("level", F.lit(0.0)))
     return (
         daily.where(is_recent)
         .join(products, "product_id")
-        .join(as_lookup(levels), "location_id", "left")
-        .join(last_seen, list(SERIES), "left")
+        .join(stores, "location_id", "left")
+        .join(last_prices, list(SERIES), "left")
         .select(
             *SERIES_DAY,
             history.alias("history"),
@@ -76,12 +72,12 @@ def _daily_log_prices(hits: DataFrame) -> DataFrame:
     return daily.select(*SERIES_DAY, "price", F.ln("price").alias("log_price"))
 
 
-def _with_features(hits: DataFrame, features: int) -> DataFrame:
+def _product_features(hits: DataFrame, features: int) -> DataFrame:
     """Each product's hashed attributes, from its latest hit that has a description."""
     attributes = ["description", "brand", "categories", "size"]
     order = [F.col("description").isNull(), F.desc("ingestion_ts"), *attributes]
-    latest = first_per_key(hits, ["product_id"], order)
-    sized = with_costly_column(latest.withColumn("size", tidy_label("size")), "pack", pack_size(F.col("size")))
+    latest = first_per_key(hits, ["product_id"], order).withColumn("size", tidy_label("size"))
+    sized = with_costly_column(latest, "pack", pack_size(F.col("size")))
     magnitude = F.concat_ws(" ", "pack.base_unit", F.round(F.log2("pack.quantity")))
     clues = F.concat(
         tagged(F.array_except(tokenize("description"), tokenize("brand")), F.lit("word")),
@@ -93,19 +89,27 @@ def _with_features(hits: DataFrame, features: int) -> DataFrame:
     return hashing.transform(sized.withColumn("clues", clues)).select("product_id", "features")
 
 
-def _with_expected_price(products: DataFrame) -> DataFrame:
-    """A lookup of each product's ``expected`` log price: its usual one, or else the regression's."""
-    products, seen = materialize_measured(products, low=F.min("usual"), high=F.max("usual"))
+def _expected_prices(products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each product's ``expected`` log price: its ``median``, or without one the regression's."""
+    medians = exact_medians(prices, ["product_id"], "log_price")
+    products, seen = materialize_measured(
+        products.join(medians, "product_id", "left"), low=F.min("median"), high=F.max("median")
+    )
     if seen["low"] == seen["high"]:
         guess = F.lit(seen["low"] or 0.0)
     else:
-        learner = LinearRegression(labelCol="usual", regParam=1e-3, standardization=False, solver="l-bfgs", maxIter=25)
-        products = learner.fit(products.where(F.col("usual").isNotNull())).transform(products)
-        guess = F.least(F.greatest("prediction", F.lit(seen["low"])), F.lit(seen["high"]))
-    return as_lookup(
-        products.select(
-            "product_id",
-            F.col("usual").isNotNull().alias("has_history"),
-            F.coalesce("usual", guess).alias("expected"),
+        learner = LinearRegression(
+            labelCol="median", regParam=1e-3, standardization=False, solver="l-bfgs", maxIter=25
         )
+        products = learner.fit(products.where(F.col("median").isNotNull())).transform(products)
+        guess = F.least(F.greatest("prediction", F.lit(seen["low"])), F.lit(seen["high"]))
+    return products.select("product_id", "median", F.coalesce("median", guess).alias("expected"))
+
+
+def _last_prices(prices: DataFrame) -> DataFrame:
+    """Per store and product, the ``last`` log price and its ``deviation`` from the expected one."""
+    deviation = F.col("log_price") - F.col("expected")
+    plausible = F.abs(deviation) <= MAX_LOG_DEVIATION
+    return first_per_key(prices, SERIES, [plausible.desc(), F.desc("snapshot_date")]).select(
+        *SERIES, F.col("log_price").alias("last"), F.when(plausible, deviation).alias("deviation")
     )

@@ -1,20 +1,17 @@
-"""Splitting a general term's products into comparable variants, which suggest narrower terms.
-
-Every term gets its own k-means clustering, but all terms share each Spark job. Products stay
-where they are; only the few centres per term move.
-"""
+"""Splitting a general term's products into comparable variants, which suggest narrower terms."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.amounts import UNITS, pack_size, tidy_label
-from shelfspark.functions.text import or_empty, tokenize
+from shelfspark.functions.text import tokenize
 from shelfspark.operators.catalog import assign_term_buckets
+from shelfspark.operators.common.clustering import cluster_centres, refine_clusters
 from shelfspark.operators.common.columns import with_costly_column
 from shelfspark.operators.common.ranking import top_per_key
 from shelfspark.operators.curation import with_term
 from shelfspark.operators.products import described
-from shelfspark.scratch import as_lookup, broadcast_if_small, materialize, materialize_measured, total_bytes
+from shelfspark.scratch import as_lookup, materialize
 
 # A product is a point with a coordinate per telling word, then its size and its price.
 VOCABULARY = 12
@@ -23,9 +20,12 @@ DIMENSIONS = VOCABULARY + 2
 # One standard deviation of size or price counts for this much of a word.
 NUMBER_WEIGHT = 0.35
 
+_PRODUCT = ("term", "product_id", "description", "size", "price")
+_NUMBERS = ("log_size", "log_price")
+
 
 def product_variant_clusters(
-    curated: DataFrame, buckets: DataFrame, max_clusters: int = 6, max_iterations: int = 20
+    curated: DataFrame, buckets: DataFrame, max_variants: int = 6
 ) -> DataFrame:
     """Assign each curated product of a breadth term to a variant by its name, size and price.
 
@@ -34,38 +34,24 @@ def product_variant_clusters(
     ``in_catalog`` says whether that narrower term is searched for already.
     """
     terms = materialize(assign_term_buckets(buckets))
-    products = materialize(_products(curated, terms.where(F.col("tier") == "breadth").select("term")))
-    profiles = materialize(_term_profiles(products))
-    points = materialize(_as_points(products, profiles))
-    clustered = materialize(_k_means(points, min(max_clusters, VOCABULARY), max_iterations))
+    general = terms.where(F.col("tier") == "breadth").select("term")
+    products = materialize(_products(curated, general))
+    profiles = as_lookup(_term_profiles(products))
 
-    word_shares = F.slice("centre", 1, VOCABULARY)
-    top_share = F.array_max(word_shares)
-    top_word = F.get("vocabulary", (F.array_position(word_shares, top_share) - 1).cast("int"))
-    by_size = Window.partitionBy("term").orderBy(F.desc("products"), "cluster")
-    listed = terms.select(F.col("term").alias("suggested_term"), F.lit(True).alias("in_catalog"))
-    variants = (
-        _centres(clustered)
-        .join(profiles, "term")
-        .select(
-            "term",
-            "cluster",
-            F.row_number().over(by_size).alias("variant_no"),
-            F.col("products").alias("variant_products"),
-            F.when(top_share > 0.5, F.concat_ws(" ", top_word, "term")).alias("suggested_term"),
-        )
-        .join(listed, "suggested_term", "left")
-        .fillna(False)
-    )
+    # Start with one cluster for each of the most telling words, and one for all other products.
+    leading_words = F.slice("point", 1, min(max_variants - 1, VOCABULARY))
+    points = _as_points(products.join(profiles, "term"))
+    seeded = materialize(points.withColumn("cluster", F.array_position(leading_words, 1.0)))
+    clustered = materialize(refine_clusters(seeded, "term", DIMENSIONS))
+
+    variants = _named(cluster_centres(clustered, "term", DIMENSIONS).join(profiles, "term"), terms)
     return clustered.join(as_lookup(variants), ["term", "cluster"]).select(
-        "term", "product_id", "description", "size", "price", "variant_no", "variant_products", "suggested_term", "in_catalog"
+        *_PRODUCT, "variant_no", "variant_products", "suggested_term", "in_catalog"
     )
 
 
 def _products(curated: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each term's products with their latest text, typical price and the words that set them apart."""
-    shared_by_all = F.concat(tokenize("term"), tokenize("brand"), F.lit(list(UNITS)))
-    words = F.filter(F.array_except(tokenize("description"), shared_by_all), lambda word: word.rlike("^[a-z]{3,}$"))
+    """Each term's products, with their typical price and the words that could set them apart."""
     latest = (
         with_term(described(curated))
         .join(as_lookup(terms), "term")
@@ -73,82 +59,62 @@ def _products(curated: DataFrame, terms: DataFrame) -> DataFrame:
         .agg(
             F.max(F.struct("ingestion_ts", "description", "size")).alias("latest"),
             F.max("brand").alias("brand"),
-            F.exp(F.round(F.avg(F.ln("price")), 9)).alias("price"),
+            F.avg(F.ln("price")).alias("log_price"),
         )
-        .select("term", "product_id", "latest.description", "latest.size", "brand", "price")
+        .select("*", "latest.description", "latest.size")
     )
+    says_nothing = F.concat(tokenize("term"), tokenize("brand"), F.lit(list(UNITS)))
+    words = F.array_except(tokenize("description"), says_nothing)
     return with_costly_column(latest, "label", tidy_label("size")).withColumns(
-        {"words": words, "log_size": F.ln(pack_size(F.col("label"))["quantity"]), "log_price": F.ln("price")}
+        {
+            "words": F.filter(words, lambda word: word.rlike("^[a-z]{3,}$")),
+            "log_size": F.ln(pack_size(F.col("label"))["quantity"]),
+            "price": F.round(F.exp("log_price"), 2),
+        }
     )
 
 
 def _term_profiles(products: DataFrame) -> DataFrame:
     """Per term, the spread of sizes and prices, and the words common here but rare elsewhere."""
-    counts = products.groupBy("term", "words").count().select("term", F.explode("words").alias("word"), "count")
-    counts = counts.groupBy("term", "word").agg(F.sum("count").alias("count"))
+    counts = products.withColumn("word", F.explode("words")).groupBy("term", "word").count()
     everywhere = counts.groupBy("word").agg(F.sum("count").alias("overall"))
-    telling = F.col("count") * F.col("count") / F.col("overall")
     repeated = counts.where(F.col("count") > 1).join(everywhere, "word")
+    telling = F.col("count") ** 2 / F.col("overall")
     vocabularies = (
         top_per_key(repeated, ["term"], [telling.desc(), "word"], VOCABULARY)
         .groupBy("term")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("vocabulary"))
     )
-    spreads = (
-        F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation")).alias(f"{name}_spread")
-        for name in ("log_size", "log_price")
-    )
-    return products.groupBy("term").agg(*spreads).join(vocabularies, "term", "left")
+    means = (F.avg(name).alias(f"{name}_mean") for name in _NUMBERS)
+    spreads = (F.stddev_pop(name).alias(f"{name}_spread") for name in _NUMBERS)
+    return products.groupBy("term").agg(*means, *spreads).join(vocabularies, "term", "left")
 
 
-def _as_points(products: DataFrame, profiles: DataFrame) -> DataFrame:
-    vocabulary = or_empty("vocabulary")
-    has_word = (F.array_contains("words", F.get(vocabulary, at)).cast("double") for at in range(VOCABULARY))
-    coordinates = [*has_word, _standardized("log_size"), _standardized("log_price")]
-    point = F.array(*(F.coalesce(value, F.lit(0.0)) for value in coordinates))
-    return products.join(as_lookup(profiles), "term").select(
-        "term", "product_id", "description", "size", F.round("price", 2).alias("price"), point.alias("point")
-    )
+def _as_points(profiled: DataFrame) -> DataFrame:
+    words = (F.array_contains("words", F.get("vocabulary", at)) for at in range(VOCABULARY))
+    coordinates = [*words, *map(_standardized, _NUMBERS)]
+    point = F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in coordinates))
+    return profiled.select(*_PRODUCT, point.alias("point"))
 
 
 def _standardized(name: str) -> Column:
-    spread = F.col(f"{name}_spread")
-    score = F.when(spread["deviation"] > 1e-9, (F.col(name) - spread["mean"]) / spread["deviation"])
+    """Standard deviations from the term's mean, softly capped at two so outliers do not rule."""
+    mean, spread = F.col(f"{name}_mean"), F.col(f"{name}_spread")
+    score = F.when(spread > 1e-9, (F.col(name) - mean) / spread)
     return 2 * F.tanh(score / 2) * NUMBER_WEIGHT
 
 
-def _k_means(points: DataFrame, clusters: int, max_iterations: int) -> DataFrame:
-    """Lloyd's method, starting from one cluster per leading word and one for all other products."""
-    seed = F.array_position(F.slice("point", 1, clusters - 1), 1.0)
-    assigned = points.withColumn("cluster", seed)
-    nearest = F.array_min(
-        F.transform("centres", lambda entry: F.struct(_distance(entry["centre"]), entry["cluster"].alias("cluster")))
+def _named(centres: DataFrame, terms: DataFrame) -> DataFrame:
+    word_shares = F.slice("centre", 1, VOCABULARY)
+    top_share = F.array_max(word_shares)
+    top_word = F.get("vocabulary", (F.array_position(word_shares, top_share) - 1).cast("int"))
+    by_size = Window.partitionBy("term").orderBy(F.desc("members"), "cluster")
+    listed = terms.select(F.col("term").alias("suggested_term"), F.lit(True).alias("in_catalog"))
+    variants = centres.select(
+        "term",
+        "cluster",
+        F.row_number().over(by_size).alias("variant_no"),
+        F.col("members").alias("variant_products"),
+        F.when(top_share > 0.5, F.concat_ws(" ", top_word, "term")).alias("suggested_term"),
     )
-    explained = 0.0
-    for _ in range(max_iterations):
-        packed = _centres(assigned).groupBy("term").agg(
-            F.collect_list(F.struct("cluster", "centre")).alias("centres"),
-            F.sum(F.col("products") * _sum_of_squares(F.col("centre"))).alias("explained"),
-        )
-        packed, measured = materialize_measured(packed, size=total_bytes(packed), explained=F.sum("explained"))
-        assigned = points.join(broadcast_if_small(packed, measured["size"]), "term").select(
-            *points.columns, nearest["cluster"].alias("cluster")
-        )
-        if (measured["explained"] or 0.0) <= explained * 1.005:
-            break
-        explained = measured["explained"]
-    return assigned
-
-
-def _centres(assigned: DataFrame) -> DataFrame:
-    centre = F.array(*(F.avg(F.col("point")[at]) for at in range(DIMENSIONS)))
-    return assigned.groupBy("term", "cluster").agg(centre.alias("centre"), F.count("*").alias("products"))
-
-
-def _distance(centre: Column) -> Column:
-    """The squared distance, without the last bits, in which sums differ from run to run."""
-    return F.round(_sum_of_squares(F.zip_with("point", centre, lambda a, b: a - b)), 9)
-
-
-def _sum_of_squares(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
+    return variants.join(listed, "suggested_term", "left").fillna(False)

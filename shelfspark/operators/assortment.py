@@ -77,7 +77,9 @@ def daily_product_sketches(hits: DataFrame) -> DataFrame:
     named = _identified(hits).where(F.col("term") != "")
     # Sketches ignore the empty string, which is a product id like any other here.
     sketch = F.theta_sketch_agg(F.xxhash64("product_id"), SKETCH_LOG_SIZE)
-    return named.groupBy("snapshot_date", "term").agg(F.count("*").alias("hits"), sketch.alias("sketch"))
+    return named.groupBy("snapshot_date", "term").agg(
+        F.count("*").alias("hits"), sketch.alias("sketch")
+    )
 
 
 def approx_distinct_products(sketches: DataFrame) -> DataFrame:

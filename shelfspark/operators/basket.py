@@ -7,6 +7,7 @@ from shelfspark.functions.dates import utc_date
 from shelfspark.functions.json_text import is_json
 from shelfspark.functions.products import detail_prices, usable_price
 from shelfspark.operators.common.columns import with_costly_column
+from shelfspark.operators.common.expand import repeat_for_each
 from shelfspark.operators.common.ranking import first_per_key
 from shelfspark.operators.responses import BASKET, HIT_LIMITS, of_feed, top_hits
 
@@ -70,13 +71,13 @@ def basket_snapshot(responses: DataFrame, details: DataFrame, tracked: DataFrame
 
 def basket_runs(run_ids: DataFrame, snapshot: DataFrame, tracked: DataFrame) -> DataFrame:
     """Each run's number of ``records`` and its ``missing_items``, those without a hit."""
-    all_items = _items(tracked).select(F.collect_set("canonical_product_id")).scalar()
-    found = snapshot.groupBy("run_id").agg(F.collect_list("canonical_product_id").alias("found"))
-    items = F.coalesce("found", F.array())
-    return run_ids.join(found, "run_id", "left").select(
-        "run_id",
-        F.size(items).alias("records"),
-        F.sort_array(F.array_except(all_items, items)).alias("missing_items"),
+    item = "canonical_product_id"
+    missing = F.collect_list(F.when(F.col("snapshot_ts").isNull(), F.col(item)))
+    return (
+        repeat_for_each(run_ids, _items(tracked).select(item))
+        .join(snapshot, ["run_id", item], "left")
+        .groupBy("run_id")
+        .agg(F.count("snapshot_ts").alias("records"), F.sort_array(missing).alias("missing_items"))
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfspark.errors import CatalogError
 from shelfspark.functions.text import normalize_phrases, normalize_term, or_blank, or_empty
 from shelfspark.operators.common.ranking import first_per_key, number_rows
+from shelfspark.scratch import materialize_measured
 
 ALL_TOKENS = "all_tokens"
 
@@ -16,8 +17,9 @@ ALL_TOKENS = "all_tokens"
 LIST_STRATEGIES = ("any_of", "require_any_of", "require_all_of", "none_of")
 
 # A rule's phrase lists and the term map columns that hold their normal forms.
-TOKEN_COLUMNS = {name: f"{name}_tokens" for name in LIST_STRATEGIES} | {
-    "strip_tokens": "strip_tokens"
+TOKEN_COLUMNS = {
+    **{name: f"{name}_tokens" for name in LIST_STRATEGIES},
+    "strip_tokens": "strip_tokens",
 }
 
 
@@ -100,10 +102,8 @@ def normalize_rules(catalog: Catalog) -> DataFrame:
 
 def validate_catalog(catalog: Catalog) -> DataFrame:
     """One row for everything wrong with the catalog, draft rules included."""
-    terms = assign_term_buckets(catalog.buckets)
-    no_category = terms.select("bucket_key").distinct().join(
-        catalog.categories, "bucket_key", "left_anti"
-    )
+    in_use = assign_term_buckets(catalog.buckets).select("bucket_key").distinct()
+    no_category = in_use.join(catalog.categories, "bucket_key", "left_anti")
     blank_category = catalog.categories.where(or_blank("expected_category") == "")
     bad_rules = normalize_rules(catalog).where(F.col("problem").isNotNull())
     findings = [
@@ -134,21 +134,29 @@ def build_term_map(catalog: Catalog) -> DataFrame:
     Raises:
         CatalogError: if the catalog or a rule in force is invalid.
     """
-    check_catalog(catalog)
-    valid = normalize_rules(catalog).where(F.col("problem").isNull())
-    eligible = valid if catalog.drafts_adopted else valid.where(~F.col("draft"))
-    rules = first_per_key(eligible, ["term"], [F.desc("draft"), F.desc("rule_pos")])
-    return (
+    is_broken, is_draft = F.col("problem").isNotNull(), F.col("draft")
+    in_force = ~is_draft | (F.lit(catalog.drafts_adopted) & ~is_broken)
+    precedence = [is_broken.desc(), is_draft.desc(), F.desc("rule_pos")]
+    rules = first_per_key(normalize_rules(catalog).where(in_force), ["term"], precedence)
+
+    # Outer joins let every violation leave a trace, so a valid catalog takes a single pass.
+    has_bucket = F.col("bucket_key").isNotNull()
+    is_term = has_bucket & F.col("term").isNotNull()
+    joined, counts = materialize_measured(
         assign_term_buckets(catalog.buckets)
-        .join(catalog.categories, "bucket_key")
-        .join(rules, "term", "left")
-        .select(
-            F.col("term").alias("search_term_norm"),
-            "bucket_key",
-            "expected_category",
-            F.coalesce("match_strategy", F.lit(catalog.default_strategy)).alias("match_strategy"),
-            *(or_empty(column).alias(column) for column in TOKEN_COLUMNS.values()),
-        )
+        .join(rules, "term", "full")
+        .join(catalog.categories, "bucket_key", "full"),
+        terms=F.count_if(is_term),
+        faults=F.count_if(is_broken | (has_bucket & (or_blank("expected_category") == ""))),
+    )
+    if counts["faults"] or not counts["terms"]:
+        check_catalog(catalog)
+    return joined.where(is_term).select(
+        F.col("term").alias("search_term_norm"),
+        "bucket_key",
+        "expected_category",
+        F.coalesce("match_strategy", F.lit(catalog.default_strategy)).alias("match_strategy"),
+        *(or_empty(column).alias(column) for column in TOKEN_COLUMNS.values()),
     )
 
 

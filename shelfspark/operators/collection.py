@@ -16,7 +16,9 @@ from shelfspark.sources.layouts import REQUEST_KEY
 def request_grid(stores: DataFrame, buckets: DataFrame, tracked: DataFrame) -> DataFrame:
     """One snapshot's work list: every catalog term and tracked spec, at every store."""
     broad, spec = (
-        terms.select(F.lit(feed).alias("feed"), "search_term", F.lit(HIT_LIMITS[feed]).alias("hit_limit"))
+        terms.select(
+            F.lit(feed).alias("feed"), "search_term", F.lit(HIT_LIMITS[feed]).alias("hit_limit")
+        )
         for feed, terms in ((BROAD, catalog_entries(buckets)), (SPEC, of_feed(tracked, SPEC)))
     )
     grid = repeat_for_each(stores.select("location_id"), broad.union(spec).distinct())
@@ -38,7 +40,9 @@ def request_completeness(responses: DataFrame, stores: DataFrame, buckets: DataF
             F.count_if(~F.col("readable")).alias("failed"),
         )
     )
-    expected = repeat_for_each(stores.select("location_id"), broad.select("snapshot_date").distinct())
+    expected = repeat_for_each(
+        stores.select("location_id"), broad.select("snapshot_date").distinct()
+    )
     return (
         expected.join(outcomes, store_day, "left")
         .fillna(0, ["answered", "failed"])

@@ -1,7 +1,5 @@
 """Helpers for adding and joining columns."""
 
-import functools
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +20,5 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on like-named keys with null equal to null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), functools.reduce(operator.and_, equal), how)
-    return joined.drop(*renamed.values())
+    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

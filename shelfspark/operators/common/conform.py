@@ -36,4 +36,5 @@ def conform_table(rows: DataFrame, schema: StructType) -> DataFrame:
 def fail_on_problem(conformed: DataFrame) -> DataFrame:
     """Drop the ``problem`` column, making the first row that has one fail the job."""
     message = F.concat(F.lit("a row does not fit the table: "), "problem")
-    return conformed.where(F.assert_true(F.col("problem").isNull(), message).isNull()).drop("problem")
+    check = F.assert_true(F.col("problem").isNull(), message)
+    return conformed.where(check.isNull()).drop("problem")

@@ -40,8 +40,8 @@ def fit_effects(
     Raises:
         ShelfsparkError: if that is not reached within ``max_iterations``.
     """
-    system = _System(cells.select(F.col(unit).alias("unit"), F.col(control).alias("control"), F.col(value).alias("value")))
-    state = system.units.withColumns(dict.fromkeys(("effect", "direction", "response"), F.lit(0.0)))
+    system = _System(cells.select(unit, control, value).toDF("unit", "control", "value"))
+    state = system.start
     correction = F.col("residual") / F.col("diagonal")
     step = previous_error = None
     for _ in range(max_iterations):
@@ -72,7 +72,10 @@ def fit_effects(
 
 
 class _System:
-    """The equations for the unit effects, held as the cells of shared controls."""
+    """The equations for the unit effects, held as the cells of shared controls.
+
+    ``start`` has a row per unit, with the solver's vectors as they are when all effects are 0.
+    """
 
     def __init__(self, cells: DataFrame) -> None:
         controls = (
@@ -80,26 +83,27 @@ class _System:
             .agg(F.avg("value").alias("mean"), F.count("*").alias("units"))
             .where(F.col("units") > 1)
         )
-        controls, measured = materialize_measured(controls, size=total_bytes(controls))
-        self._control_bytes = measured["size"]
-        shared = cells.join(broadcast_if_small(controls, self._control_bytes), "control")
+        shared = cells.join(as_lookup(controls), "control")
         self._cells = materialize(shared.select("unit", "control"))
         units = shared.groupBy("unit").agg(
             F.count("*").alias("cells"),
             F.sum(1 - 1 / F.col("units")).alias("diagonal"),
             F.sum(F.col("value") - F.col("mean")).alias("residual"),
+            *(F.lit(0.0).alias(name) for name in ("effect", "correction", "direction", "response")),
         )
-        self.units, measured = materialize_measured(units, size=total_bytes(units))
+        self.start, measured = materialize_measured(units, size=total_bytes(units))
         self._unit_bytes = measured["size"]
 
     def with_image(self, state: DataFrame) -> DataFrame:
         """Add ``image``, the product of the system's matrix with the ``correction`` column."""
-        vector = broadcast_if_small(state.select("unit", "correction"), self._unit_bytes)
-        means = self._cells.join(vector, "unit").groupBy("control").agg(F.avg("correction").alias("mean"))
-        explained = (
-            self._cells.join(broadcast_if_small(means, self._control_bytes), "control")
+        state = broadcast_if_small(state, self._unit_bytes)
+        mean = F.avg("correction").alias("mean")
+        means = self._cells.join(state, "unit").groupBy("control").agg(mean)
+        return (
+            self._cells.join(as_lookup(means), "control")
             .groupBy("unit")
             .agg(F.sum("mean").alias("explained"))
+            .join(state, "unit")
+            .withColumn("image", F.col("cells") * F.col("correction") - F.col("explained"))
+            .drop("explained")
         )
-        image = F.col("cells") * F.col("correction") - F.col("explained")
-        return explained.join(broadcast_if_small(state, self._unit_bytes), "unit").withColumn("image", image).drop("explained")

@@ -22,6 +22,7 @@ def repeat_for_each(
     if measured["size"] <= packed_bytes:
         packed = members.select(F.collect_list(F.struct("*"))).scalar()
         return rows.withColumn("members", packed).select(*rows.columns, F.inline("members"))
-    in_lane = rows.withColumn("lane", F.pmod(F.hash(*rows.columns), LANES)).repartition(LANES, "lane")
+    lane = F.pmod(F.hash(*rows.columns), LANES)
+    in_lane = rows.withColumn("lane", lane).repartition(LANES, "lane")
     in_all_lanes = members.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
     return in_lane.join(in_all_lanes.hint("merge"), "lane").drop("lane")

@@ -65,7 +65,9 @@ def _word_sets(texts: DataFrame) -> DataFrame:
     )
 
 
-def _best_by_subsets(probes: DataFrame, targets: DataFrame, threshold: float, short: int) -> DataFrame:
+def _best_by_subsets(
+    probes: DataFrame, targets: DataFrame, threshold: float, short: int
+) -> DataFrame:
     # The key of the whole set breaks ties, because ids depend on how rows are partitioned.
     shortest = first_per_key(_subset_keys(targets, threshold, short), ["key"], ["size", "whole"])
     pairs = (
@@ -91,7 +93,13 @@ def _subset_keys(sets: DataFrame, threshold: float, short: int) -> DataFrame:
             .where(droppable >= dropped)
             .select("*", F.posexplode("hashes").alias("at", "word"))
             .where(F.col("at") > F.col("last"))
-            .withColumns({"key": F.col("key").bitwiseXOR(F.col("word")), "kept": size - dropped, "last": F.col("at")})
+            .withColumns(
+                {
+                    "key": F.col("key").bitwiseXOR(F.col("word")),
+                    "kept": size - dropped,
+                    "last": F.col("at"),
+                }
+            )
             .drop("at", "word")
         )
     return functools.reduce(DataFrame.union, levels).select("id", "size", "whole", "key", "kept")
@@ -109,7 +117,9 @@ def _long_text_candidates(
         .withColumn("needed", F.coalesce("at_least", F.lit(threshold)))
         .where(F.col("needed") < 1)
     )
-    frequencies = as_lookup(targets.select(F.explode("hashes").alias("word")).groupBy("word").count())
+    frequencies = as_lookup(
+        targets.select(F.explode("hashes").alias("word")).groupBy("word").count()
+    )
 
     is_long = F.col("size") > short
     may_take_short = is_long & (F.col("size") * F.col("needed") - _SLACK <= short)

@@ -30,7 +30,11 @@ def closest_spellings(terms: DataFrame, known: DataFrame, max_distance: int) ->
     )
     near = (
         probes.join(indexed, ["length", "piece_no", "piece"])
-        .select("term", "suggestion", F.levenshtein("term", "suggestion", max_distance).alias("distance"))
+        .select(
+            "term",
+            "suggestion",
+            F.levenshtein("term", "suggestion", max_distance).alias("distance"),
+        )
         .where(F.col("distance") >= 0)
     )
     return first_per_key(near, ["term"], ["distance", "suggestion"])
@@ -38,6 +42,7 @@ def closest_spellings(terms: DataFrame, known: DataFrame, max_distance: int) ->
 
 def _piece(pieces: int, shift: Column) -> Column:
     start, end = (
-        F.floor(F.col("length") * (F.col("piece_no") + step) / pieces).cast("int") for step in (0, 1)
+        F.floor(F.col("length") * (F.col("piece_no") + step) / pieces).cast("int")
+        for step in (0, 1)
     )
     return F.substring("term", start + shift + 1, end - start)

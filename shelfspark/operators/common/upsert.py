@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.errors import MergeError
 from shelfspark.operators.common.columns import join_null_safe
+from shelfspark.scratch import materialize_measured
 
 
 def merge_upsert(
@@ -21,15 +22,34 @@ def merge_upsert(
         MergeError: if two source rows match the same target row.
     """
     join = join_null_safe if nulls_match else _join_plain
-    stored_keys = target.select(*keys)
-    repeated = source.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
-    if not repeated.isEmpty() and (clash := join(repeated, stored_keys, keys, "left_semi").head()):
-        raise MergeError(f"several source rows match the stored row {clash.asDict()}")
-
-    untouched = join(target, source.select(*keys), keys, "left_anti")
-    # A key that is stored twice stays stored twice, because a merge never deletes.
-    written = join(source, stored_keys, keys, "left")
-    return untouched.unionByName(written).select(*target.columns)
+    stored_keys, source_keys = target.select(*keys), source.select(*keys)
+    repeats, found = materialize_measured(
+        _matched_repeats(stored_keys, source_keys, nulls_match),
+        keys=F.count("*"),
+        clash=F.min(F.when(F.col("in_source") > 1, F.to_json(F.struct(*keys)))),
+    )
+    if found["clash"]:
+        raise MergeError(f"several source rows match the stored row {found['clash']}")
+    if found["keys"]:
+        # A key that is stored twice stays stored twice, because a merge never deletes.
+        source = join(source, join(stored_keys, repeats, keys, "left_semi"), keys, "left")
+    untouched = join(target, source_keys, keys, "left_anti")
+    return untouched.unionByName(source).select(*target.columns)
+
+
+def _matched_repeats(
+    stored_keys: DataFrame, source_keys: DataFrame, nulls_match: bool
+) -> DataFrame:
+    """The keys that both sides have, and one of them more than once."""
+    is_new = F.col("is_new")
+    stored = stored_keys.withColumn("is_new", F.lit(False))
+    both = stored.union(source_keys.withColumn("is_new", F.lit(True)))
+    return (
+        (both if nulls_match else both.dropna())
+        .groupBy(*stored_keys.columns)
+        .agg(F.count_if(~is_new).alias("in_target"), F.count_if(is_new).alias("in_source"))
+        .where((F.least("in_target", "in_source") > 0) & (F.greatest("in_target", "in_source") > 1))
+    )
 
 
 def _join_plain(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

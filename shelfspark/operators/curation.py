@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.errors import SettingError
 from shelfspark.functions.text import normalize_term, split_categories
 from shelfspark.operators.common.ranking import first_per_key
 from shelfspark.operators.matching import keep_matches, score_matches
@@ -29,7 +30,7 @@ def latest_date(rows: DataFrame) -> Column:
 def scan_lookback(hits: DataFrame, today: datetime.date, days: int) -> DataFrame:
     """The hits dated ``days`` before ``today`` or later. Earlier partitions are not read."""
     if days <= 0:
-        raise ValueError(f"the lookback must be at least one day, not {days}")
+        raise SettingError(f"the lookback must be at least one day, not {days}")
     return hits.where(F.col("snapshot_date") >= today - datetime.timedelta(days))
 
 

@@ -5,7 +5,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +18,18 @@ Judge = Callable[[str, list[dict[str, Any]]], str]
 # Seconds to wait after each failed attempt but the last: five attempts in all.
 RETRY_WAITS = (2, 4, 8, 16)
 
+_CALLS = "array<struct<attempt: int, started: double, reply: string, error_type: string>>"
+_ARROW_CALLS = pa.list_(
+    pa.struct(
+        {
+            "attempt": pa.int32(),
+            "started": pa.float64(),
+            "reply": pa.string(),
+            "error_type": pa.string(),
+        }
+    )
+)
+
 
 def pack_batches(sample: DataFrame) -> DataFrame:
     """One row per batch of a numbered sample, with its ``batch_items`` in order."""
@@ -42,37 +54,44 @@ def classify_batches(
     Args:
         concurrency: how many calls may be under way at once; by default one per core.
     """
-    waits = [*retry_waits, 0]
+    tasks = concurrency or batches.sparkSession.sparkContext.defaultParallelism
+    call_id = F.xxhash64("audit_id", "search_term", "batch_no", "attempt", "started")
+    return (
+        batches.repartition(tasks, "search_term", "batch_no")
+        .mapInArrow(_calling(judge, retry_waits), f"{batches.schema.toDDL()}, calls {_CALLS}")
+        .select("*", F.inline("calls"), F.lit(audit_id).cast("bigint").alias("audit_id"))
+        .withColumns({"call_id": call_id, "called_at": F.timestamp_seconds("started")})
+        .select(*JUDGE_CALLS.columns)
+    )
+
 
-    def is_usable(reply: str | None) -> bool:
+def _calling(judge: Judge, retry_waits: Sequence[float]) -> Callable[[Iterator], Iterator]:
+    """The task that adds each batch's ``calls``. It is a closure, so Spark ships it whole."""
+
+    def is_usable(reply: str) -> bool:
         try:
+            # int() refuses NaN and Infinity, which Python reads but JSON does not allow.
             results = json.loads(reply.strip(), parse_constant=int)["results"]
-        except (AttributeError, KeyError, TypeError, ValueError):
+        except (KeyError, TypeError, ValueError):
             return False
         return isinstance(results, list) and all(isinstance(result, dict) for result in results)
 
     def attempts(batch: dict[str, Any]) -> Iterator[dict[str, Any]]:
-        for attempt, wait in enumerate(waits, start=1):
-            call = {**batch, "attempt": attempt, "started": time.time(), "reply": None, "error_type": None}
+        for attempt, wait in enumerate([0, *retry_waits], start=1):
+            time.sleep(wait)
+            call = {"attempt": attempt, "started": time.time()}
             try:
-                call["reply"] = judge(batch["search_term"], [dict(item) for item in batch["batch_items"]])
+                reply = str(judge(batch["search_term"], batch["batch_items"]))
             except Exception as error:
-                call["error_type"] = type(error).__name__
-            yield call
-            if is_usable(call["reply"]):
+                yield call | {"error_type": type(error).__name__}
+                continue
+            yield call | {"reply": reply}
+            if is_usable(reply):
                 return
-            time.sleep(wait)
 
-    def call_judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame([call for batch in frame.to_dict("records") for call in attempts(batch)])
+    def add_calls(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            calls = [list(attempts(batch)) for batch in chunk.to_pylist()]
+            yield chunk.append_column("calls", pa.array(calls, _ARROW_CALLS))
 
-    logged = f"{batches.schema.toDDL()}, attempt int, started double, reply string, error_type string"
-    tasks = concurrency or batches.sparkSession.sparkContext.defaultParallelism
-    return (
-        batches.repartition(tasks, "search_term", "batch_no")
-        .mapInPandas(call_judge, logged)
-        .withColumns({"audit_id": F.lit(audit_id).cast("bigint"), "called_at": F.timestamp_seconds("started")})
-        .withColumn("call_id", F.xxhash64("audit_id", "search_term", "batch_no", "attempt", "called_at"))
-        .select(*JUDGE_CALLS.columns)
-    )
+    return add_calls

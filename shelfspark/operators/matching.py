@@ -12,13 +12,17 @@ from shelfspark.functions import rules
 from shelfspark.functions.text import (
     normalize_term,
     normalize_text,
+    or_blank,
     strip_pattern,
     strip_phrases,
     tokenize,
 )
+from shelfspark.operators.catalog import ALL_TOKENS, TOKEN_COLUMNS
 from shelfspark.operators.common.columns import with_costly_column
 from shelfspark.scratch import as_lookup
 
+_PREPARED_ONLY = ("strip_pattern", "expected_category_norm", "only_words")
+
 
 def join_term_map(hits: DataFrame, term_map: DataFrame, how: str = "inner") -> DataFrame:
     """Give each hit its normalized ``term`` and that term's row.
@@ -29,47 +33,52 @@ def join_term_map(hits: DataFrame, term_map: DataFrame, how: str = "inner") -> D
     return hits.withColumn("term", normalize_term("search_term")).join(lookup, "term", how)
 
 
-def normalize_hit_text(hits: DataFrame, term_map: DataFrame, how: str = "inner") -> DataFrame:
+def normalize_hit_text(hits: DataFrame, term_map: DataFrame) -> DataFrame:
     """Join the term map and add the texts that rules are tested on.
 
     ``term_tokens`` are the words of the term. ``description_norm`` is the normalized description
     less the phrases that the term's rule strips.
     """
-    per_term = term_map.withColumns(
-        {
-            "term_tokens": tokenize("search_term_norm"),
-            "strip_pattern": strip_pattern("strip_tokens"),
-            "expected_category_norm": normalize_text("expected_category"),
-        }
-    )
-    stripped = strip_phrases(normalize_text("description"), F.col("strip_pattern"))
-    return with_costly_column(join_term_map(hits, per_term, how), "description_norm", stripped)
+    joined = join_term_map(hits, _prepared(term_map))
+    return joined.withColumn("description_norm", _description_norm()).drop(*_PREPARED_ONLY)
 
 
 def score_matches(hits: DataFrame, term_map: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the three flags that a true match needs. They are null only for an unknown term.
+    """Add the columns of :func:`normalize_hit_text` and the three flags that a true match needs.
 
     ``matched_all_tokens`` is the outcome of the term's strategy, whichever that is.
     ``matched_category`` says that the product is shelved where the term's bucket expects it.
     ``passed_none_of`` says that no veto phrase occurs; vetoes apply under every strategy.
+    A flag is null only for a hit of an unknown term, which is kept if ``how`` is ``left``.
     """
-    text = F.col("description_norm")
-    strategy = F.col("match_strategy")
+    # A single word occurs in the normal form just when it occurs in the lowercased text, so most
+    # rules can be tested without the costly normalization.
+    lowercased = F.lower(or_blank("description"))
+    normalized = _description_norm()
+    searched = F.when(F.col("only_words"), lowercased).otherwise(normalized)
+    joined = join_term_map(hits, _prepared(term_map), how)
+    texts = with_costly_column(joined, "searched_text", searched)
+
+    text = F.col("searched_text")
     unvetoed = rules.match_none_of(text, "none_of_tokens")
     by_strategy = {
+        ALL_TOKENS: rules.match_all_tokens(text, "term_tokens"),
         "any_of": rules.match_any_of(text, "any_of_tokens"),
         "require_any_of": rules.match_any_of(text, "require_any_of_tokens"),
         "require_all_of": rules.match_require_all_of(text, "require_all_of_tokens"),
         "none_of": unvetoed,
     }
-    matched_text = F.coalesce(
-        *(F.when(strategy == name, check) for name, check in by_strategy.items()),
-        rules.match_all_tokens(text, "term_tokens"),
-    )
+    strategy = F.col("match_strategy")
+    outcomes = (F.when(strategy == name, check) for name, check in by_strategy.items())
     shelved = rules.match_category(normalize_text("categories"), F.col("expected_category_norm"))
-    return normalize_hit_text(hits, term_map, how).withColumns(
-        {"matched_all_tokens": matched_text, "matched_category": shelved, "passed_none_of": unvetoed}
-    )
+    return texts.withColumns(
+        {
+            "description_norm": normalized,
+            "matched_all_tokens": F.coalesce(*outcomes),
+            "matched_category": shelved,
+            "passed_none_of": unvetoed,
+        }
+    ).drop("searched_text", *_PREPARED_ONLY)
 
 
 def is_text_match() -> Column:
@@ -85,3 +94,20 @@ def is_match() -> Column:
 def keep_matches(hits: DataFrame, term_map: DataFrame) -> DataFrame:
     """The scored hits that are true matches."""
     return score_matches(hits, term_map).where(is_match())
+
+
+def _prepared(term_map: DataFrame) -> DataFrame:
+    """Work out once per term what would otherwise be worked out once per hit."""
+    phrases = F.array_join(F.concat(*TOKEN_COLUMNS.values()), "")
+    return term_map.withColumns(
+        {
+            "term_tokens": tokenize("search_term_norm"),
+            "strip_pattern": strip_pattern("strip_tokens"),
+            "expected_category_norm": normalize_text("expected_category"),
+            "only_words": ~phrases.contains(" ") & (F.size("strip_tokens") == 0),
+        }
+    )
+
+
+def _description_norm() -> Column:
+    return strip_phrases(normalize_text("description"), F.col("strip_pattern"))

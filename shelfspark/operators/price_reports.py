@@ -43,7 +43,14 @@ def term_price_summary(curated: DataFrame, stores: DataFrame) -> DataFrame:
     )
     medians = exact_medians(located, MARKET, "price").withColumnRenamed("median", "median_price")
     return join_null_safe(summary, medians, MARKET).select(
-        *MARKET, "offers", "stores", "products", "min_price", "median_price", "mean_price", "max_price"
+        *MARKET,
+        "offers",
+        "stores",
+        "products",
+        "min_price",
+        "median_price",
+        "mean_price",
+        "max_price",
     )
 
 
@@ -59,7 +66,9 @@ def price_rollup(curated: DataFrame, stores: DataFrame) -> DataFrame:
         with_store(curated, stores, "city")
         .withColumn("week_start", week_start("snapshot_date"))
         .groupBy(*dimensions, "product_id")
-        .agg(F.count("*").alias("rows"), F.count(price).alias("prices"), F.sum(price).alias("spent"))
+        .agg(
+            F.count("*").alias("rows"), F.count(price).alias("prices"), F.sum(price).alias("spent")
+        )
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
@@ -118,16 +127,17 @@ def retailer_price_gaps(
         listings.where(F.col("amount") > 0), ["snapshot_date", "retailer", *local_term], "amount"
     ).withColumnsRenamed({"median": "listing_median", "observations": "listings"})
 
-    located = with_store(offers(curated), stores, "zipcode").withColumnRenamed("snapshot_date", "chain_date")
-    days_covered = F.sequence("chain_date", F.date_add("chain_date", max_age_days))
-    chain = exact_medians(located, ["chain_date", *local_term], "price").select(
-        *local_term,
-        "chain_date",
-        F.col("median").alias("chain_median"),
-        F.explode(days_covered).alias("snapshot_date"),
-    )
+    located = with_store(offers(curated), stores, "zipcode")
+    days_covered = F.explode(F.sequence(F.lit(0), F.lit(max_age_days)))
     day_key = ["snapshot_date", *local_term]
-    return theirs.join(first_per_key(chain, day_key, [F.desc("chain_date")]), day_key, "left").select(
+    chain = (
+        exact_medians(located, day_key, "price")
+        .withColumnsRenamed({"snapshot_date": "chain_date", "median": "chain_median"})
+        .withColumn("age_days", days_covered)
+        .withColumn("snapshot_date", F.date_add("chain_date", "age_days"))
+    )
+    most_recent = first_per_key(chain, day_key, [F.desc("chain_date")])
+    return theirs.join(most_recent, day_key, "left").select(
         "snapshot_date",
         "retailer",
         *local_term,

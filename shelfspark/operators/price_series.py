@@ -83,7 +83,13 @@ def price_calendar(hits: DataFrame, max_age_days: int = 7) -> DataFrame:
         .withColumn("max_age", F.datediff(valid_until, "snapshot_date"))
         .withColumn("age_days", F.explode(F.sequence(F.lit(0), "max_age")))
         .withColumn("price_date", F.date_add("snapshot_date", "age_days"))
-        .select(*SERIES, "price_date", "price", "age_days", F.avg("price").over(past_week).alias("mean_7d"))
+        .select(
+            *SERIES,
+            "price_date",
+            "price",
+            "age_days",
+            F.avg("price").over(past_week).alias("mean_7d"),
+        )
     )
 
 

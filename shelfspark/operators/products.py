@@ -57,7 +57,8 @@ def product_history(hits: DataFrame) -> DataFrame:
 def product_identity_groups(hits: DataFrame) -> DataFrame:
     """Group the product ids that are tied by a chain of shared bar codes, however long."""
     identified = hits.where(F.col("product_id").isNotNull())
-    codes = materialize(identified.select("product_id", F.nullif("upc", F.lit("")).alias("upc")).distinct())
+    upc = F.nullif("upc", F.lit("")).alias("upc")
+    codes = materialize(identified.select("product_id", upc).distinct())
     groups = linked_groups(codes, member="product_id", link="upc")
     sizes = (
         codes.join(groups, "product_id")

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfspark.scratch import materialize_measured
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
-# Each pattern copies the text from the previous match up to the next value of its kind.
-_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
-_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)[\d-][\d.eE+-]*+'
+# From the previous match: punctuation, literals and member names, then one string or number.
+_UP_TO_VALUE = (
+    rf'\G([^"\d-]*+(?:"{_CONTENT}"\s*+:[^"\d-]*+)*+)(?:("){_CONTENT}"|[\d-][\d.eE+-]*+)'
+)
+
+# Keeps the quotes, if any, so that every number becomes 0 and every string " 0".
+_BLANKED = "$1$2 0$2"
 
 
 def retry_repeats(hits: DataFrame) -> DataFrame:
@@ -19,7 +23,8 @@ def retry_repeats(hits: DataFrame) -> DataFrame:
     store_day = ["snapshot_date", "location_id"]
     hit_key = ["search_term", "product_id"]
     # The other columns are flattened from the payload, so its digest stands in for them all.
-    versions = hits.groupBy(*store_day, *hit_key, "ingestion_ts", "price", F.sha2("raw", 256)).count()
+    digest = F.sha2("raw", 256)
+    versions = hits.groupBy(*store_day, *hit_key, "ingestion_ts", "price", digest).count()
     per_key = versions.groupBy(*store_day, *hit_key).agg(
         F.sum("count").alias("hits"),
         F.count("*").alias("versions"),
@@ -44,8 +49,7 @@ def payload_drift(hits: DataFrame) -> DataFrame:
     Blanking all strings and numbers reduces a payload to its shape. There are far fewer shapes
     than payloads, so only shapes are shuffled and taken apart, one level of nesting at a time.
     """
-    without_strings = F.regexp_replace("raw", _UP_TO_STRING_VALUE, '$1""')
-    shape = F.regexp_replace(without_strings, _UP_TO_NUMBER, r"$1\0")
+    shape = F.regexp_replace("raw", _UP_TO_VALUE, _BLANKED)
     shapes, table = materialize_measured(
         hits.groupBy(shape.alias("value"))
         .agg(
@@ -83,7 +87,7 @@ def _nested_values(shapes: DataFrame) -> DataFrame:
 
 
 def _children(parents: DataFrame) -> DataFrame:
-    """The values directly inside each object and list, as text. In a shape, strings are ''."""
+    """The values directly inside each object and list of a shape, as text."""
     members = F.transform(
         F.map_entries(F.from_json("value", "map<string, string>")),
         lambda member: F.array(F.concat_ws(".", "path", member["key"]), member["value"]),
@@ -95,7 +99,7 @@ def _children(parents: DataFrame) -> DataFrame:
     kind, value = F.col("json_type"), F.col("child")[1]
     json_type = (
         F.when(value.isNull(), "null")
-        .when(value == "", "string")
+        .when(value == " 0", "string")
         .when(value == "0", "number")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
@@ -104,4 +108,4 @@ def _children(parents: DataFrame) -> DataFrame:
     children = F.when(kind == "object", members).when(kind == "array", elements)
     return parents.withColumn("child", F.explode(children)).withColumns(
         {"path": F.col("child")[0], "value": value, "json_type": json_type}
-    )
+    ).drop("child")

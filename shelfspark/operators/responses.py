@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.errors import LoadError
-from shelfspark.functions import ColumnOrName
 from shelfspark.functions.dates import utc_date
 from shelfspark.functions.json_text import is_json_object
 from shelfspark.functions.products import parse_product, product_fields, search_results
@@ -93,10 +92,9 @@ def scan_search_responses(
     )
 
 
-def stamp_snapshot(rows: DataFrame, run_time: ColumnOrName = "run_ts") -> DataFrame:
-    """Date rows by the start of their run, so that a run across midnight is one snapshot."""
-    stamped = rows.select("*", F.to_timestamp(run_time).alias("ingestion_ts"))
-    return stamped.withColumn("snapshot_date", utc_date("ingestion_ts"))
+def stamp_snapshot(rows: DataFrame) -> DataFrame:
+    """Date rows by their ``run_ts``, so that a run across midnight is still one snapshot."""
+    return rows.withColumns({"ingestion_ts": F.col("run_ts"), "snapshot_date": utc_date("run_ts")})
 
 
 def flatten_products(hits: DataFrame) -> DataFrame:

@@ -10,8 +10,6 @@ from shelfspark.operators.common.ranking import top_per_key
 from shelfspark.operators.matching import is_match, is_text_match, join_term_map, score_matches
 from shelfspark.scratch import materialize
 
-_TEXTS = ("search_term", "description", "categories")
-
 
 def curation_funnel(scored: DataFrame) -> DataFrame:
     """Per day and term, where hits drop out. Each hit counts at the first step that stops it."""
@@ -44,7 +42,9 @@ def veto_impact(scored: DataFrame, term_map: DataFrame) -> DataFrame:
     vetoes = F.array_distinct("none_of_tokens")
     blocks = (
         scored.where(~F.col("passed_none_of") & otherwise_kept & F.col("matched_category"))
-        .withColumn("blocking", F.filter(vetoes, lambda veto: F.col("description_norm").contains(veto)))
+        .withColumn(
+            "blocking", F.filter(vetoes, lambda veto: F.col("description_norm").contains(veto))
+        )
         .withColumn("phrase", F.explode("blocking"))
         .groupBy("term", "phrase")
         .agg(
@@ -53,21 +53,30 @@ def veto_impact(scored: DataFrame, term_map: DataFrame) -> DataFrame:
             F.count_if(F.size("blocking") == 1).alias("sole_blocks"),
         )
     )
-    phrases = term_map.select(F.col("search_term_norm").alias("term"), F.explode(vetoes).alias("phrase"))
+    phrases = term_map.select(
+        F.col("search_term_norm").alias("term"), F.explode(vetoes).alias("phrase")
+    )
     return phrases.join(blocks, ["term", "phrase"], "left").fillna(0)
 
 
 def draft_rule_impact(hits: DataFrame, live: DataFrame, proposed: DataFrame) -> DataFrame:
     """The products that would be ``gained`` or ``lost`` by going from one term map to another.
 
-    Only the hits of terms whose rule differs are scored.
+    Only terms whose rule differs are looked at, and each of their distinct texts is scored once
+    under either rule.
     """
-    changed = proposed.subtract(live)
-    before = score_matches(hits, changed).select(*_TEXTS, "location_id", is_match().alias("proposed"))
-    differing = score_matches(before, live).where(is_match() != F.col("proposed"))
-    effect = F.when(F.col("proposed"), "gained").otherwise("lost").alias("effect")
-    return differing.groupBy("term", "description", "categories", effect).agg(
-        F.count("*").alias("hits"), F.count_distinct("location_id").alias("stores")
+    changed = proposed.subtract(live).select("search_term_norm")
+    texts = (
+        join_term_map(hits, changed)
+        .groupBy(F.col("term").alias("search_term"), "description", "categories")
+        .agg(F.count("*").alias("hits"), F.count_distinct("location_id").alias("stores"))
+    )
+    under_proposed = score_matches(texts, proposed).select(*texts.columns, is_match().alias("kept"))
+    effect = F.when(F.col("kept"), "gained").otherwise("lost").alias("effect")
+    return (
+        score_matches(under_proposed, live)
+        .where(is_match() != F.col("kept"))
+        .select("term", "description", "categories", effect, "hits", "stores")
     )
 
 

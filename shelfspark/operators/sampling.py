@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.errors import ShelfsparkError
+from shelfspark.errors import SettingError
 from shelfspark.functions.text import normalize_term
 from shelfspark.operators.catalog import catalog_terms
 from shelfspark.operators.common.ranking import number_rows, top_per_key
@@ -32,7 +32,7 @@ def select_audit_terms(
     the ``default_terms``.
 
     Raises:
-        ShelfsparkError: if that leaves no term.
+        SettingError: if that leaves no term.
     """
     if buckets is not None:
         chosen = catalog_terms(buckets).toDF("search_term")
@@ -42,7 +42,7 @@ def select_audit_terms(
         normalized = pieces.select(normalize_term("piece").alias("search_term"))
         chosen = normalized.where(F.col("search_term") != "").distinct()
     if chosen.isEmpty():
-        raise ShelfsparkError("there is no term to audit")
+        raise SettingError("there is no term to audit")
     return chosen
 
 
@@ -59,14 +59,14 @@ def number_and_batch(
     No batch spans terms. Nulls sort first, and become '' only afterwards.
     """
     if batch_size < 1:
-        raise ValueError(f"a batch must hold at least one item, not {batch_size}")
+        raise SettingError(f"a batch must hold at least one item, not {batch_size}")
     if limit is None:
         numbered = number_rows(candidates, ["search_term"], SHOWN)
     else:
         numbered = top_per_key(candidates, ["search_term"], SHOWN, limit)
     idx = F.col("place").cast("bigint") - 1
-    batch_no = F.floor(idx / batch_size)
-    return numbered.select("search_term", idx.alias("idx"), batch_no.alias("batch_no"), *SHOWN).fillna("", list(SHOWN))
+    batch_no = F.floor(idx / batch_size).alias("batch_no")
+    return numbered.select("search_term", idx.alias("idx"), batch_no, *SHOWN).fillna("")
 
 
 def audit_sample(
@@ -99,7 +99,9 @@ def audit_summary(
         total_rows=F.sum("sampled_rows"),
         empty_terms=F.count_if(F.col("sampled_rows") == 0),
     )
-    return per_term.withColumns({name: F.lit(total).cast("bigint") for name, total in totals.items()})
+    return per_term.withColumns(
+        {name: F.lit(total).cast("bigint") for name, total in totals.items()}
+    )
 
 
 def random_audit_sample(curated: DataFrame, size: int = BATCH_SIZE, seed: int = 0) -> DataFrame:

@@ -47,7 +47,9 @@ def clean_verdicts(calls: DataFrame) -> DataFrame:
     usable = read_replies(calls).where(F.col("failure").isNull())
     results = usable.select("call_id", F.posexplode("results").alias("result_pos", "result"))
     label, reason = _cleaned(F.col("result"))
-    return results.select("call_id", "result_pos", "result.idx", label.alias("label"), reason.alias("reason"))
+    return results.select(
+        "call_id", "result_pos", "result.idx", label.alias("label"), reason.alias("reason")
+    )
 
 
 def judge_batch_outcomes(calls: DataFrame) -> DataFrame:
@@ -140,7 +142,10 @@ def judge_consistency(verdicts: DataFrame) -> DataFrame:
 def _deciding(*columns: str) -> Column:
     failed = F.col("failure").isNotNull()
     # Inverting the bits reverses the order of integers without overflowing.
-    rank = (F.when(failed, F.bitwise_not(name)).otherwise(F.col(name)) for name in ("attempt", "call_id"))
+    rank = (
+        F.when(failed, F.bitwise_not(name)).otherwise(F.col(name))
+        for name in ("attempt", "call_id")
+    )
     return F.min_by(F.struct(*columns), F.struct(failed, *rank)).alias("call")
 
 

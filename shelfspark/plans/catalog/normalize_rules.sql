@@ -9,8 +9,10 @@ SELECT term, rule_pos, draft, match_strategy,
 FROM (
     SELECT rule_pos, draft,
         trim(regexp_replace(lower(term), '[\s\v\x85\pZ]+', ' ', 'g')) AS term,
-        coalesce(lower(regexp_replace(strategy, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')), 'all_tokens')
-            AS match_strategy,
+        coalesce(
+            lower(regexp_replace(strategy, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')),
+            'all_tokens'
+        ) AS match_strategy,
         list_position(['any_of', 'require_any_of', 'require_all_of', 'none_of'], match_strategy)
             AS own_list,
         [

@@ -34,4 +34,6 @@ def build_term_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searches that make up one snapshot."""
     inputs = Inputs(spark, data_dir)
-    return collection.request_grid(inputs["store_locations"], inputs["term_buckets"], inputs["tracked_products"])
+    return collection.request_grid(
+        inputs["store_locations"], inputs["term_buckets"], inputs["tracked_products"]
+    )

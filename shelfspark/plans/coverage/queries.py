@@ -11,7 +11,7 @@ from shelfspark.scratch import materialize
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each catalog term was never collected, was lost in curation, or is curated."""
     inputs = Inputs(spark, data_dir)
-    return check_coverage(inputs["term_buckets"], inputs.hits, inputs.curated)
+    return check_coverage(inputs["term_buckets"], inputs.hits, inputs.curated_keys)
 
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,9 @@ def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's planned searches every store answered."""
     inputs = Inputs(spark, data_dir)
-    return collection.request_completeness(inputs["search_responses"], inputs["store_locations"], inputs["term_buckets"])
+    return collection.request_completeness(
+        inputs["search_responses"], inputs["store_locations"], inputs["term_buckets"]
+    )
 
 
 def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +75,4 @@ def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _presence(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return coverage.term_presence(inputs["term_buckets"], inputs.hits, inputs.curated)
+    return coverage.term_presence(inputs["term_buckets"], inputs.hits, inputs.curated_keys)

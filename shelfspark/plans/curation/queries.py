@@ -35,7 +35,9 @@ def rebuild_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _new_curated_table(spark, inputs)
     jobs.rebuild(inputs.hits, adopt_drafts(inputs.catalog), path, today=_last_day(inputs.hits))
     curated = read_table(spark, path, CURATED_PRODUCTS)
-    return curated.select(*HIT_KEY, "ingestion_ts", "description", "description_norm", "price", "bucket_key")
+    return curated.select(
+        *HIT_KEY, "ingestion_ts", "description", "description_norm", "price", "bucket_key"
+    )
 
 
 def purge_stale_curated(spark: SparkSession, data_dir: str) -> DataFrame:

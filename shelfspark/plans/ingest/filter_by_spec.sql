@@ -1,7 +1,9 @@
 -- uses: spec_candidates
 SELECT c.response_id, c.hit_pos, t.entry_id, c.raw_product_id AS product_id,
-    [trim(regexp_replace(lower(label), '[^a-z0-9]+', ' ', 'g')) FOR label IN coalesce(c.categories, [])]
-        AS categories_norm,
+    [
+        trim(regexp_replace(lower(label), '[^a-z0-9]+', ' ', 'g'))
+        FOR label IN coalesce(c.categories, [])
+    ] AS categories_norm,
     c.temperature,
     CASE
         WHEN list_contains(

@@ -77,7 +77,13 @@ def filter_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate of the tracked-product searches, with the first check that it fails."""
     inputs = Inputs(spark, data_dir)
     return specs.filter_by_spec(inputs["search_responses"], inputs["tracked_products"]).select(
-        "response_id", "hit_pos", "entry_id", "product_id", "categories_norm", "temperature", "verdict"
+        "response_id",
+        "hit_pos",
+        "entry_id",
+        "product_id",
+        "categories_norm",
+        "temperature",
+        "verdict",
     )
 
 
@@ -141,10 +147,14 @@ def append_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket records as they read back from a new JSON Lines archive."""
     inputs, path = Inputs(spark, data_dir), scratch_path(spark, "basket_archive")
-    snapshot = basket.basket_snapshot(inputs["search_responses"], inputs["detail_responses"], inputs["tracked_products"])
+    snapshot = basket.basket_snapshot(
+        inputs["search_responses"], inputs["detail_responses"], inputs["tracked_products"]
+    )
     archive_snapshot(materialize(snapshot), path)
     archived = read_table(spark, path, layouts.BASKET_ARCHIVE)
-    return archived.withColumns({name: F.nullif(F.to_json(name), F.lit("null")) for name in ("raw_search", "raw_details")})
+    return archived.withColumns(
+        {name: F.nullif(F.to_json(name), F.lit("null")) for name in ("raw_search", "raw_details")}
+    )
 
 
 def _hits_of_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators.catalog import Catalog, build_term_map
 from shelfspark.operators.curation import curate_products
-from shelfspark.operators.matching import score_matches
+from shelfspark.operators.matching import keep_matches, score_matches
 from shelfspark.sources.files import read_input
 from shelfspark.sources.folders import Folder
-from shelfspark.sources.layouts import CURATED_PRODUCTS
+from shelfspark.sources.layouts import CURATED_PRODUCTS, HIT_KEY
 from shelfspark.sources.tables import read_table
 
+# A lone file of so many bytes is read by one task, yet holds enough text to keep all cores busy.
+_WORTH_SPREADING = range(512 * 1024, 16 * 1024 * 1024)
+
 
 class Inputs:
     """The tables of a folder, each a Parquet file or folder named ``<table>.parquet``."""
@@ -24,7 +27,9 @@ class Inputs:
         return f"{self._data_dir}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
-        return read_input(self._spark, table, self.path(table))
+        rows = read_input(self._spark, table, self.path(table))
+        size = Folder(self._spark, self.path(table)).file_size()
+        return rows.hint("rebalance") if size in _WORTH_SPREADING else rows
 
     @functools.cached_property
     def hits(self) -> DataFrame:
@@ -46,7 +51,16 @@ class Inputs:
     @functools.cached_property
     def curated(self) -> DataFrame:
         """The folder's ``curated_products`` table if it has one, or else the hits curated now."""
-        stored = self.path("curated_products")
-        if Folder(self._spark, stored).exists():
-            return read_table(self._spark, stored, CURATED_PRODUCTS)
+        if self._has_curated_table():
+            return read_table(self._spark, self.path("curated_products"), CURATED_PRODUCTS)
         return curate_products(self.hits, self.term_map)
+
+    @functools.cached_property
+    def curated_keys(self) -> DataFrame:
+        """The keys of :attr:`curated`, perhaps repeated, which saves picking the newest hits."""
+        if self._has_curated_table():
+            return self.curated.select(*HIT_KEY)
+        return keep_matches(self.hits, self.term_map).select(*HIT_KEY)
+
+    def _has_curated_table(self) -> bool:
+        return Folder(self._spark, self.path("curated_products")).exists()

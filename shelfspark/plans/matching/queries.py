@@ -74,7 +74,9 @@ def strip_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each term and category text among its hits, whether the category check passes."""
-    shelves = Inputs(spark, data_dir).scored.groupBy("term", "expected_category", "categories", "matched_category")
+    shelves = Inputs(spark, data_dir).scored.groupBy(
+        "term", "expected_category", "categories", "matched_category"
+    )
     return shelves.agg(F.count("*").alias("hits"))
 
 

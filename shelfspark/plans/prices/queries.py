@@ -77,7 +77,9 @@ def basket_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked basket's cost and index, per store and day."""
     inputs = Inputs(spark, data_dir)
     tracked = inputs["tracked_products"]
-    snapshot = basket.basket_snapshot(inputs["search_responses"], inputs["detail_responses"], tracked)
+    snapshot = basket.basket_snapshot(
+        inputs["search_responses"], inputs["detail_responses"], tracked
+    )
     return basket.basket_cost(snapshot, tracked)
 
 

@@ -24,13 +24,13 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assortment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many true matches enter and leave each store's results between snapshots."""
-    return assortment.assortment_churn(Inputs(spark, data_dir).curated)
+    return assortment.assortment_churn(Inputs(spark, data_dir).curated_keys)
 
 
 def breadth_drilldown_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each narrow term finds products that the general terms miss."""
     inputs = Inputs(spark, data_dir)
-    return assortment.breadth_drilldown_overlap(inputs.curated, inputs["term_buckets"])
+    return assortment.breadth_drilldown_overlap(inputs.curated_keys, inputs["term_buckets"])
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from shelfspark.sources.tables import read_table
 def pending_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scrape requests to issue: one per retailer, zip code and day not yet collected."""
     inputs, path = Inputs(spark, data_dir), scratch_path(spark, "issued_requests")
-    return issue_collections(inputs["sensor_polls"], inputs["scraper_records"], path).drop("poll_id")
+    issued = issue_collections(inputs["sensor_polls"], inputs["scraper_records"], path)
+    return issued.drop("poll_id")
 
 
 def ingest_scraped_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The statement of that name, with all that it builds on as common table expressions."""
-    parts = ",\n".join(f"{part} AS (\n{_files()[part].read_text('utf-8')})" for part in _in_order(name))
+    parts = ",\n".join(
+        f"{part} AS (\n{_files()[part].read_text('utf-8')})" for part in _in_order(name)
+    )
     return f"WITH {parts}\nSELECT * FROM {name}"
 
 

@@ -63,7 +63,9 @@ def stream_basket_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = _replayed(spark, data_dir, "search_responses")
     details = _replayed(spark, data_dir, "detail_responses")
     path, fetches = scratch_path(spark, "basket_prices"), scratch_path(spark, "basket_fetches")
-    prices.stream_basket_prices(responses, details, path, fetches, _fresh_start(spark)).awaitTermination()
+    prices.stream_basket_prices(
+        responses, details, path, fetches, _fresh_start(spark)
+    ).awaitTermination()
     return read_table(spark, path, layouts.BASKET_PRICES).drop("searched_at")
 
 

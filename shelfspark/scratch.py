@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from shelfspark.errors import ShelfsparkError
+from shelfspark.errors import SettingError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.shelfspark.broadcastBytes"
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder and not context.master.startswith("local"):
-            raise ShelfsparkError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            raise SettingError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or _local_folder().name)
     return context.getCheckpointDir()
 
@@ -43,7 +43,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate the named aggregates in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
@@ -70,11 +72,10 @@ def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
 
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the approximate size of ``rows`` in memory."""
-    size = F.lit(16 * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        if not isinstance(field.dataType, _FIXED_WIDTH):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return F.coalesce(F.sum(size), F.lit(0))
+    varying = (field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH))
+    lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying]
+    row_size = " + ".join([f"{16 * len(rows.columns)}L", *lengths])
+    return F.expr(f"coalesce(sum({row_size}), 0)")
 
 
 @functools.cache

@@ -1,9 +1,11 @@
 """Landed input files and the report files that people open."""
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.sources.folders import Folder
 from shelfspark.sources.schemas import INPUTS
 
 JSON_OPTIONS = {
@@ -25,7 +27,9 @@ CSV_OPTIONS = {
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
-def read_input(spark: SparkSession, table: str, path: str, file_format: str = "parquet") -> DataFrame:
+def read_input(
+    spark: SparkSession, table: str, path: str, file_format: str = "parquet"
+) -> DataFrame:
     """Read one of the input tables with its declared schema. A malformed line fails the read."""
     reader = spark.read.schema(INPUTS[table]).option("mode", "FAILFAST")
     return reader.format(file_format).load(str(path))
@@ -39,10 +43,13 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
 def write_report(rows: DataFrame, folder: str) -> None:
     """Write the same rows as headed CSV under ``csv`` and as JSON Lines under ``jsonl``.
 
-    The rows are read twice, so pass stored or materialized ones.
+    The folder must be new, and appears only once both are complete. The rows are read twice, so
+    pass stored or materialized ones.
     """
-    rows.write.options(**CSV_OPTIONS).option("quoteAll", "true").csv(f"{folder}/csv")
-    write_json_lines(rows, f"{folder}/jsonl")
+    draft = Folder(rows.sparkSession, f"{folder}.draft-{uuid.uuid4().hex}")
+    rows.write.options(**CSV_OPTIONS).option("quoteAll", "true").csv((draft / "csv").path)
+    write_json_lines(rows, (draft / "jsonl").path)
+    draft.move_to(Folder(rows.sparkSession, folder))
 
 
 def read_report(spark: SparkSession, folder: str, schema: str, kind: str = "jsonl") -> DataFrame:

@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can write to. Nothing here deletes."""
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -8,29 +10,31 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._spark = spark
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        child = object.__new__(Folder)
-        child.__dict__.update(
-            self.__dict__, path=f"{self.path}/{name}", _location=self._location.suffix(f"/{name}")
-        )
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        child._location = self._location.suffix(f"/{name}")
         return child
 
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def file_size(self) -> int:
+        """The size in bytes if the path is a single file, and 0 if it is a folder."""
+        status = self._file_system.getFileStatus(self._location)
+        return status.getLen() if status.isFile() else 0
+
     def create(self) -> "Folder":
         self._file_system.mkdirs(self._location)
         return self
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+        entries = self._file_system.listStatus(self._location) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def move_to(self, target: "Folder") -> None:
         """Rename to a path that does not exist yet, in a folder that does."""
@@ -38,10 +42,10 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def move_into(self, target: "Folder") -> None:
-        """Add this folder's entries to ``target``, which may or may not exist."""
+        """Add this folder's data files to ``target``, which may or may not exist."""
         if not target.exists():
             self.move_to(target)
             return
         for name in self.names():
-            if name != "_SUCCESS":
+            if not name.startswith(("_", ".")):
                 (self / name).move_to(target / name)

@@ -185,7 +185,9 @@ CURRENT_PRICES = Layout(
     previous_date date, previous_price double, previous_priced_at timestamp
     """,
     cluster_by=("location_id", "product_id"),
-    partitioning=Partitioning("store_shard", "int", lambda: F.pmod(F.hash("location_id"), STORE_SHARDS)),
+    partitioning=Partitioning(
+        "store_shard", "int", lambda: F.pmod(F.hash("location_id"), STORE_SHARDS)
+    ),
 )
 
 RESPONSE_HEALTH = Layout(

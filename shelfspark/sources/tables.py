@@ -66,7 +66,9 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partition values of this table that ``rows`` fall in."""
-        return [row[0] for row in rows.select(self.layout.partitioning.value()).distinct().collect()]
+        return [
+            row[0] for row in rows.select(self.layout.partitioning.value()).distinct().collect()
+        ]
 
     def locate(self, rows: DataFrame) -> tuple[DataFrame, list[Any]]:
         """Materialize ``rows``, and find their :meth:`partitions_of` in the same pass."""
@@ -106,7 +108,9 @@ class Table:
         stage = staging.new_stage(self.folder)
         written = self._write(rows, stage / staging.REPLACE)
         for value in partitions:
-            name = f"{self.layout.partitioning.column}={_NULL_PARTITION if value is None else value}"
+            name = (
+                f"{self.layout.partitioning.column}={_NULL_PARTITION if value is None else value}"
+            )
             (stage / staging.REPLACE / name).create()
         staging.publish(self.folder, stage, change or _unique_name())
         return written
@@ -135,7 +139,11 @@ class Table:
         return source.count()
 
     def fold(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], *, change: str | None = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        *,
+        change: str | None = None,
     ) -> int:
         """Replace the partitions that ``rows`` fall in by ``combine`` of their old and new rows."""
         rows = self._fit(rows)

@@ -16,7 +16,9 @@ from shelfspark.sources.tables import Table
 from shelfspark.streaming.runner import StreamOptions, for_each_batch
 
 
-def stream_curate(hits: DataFrame, catalog: Catalog, table_path: str, options: StreamOptions) -> StreamingQuery:
+def stream_curate(
+    hits: DataFrame, catalog: Catalog, table_path: str, options: StreamOptions
+) -> StreamingQuery:
     """Keep the curated table equal to a batch curation of all hits so far, in whatever order.
 
     A batch's matches compete with the stored rows of their dates, so an older hit that arrives
@@ -31,7 +33,9 @@ def stream_curate(hits: DataFrame, catalog: Catalog, table_path: str, options: S
     return for_each_batch(matches, upsert, options)
 
 
-def stream_term_coverage(hits: DataFrame, catalog: Catalog, table_path: str, options: StreamOptions) -> StreamingQuery:
+def stream_term_coverage(
+    hits: DataFrame, catalog: Catalog, table_path: str, options: StreamOptions
+) -> StreamingQuery:
     """Keep, for every catalog term, how many hits and true matches it has had, and how recently."""
     term_map = materialize(build_term_map(catalog))
     terms = term_map.select(F.col("search_term_norm").alias("term"))
@@ -49,6 +53,8 @@ def stream_term_coverage(hits: DataFrame, catalog: Catalog, table_path: str, opt
     status = coverage_status(F.col("hits") > 0, F.col("passing_hits") > 0)
 
     def publish(all_counts: DataFrame, _: str) -> None:
-        table.overwrite(terms.join(all_counts, "term", "left").fillna(0).withColumn("status", status))
+        # State is saved only by reading every partition to its end, which a join may not do.
+        per_term = terms.join(materialize(all_counts), "term", "left").fillna(0)
+        table.overwrite(per_term.withColumn("status", status))
 
     return for_each_batch(counts, publish, options, "complete")

@@ -24,7 +24,9 @@ from shelfspark.sources.tables import Table
 from shelfspark.streaming.runner import StreamOptions, for_each_batch
 
 
-def stream_ingest_hits(responses: DataFrame, table_path: str, options: StreamOptions) -> StreamingQuery:
+def stream_ingest_hits(
+    responses: DataFrame, table_path: str, options: StreamOptions
+) -> StreamingQuery:
     """Append the hits of broad responses as they land.
 
     A stream cannot wait for a run to end, so each response stands alone. A bad one goes to the
@@ -39,7 +41,9 @@ def stream_ingest_hits(responses: DataFrame, table_path: str, options: StreamOpt
     return for_each_batch(of_feed(responses, BROAD), append, options)
 
 
-def response_health(responses: DataFrame, length: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
+def response_health(
+    responses: DataFrame, length: str = "10 minutes", slide: str = "5 minutes"
+) -> DataFrame:
     """Each feed's errors and empty results in sliding windows over the time of fetching."""
     fault = F.col("fault")
     is_empty = fault.isNull() & (F.size(or_empty(listed_products())) == 0)
@@ -60,7 +64,9 @@ def response_health(responses: DataFrame, length: str = "10 minutes", slide: str
     )
 
 
-def stream_response_health(responses: DataFrame, table_path: str, options: StreamOptions) -> StreamingQuery:
+def stream_response_health(
+    responses: DataFrame, table_path: str, options: StreamOptions
+) -> StreamingQuery:
     """Keep :func:`response_health` current. The state is a few counters per feed and window."""
     table = Table(responses.sparkSession, table_path, RESPONSE_HEALTH)
 
@@ -70,7 +76,9 @@ def stream_response_health(responses: DataFrame, table_path: str, options: Strea
     return for_each_batch(response_health(responses), upsert, options, "update")
 
 
-def stream_once_per_day(polls: DataFrame, issued_path: str, options: StreamOptions) -> StreamingQuery:
+def stream_once_per_day(
+    polls: DataFrame, issued_path: str, options: StreamOptions
+) -> StreamingQuery:
     """Issue each retailer's request for a zip code and day with the first batch that raises it."""
     issued = Table(polls.sparkSession, issued_path, ISSUED_REQUESTS)
 

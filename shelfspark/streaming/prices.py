@@ -27,7 +27,9 @@ _KEPT = {
 }
 
 
-def stream_current_prices(hits: DataFrame, table_path: str, options: StreamOptions) -> StreamingQuery:
+def stream_current_prices(
+    hits: DataFrame, table_path: str, options: StreamOptions
+) -> StreamingQuery:
     """Keep each store's and product's prices of its latest two dates.
 
     Those two, with the times of their runs, are all that a late hit can compete with. So the
@@ -43,8 +45,8 @@ def stream_current_prices(hits: DataFrame, table_path: str, options: StreamOptio
 
 
 def _latest_two_prices(rows: DataFrame) -> DataFrame:
-    both = (F.struct(*(F.col(kept).alias(name) for kept, name in zip(columns, _OBSERVED))) for columns in _KEPT.values())
-    daily = daily_prices(rows.select(*SERIES, F.inline(F.array(*both))))
+    current, previous = (_as_observed(rows, columns) for columns in _KEPT.values())
+    daily = daily_prices(current.union(previous))
     side_by_side = (
         F.max(F.when(F.col("place") == place, F.col(name))).alias(kept)
         for place, columns in _KEPT.items()
@@ -54,8 +56,16 @@ def _latest_two_prices(rows: DataFrame) -> DataFrame:
     return latest.groupBy(*SERIES).agg(*side_by_side)
 
 
+def _as_observed(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    return rows.select(*SERIES, *columns).toDF(*SERIES, *_OBSERVED)
+
+
 def stream_basket_prices(
-    responses: DataFrame, details: DataFrame, table_path: str, fetches_path: str, options: StreamOptions
+    responses: DataFrame,
+    details: DataFrame,
+    table_path: str,
+    fetches_path: str,
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Pair each basket search with the detail replies fetched shortly after it.
 
@@ -64,16 +74,17 @@ def stream_basket_prices(
     pairs anew only the days that it can affect.
     """
     spark = responses.sparkSession
-    fetches, prices = Table(spark, fetches_path, BASKET_FETCHES), Table(spark, table_path, BASKET_PRICES)
+    fetches = Table(spark, fetches_path, BASKET_FETCHES)
+    prices = Table(spark, table_path, BASKET_PRICES)
     searches = first_hits(of_feed(responses, BASKET).where(succeeded()))
     replies = extract_price(details.where(succeeded() & F.col("product_id").isNotNull()))
-    arriving = searches.unionByName(replies, allowMissingColumns=True).select(*BASKET_FETCHES.columns)
-    earliest_search = add_seconds("fetched_at", -PAIRING_SECONDS)
+    arriving = searches.unionByName(replies, allowMissingColumns=True)
+    affected = F.explode(F.array("fetched_at", add_seconds("fetched_at", -PAIRING_SECONDS)))
 
     def pair(batch: DataFrame, name: str) -> None:
         batch = materialize(batch)
         fetches.append(batch, change=name)
-        days = prices.partitions_of(batch.select(F.explode(F.array("fetched_at", earliest_search)).alias("searched_at")))
+        days = prices.partitions_of(batch.select(affected.alias("searched_at")))
         reply_days = {*days, *(day + datetime.timedelta(days=1) for day in days)}
         paired = pair_in_time(
             fetches.read(days).where(F.col("response_id").isNotNull()),
@@ -81,7 +92,7 @@ def stream_basket_prices(
         )
         prices.replace(paired, change=name)
 
-    return for_each_batch(arriving, pair, options)
+    return for_each_batch(arriving.select(*BASKET_FETCHES.columns), pair, options)
 
 
 def pair_in_time(searches: DataFrame, replies: DataFrame) -> DataFrame:
@@ -91,14 +102,17 @@ def pair_in_time(searches: DataFrame, replies: DataFrame) -> DataFrame:
     with its neighbours in time.
     """
     slot = time_slot("fetched_at", PAIRING_SECONDS)
-    asked = searches.select(
-        "response_id", "search_term", *LOOKUP_KEY, F.col("fetched_at").alias("searched_at"), slot.alias("slot")
-    ).alias("search")
-    answered = replies.select(
-        "detail_id", "price", *LOOKUP_KEY, "fetched_at", F.explode(F.array(slot, slot - 1)).alias("slot")
-    ).alias("reply")
+    asked = searches.withColumn("slot", slot).alias("search")
+    answered = replies.withColumn("slot", F.explode(F.array(slot, slot - 1))).alias("reply")
     same = [F.col(f"search.{key}") == F.col(f"reply.{key}") for key in (*LOOKUP_KEY, "slot")]
-    in_time = F.col("fetched_at").between(F.col("searched_at"), add_seconds("searched_at", PAIRING_SECONDS))
+    start = F.col("search.fetched_at")
+    in_time = F.col("reply.fetched_at").between(start, add_seconds(start, PAIRING_SECONDS))
     return asked.join(answered, [*same, in_time], "left").select(
-        "response_id", "detail_id", "search_term", "search.location_id", "search.product_id", "price", "searched_at"
+        "search.response_id",
+        "reply.detail_id",
+        "search.search_term",
+        "search.location_id",
+        "search.product_id",
+        "reply.price",
+        start.alias("searched_at"),
     )

@@ -29,7 +29,11 @@ class StreamOptions:
 
 
 def read_stream(
-    spark: SparkSession, table: str, path: str, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    table: str,
+    path: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Follow a landing folder of one of the input tables, with its declared schema."""
     reader = spark.readStream.schema(INPUTS[table]).format(file_format).option("mode", "FAILFAST")

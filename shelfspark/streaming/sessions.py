@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfspark.functions.dates import add_seconds, parse_instant, time_slot, utc_date
 from shelfspark.operators.common.columns import with_costly_column
 from shelfspark.operators.listings import member, with_listing
+from shelfspark.scratch import materialize
 from shelfspark.sources.layouts import SESSION_QUERIES
 from shelfspark.sources.tables import Table
 from shelfspark.streaming.runner import StreamOptions, for_each_batch
@@ -18,7 +19,9 @@ _SCRAPER = ["retailer", "zipcode"]
 _SPAN = ["session_start", "session_end"]
 
 
-def stream_scrape_sessions(records: DataFrame, table_path: str, options: StreamOptions) -> StreamingQuery:
+def stream_scrape_sessions(
+    records: DataFrame, table_path: str, options: StreamOptions
+) -> StreamingQuery:
     """Keep a table of sessions, with the number of records of each query in them.
 
     Each arriving record is a session of one instant that is merged with the stored ones, so a
@@ -61,13 +64,20 @@ def _widen_to_sessions(spans: DataFrame, keys: list[str]) -> DataFrame:
     Spans that start in the same slot of one gap's length always belong together. So windows see
     one row per slot, however many records a busy scraper delivers.
     """
-    slotted = spans.withColumn("slot", time_slot("session_start", GAP_SECONDS))
+    extent = [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+    ]
+    slot = time_slot("session_start", GAP_SECONDS).alias("slot")
+    slotted = materialize(
+        spans.groupBy(*keys, slot, "query").agg(*extent, F.sum("records").alias("records"))
+    )
     in_order = Window.partitionBy(*keys).orderBy("slot")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     session = Window.partitionBy(*keys, "session_no")
     sessions = (
         slotted.groupBy(*keys, "slot")
-        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"))
+        .agg(*extent)
         .withColumn("after_gap", F.col("session_start") > add_seconds(reached, GAP_SECONDS))
         .withColumn("session_no", F.count_if("after_gap").over(in_order))
         .select(

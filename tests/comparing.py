@@ -31,7 +31,9 @@ def run_sql(data_dir: Path | str, sql: str) -> duckdb.DuckDBPyRelation:
     connection.execute("SET TimeZone = 'UTC'")
     for table in INPUTS:
         path = Path(data_dir, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(
+            table
+        )
     return connection.sql(sql)
 
 

@@ -1,7 +1,7 @@
 """Fixtures that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -11,21 +11,48 @@ from shelfspark.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = build_session(
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    return build_session(
         {
             "spark.master": "local[*]",
+            "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, so that any reliance on the session's zone moves dates and fails a test.
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            # The suite runs thousands of small jobs, whose history would fill the default heap.
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.ui.retainedJobs": "20",
+            "spark.ui.retainedStages": "20",
         }
     )
-    session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change session settings for one test."""
+    before = {}
+
+    def set_for_test(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, str(value))
+
+    yield set_for_test
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure: Callable[[str, object], None]) -> None:
+    """Take the paths of large data: nothing is broadcast, and shuffles keep all their tasks."""
+    configure("spark.shelfspark.broadcastBytes", -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
