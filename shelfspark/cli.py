@@ -54,6 +54,7 @@ _FLAGS = {
     "strict": "write nothing if any row is rejected",
     "nulls-match": "merge rows without a product id instead of inserting them again",
     "adopt-drafts": "let valid draft rules replace the rules in force",
+    "incremental": "curate only the dates that have new raw hits",
     "all-dates": "ignore the lookback",
     "dry-run": "validate and count, but leave the table alone",
 }
@@ -69,7 +70,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         "help": "if no row loads",
     },
     "change": {"help": "a name under which this load happens at most once"},
-    "retailer": {"help": "load only this retailer"},
+    "retailers": {"nargs": "+", "default": (), "help": "load only these; by default all"},
     "lookback-days": {"type": int, "default": curation.LOOKBACK_DAYS},
     "today": {"type": datetime.date.fromisoformat, "help": "by default the current UTC date"},
     "all-terms": {"metavar": "CATALOG", "help": "audit every term of this catalog"},
@@ -184,11 +185,11 @@ def _load_basket(call: _Call) -> int:
     return report.errors
 
 
-@_command("records table retailer format on-empty")
+@_command("records table retailers format on-empty")
 def _load_listings(call: _Call) -> None:
     """Append new scraped records to the raw listings table."""
     scrapers.load_scraped_listings(
-        call.read_records(), call.table, call.retailer, on_empty=call.on_empty
+        call.read_records(), call.table, call.retailers, on_empty=call.on_empty
     )
 
 
@@ -220,7 +221,7 @@ def _curate(call: _Call) -> None:
     )
 
 
-@_command("responses catalog raw curated nulls-match format")
+@_command("responses catalog raw curated incremental nulls-match format")
 def _daily(call: _Call) -> int:
     """Load new broad searches, then curate."""
     return curation.run_daily_search(
@@ -228,6 +229,7 @@ def _daily(call: _Call) -> int:
         call.read_catalog(),
         call.raw,
         call.curated,
+        incremental=call.incremental,
         nulls_match=call.nulls_match,
     ).errors
 

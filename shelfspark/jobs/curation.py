@@ -11,12 +11,14 @@ from shelfspark.jobs.searches import load_search_hits
 from shelfspark.operators.catalog import Catalog, build_term_map
 from shelfspark.operators.curation import curate_products, rescore_curated, scan_lookback
 from shelfspark.sources.layouts import CURATED_PRODUCTS, HIT_KEY, SEARCH_HITS
-from shelfspark.sources.tables import Table, read_table
+from shelfspark.sources.tables import Logs, Table, read_table
 
 log = logging.getLogger(__name__)
 
 LOOKBACK_DAYS = 14
 
+MERGED_LOG = "merged"
+
 
 def curate(
     hits: DataFrame,
@@ -24,7 +26,7 @@ def curate(
     table_path: str,
     *,
     nulls_match: bool = False,
-    change: str | None = None,
+    logs: Logs | None = None,
 ) -> int:
     """Merge the curated form of ``hits`` into the table, and return the number of rows merged.
 
@@ -32,11 +34,11 @@ def curate(
 
     Args:
         nulls_match: let rows without a product id match, instead of being inserted on every run.
-        change: a name under which this merge happens at most once.
+        logs: side records to publish together with the merge.
     """
     curated = curate_products(hits, build_term_map(catalog))
     table = Table(hits.sparkSession, table_path, CURATED_PRODUCTS)
-    rows = table.merge(curated, HIT_KEY, nulls_match=nulls_match, change=change)
+    rows = table.merge(curated, HIT_KEY, nulls_match=nulls_match, logs=logs)
     log.info("merged %d rows into %s", rows, table_path)
     return rows
 
@@ -47,16 +49,28 @@ def run_daily_search(
     raw_path: str,
     curated_path: str,
     *,
+    incremental: bool = False,
     nulls_match: bool = False,
 ) -> LoadReport:
-    """The scheduled job: load newly landed searches, then curate the whole raw table.
+    """The scheduled job: load newly landed searches, then curate the raw table.
+
+    The raw table only grows, so a date's row count tells whether it changed. Each merge records
+    the counts that it covers, and a restart at any point neither appends nor merges twice.
 
-    The raw table only grows, so its row count names its state, and each state is merged once. A
-    restart at any point therefore neither appends nor merges twice.
+    Args:
+        incremental: curate only the dates that changed, so that a day costs the same however long
+            the history is. A rule change then reaches other dates only through :func:`rebuild`.
     """
+    spark = responses.sparkSession
     report = load_search_hits(responses, raw_path)
-    hits = read_table(responses.sparkSession, raw_path, SEARCH_HITS)
-    curate(hits, catalog, curated_path, nulls_match=nulls_match, change=f"raw-rows-{hits.count()}")
+
+    curated = Table(spark, curated_path, CURATED_PRODUCTS)
+    sizes = read_table(spark, raw_path, SEARCH_HITS).groupBy("snapshot_date").count()
+    merged = curated.read_log(MERGED_LOG, sizes.schema)
+    changed, dates = curated.locate(sizes if merged is None else sizes.subtract(merged))
+    if dates:
+        hits = read_table(spark, raw_path, SEARCH_HITS, dates if incremental else None)
+        curate(hits, catalog, curated_path, nulls_match=nulls_match, logs={MERGED_LOG: changed})
     return report
 
 

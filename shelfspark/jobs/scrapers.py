@@ -1,6 +1,7 @@
 """The scraper side: issuing scrape requests, loading what comes back, and curating it."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from shelfspark.operators.listings import (
     curate_scraped_listings,
     requested_listings,
 )
-from shelfspark.scratch import materialize
+from shelfspark.scratch import materialize, materialize_measured
 from shelfspark.sources.layouts import (
     CURATED_LISTINGS,
     ISSUED_REQUESTS,
@@ -30,6 +31,8 @@ from shelfspark.sources.layouts import (
 )
 from shelfspark.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 def issue_collections(polls: DataFrame, records: DataFrame, issued_path: str) -> DataFrame:
     """Issue the scrape requests that are neither served nor issued before, and return them."""
@@ -51,18 +54,29 @@ def not_yet_issued(requests: DataFrame, issued: Table) -> DataFrame:
 
 
 def load_scraped_listings(
-    records: DataFrame, table_path: str, retailer: str | None = None, *, on_empty: OnEmpty = "warn"
+    records: DataFrame,
+    table_path: str,
+    retailers: Sequence[str] = (),
+    *,
+    on_empty: OnEmpty = "warn",
 ) -> LoadReport:
-    """Append the new records of one retailer, or of all, to the raw listings table.
+    """Append the new records of the named retailers, or of all, to the raw listings table.
 
-    The report's details give the ``rows`` appended per ``retailer``.
+    The report's details give the ``rows`` appended per ``retailer``. A named retailer whose feed
+    has nothing new gets a warning.
     """
     table = Table(records.sparkSession, table_path, SCRAPED_LISTINGS)
-    feed = records if retailer is None else records.where(F.col("retailer") == retailer)
-    new = not_yet_loaded(requested_listings(feed), table, "record_id")
+    feeds = records.where(F.col("retailer").isin(*retailers)) if retailers else records
+    new = not_yet_loaded(requested_listings(feeds), table, "record_id")
     rows = table.append(conform_scraped(new), logs={LOADED_LOG: new.select("record_id")})
-    per_retailer = new.groupBy("retailer").agg(F.count("*").alias("rows"))
+
+    per_retailer, seen = materialize_measured(
+        new.groupBy("retailer").agg(F.count("*").alias("rows")),
+        named=F.collect_set(F.when(F.col("retailer").isin(*retailers), F.col("retailer"))),
+    )
     log_rows(logging.INFO, "{retailer}: {rows} listings", per_retailer)
+    for retailer in sorted(set(retailers) - set(seen["named"])):
+        log.warning("%s: no new listings", retailer)
     report_rows(rows, table, on_empty)
     return LoadReport(rows, per_retailer)
 

@@ -41,7 +41,7 @@ def load_search_hits(
     """
     table = Table(responses.sparkSession, table_path, SEARCH_HITS)
     new = not_yet_loaded(of_feed(responses, BROAD), table, "response_id")
-    bad = materialize(bad_responses(new))
+    bad = _set_aside(new)
     hits = broad_hits(new.join(_failed_runs(bad, table), "run_id", "left_anti"))
     rows = table.append(hits.select(*SEARCH_HITS.columns), logs=_logs(new, bad))
     errors = _report_failures(bad)
@@ -59,7 +59,7 @@ def load_spec_hits(
     """
     table = Table(responses.sparkSession, table_path, SPEC_HITS)
     new = not_yet_loaded(of_feed(responses, SPEC), table, "response_id")
-    bad = materialize(bad_responses(new))
+    bad = _set_aside(new)
     failed_runs = _failed_runs(bad, table)
     sound = new.join(failed_runs, "run_id", "left_anti")
     judged = materialize(filter_by_spec(sound, tracked).drop("raw"))
@@ -81,6 +81,11 @@ def load_spec_hits(
     return LoadReport(rows, runs, errors)
 
 
+def _set_aside(responses: DataFrame) -> DataFrame:
+    """The bad responses, gathered so that a large scan does not leave an empty file per task."""
+    return materialize(bad_responses(responses).hint("rebalance"))
+
+
 def _failed_runs(bad: DataFrame, table: Table) -> DataFrame:
     """The runs with a bad response, now or in an earlier load."""
     earlier = table.read_log(REJECTED_LOG, bad.schema)

@@ -17,6 +17,9 @@ from shelfspark.sources.files import JSON_OPTIONS
 from shelfspark.sources.folders import Folder
 from shelfspark.sources.layouts import Layout
 
+# Side records by name, such as rejected rows, that are published together with a write.
+Logs = Mapping[str, DataFrame]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -52,7 +55,7 @@ class Table:
         return read_table(self.spark, self.folder.path, self.layout, partitions)
 
     def read_log(self, name: str, schema: StructType | str) -> DataFrame | None:
-        """The rows that appends have recorded under ``name``; None if none ever did."""
+        """The rows that writes have recorded under ``name``; None if none ever did."""
         log = self.folder / staging.META / staging.LOGS / name
         return self.spark.read.schema(schema).parquet(log.path) if log.exists() else None
 
@@ -77,43 +80,24 @@ class Table:
         return stored, [value[0] for value in found["values"]]
 
     def append(
+        self, rows: DataFrame, *, logs: Logs | None = None, change: str | None = None
+    ) -> int:
+        """Add rows, repeats included, and return their number."""
+        return self._commit(staging.APPEND, rows, (), logs, change)
+
+    def replace(
         self,
         rows: DataFrame,
+        partitions: Iterable[Any] = (),
         *,
-        logs: Mapping[str, DataFrame] | None = None,
+        logs: Logs | None = None,
         change: str | None = None,
-    ) -> int:
-        """Add rows, repeats included, and return their number.
-
-        ``logs`` are side records, such as rejected rows, that appear together with the rows.
-        """
-        if self.has_change(change):
-            return 0
-        stage = staging.new_stage(self.folder)
-        written = self._write(rows, stage / staging.APPEND)
-        for name, entries in (logs or {}).items():
-            entries.write.parquet((stage / staging.LOGS / name).path)
-        staging.publish(self.folder, stage, change or _unique_name())
-        return written
-
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[Any] = (), *, change: str | None = None
     ) -> int:
         """Make ``rows`` the content of the partitions they fall in, and return their number.
 
         Those of ``partitions`` that get no row end empty. All others stay untouched.
         """
-        if self.has_change(change):
-            return 0
-        stage = staging.new_stage(self.folder)
-        written = self._write(rows, stage / staging.REPLACE)
-        for value in partitions:
-            name = (
-                f"{self.layout.partitioning.column}={_NULL_PARTITION if value is None else value}"
-            )
-            (stage / staging.REPLACE / name).create()
-        staging.publish(self.folder, stage, change or _unique_name())
-        return written
+        return self._commit(staging.REPLACE, rows, partitions, logs, change)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the content of the whole table, and return their number."""
@@ -125,17 +109,17 @@ class Table:
         keys: Sequence[str],
         *,
         nulls_match: bool = False,
-        change: str | None = None,
+        logs: Logs | None = None,
     ) -> int:
         """Upsert ``source`` as :func:`merge_upsert` does, and return its number of rows.
 
         The keys must determine the partition. Only the source's partitions are read and written.
         """
-        if self.is_new() or self.has_change(change):
-            return self.append(source, change=change)
+        if self.is_new():
+            return self.append(source, logs=logs)
         source, partitions = self.locate(self._fit(source))
         merged = merge_upsert(self.read(partitions), source, keys, nulls_match=nulls_match)
-        self.replace(merged, change=change)
+        self.replace(merged, logs=logs)
         return source.count()
 
     def fold(
@@ -146,12 +130,34 @@ class Table:
         change: str | None = None,
     ) -> int:
         """Replace the partitions that ``rows`` fall in by ``combine`` of their old and new rows."""
+        if self.has_change(change):
+            return 0
         rows = self._fit(rows)
-        if not self.is_new() and not self.has_change(change):
+        if not self.is_new():
             rows, partitions = self.locate(rows)
             rows = self.read(partitions).union(rows)
         return self.replace(combine(rows), change=change)
 
+    def _commit(
+        self,
+        mode: str,
+        rows: DataFrame,
+        emptied: Iterable[Any],
+        logs: Logs | None,
+        change: str | None,
+    ) -> int:
+        if self.has_change(change):
+            return 0
+        stage = staging.new_stage(self.folder)
+        written = self._write(rows, stage / mode)
+        for value in emptied:
+            label = _NULL_PARTITION if value is None else value
+            (stage / mode / f"{self.layout.partitioning.column}={label}").create()
+        for name, entries in (logs or {}).items():
+            entries.hint("rebalance").write.parquet((stage / staging.LOGS / name).path)
+        staging.publish(self.folder, stage, change or _unique_name())
+        return written
+
     def _stored_partitions(self) -> list[str]:
         return [name.partition("=")[2] for name in self.folder.names() if "=" in name]
 

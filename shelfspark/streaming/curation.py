@@ -10,10 +10,9 @@ from shelfspark.operators.common.ranking import first_per_key
 from shelfspark.operators.coverage import coverage_status
 from shelfspark.operators.curation import newest_first, project_curated
 from shelfspark.operators.matching import is_match, keep_matches, score_matches
-from shelfspark.scratch import materialize
 from shelfspark.sources.layouts import CURATED_PRODUCTS, HIT_KEY, TERM_COVERAGE
 from shelfspark.sources.tables import Table
-from shelfspark.streaming.runner import StreamOptions, for_each_batch
+from shelfspark.streaming.runner import StreamOptions, for_each_batch, for_each_result
 
 
 def stream_curate(
@@ -37,7 +36,7 @@ def stream_term_coverage(
     hits: DataFrame, catalog: Catalog, table_path: str, options: StreamOptions
 ) -> StreamingQuery:
     """Keep, for every catalog term, how many hits and true matches it has had, and how recently."""
-    term_map = materialize(build_term_map(catalog))
+    term_map = build_term_map(catalog)
     terms = term_map.select(F.col("search_term_norm").alias("term"))
     table = Table(hits.sparkSession, table_path, TERM_COVERAGE)
     counts = (
@@ -52,9 +51,8 @@ def stream_term_coverage(
     )
     status = coverage_status(F.col("hits") > 0, F.col("passing_hits") > 0)
 
-    def publish(all_counts: DataFrame, _: str) -> None:
-        # State is saved only by reading every partition to its end, which a join may not do.
-        per_term = terms.join(materialize(all_counts), "term", "left").fillna(0)
+    def publish(all_counts: DataFrame) -> None:
+        per_term = terms.join(all_counts, "term", "left").fillna(0)
         table.overwrite(per_term.withColumn("status", status))
 
-    return for_each_batch(counts, publish, options, "complete")
+    return for_each_result(counts, "complete", publish, options)

@@ -21,7 +21,7 @@ from shelfspark.operators.responses import (
 )
 from shelfspark.sources.layouts import ISSUED_REQUESTS, RESPONSE_HEALTH, STREAMED_HITS
 from shelfspark.sources.tables import Table
-from shelfspark.streaming.runner import StreamOptions, for_each_batch
+from shelfspark.streaming.runner import StreamOptions, for_each_batch, for_each_result
 
 
 def stream_ingest_hits(
@@ -70,10 +70,10 @@ def stream_response_health(
     """Keep :func:`response_health` current. The state is a few counters per feed and window."""
     table = Table(responses.sparkSession, table_path, RESPONSE_HEALTH)
 
-    def upsert(windows: DataFrame, _: str) -> None:
+    def upsert(windows: DataFrame) -> None:
         table.merge(windows, ["feed", "window_start"])
 
-    return for_each_batch(response_health(responses), upsert, options, "update")
+    return for_each_result(response_health(responses), "update", upsert, options)
 
 
 def stream_once_per_day(

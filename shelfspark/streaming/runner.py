@@ -5,12 +5,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfspark.scratch import scratch_path
+from shelfspark.scratch import materialize, scratch_path
 from shelfspark.sources.files import read_input
 from shelfspark.sources.schemas import INPUTS
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _REPLAY_FILES_PER_BATCH = 4
 
 
@@ -22,10 +23,12 @@ class StreamOptions:
         checkpoint: the shared folder in which it keeps its position between runs.
         interval: how often to look for input, such as ``5 minutes``. Without one the stream works
             through what has landed and then stops.
+        state_partitions: over how many stores a streaming aggregation spreads its state.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int = 4
 
 
 def read_stream(
@@ -57,10 +60,7 @@ def replay(spark: SparkSession, table: str, path: str, batches: int = 3) -> Data
 
 
 def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, str], object],
-    options: StreamOptions,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, str], object], options: StreamOptions
 ) -> StreamingQuery:
     """Start a stream that calls ``handle`` with each batch and a name for it.
 
@@ -72,11 +72,35 @@ def for_each_batch(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{query_id}-{batch_id}")
 
+    return _start(stream.writeStream.foreachBatch(handle_named), options)
+
+
+def for_each_result(
+    aggregate: DataFrame,
+    output_mode: str,
+    handle: Callable[[DataFrame], object],
+    options: StreamOptions,
+) -> StreamingQuery:
+    """Start a streaming aggregation with a small state, and call ``handle`` with each result.
+
+    After a stop, ``handle`` may be called with the same result again.
+    """
+
+    def handle_stored(result: DataFrame, _: int) -> None:
+        # State is saved only by reading every partition to its end, which a join may not do.
+        handle(materialize(result))
+
+    # A stream takes its number of state stores from this setting, once, when it first starts.
+    settings = aggregate.sparkSession.conf
+    shuffle_partitions = settings.get(_PARTITIONS_SETTING)
+    settings.set(_PARTITIONS_SETTING, options.state_partitions)
+    try:
+        writer = aggregate.writeStream.outputMode(output_mode).foreachBatch(handle_stored)
+        return _start(writer, options)
+    finally:
+        settings.set(_PARTITIONS_SETTING, shuffle_partitions)
+
+
+def _start(writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(handle_named)
-        .outputMode(output_mode)
-        .option("checkpointLocation", str(options.checkpoint))
-        .trigger(**trigger)
-        .start()
-    )
+    return writer.option("checkpointLocation", str(options.checkpoint)).trigger(**trigger).start()

@@ -8,7 +8,7 @@ from shelfspark.jobs.curation import curate, purge, rebuild, run_daily_search
 from shelfspark.jobs.quality import check_coverage
 from shelfspark.sources import layouts
 from shelfspark.sources.tables import read_table
-from tests.builders import catalog, data_files, day, frame, hit, hits, response, values
+from tests.builders import at, catalog, data_files, day, frame, hit, hits, response, values
 
 
 @pytest.fixture
@@ -52,6 +52,20 @@ def test_the_daily_job_resumes_without_appending_or_merging_twice(spark, tmp_pat
         assert stored(spark, curated) == [None, "001"]
 
 
+def test_an_incremental_daily_job_touches_only_dates_with_new_hits(spark, tmp_path, milk):
+    product = {"description": "Milk", "categories": ["Dairy"]}
+    landed = [response(1, product), response(2, product, run_id=2, run_ts=at(2))]
+    raw, curated = tmp_path / "raw", tmp_path / "curated"
+    files = []
+    for so_far in (landed[:1], landed):
+        run_daily_search(
+            frame(spark, "search_responses", so_far), milk, raw, curated, incremental=True
+        )
+        files.append(data_files(curated)["snapshot_date=2025-03-01"])
+    assert files[0] == files[1]
+    assert stored(spark, curated, "snapshot_date") == [day(1), day(2)]
+
+
 def test_a_rebuild_covers_the_lookback_and_deletes_nothing(spark, tmp_path, milk):
     before = hits(spark, hit(price=1.0), hit(snapshot_date=day(2), product_id="stale", price=2.0))
     curate(before, milk, tmp_path)

@@ -211,19 +211,22 @@ def test_a_basket_item_needs_its_id(spark, tmp_path, basket_inputs):
         load_basket_snapshots(*basket_inputs[:2], unnamed, tmp_path / "table", tmp_path / "archive")
 
 
-def test_retailers_load_one_by_one_or_together_without_repeats(spark, tmp_path):
+def test_retailers_load_one_by_one_or_together_without_repeats(spark, tmp_path, caplog):
     rows = [
         record(1, {"name": None, "zipcode": "00123", "scraped_at": "just now"}),
         record(2, {"price": "$1"}, retailer="other"),
         record(3, {"name": "beyond the limit"}, hit_pos=20),
     ]
     landed = frame(spark, "scraper_records", rows)
-    assert values(load_scraped_listings(landed, tmp_path, "other").details, "retailer", "rows") == [
+    assert values(
+        load_scraped_listings(landed, tmp_path, ["other", "idle"]).details, "retailer", "rows"
+    ) == [
         ("other", 1)
     ]
     assert values(load_scraped_listings(landed, tmp_path).details, "retailer", "rows") == [
         ("corner", 1)
     ]
+    assert "idle: no new listings" in caplog.text
     stored = read_table(spark, tmp_path, layouts.SCRAPED_LISTINGS)
     assert values(stored, "product_name", "zipcode", "price", "scraped_at") == [
         (None, "00123", None, None),

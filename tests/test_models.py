@@ -13,7 +13,9 @@ from shelfspark.models.match_judge import MatchJudge, area_under_curve, rank_sus
 from shelfspark.models.price_estimator import estimate_missing_prices
 from shelfspark.models.variants import product_variant_clusters
 from shelfspark.plans.learning import queries
+from shelfspark.plans.statements import statement
 from tests.builders import at, day, frame, hit, hits, values
+from tests.comparing import assert_equals_sql
 
 
 def reviews(spark, flip_last_week=False):
@@ -38,7 +40,9 @@ def reviews(spark, flip_last_week=False):
 
 
 def test_the_learned_judge_separates_later_reviews(spark, data_dir):
-    assert area_under_curve(queries.learned_match_judge(spark, data_dir)) >= 0.9
+    scored = queries.learned_match_judge(spark, data_dir)
+    assert_equals_sql(scored.select("label_id", "label"), data_dir, statement("held_out_reviews"))
+    assert area_under_curve(scored) >= 0.9
 
 
 def test_the_judge_does_not_see_the_labels_that_it_is_tested_on(spark, tmp_path):
@@ -69,7 +73,9 @@ def test_a_judge_without_reviews_is_undecided(spark, tmp_path):
 
 
 def test_new_products_are_put_in_one_of_their_known_buckets(spark, data_dir):
-    checkable = queries.predict_missing_category(spark, data_dir).where(F.size("known_buckets") > 0)
+    products = queries.predict_missing_category(spark, data_dir)
+    assert_equals_sql(products.drop("predicted_bucket"), data_dir, statement("products_to_place"))
+    checkable = products.where(F.size("known_buckets") > 0)
     outcomes = values(checkable, "predicted_bucket", "known_buckets")
     assert statistics.mean(predicted in known for predicted, known in outcomes) >= 0.75
 
@@ -100,6 +106,7 @@ def test_buckets_are_learned_from_older_products_only(spark):
 
 def test_price_estimates_are_close_for_every_kind_of_history(spark, data_dir):
     estimates = queries.estimate_missing_prices(spark, data_dir)
+    assert_equals_sql(estimates.drop("estimated_price"), data_dir, statement("prices_to_estimate"))
     errors = collections.defaultdict(list)
     for history, actual, estimate in values(
         estimates, "history", "actual_price", "estimated_price"

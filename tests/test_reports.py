@@ -18,16 +18,33 @@ from shelfspark.operators.price_levels import chained_price_index, store_price_l
 from shelfspark.operators.price_reports import approx_price_quantiles
 from shelfspark.operators.raw_quality import payload_drift
 from shelfspark.operators.veto_words import suggest_veto_words
-from shelfspark.plans.products import queries as product_queries
+from shelfspark.plans import all_queries
 from shelfspark.plans.statements import statement
 from tests.builders import at, catalog, day, frame, hit, hits, record, values
-from tests.comparing import assert_equals_sql
+from tests.comparing import assert_equals_sql, sql_records
 
+QUERIES = all_queries()
 
-def test_store_levels_equal_a_dense_least_squares_fit(spark):
+
+def dense_levels(prices, group_of):
+    """Each store's level by a dense fit to the lists of prices per store and product."""
+    effects = sorted({(side, cell[side]) for cell in prices for side in (0, 1)})
+    design = np.array([[cell[side] == name for side, name in effects] for cell in prices], float)
+    log_medians = np.log([statistics.median(series) for series in prices.values()])
+    fitted = dict(zip(effects, np.linalg.lstsq(design, log_medians)[0]))
+    groups = collections.defaultdict(list)
+    for store, group in group_of.items():
+        groups[group].append(fitted[0, store])
+    return {
+        store: math.exp(fitted[0, store] - np.mean(groups[group]))
+        for store, group in group_of.items()
+    }
+
+
+def test_store_levels_equal_a_dense_fit_on_chains_and_islands(spark):
     chance = random.Random(5)
     assortments = {f"a{n}": [f"p{n + step}" for step in range(3)] for n in range(8)}
-    assortments |= {"b0": ["q0", "q1", "q2"], "b1": ["q0", "q1"], "alone": ["r"]}
+    assortments |= {"b0": ["q0", "q1", "q2"], "b1": ["q0", "q1"], "c0": ["sold nowhere else"]}
     prices = {
         (store, product): [chance.uniform(1, 9) for _ in range(chance.randint(1, 4))]
         for store, products in assortments.items()
@@ -38,43 +55,23 @@ def test_store_levels_equal_a_dense_least_squares_fit(spark):
         for (store, product), series in prices.items()
         for n, price in enumerate(series)
     ]
-    ignored = [
-        hit(location_id="a0", product_id=None),
-        hit(location_id="a0", product_id="q0", price=0.0),
-        hit(price=None),
-    ]
+    ignored = [hit(product_id=None), hit(price=None), hit(location_id="a0", price=0.0)]
+    group_of = {store: f"{store[0]}0" for store in assortments}
 
-    stores = sorted(assortments)
-    effects = stores + sorted({product for _, product in prices})
-    design = np.array([[effect in cell for effect in effects] for cell in prices], dtype=float)
-    fitted = dict(
-        zip(
-            effects,
-            np.linalg.lstsq(design, np.log(list(map(statistics.median, prices.values()))))[0],
-        )
-    )
-    group = {store: store if store == "alone" else f"{store[0]}0" for store in stores}
-    centre = {
-        store: statistics.mean(fitted[other] for other in stores if group[other] == group[store])
-        for store in stores
-    }
+    levels = store_price_levels(hits(spark, *rows, *ignored))
+    sizes = [(store, group_of[store], len(products)) for store, products in assortments.items()]
+    assert values(levels, "location_id", "group_id", "products") == sizes
+    found = dict(values(levels, "location_id", "price_level"))
+    assert found == pytest.approx(dense_levels(prices, group_of), rel=1e-8)
 
-    found = values(
-        store_price_levels(hits(spark, *rows, *ignored)),
-        "location_id",
-        "group_id",
-        "products",
-        "price_level",
-    )
-    assert found == [
-        (
-            store,
-            group[store],
-            len(assortments[store]),
-            pytest.approx(math.exp(fitted[store] - centre[store]), rel=1e-8),
-        )
-        for store in stores
-    ]
+
+def test_store_levels_equal_a_dense_fit_on_the_sample_tables(spark, data_dir):
+    prices = collections.defaultdict(list)
+    for row in sql_records(data_dir, statement("daily_prices")):
+        prices[row["location_id"], row["product_id"]].append(row["price"])
+    levels = QUERIES["store_price_levels"](spark, data_dir)
+    expected = dense_levels(prices, dict(values(levels, "location_id", "group_id")))
+    assert dict(values(levels, "location_id", "price_level")) == pytest.approx(expected, rel=1e-8)
 
 
 def test_stores_with_equal_prices_all_have_level_one(spark, as_if_large):
@@ -173,6 +170,21 @@ def test_veto_words_equal_a_plain_greedy_search(spark):
     assert values(suggested, *suggested.columns) == expected
 
 
+def test_veto_words_on_the_sample_tables_equal_the_greedy_search_too(spark, data_dir):
+    cases = collections.defaultdict(list)
+    for case in sql_records(data_dir, f"FROM ({statement('scored_cases')}) WHERE kept"):
+        cases[case["term"]].append((case["description_norm"], case["label"]))
+    suggested = QUERIES["suggest_veto_words"](spark, data_dir)
+    expected = sorted(pick for term in cases for pick in greedy_vetoes(term, cases[term]))
+    assert values(suggested, *suggested.columns) == expected != []
+
+
+def test_every_linkable_name_gets_its_best_similarity(spark, data_dir):
+    linked = QUERIES["link_listings_to_products"](spark, data_dir)
+    found = linked.select("product_name", "similarity")
+    assert_equals_sql(found, data_dir, statement("best_similarities"))
+
+
 def test_listings_link_regardless_of_case_order_and_punctuation(spark):
     names = ["MILK, oat: Acme!", "a b c d e f g", "a b c d e f", "®", None, "orphan"]
     listings = frame(
@@ -193,14 +205,8 @@ def test_listings_link_regardless_of_case_order_and_punctuation(spark):
 
 
 def test_product_counts_from_stored_sketches_are_exact_while_small(spark, data_dir):
-    exact = f"""
-        SELECT term, date_trunc('week', snapshot_date)::DATE AS week_start, count(*) AS hits,
-            count(DISTINCT product_id) AS products
-        FROM ({statement("termed_hits")})
-        WHERE product_id IS NOT NULL AND term <> ''
-        GROUP BY GROUPING SETS ((term, week_start), (term))
-    """
-    assert_equals_sql(product_queries.approx_distinct_products(spark, data_dir), data_dir, exact)
+    exact = statement("weekly_products")
+    assert_equals_sql(QUERIES["approx_distinct_products"](spark, data_dir), data_dir, exact)
 
 
 def test_large_product_counts_are_close_and_unmoved_by_repeats(spark):
@@ -233,6 +239,16 @@ def test_price_quantiles_are_real_prices_within_one_percent_of_their_rank(spark)
             assert abs(rank - quantile * offers) <= 0.01 * offers + 1
 
 
+def test_price_quantiles_cover_every_term_and_week(spark, data_dir):
+    groups = QUERIES["approx_price_quantiles"](spark, data_dir).drop("p10", "p50", "p90")
+    assert_equals_sql(groups, data_dir, statement("weekly_offers"))
+
+
+def test_the_random_sample_draws_its_share_of_every_population(spark, data_dir):
+    drawn = QUERIES["random_audit_sample"](spark, data_dir).groupBy("term", "population", "weight")
+    assert_equals_sql(drawn.count(), data_dir, statement("sample_sizes"))
+
+
 def paths(value, path=None):
     kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
     if path is not None:
