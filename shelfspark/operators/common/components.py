@@ -12,6 +12,7 @@ from shelfspark.scratch import (
     as_lookup,
     broadcast_if_small,
     materialize,
+    materialize_as_table,
     materialize_measured,
     total_bytes,
 )
@@ -35,7 +36,7 @@ def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
 def _component_roots(edges: DataFrame) -> DataFrame:
     """Rewire edges, each from a ``high`` to a ``low`` node, until every component is a star."""
     while True:
-        edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+        edges = materialize_as_table(edges.where(F.col("high") != F.col("low")).distinct())
         nodes = _neighbourhoods(edges)
         nodes, measured = materialize_measured(
             nodes, size=total_bytes(nodes), unsettled=F.count_if(~F.col("settled"))

@@ -15,19 +15,14 @@ from shelfspark.scratch import (
     as_lookup,
     broadcast_if_small,
     materialize,
+    materialize_as_table,
     materialize_measured,
     total_bytes,
 )
 
 
 def fit_effects(
-    cells: DataFrame,
-    unit: str,
-    control: str,
-    value: str,
-    *,
-    tolerance: float = 1e-10,
-    max_iterations: int = 1000,
+    cells: DataFrame, unit: str, control: str, value: str, tolerance: float = 1e-10
 ) -> DataFrame:
     """The ``effect`` of each unit that shares a control with another.
 
@@ -38,15 +33,17 @@ def fit_effects(
         tolerance: the largest correction that any effect may still call for.
 
     Raises:
-        ShelfsparkError: if that is not reached within ``max_iterations``.
+        ShelfsparkError: if rounding errors keep the solver from reaching it.
     """
     system = _System(cells.select(unit, control, value).toDF("unit", "control", "value"))
     state = system.start
     correction = F.col("residual") / F.col("diagonal")
     step = previous_error = None
-    for _ in range(max_iterations):
+    # In exact arithmetic it takes at most one iteration per unit, and typically about ten.
+    for _ in range(2 * system.unit_count + 50):
         state, measured = materialize_measured(
             system.with_image(state.withColumn("correction", correction)),
+            materialize_as_table,
             error=F.sum(F.col("correction") * F.col("residual")),
             curvature=F.sum(F.col("correction") * F.col("image")),
             largest=F.max(F.abs("correction")),
@@ -68,7 +65,7 @@ def fit_effects(
                 "residual": F.col("residual") - step * response,
             }
         ).drop("image")
-    raise ShelfsparkError(f"the effects did not converge in {max_iterations} iterations")
+    raise ShelfsparkError(f"the effects did not converge to within {tolerance}")
 
 
 class _System:
@@ -91,8 +88,10 @@ class _System:
             F.sum(F.col("value") - F.col("mean")).alias("residual"),
             *(F.lit(0.0).alias(name) for name in ("effect", "correction", "direction", "response")),
         )
-        self.start, measured = materialize_measured(units, size=total_bytes(units))
-        self._unit_bytes = measured["size"]
+        self.start, measured = materialize_measured(
+            units, size=total_bytes(units), count=F.count("*")
+        )
+        self.unit_count, self._unit_bytes = measured["count"], measured["size"]
 
     def with_image(self, state: DataFrame) -> DataFrame:
         """Add ``image``, the product of the system's matrix with the ``correction`` column."""

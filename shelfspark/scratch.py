@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -43,13 +44,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for the rows that a loop hands from one iteration to the next.
+
+    A checkpoint keeps Spark's estimate of its size, which every join multiplies. In a loop that
+    number soon has millions of digits and planning stalls. A table has its true size.
+    """
+    path = scratch_path(rows.sparkSession, "iteration")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measured(
-    rows: DataFrame, /, **measures: Column
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and evaluate the named aggregates in the same pass."""
+    """Materialize ``rows`` with ``store``, and evaluate the named aggregates in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return store(rows.observe(observation, *named)), observation.get
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ REQUEST_KEY = ("retailer", "zipcode", "request_date")
 
 STORE_SHARDS = 16
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -32,6 +34,11 @@ class Partitioning:
     def value(self) -> Column:
         return self.derive() if self.derive else F.col(self.column)
 
+    def folder_name(self, value: object) -> str:
+        """The name that Spark gives the folder of a date, number, flag or plain word."""
+        label = str(value).lower() if isinstance(value, bool) else value
+        return f"{self.column}={_NULL_PARTITION if value is None else label}"
+
 
 @dataclass(frozen=True)
 class Layout:

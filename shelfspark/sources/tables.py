@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfspark.errors import SettingError
 from shelfspark.operators.common.conform import conform_table, fail_on_problem
 from shelfspark.operators.common.upsert import merge_upsert
 from shelfspark.scratch import materialize_measured
@@ -20,20 +21,21 @@ from shelfspark.sources.layouts import Layout
 # Side records by name, such as rejected rows, that are published together with a write.
 Logs = Mapping[str, DataFrame]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def read_table(
     spark: SparkSession, path: str, layout: Layout, partitions: Iterable[Any] | None = None
 ) -> DataFrame:
-    """The rows of a stored table, or those of the given partition values only."""
+    """The rows of a stored table. Given partition values, it lists and reads only their folders."""
     partitioning = layout.partitioning
+    table = Folder(spark, path)
+    if partitions is None:
+        folders = [table.path]
+    else:
+        wanted = set(map(partitioning.folder_name, partitions))
+        folders = [f"{table.path}/{name}" for name in table.names() if name in wanted]
     hidden = f", {partitioning.column} {partitioning.data_type}" if partitioning.derive else ""
-    rows = spark.read.schema(layout.ddl + hidden).format(layout.file_format).load(str(path))
-    if partitions is not None:
-        wanted, column = set(partitions), F.col(partitioning.column)
-        rows = rows.where(column.isin(wanted - {None}) | (column.isNull() & F.lit(None in wanted)))
-    return rows.select(*layout.columns)
+    reader = spark.read.schema(layout.ddl + hidden).option("basePath", table.path)
+    return reader.format(layout.file_format).load(folders).select(*layout.columns)
 
 
 class Table:
@@ -48,6 +50,9 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.folder = Folder(spark, path).create()
+        expected = ("_", ".", layout.partitioning.folder_name(""))
+        if foreign := [name for name in self.folder.names() if not name.startswith(expected)]:
+            raise SettingError(f"{path} is not a table of this kind: it holds {foreign[0]}")
         staging.finish_pending(self.folder)
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
@@ -69,15 +74,14 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partition values of this table that ``rows`` fall in."""
-        return [
-            row[0] for row in rows.select(self.layout.partitioning.value()).distinct().collect()
-        ]
+        values = rows.select(self.layout.partitioning.value()).distinct()
+        return [value for (value,) in values.collect()]
 
     def locate(self, rows: DataFrame) -> tuple[DataFrame, list[Any]]:
         """Materialize ``rows``, and find their :meth:`partitions_of` in the same pass."""
         values = F.collect_set(F.struct(self.layout.partitioning.value()))
         stored, found = materialize_measured(rows, values=values)
-        return stored, [value[0] for value in found["values"]]
+        return stored, [value for (value,) in found["values"]]
 
     def append(
         self, rows: DataFrame, *, logs: Logs | None = None, change: str | None = None
@@ -151,8 +155,7 @@ class Table:
         stage = staging.new_stage(self.folder)
         written = self._write(rows, stage / mode)
         for value in emptied:
-            label = _NULL_PARTITION if value is None else value
-            (stage / mode / f"{self.layout.partitioning.column}={label}").create()
+            (stage / mode / self.layout.partitioning.folder_name(value)).create()
         for name, entries in (logs or {}).items():
             entries.hint("rebalance").write.parquet((stage / staging.LOGS / name).path)
         staging.publish(self.folder, stage, change or _unique_name())

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.operators.common.components import linked_groups
+from shelfspark.operators.common.effects import fit_effects
 from shelfspark.operators.common.expand import repeat_for_each
 from shelfspark.operators.common.medians import exact_medians
 from shelfspark.operators.common.ranking import number_rows, top_per_key
@@ -76,6 +77,22 @@ def test_groups_follow_long_chains_and_hubs(spark, as_if_large):
     assert values(groups, "id", "group_id") == sorted(expected.items())
 
 
+def chain(spark, length):
+    """Members in a row, each sharing one link with the next."""
+    return spark.range(length).withColumn("link", F.explode(F.array("id", F.col("id") + 1)))
+
+
+def test_a_chain_of_thousands_does_not_stall_the_planner(spark):
+    groups = linked_groups(chain(spark, 5000), "id", "link")
+    assert values(groups.groupBy("group_id").count(), "group_id", "count") == [(0, 5000)]
+
+
+def test_planted_effects_are_recovered_along_a_chain(spark):
+    cells = chain(spark, 30).withColumn("value", F.sqrt("id") + F.sin("link"))
+    fitted = dict(values(fit_effects(cells, "id", "link", "value"), "id", "effect"))
+    assert [fitted[n] - fitted[0] for n in range(30)] == pytest.approx([n**0.5 for n in range(30)])
+
+
 def test_the_closest_spelling_equals_a_comparison_of_all_pairs(spark):
     chance = random.Random(3)
     terms, known = (

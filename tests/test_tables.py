@@ -5,7 +5,7 @@ import itertools
 import pytest
 from pyspark.errors import PySparkException
 
-from shelfspark.errors import LoadError, MergeError
+from shelfspark.errors import LoadError, MergeError, SettingError
 from shelfspark.operators.common.conform import conform_table
 from shelfspark.sources.folders import Folder
 from shelfspark.sources.layouts import Layout
@@ -53,6 +53,12 @@ def test_a_table_is_plain_partitioned_parquet_sorted_within_files(spark, table):
     assert values(plain.where(plain.snapshot_date == day(2)), "id") == ["b"]
 
 
+def test_a_folder_with_other_content_is_not_taken_for_a_table(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(SettingError, match="notes.txt"):
+        Table(spark, tmp_path, Layout(COLUMNS))
+
+
 def test_a_named_change_happens_once(spark, table):
     assert [table.append(rows(spark, (1, "a", 1.0)), change="monday") for _ in range(2)] == [1, 0]
     assert table.read().count() == 1
