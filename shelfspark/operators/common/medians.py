@@ -1,31 +1,25 @@
-"""Exact medians from value counts."""
+"""Exact medians of groups of any size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.operators.common.ranking import running_totals
+
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each key's ``median`` of a non-null column, and its number of ``observations``.
 
-    Rows are first counted per value, which spreads a hot key over the cluster. What is left to
-    sort for one key is a row per price point, however many offers there were.
+    Rows are first counted per value, which leaves a row per price point however many offers there
+    were. The middle is then found by a running count, so no key's values are gathered in one task.
     """
-    by_key = Window.partitionBy(*keys)
-    ranked = (
-        rows.groupBy(*keys, value)
-        .count()
-        .withColumns(
-            {
-                "at_or_below": F.sum("count").over(by_key.orderBy(value)),
-                "total": F.sum("count").over(by_key),
-            }
-        )
-    )
-    past_half = 2 * F.col("at_or_below") - F.col("total")
+    counts = rows.groupBy(*keys, value).count()
+    past_half = 2 * F.col("so_far") - F.col("total")
     lower = F.min(F.when(past_half >= 0, F.col(value)))
     upper = F.min(F.when(past_half > 0, F.col(value)))
-    return ranked.groupBy(*keys).agg(
-        ((lower + upper) / 2).alias("median"), F.sum("count").alias("observations")
+    return (
+        running_totals(counts, keys, [value], F.col("count"))
+        .groupBy(*keys)
+        .agg(((lower + upper) / 2).alias("median"), F.sum("count").alias("observations"))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions import ColumnOrName
@@ -41,19 +41,32 @@ def in_ordered_blocks(
     return materialize(ranged.withColumn("block", F.spark_partition_id()))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Give every row its ``place`` within its key, without sending a whole key to one task."""
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: Column
+) -> DataFrame:
+    """Add the sum of ``weight`` within each key: ``so_far`` up to this row, and in ``total``.
+
+    A plain window would send a whole key to one task. Here each block is summed on its own, and
+    only the blocks' sums are added up per key.
+    """
     blocks = in_ordered_blocks(rows, keys, order)
-    block_key = [*keys, "block"]
-    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("block"))
+    block_key, by_key = [*keys, "block"], Window.partitionBy(*keys)
+    earlier_blocks = F.sum("subtotal").over(by_key.orderBy("block")) - F.col("subtotal")
     offsets = (
         blocks.groupBy(*block_key)
-        .count()
-        .select(*block_key, (so_far - F.col("count")).alias("rows_before"))
+        .agg(F.sum(weight).alias("subtotal"))
+        .withColumns({"offset": earlier_blocks, "total": F.sum("subtotal").over(by_key)})
     )
-    within_block = F.row_number().over(Window.partitionBy(*block_key).orderBy(*order))
+    in_block = Window.partitionBy(*block_key).orderBy(*order)
+    up_to_here = F.sum(weight).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     return (
         join_null_safe(blocks, offsets, block_key)
-        .withColumn("place", F.col("rows_before") + within_block)
-        .drop("block", "rows_before")
+        .withColumn("so_far", F.col("offset") + up_to_here)
+        .drop("block", "subtotal", "offset")
     )
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Give every row its ``place`` within its key, counted from 1, however large the key is."""
+    numbered = running_totals(rows, keys, order, F.lit(1))
+    return numbered.withColumnRenamed("so_far", "place").drop("total")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import fold_term
 from shelfspark.operators.catalog import catalog_terms
-from shelfspark.operators.common.ranking import number_rows
+from shelfspark.operators.common.ranking import running_totals
 from shelfspark.operators.common.spelling import closest_spellings
 from shelfspark.operators.curation import with_term
 from shelfspark.scratch import as_lookup, materialize
@@ -58,10 +58,10 @@ def terms_never_collected(presence: DataFrame) -> DataFrame:
 
 def coverage_report(presence: DataFrame) -> DataFrame:
     """Each catalog term's status, its place in that status's sorted list, and the list's size."""
-    statuses = _statuses(presence)
-    sizes = statuses.groupBy("status").agg(F.count("*").alias("list_size"))
-    numbered = number_rows(statuses, ["status"], ["term"]).withColumnRenamed("place", "list_pos")
-    return numbered.join(sizes, "status").select("term", "status", "list_pos", "list_size")
+    numbered = running_totals(_statuses(presence), ["status"], ["term"], F.lit(1))
+    return numbered.withColumnsRenamed({"so_far": "list_pos", "total": "list_size"}).select(
+        "term", "status", "list_pos", "list_size"
+    )
 
 
 def list_terms(report: DataFrame, limit: int = 500) -> DataFrame:

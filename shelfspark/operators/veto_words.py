@@ -9,7 +9,13 @@ from shelfspark.functions.text import split_words
 from shelfspark.operators.common.ranking import first_per_key
 from shelfspark.operators.reviews import scored_cases
 from shelfspark.operators.verdicts import FAIL, PASS
-from shelfspark.scratch import as_lookup, materialize
+from shelfspark.scratch import (
+    as_lookup,
+    broadcast_if_small,
+    materialize,
+    materialize_measured,
+    total_bytes,
+)
 
 MIN_WORD_LENGTH = 3
 
@@ -33,10 +39,14 @@ def suggest_veto_words(labels: DataFrame, term_map: DataFrame, max_words: int =
     remaining = materialize(_with_blocking_words(texts))
     picks = []
     for number in range(1, max_words + 1):
-        best = as_lookup(_best_words(remaining))
+        best = _best_words(remaining)
+        best, measured = materialize_measured(best, size=total_bytes(best))
         picks.append(best.withColumn("round_no", F.lit(number)))
-        unblocked = ~F.array_contains("blocking_words", F.col("word"))
-        remaining = remaining.join(best, "term").where(unblocked).select(*remaining.columns)
+        remaining = (
+            remaining.join(broadcast_if_small(best, measured["size"]), "term")
+            .where(~F.array_contains("blocking_words", F.col("word")))
+            .select(*remaining.columns)
+        )
 
     totals = texts.groupBy("term").agg(F.sum("fails").alias("fails"))
     removed = F.sum("fails_removed").over(Window.partitionBy("term").orderBy("round_no"))

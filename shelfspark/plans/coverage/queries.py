@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.jobs.quality import check_coverage
 from shelfspark.operators import collection, coverage, raw_quality
 from shelfspark.plans.inputs import Inputs
-from shelfspark.scratch import materialize
 
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def terms_never_collected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lists of lost and never-collected terms, as the coverage check prints them."""
-    return coverage.list_terms(coverage.coverage_report(materialize(_presence(spark, data_dir))))
+    return coverage.list_terms(coverage.coverage_report(_presence(spark, data_dir)))
 
 
 def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:

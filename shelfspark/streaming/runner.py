@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from shelfspark.scratch import materialize, scratch_path
 from shelfspark.sources.files import read_input
@@ -39,7 +40,14 @@ def read_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Follow a landing folder of one of the input tables, with its declared schema."""
-    reader = spark.readStream.schema(INPUTS[table]).format(file_format).option("mode", "FAILFAST")
+    # Spark puts a partition column last once it sees one. Declaring it there keeps the columns in
+    # place for a stream that starts before the table has its first partition.
+    fields = sorted(
+        StructType.fromDDL(INPUTS[table]), key=lambda field: field.name == "snapshot_date"
+    )
+    reader = (
+        spark.readStream.schema(StructType(fields)).format(file_format).option("mode", "FAILFAST")
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(str(path))

@@ -1,5 +1,7 @@
 """Every ready-made query against its independent statement in SQL."""
 
+from pathlib import Path
+
 import pytest
 
 from shelfspark.jobs.curation import curate
@@ -8,11 +10,19 @@ from shelfspark.plans.prices.queries import unit_prices
 from shelfspark.plans.statements import has_statement, statement
 from tests.builders import catalog, hit, hits, values
 from tests.comparing import assert_equals_sql
+from tests.roughening import roughen
+
+
+@pytest.fixture(scope="module")
+def rough_dir(data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("rough")
+    roughen(Path(data_dir), folder)
+    return str(folder)
 
 
 @pytest.mark.parametrize("name", sorted(filter(has_statement, all_queries())))
-def test_query_equals_its_statement(spark, data_dir, name):
-    assert_equals_sql(all_queries()[name](spark, data_dir), data_dir, statement(name))
+def test_query_equals_its_statement(spark, rough_dir, name):
+    assert_equals_sql(all_queries()[name](spark, rough_dir), rough_dir, statement(name))
 
 
 def test_reports_read_a_stored_curated_table_if_the_folder_has_one(spark, tmp_path):

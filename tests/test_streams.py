@@ -199,6 +199,18 @@ def test_a_late_hit_can_change_only_the_previous_price(landing):
     assert current == [(day(9), 5.0, day(5), 2.5)]
 
 
+def test_a_running_stream_follows_a_raw_table_that_starts_empty(spark, landing):
+    raw = Table(spark, landing.folder / "search_hits", layouts.SEARCH_HITS)
+    continuous = StreamOptions(landing.options.checkpoint, interval="100 milliseconds")
+    query = stream_current_prices(landing.stream("search_hits"), landing.table, continuous)
+    try:
+        raw.append(frame(spark, "search_hits", [hit()]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(landing.read(layouts.CURRENT_PRICES), "price_date", "price") == [(day(1), 2.0)]
+
+
 def test_searches_and_details_pair_whichever_comes_first(landing):
     def start():
         sides = landing.stream("search_responses"), landing.stream("detail_responses")
