@@ -17,7 +17,7 @@ from shelfspark.operators.listings import union_retailer_feeds
 from shelfspark.operators.sampling import BATCH_SIZE, LIMIT_PER_TERM, select_audit_terms
 from shelfspark.plans import all_queries
 from shelfspark.session import build_session
-from shelfspark.sources.catalog_files import read_catalog
+from shelfspark.sources.catalog_files import polls_from_settings, read_catalog, read_settings
 from shelfspark.sources.files import read_input
 from shelfspark.sources.layouts import CURATED_PRODUCTS
 from shelfspark.sources.tables import read_table
@@ -29,8 +29,8 @@ from shelfspark.streaming.runner import StreamOptions, read_stream
 
 log = logging.getLogger(__name__)
 
-# Exit codes. With the first, everything that was sound has been loaded all the same.
-SOME_RUNS_FAILED, REFUSED = 1, 2
+# Exit codes. With the first, everything that was sound has been written all the same.
+PARTLY_FAILED, REFUSED = 1, 2
 
 _PATHS = {
     "responses": "landed search responses",
@@ -206,6 +206,14 @@ def _load_locations(call: _Call) -> None:
     dimensions.load_locations(stores, call.table, strict=call.strict, change=call.change)
 
 
+@_command("catalog polls")
+def _poll_retailers(call: _Call) -> None:
+    """Land a poll for the zip codes of each retailer in the YAML settings."""
+    now = datetime.datetime.now(datetime.UTC)
+    polls = polls_from_settings(call.spark, read_settings(call.spark, call.catalog), now)
+    polls.write.mode("append").parquet(call.polls)
+
+
 @_command("polls records table format")
 def _issue_scrapes(call: _Call) -> None:
     """Record a scrape request for each retailer, zip code and day that still needs one."""
@@ -271,7 +279,7 @@ def _coverage(call: _Call) -> None:
     "curated out all-terms terms judge-url judge-model judge-key-variable batch-size "
     "limit-per-term retry-waits concurrency run-time"
 )
-def _audit(call: _Call) -> None:
+def _audit(call: _Call) -> int:
     """Have a judge look for false positives in the curated table."""
     if bool(call.judge_url) != bool(call.judge_model):
         raise SettingError("--judge-url and --judge-model go together")
@@ -280,7 +288,7 @@ def _audit(call: _Call) -> None:
     else:
         judge = phrase_judge()
     buckets = read_catalog(call.spark, call.all_terms).buckets if call.all_terms else None
-    quality.audit(
+    report = quality.audit(
         call.read_curated(),
         select_audit_terms(call.spark, buckets, call.terms),
         judge,
@@ -291,6 +299,7 @@ def _audit(call: _Call) -> None:
         concurrency=call.concurrency,
         run_time=call.run_time,
     )
+    return report.unanswered_rows
 
 
 @_command("labels out")
@@ -402,4 +411,4 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except ShelfsparkError as error:
         log.error("%s", error)
         return REFUSED
-    return SOME_RUNS_FAILED if errors else 0
+    return PARTLY_FAILED if errors else 0

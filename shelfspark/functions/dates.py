@@ -14,6 +14,9 @@ _ISO_INSTANT = (
     r"(Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
 
+# Its usual spelling, which Spark can cast without it being taken apart first.
+_USUAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+
 
 def time_slot(instant: ColumnOrName, seconds: int) -> Column:
     """The number of whole slots of the given length between 1970 and the instant."""
@@ -37,13 +40,21 @@ def week_start(date: ColumnOrName) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 date and time, as UTC if it has no offset. Anything else gives null."""
+    castable = (
+        F.when(text.rlike(rf"{_USUAL_TIME}(?:Z|[+-]\d\d:\d\d)\z"), text)
+        .when(text.rlike(rf"{_USUAL_TIME}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_ISO_INSTANT), _in_usual_spelling(text))
+    )
+    return castable.try_cast("timestamp")
+
+
+def _in_usual_spelling(text: Column) -> Column:
     to_the_minute = F.regexp_replace(text, _ISO_INSTANT, "$1-$2-$3T$4:$5:")
     second, fraction, offset = (F.regexp_extract(text, _ISO_INSTANT, part) for part in (6, 7, 8))
-    complete = F.concat(
+    return F.concat(
         to_the_minute,
         F.lpad(second, 2, "0"),
         F.lit("."),
         F.rpad(fraction, 6, "0"),
         F.when(offset == "", "Z").otherwise(offset),
     )
-    return F.when(text.rlike(_ISO_INSTANT), complete.try_cast("timestamp"))

@@ -19,7 +19,7 @@ from shelfspark.operators.coverage import (
 )
 from shelfspark.operators.judging import RETRY_WAITS, Judge, classify_batches, pack_batches
 from shelfspark.operators.sampling import BATCH_SIZE, LIMIT_PER_TERM, audit_sample
-from shelfspark.operators.verdicts import judge_batch_outcomes, reconcile_verdicts
+from shelfspark.operators.verdicts import UNANSWERED, judge_batch_outcomes, reconcile_verdicts
 from shelfspark.scratch import materialize, materialize_measured
 from shelfspark.sources.files import dated_folder, write_report
 from shelfspark.sources.folders import Folder
@@ -38,6 +38,7 @@ class AuditReport:
     verdicts: DataFrame
     folder: str
     rows: int
+    unanswered_rows: int
     empty_terms: int
 
 
@@ -95,18 +96,24 @@ def audit(
     if not call_log.is_new():
         answered = judge_batch_outcomes(call_log.read([audit_id])).where("answered")
         batches = batches.join(answered, ["search_term", "batch_no"], "left_anti")
-    call_log.append(
-        classify_batches(batches, judge, audit_id, retry_waits=retry_waits, concurrency=concurrency)
+    calls = classify_batches(
+        batches, judge, audit_id, retry_waits=retry_waits, concurrency=concurrency
     )
+    # Each task stores its own answers, so losing an executor later does not lose what it paid for.
+    call_log.append(materialize(calls))
 
     verdicts = reconcile_verdicts(call_log.read([audit_id])).select(*AUDIT_COLUMNS)
     verdicts, total = materialize_measured(
-        verdicts.orderBy("search_term", "idx"), rows=F.count("*")
+        verdicts.orderBy("search_term", "idx"),
+        rows=F.count("*"),
+        unanswered=F.count_if(F.col("reason").startswith(UNANSWERED)),
     )
     write_report(verdicts, folder)
     empty_terms = terms.subtract(verdicts.select("search_term").distinct()).count()
     log.info("wrote %d verdicts to %s; %d terms had no rows", total["rows"], folder, empty_terms)
-    return AuditReport(verdicts, folder, total["rows"], empty_terms)
+    if total["unanswered"]:
+        log.error("the judge never answered for %d of them", total["unanswered"])
+    return AuditReport(verdicts, folder, total["rows"], total["unanswered"], empty_terms)
 
 
 def train_match_judge(labels: DataFrame, model_path: str) -> tuple[DataFrame, float]:

@@ -1,9 +1,11 @@
 """Reading the term catalog from a folder, as Parquet tables or as hand-written YAML."""
 
+import datetime
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.errors import CatalogError
 from shelfspark.operators.catalog import ALL_TOKENS, TOKEN_COLUMNS, Catalog
@@ -15,29 +17,31 @@ _TABLES = ("term_buckets", "bucket_categories", "term_rules")
 
 
 def read_catalog(spark: SparkSession, folder: str) -> Catalog:
-    """The catalog in a folder's YAML files if it has any, or else in its three Parquet tables.
+    """The catalog in a folder's YAML files if they have one, or else in its Parquet tables."""
+    settings = read_settings(spark, folder)
+    if "search_terms" in settings:
+        return catalog_from_settings(spark, settings)
+    return Catalog(*(read_input(spark, table, f"{folder}/{table}.parquet") for table in _TABLES))
 
-    The sections that :func:`catalog_from_settings` reads may be spread over the files at will.
-    """
-    documents = [name for name in Folder(spark, folder).names() if name.endswith((".yaml", ".yml"))]
+
+def read_settings(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The sections of all YAML files in a folder. They may be spread over the files at will."""
+    names = Folder(spark, folder).names()
+    documents = [f"{folder}/{name}" for name in names if name.endswith((".yaml", ".yml"))]
     if not documents:
-        return Catalog(
-            *(read_input(spark, table, f"{folder}/{table}.parquet") for table in _TABLES)
-        )
+        return {}
     try:
         import yaml
     except ImportError as error:
         raise CatalogError("reading a YAML catalog needs the PyYAML package") from error
 
     settings: dict[str, Any] = {}
-    for document in spark.read.text(
-        [f"{folder}/{name}" for name in documents], wholetext=True
-    ).collect():
+    for document in spark.read.text(documents, wholetext=True).collect():
         sections = yaml.safe_load(document.value) or {}
         if repeated := sorted(settings.keys() & sections.keys()):
             raise CatalogError(f"more than one file in {folder} has the section {repeated[0]}")
         settings.update(sections)
-    return catalog_from_settings(spark, settings)
+    return settings
 
 
 def catalog_from_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Catalog:
@@ -77,6 +81,16 @@ def catalog_from_settings(spark: SparkSession, settings: Mapping[str, Any]) -> C
     )
 
 
+def polls_from_settings(
+    spark: SparkSession, settings: Mapping[str, Any], time: datetime.datetime
+) -> DataFrame:
+    """One poll at ``time`` per entry of a section such as ``retailers: {corner: ["00123"]}``."""
+    retailers = (settings.get("retailers") or {}).items()
+    polls = [(None, _text(retailer), time, _texts(zipcodes)) for retailer, zipcodes in retailers]
+    unnumbered = spark.createDataFrame(polls, schemas.SENSOR_POLLS)
+    return unnumbered.withColumn("poll_id", F.xxhash64("retailer", "polled_at"))
+
+
 def _entries(settings: Mapping[str, Any], section: str) -> list[tuple[str | None, Mapping]]:
     return [(_text(key), entry or {}) for key, entry in (settings.get(section) or {}).items()]
 
@@ -87,5 +101,6 @@ def _text(value: Any) -> str | None:
 
 
 def _texts(values: Any) -> list[str | None]:
-    listed = values if isinstance(values, list) else [] if values is None else [values]
-    return [_text(value) for value in listed]
+    if values is None:
+        return []
+    return [_text(value) for value in values] if isinstance(values, list) else [_text(values)]

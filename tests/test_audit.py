@@ -147,16 +147,13 @@ def test_reports_read_back_unchanged_in_spark_and_in_plain_python(spark, tmp_pat
     written = list(enumerate(texts))
     write_report(frame(spark, "idx int, text string", written), f"{tmp_path}/report")
     for kind in ("csv", "jsonl"):
-        assert values(
-            read_report(spark, f"{tmp_path}/report", "idx int, text string", kind), "idx", "text"
-        ) == written
-    parts = [
-        io.StringIO(file.read_bytes().decode(), newline="")
-        for file in tmp_path.glob("report/csv/*.csv")
-    ]
-    assert sorted(
-        (int(row["idx"]), row["text"]) for part in parts for row in csv.DictReader(part)
-    ) == written
+        read_back = read_report(spark, f"{tmp_path}/report", "idx int, text string", kind)
+        assert values(read_back, "idx", "text") == written
+    parsed = []
+    for part in tmp_path.glob("report/csv/*.csv"):
+        with part.open(encoding="utf-8", newline="") as file:
+            parsed += [(int(row["idx"]), row["text"]) for row in csv.DictReader(file)]
+    assert sorted(parsed) == written
 
 
 def test_an_audit_retries_and_never_resends_an_answered_batch(spark, tmp_path, monkeypatch):
@@ -198,7 +195,7 @@ def test_an_audit_retries_and_never_resends_an_answered_batch(spark, tmp_path, m
         ("PASS", ""),
         ("UNCLEAR", "LLM error: TimeoutError"),
     ]
-    assert (report.rows, report.empty_terms) == (2, 1)
+    assert (report.rows, report.unanswered_rows, report.empty_terms) == (2, 1, 1)
     assert Path(report.folder) == tmp_path / "2025/Mar/03/20250303_230405"
     assert read_input(spark, "judge_calls", tmp_path / "judge_calls").count() == 13
     with pytest.raises(SettingError, match="already complete"):

@@ -42,9 +42,8 @@ def test_medians_are_exact(spark, as_if_large):
         spark, "key string, price double", [(key, price) for key in groups for price in groups[key]]
     )
     expected = [(key, statistics.median(prices), len(prices)) for key, prices in groups.items()]
-    assert values(
-        exact_medians(rows, ["key"], "price"), "key", "median", "observations"
-    ) == expected
+    medians = exact_medians(rows, ["key"], "price")
+    assert values(medians, "key", "median", "observations") == expected
 
 
 @pytest.mark.parametrize("packed_bytes", [0, 10_000])

@@ -85,9 +85,8 @@ def test_a_catalog_can_be_written_in_yaml(spark, tmp_path):
         "defaults: {strategy: Any_Of}\nrules:\n  2% milk: {any_of: reduced, strip_tokens: [12]}\n"
     )
     term_map = build_term_map(read_catalog(spark, str(tmp_path)))
-    assert values(
-        term_map, "search_term_norm", "match_strategy", "any_of_tokens", "strip_tokens"
-    ) == [
+    columns = ("search_term_norm", "match_strategy", "any_of_tokens", "strip_tokens")
+    assert values(term_map, *columns) == [
         ("2% milk", "any_of", ["reduced"], ["12"]),
         ("milk", "any_of", [], []),
     ]

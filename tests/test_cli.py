@@ -26,7 +26,7 @@ def run(spark, tmp_path):
 def test_a_day_from_landed_files_to_an_audit(spark, tmp_path, run, caplog):
     tables = "--catalog @ --raw @/search_hits.parquet --curated @/curated_products.parquet"
     daily = f"daily --responses @/landed --format json {tables}"
-    assert [run(daily), run(daily)] == [cli.SOME_RUNS_FAILED, 0]
+    assert [run(daily), run(daily)] == [cli.PARTLY_FAILED, 0]
     assert run(f"rebuild {tables} --lookback-days 0") == cli.REFUSED
     assert run(f"coverage {tables}") == 0
     assert "never_collected 1 of 1: tea" in caplog.text
@@ -38,7 +38,19 @@ def test_a_day_from_landed_files_to_an_audit(spark, tmp_path, run, caplog):
 
 
 def test_a_stream_works_through_what_has_landed_and_stops(spark, tmp_path, run):
-    assert run(
-        "stream-searches --responses @/landed --format json --table @/raw --checkpoint @/at"
-    ) == 0
+    landed = "--responses @/landed --format json"
+    assert run(f"stream-searches {landed} --table @/raw --checkpoint @/position") == 0
     assert values(spark.read.parquet(f"{tmp_path}/raw"), "location_id") == ["007"]
+
+
+def test_configured_zip_codes_are_requested_once_however_often_they_are_polled(
+    spark, tmp_path, run
+):
+    pytest.importorskip("yaml")
+    (tmp_path / "retailers.yaml").write_text('retailers: {corner: ["00123"], idle: }')
+    (tmp_path / "scraped").mkdir()
+    for _ in range(2):
+        assert run("poll-retailers --catalog @ --polls @/polls") == 0
+        assert run("issue-scrapes --polls @/polls --records @/scraped --table @/issued") == 0
+    per_day = spark.read.parquet(f"{tmp_path}/issued").groupBy("zipcode", "request_date").count()
+    assert set(values(per_day, "zipcode", "count")) == {("00123", 1)}

@@ -218,14 +218,9 @@ def test_retailers_load_one_by_one_or_together_without_repeats(spark, tmp_path,
         record(3, {"name": "beyond the limit"}, hit_pos=20),
     ]
     landed = frame(spark, "scraper_records", rows)
-    assert values(
-        load_scraped_listings(landed, tmp_path, ["other", "idle"]).details, "retailer", "rows"
-    ) == [
-        ("other", 1)
-    ]
-    assert values(load_scraped_listings(landed, tmp_path).details, "retailer", "rows") == [
-        ("corner", 1)
-    ]
+    for retailers, loaded in ((["other", "idle"], "other"), ([], "corner")):
+        report = load_scraped_listings(landed, tmp_path, retailers)
+        assert values(report.details, "retailer", "rows") == [(loaded, 1)]
     assert "idle: no new listings" in caplog.text
     stored = read_table(spark, tmp_path, layouts.SCRAPED_LISTINGS)
     assert values(stored, "product_name", "zipcode", "price", "scraped_at") == [
