@@ -70,9 +70,10 @@ def _best_by_subsets(
 ) -> DataFrame:
     # The key of the whole set breaks ties, because ids depend on how rows are partitioned.
     shortest = first_per_key(_subset_keys(targets, threshold, short), ["key"], ["size", "whole"])
+    # Spark's size estimates ignore how many subsets a text has, so it must not pick a broadcast.
     pairs = (
         _as_side(_subset_keys(probes, threshold, short).drop("whole"), "probe")
-        .join(_as_side(shortest, "target"), ["key", "kept"])
+        .join(_as_side(shortest, "target").hint("merge"), ["key", "kept"])
         .withColumn("at_least", _jaccard(F.col("kept")))
         .where(F.col("at_least") >= threshold)
     )

@@ -42,12 +42,9 @@ def read_stream(
     """Follow a landing folder of one of the input tables, with its declared schema."""
     # Spark puts a partition column last once it sees one. Declaring it there keeps the columns in
     # place for a stream that starts before the table has its first partition.
-    fields = sorted(
-        StructType.fromDDL(INPUTS[table]), key=lambda field: field.name == "snapshot_date"
-    )
-    reader = (
-        spark.readStream.schema(StructType(fields)).format(file_format).option("mode", "FAILFAST")
-    )
+    declared = StructType.fromDDL(INPUTS[table])
+    schema = StructType(sorted(declared, key=lambda field: field.name == "snapshot_date"))
+    reader = spark.readStream.schema(schema).format(file_format).option("mode", "FAILFAST")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(str(path))
