@@ -28,22 +28,27 @@ def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
     hubs = linked.groupBy(link).agg(F.min(member).alias("low"), F.max(member).alias("last"))
     shared = as_lookup(hubs.where(F.col("low") != F.col("last")).drop("last"))
     edges = linked.join(shared, link).select(F.col(member).alias("high"), "low")
-    roots = _component_roots(edges).select(F.col("node").alias(member), "least")
+    roots = component_roots(edges).select(F.col("node").alias(member), "least")
     alone = memberships.select(member, F.col(member).alias("least"))
     return materialize(roots.union(alone).groupBy(member).agg(F.min("least").alias("group_id")))
 
 
-def _component_roots(edges: DataFrame) -> DataFrame:
-    """Rewire edges, each from a ``high`` to a ``low`` node, until every component is a star."""
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has an edge, with the ``least`` node of its component.
+
+    Every edge goes from a ``high`` to a ``low`` node. They are rewired until each component is a
+    star. The result is stored and measured, so it can serve as the lookup side of a join.
+    """
     while True:
         edges = materialize_as_table(edges.where(F.col("high") != F.col("low")).distinct())
         nodes = _neighbourhoods(edges)
         nodes, measured = materialize_measured(
             nodes, size=total_bytes(nodes), unsettled=F.count_if(~F.col("settled"))
         )
+        nodes = broadcast_if_small(nodes.drop("settled"), measured["size"])
         if not measured["unsettled"]:
             return nodes
-        edges = _small_star(_large_star(edges, broadcast_if_small(nodes, measured["size"])))
+        edges = _small_star(_large_star(edges, nodes))
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
