@@ -19,3 +19,7 @@ class LoadError(ShelfsparkError):
 
 class MergeError(ShelfsparkError):
     """A merge is ambiguous, so the table was left as it was."""
+
+
+class UnfinishedChangeError(ShelfsparkError):
+    """A table is halfway through a change, so a reader would miss rows."""

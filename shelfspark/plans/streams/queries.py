@@ -66,7 +66,7 @@ def stream_basket_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     prices.stream_basket_prices(
         responses, details, path, fetches, _fresh_start(spark)
     ).awaitTermination()
-    return read_table(spark, path, layouts.BASKET_PRICES).drop("searched_at")
+    return read_table(spark, path, layouts.BASKET_PRICES).drop("searched_at", "run_id")
 
 
 def stream_scrape_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Folder operations on any file system that Spark can write to. Nothing here deletes."""
 
 import copy
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -22,11 +24,6 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
-    def file_size(self) -> int:
-        """The size in bytes if the path is a single file, and 0 if it is a folder."""
-        status = self._file_system.getFileStatus(self._location)
-        return status.getLen() if status.isFile() else 0
-
     def create(self) -> "Folder":
         self._file_system.mkdirs(self._location)
         return self
@@ -36,6 +33,22 @@ class Folder:
         entries = self._file_system.listStatus(self._location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def count(self) -> int:
+        """The number of the folder's entries."""
+        return len(self._file_system.listStatus(self._location)) if self.exists() else 0
+
+    def write_lines(self, lines: Iterable[str]) -> None:
+        """Make this path, which must be unused, a small text file."""
+        with closing(self._file_system.create(self._location, False)) as stream:
+            stream.write("\n".join(lines).encode())
+
+    def read_lines(self) -> list[str]:
+        """The lines of a small text file; none if it does not exist."""
+        if not self.exists():
+            return []
+        with closing(self._file_system.open(self._location)) as stream:
+            return bytes(stream.readAllBytes()).decode().splitlines()
+
     def move_to(self, target: "Folder") -> None:
         """Rename to a path that does not exist yet, in a folder that does."""
         if target.exists() or not self._file_system.rename(self._location, target._location):

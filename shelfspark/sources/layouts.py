@@ -4,18 +4,19 @@ import functools
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfspark.functions.dates import utc_date
+from shelfspark.operators.current_prices import combine_prices
 from shelfspark.sources import schemas
 
 HIT_KEY = ("snapshot_date", "location_id", "search_term", "product_id")
 LISTING_KEY = ("snapshot_date", "retailer", "zipcode", "term", "product_url")
 REQUEST_KEY = ("retailer", "zipcode", "request_date")
 
-STORE_SHARDS = 16
+DEFAULT_STORE_SHARDS = 16
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -42,12 +43,17 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's declaration. Within a file, rows are sorted by ``cluster_by``."""
+    """A table's declaration. Within a file, rows are sorted by ``cluster_by``.
+
+    With ``combine`` the files hold partial results, which it folds into the table's rows whenever
+    they are read or compacted. A writer then only ever appends.
+    """
 
     ddl: str
     cluster_by: tuple[str, ...] = ()
     partitioning: Partitioning = Partitioning()
     file_format: str = "parquet"
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     @functools.cached_property
     def schema(self) -> StructType:
@@ -63,6 +69,11 @@ def day_of(instant: str, column: str) -> Partitioning:
     return Partitioning(column, derive=lambda: utc_date(instant))
 
 
+def store_shards(count: int) -> Partitioning:
+    """Partition by a hash of the store."""
+    return Partitioning("store_shard", "int", lambda: F.pmod(F.hash("location_id"), count))
+
+
 SEARCH_HITS = Layout(schemas.SEARCH_HITS, cluster_by=HIT_KEY[1:])
 
 STREAMED_HITS = Layout(
@@ -83,6 +94,8 @@ CURATED_PRODUCTS = Layout(
     cluster_by=HIT_KEY[1:],
 )
 
+QUARANTINED_PRODUCTS = Layout(f"{CURATED_PRODUCTS.ddl}, decided_by string", cluster_by=HIT_KEY[1:])
+
 SPEC_HITS = Layout(
     """
     snapshot_date date, search_term string, location_id string, brand string,
@@ -95,9 +108,9 @@ SPEC_HITS = Layout(
 
 BASKET_SNAPSHOTS = Layout(
     """
-    snapshot_ts timestamp not null, canonical_product_id string not null, search_term string,
-    product_id string, location_id string, price double, brand string, description string,
-    categories array<string>, raw string, raw_search string, raw_details string
+    run_id bigint, snapshot_ts timestamp not null, canonical_product_id string not null,
+    search_term string, product_id string, location_id string, price double, brand string,
+    description string, categories array<string>, raw string, raw_search string, raw_details string
     """,
     cluster_by=("location_id", "canonical_product_id"),
     partitioning=day_of("snapshot_ts", "snapshot_date"),
@@ -105,9 +118,9 @@ BASKET_SNAPSHOTS = Layout(
 
 BASKET_ARCHIVE = Layout(
     """
-    snapshot_ts timestamp not null, canonical_product_id string not null, search_term string,
-    product_id string, location_id string, price double, brand string, description string,
-    raw_search variant, raw_details variant
+    run_id bigint, snapshot_ts timestamp not null, canonical_product_id string not null,
+    search_term string, product_id string, location_id string, price double, brand string,
+    description string, raw_search variant, raw_details variant
     """,
     partitioning=day_of("snapshot_ts", "snapshot_date"),
     file_format="json",
@@ -192,9 +205,8 @@ CURRENT_PRICES = Layout(
     previous_date date, previous_price double, previous_priced_at timestamp
     """,
     cluster_by=("location_id", "product_id"),
-    partitioning=Partitioning(
-        "store_shard", "int", lambda: F.pmod(F.hash("location_id"), STORE_SHARDS)
-    ),
+    partitioning=store_shards(DEFAULT_STORE_SHARDS),
+    combine=combine_prices,
 )
 
 RESPONSE_HEALTH = Layout(
@@ -203,7 +215,7 @@ RESPONSE_HEALTH = Layout(
     client_errors bigint, unreadable bigint, empty_results bigint, error_rate double
     """,
     cluster_by=("feed", "window_start"),
-    partitioning=Partitioning("month", derive=lambda: F.trunc(utc_date("window_start"), "month")),
+    partitioning=day_of("window_start", "window_date"),
 )
 
 TERM_COVERAGE = Layout(
@@ -227,7 +239,7 @@ BASKET_FETCHES = Layout(
 BASKET_PRICES = Layout(
     """
     response_id bigint, detail_id bigint, search_term string, location_id string,
-    product_id string, price double, searched_at timestamp
+    product_id string, price double, searched_at timestamp, run_id bigint
     """,
     cluster_by=("location_id", "search_term"),
     partitioning=day_of("searched_at", "search_date"),

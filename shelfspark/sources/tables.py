@@ -1,18 +1,22 @@
 """Stored tables: plain partitioned files that any Spark job can read."""
 
 import datetime
+import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfspark.errors import SettingError
+from shelfspark.errors import SettingError, UnfinishedChangeError
+from shelfspark.operators.common.columns import join_null_safe
 from shelfspark.operators.common.conform import conform_table, fail_on_problem
-from shelfspark.operators.common.upsert import merge_upsert
-from shelfspark.scratch import materialize_measured
+from shelfspark.operators.common.upsert import FILE, Revision, merge_upsert, replace_groups
+from shelfspark.scratch import broadcast_if_small, materialize, materialize_measured, total_bytes
 from shelfspark.sources import staging
 from shelfspark.sources.files import JSON_OPTIONS
 from shelfspark.sources.folders import Folder
@@ -21,21 +25,25 @@ from shelfspark.sources.layouts import Layout
 # Side records by name, such as rejected rows, that are published together with a write.
 Logs = Mapping[str, DataFrame]
 
+# All files of one write have its id in their names.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+
 
 def read_table(
     spark: SparkSession, path: str, layout: Layout, partitions: Iterable[Any] | None = None
 ) -> DataFrame:
-    """The rows of a stored table. Given partition values, it lists and reads only their folders."""
-    partitioning = layout.partitioning
+    """The rows of a stored table. Given partition values, it lists and reads only their folders.
+
+    Raises:
+        UnfinishedChangeError: if a change is half-published. If its job has stopped, running that
+            or any other writer of the table completes it.
+    """
     table = Folder(spark, path)
-    if partitions is None:
-        folders = [table.path]
-    else:
-        wanted = set(map(partitioning.folder_name, partitions))
-        folders = [f"{table.path}/{name}" for name in table.names() if name in wanted]
-    hidden = f", {partitioning.column} {partitioning.data_type}" if partitioning.derive else ""
-    reader = spark.read.schema(layout.ddl + hidden).option("basePath", table.path)
-    return reader.format(layout.file_format).load(folders).select(*layout.columns)
+    rows = _scan(spark, table, layout, _folder_names(table, layout, partitions))
+    # The files are listed by now, so this also catches a change that began meanwhile.
+    if staging.has_pending(table):
+        raise UnfinishedChangeError(f"{path} is halfway through a change; retry, or run its writer")
+    return _as_read(rows, layout)
 
 
 class Table:
@@ -66,22 +74,28 @@ class Table:
 
     def is_new(self) -> bool:
         """Whether no row has been written yet."""
-        return not self._stored_partitions()
+        return not self.partitions()
 
     def has_change(self, change: str | None) -> bool:
         """Whether the write of that name has already happened."""
         return change is not None and staging.is_published(self.folder, change)
 
-    def partitions_of(self, rows: DataFrame) -> list[Any]:
-        """The partition values of this table that ``rows`` fall in."""
-        values = rows.select(self.layout.partitioning.value()).distinct()
-        return [value for (value,) in values.collect()]
+    def version(self) -> int:
+        """The number of writes so far."""
+        return staging.version(self.folder)
+
+    def partitions(self, since_version: int | None = None) -> list[str]:
+        """The values of all partitions, or of those written to after a version, as text."""
+        if since_version is None:
+            names = [name for name in self.folder.names() if "=" in name]
+        else:
+            names = staging.touched_since(self.folder, since_version)
+        return [name.partition("=")[2] for name in names]
 
     def locate(self, rows: DataFrame) -> tuple[DataFrame, list[Any]]:
-        """Materialize ``rows``, and find their :meth:`partitions_of` in the same pass."""
-        values = F.collect_set(F.struct(self.layout.partitioning.value()))
-        stored, found = materialize_measured(rows, values=values)
-        return stored, [value for (value,) in found["values"]]
+        """Materialize ``rows``, and find in the same pass the partitions that they fall in."""
+        stored, found = materialize_measured(rows, partitions=self._partition_values())
+        return stored, [value for (value,) in found["partitions"]]
 
     def append(
         self, rows: DataFrame, *, logs: Logs | None = None, change: str | None = None
@@ -105,7 +119,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the content of the whole table, and return their number."""
-        return self.replace(rows, self._stored_partitions())
+        return self.replace(rows, self.partitions())
 
     def merge(
         self,
@@ -117,14 +131,57 @@ class Table:
     ) -> int:
         """Upsert ``source`` as :func:`merge_upsert` does, and return its number of rows.
 
-        The keys must determine the partition. Only the source's partitions are read and written.
+        The keys must determine the partition. Only the source's partitions are read, and of their
+        files only those with a row that really changes are written anew.
         """
         if self.is_new():
             return self.append(source, logs=logs)
-        source, partitions = self.locate(self._fit(source))
-        merged = merge_upsert(self.read(partitions), source, keys, nulls_match=nulls_match)
-        self.replace(merged, logs=logs)
-        return source.count()
+        source, found = materialize_measured(
+            self._fit(source), partitions=self._partition_values(), rows=F.count("*")
+        )
+        stored = self._read_with_files(value for (value,) in found["partitions"])
+        self._apply(merge_upsert(stored, source, keys, nulls_match=nulls_match), logs, None)
+        return found["rows"]
+
+    def revise(
+        self,
+        scope: DataFrame,
+        keys: Sequence[str],
+        update: Callable[[DataFrame], DataFrame],
+        *,
+        logs: Logs | None = None,
+        change: str | None = None,
+    ) -> int:
+        """Replace the stored rows that have the keys of ``scope`` by ``update`` of them.
+
+        Null matches null. Keys whose rows stay the same are not written, and of the stored files
+        only those with a row that goes. Returns the number of rows that ``update`` gave.
+
+        Args:
+            scope: materialized rows with the keys and whatever decides their partition.
+        """
+        if self.has_change(change):
+            return 0
+        if self.is_new():
+            return self.append(update(self.read()), logs=logs, change=change)
+        wanted = scope.select(*keys)
+        partitions, size = scope.agg(self._partition_values(), total_bytes(wanted)).first()
+        stored = self._read_with_files(value for (value,) in partitions)
+        old = materialize(join_null_safe(stored, broadcast_if_small(wanted, size), keys, "semi"))
+        new, found = materialize_measured(self._fit(update(old.drop(FILE))), rows=F.count("*"))
+        self._apply(replace_groups(old, new, keys), logs, change)
+        return found["rows"]
+
+    def compact(self, max_writes: int) -> None:
+        """Rewrite those partitions of the last write that hold the files of too many writes."""
+        scattered = []
+        for partition in staging.touched_since(self.folder, self.version() - 1):
+            files = list(filter(None, map(_WRITE_ID.match, (self.folder / partition).names())))
+            if len({file[1] for file in files}) > max_writes:
+                scattered += [f"{partition}/{file.string}" for file in files]
+        if scattered:
+            rows = _scan(self.spark, self.folder, self.layout, scattered)
+            self._commit(staging.APPEND, _as_read(rows, self.layout), (), None, None, scattered)
 
     def fold(
         self,
@@ -142,6 +199,13 @@ class Table:
             rows = self.read(partitions).union(rows)
         return self.replace(combine(rows), change=change)
 
+    def _apply(self, revision: Revision, logs: Logs | None, change: str | None) -> None:
+        rows = revision.incoming
+        if revision.files:
+            stored = _scan(self.spark, self.folder, self.layout, revision.files)
+            rows = revision.applied_to(stored.select(*self.layout.columns))
+        self._commit(staging.APPEND, rows, (), logs, change, revision.files)
+
     def _commit(
         self,
         mode: str,
@@ -149,20 +213,34 @@ class Table:
         emptied: Iterable[Any],
         logs: Logs | None,
         change: str | None,
+        retired: Sequence[str] = (),
     ) -> int:
         if self.has_change(change):
             return 0
-        stage = staging.new_stage(self.folder)
-        written = self._write(rows, stage / mode)
+        stage, logs = staging.new_stage(self.folder), logs or {}
+
+        def write_log(name: str) -> None:
+            logs[name].hint("rebalance").write.parquet((stage / staging.LOGS / name).path)
+
+        with ThreadPoolExecutor() as pool:
+            in_this_job = inheritable_thread_target(self.spark)
+            log_writes = [pool.submit(in_this_job(write_log), name) for name in logs]
+            written = self._write(rows, stage / mode)
+        for log_write in log_writes:
+            log_write.result()
         for value in emptied:
             (stage / mode / self.layout.partitioning.folder_name(value)).create()
-        for name, entries in (logs or {}).items():
-            entries.hint("rebalance").write.parquet((stage / staging.LOGS / name).path)
-        staging.publish(self.folder, stage, change or _unique_name())
+        staging.publish(self.folder, stage, change or _unique_name(), retired)
         return written
 
-    def _stored_partitions(self) -> list[str]:
-        return [name.partition("=")[2] for name in self.folder.names() if "=" in name]
+    def _partition_values(self) -> Column:
+        """An aggregate for the partitions that rows fall in. The structs keep a null from going."""
+        return F.collect_set(F.struct(self.layout.partitioning.value()))
+
+    def _read_with_files(self, partitions: Iterable[Any]) -> DataFrame:
+        names = _folder_names(self.folder, self.layout, partitions)
+        file = F.substring_index("_metadata.file_path", "/", -2).alias(FILE)
+        return _scan(self.spark, self.folder, self.layout, names).select(*self.layout.columns, file)
 
     def _fit(self, rows: DataFrame) -> DataFrame:
         return fail_on_problem(conform_table(rows, self.layout.schema))
@@ -184,5 +262,30 @@ class Table:
         return written.get["rows"]
 
 
+def _folder_names(
+    table: Folder, layout: Layout, partitions: Iterable[Any] | None
+) -> list[str] | None:
+    if partitions is None:
+        return None
+    wanted = sorted(set(map(layout.partitioning.folder_name, partitions)))
+    return [name for name in wanted if (table / name).exists()]
+
+
+def _scan(
+    spark: SparkSession, table: Folder, layout: Layout, names: Sequence[str] | None
+) -> DataFrame:
+    """The whole table, or the folders or files of the given names within it."""
+    partitioning = layout.partitioning
+    hidden = f", {partitioning.column} {partitioning.data_type}" if partitioning.derive else ""
+    reader = spark.read.schema(layout.ddl + hidden).option("basePath", table.path)
+    paths = [table.path] if names is None else [f"{table.path}/{name}" for name in names]
+    return reader.format(layout.file_format).load(paths)
+
+
+def _as_read(rows: DataFrame, layout: Layout) -> DataFrame:
+    rows = rows.select(*layout.columns)
+    return layout.combine(rows) if layout.combine else rows
+
+
 def _unique_name() -> str:
     return f"{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"

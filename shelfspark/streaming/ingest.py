@@ -1,6 +1,6 @@
 """Streams at the collection end: loading responses, watching their health, and issuing scrapes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,9 @@ from shelfspark.operators.responses import (
 )
 from shelfspark.sources.layouts import ISSUED_REQUESTS, RESPONSE_HEALTH, STREAMED_HITS
 from shelfspark.sources.tables import Table
-from shelfspark.streaming.runner import StreamOptions, for_each_batch, for_each_result
+from shelfspark.streaming.runner import StreamOptions, for_each_batch
+
+_ERRORS = ("server_errors", "client_errors", "unreadable")
 
 
 def stream_ingest_hits(
@@ -58,22 +60,30 @@ def response_health(
             F.count_if(fault == CLIENT_ERROR).alias("client_errors"),
             F.count_if(fault == UNREADABLE).alias("unreadable"),
             F.count_if("is_empty").alias("empty_results"),
-            (F.count(fault) / F.count("*")).alias("error_rate"),
         )
         .drop("window")
+        .withColumn("error_rate", _error_rate())
     )
 
 
 def stream_response_health(
     responses: DataFrame, table_path: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep :func:`response_health` current. The state is a few counters per feed and window."""
+    """Keep :func:`response_health` current, by adding each batch's counts to their days' rows.
+
+    The table is the only state, and a day of it has a few hundred rows per feed.
+    """
     table = Table(responses.sparkSession, table_path, RESPONSE_HEALTH)
 
-    def upsert(windows: DataFrame) -> None:
-        table.merge(windows, ["feed", "window_start"])
+    def added_up(counts: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("responses", *_ERRORS, "empty_results"))
+        windows = counts.groupBy("feed", "window_start").agg(*totals)
+        return windows.withColumn("error_rate", _error_rate())
 
-    return for_each_result(response_health(responses), "update", upsert, options)
+    def add(batch: DataFrame, name: str) -> None:
+        table.fold(response_health(batch), added_up, change=name)
+
+    return for_each_batch(responses, add, options)
 
 
 def stream_once_per_day(
@@ -86,3 +96,7 @@ def stream_once_per_day(
         issued.append(not_yet_issued(raised_requests(batch), issued), change=name)
 
     return for_each_batch(polls, issue, options)
+
+
+def _error_rate() -> Column:
+    return sum(map(F.col, _ERRORS)) / F.col("responses")

@@ -1,6 +1,7 @@
 """Streams that keep prices current."""
 
 import datetime
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,56 +9,46 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.functions.dates import add_seconds, time_slot
 from shelfspark.operators.basket import LOOKUP_KEY, extract_price, first_hits, succeeded
-from shelfspark.operators.common.ranking import top_per_key
-from shelfspark.operators.price_series import SERIES, daily_prices, priced
+from shelfspark.operators.common.columns import join_null_safe
+from shelfspark.operators.current_prices import observed_prices
+from shelfspark.operators.price_series import priced
 from shelfspark.operators.responses import BASKET, of_feed
-from shelfspark.scratch import materialize
-from shelfspark.sources.layouts import BASKET_FETCHES, BASKET_PRICES, CURRENT_PRICES
+from shelfspark.scratch import as_lookup, materialize
+from shelfspark.sources.layouts import (
+    BASKET_FETCHES,
+    BASKET_PRICES,
+    CURRENT_PRICES,
+    DEFAULT_STORE_SHARDS,
+    store_shards,
+)
 from shelfspark.sources.tables import Table
 from shelfspark.streaming.runner import StreamOptions, for_each_batch
 
 # A detail reply belongs to a search if it was fetched at most this long after it.
 PAIRING_SECONDS = 10 * 60
 
-# The columns of an observed price, and where the current-price table keeps the latest two.
-_OBSERVED = ("snapshot_date", "price", "ingestion_ts")
-_KEPT = {
-    1: ("price_date", "price", "priced_at"),
-    2: ("previous_date", "previous_price", "previous_priced_at"),
-}
-
 
 def stream_current_prices(
-    hits: DataFrame, table_path: str, options: StreamOptions
+    hits: DataFrame, table_path: str, options: StreamOptions, shards: int = DEFAULT_STORE_SHARDS
 ) -> StreamingQuery:
     """Keep each store's and product's prices of its latest two dates.
 
-    Those two, with the times of their runs, are all that a late hit can compete with. So the
-    table is its own state, and does not grow with the number of days.
+    A batch reads nothing, and appends one row per store and product that it has a price for.
+    :func:`read_table` folds these rows into one, and so does the occasional compaction of a shard.
+    The table therefore does not grow with the number of days.
+
+    Args:
+        shards: into how many partitions the stores are hashed. It may change between runs.
     """
-    table = Table(hits.sparkSession, table_path, CURRENT_PRICES)
-    arriving = priced(hits).select(*SERIES, *_OBSERVED).toDF(*SERIES, *_KEPT[1])
+    layout = replace(CURRENT_PRICES, partitioning=store_shards(shards))
+    table = Table(hits.sparkSession, table_path, layout)
 
     def update(batch: DataFrame, name: str) -> None:
-        table.fold(batch, _latest_two_prices, change=name)
-
-    return for_each_batch(arriving, update, options)
+        table.append(observed_prices(batch), change=name)
+        table.compact(options.compact_after)
 
-
-def _latest_two_prices(rows: DataFrame) -> DataFrame:
-    current, previous = (_as_observed(rows, columns) for columns in _KEPT.values())
-    daily = daily_prices(current.union(previous))
-    side_by_side = (
-        F.max(F.when(F.col("place") == place, F.col(name))).alias(kept)
-        for place, columns in _KEPT.items()
-        for kept, name in zip(columns, _OBSERVED)
-    )
-    latest = top_per_key(daily, SERIES, [F.desc("snapshot_date")], len(_KEPT))
-    return latest.groupBy(*SERIES).agg(*side_by_side)
-
-
-def _as_observed(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return rows.select(*SERIES, *columns).toDF(*SERIES, *_OBSERVED)
+    observed = ("location_id", "product_id", "snapshot_date", "price", "ingestion_ts")
+    return for_each_batch(priced(hits).select(*observed), update, options)
 
 
 def stream_basket_prices(
@@ -71,7 +62,7 @@ def stream_basket_prices(
 
     A search shows at once, without a price, and is filled in when its details arrive, however
     late. Both sides are kept without their bodies in the table at ``fetches_path``, and a batch
-    pairs anew only the days that it can affect.
+    pairs anew only the searches for its own runs' products.
     """
     spark = responses.sparkSession
     fetches = Table(spark, fetches_path, BASKET_FETCHES)
@@ -84,13 +75,18 @@ def stream_basket_prices(
     def pair(batch: DataFrame, name: str) -> None:
         batch = materialize(batch)
         fetches.append(batch, change=name)
-        days = prices.partitions_of(batch.select(affected.alias("searched_at")))
+        scope, days = prices.locate(batch.select(*LOOKUP_KEY, affected.alias("searched_at")))
+        lookups = as_lookup(scope.select(*LOOKUP_KEY).distinct())
+
+        def side(id_column: str, days: set[datetime.date]) -> DataFrame:
+            stored = fetches.read(days).where(F.col(id_column).isNotNull())
+            return join_null_safe(stored, lookups, LOOKUP_KEY, "left_semi")
+
         reply_days = {*days, *(day + datetime.timedelta(days=1) for day in days)}
-        paired = pair_in_time(
-            fetches.read(days).where(F.col("response_id").isNotNull()),
-            fetches.read(reply_days).where(F.col("detail_id").isNotNull()),
-        )
-        prices.replace(paired, change=name)
+        paired = pair_in_time(side("response_id", {*days}), side("detail_id", reply_days))
+        prices.revise(scope, LOOKUP_KEY, lambda _: paired, change=name)
+        for table in (fetches, prices):
+            table.compact(options.compact_after)
 
     return for_each_batch(arriving.select(*BASKET_FETCHES.columns), pair, options)
 
@@ -115,4 +111,5 @@ def pair_in_time(searches: DataFrame, replies: DataFrame) -> DataFrame:
         "search.product_id",
         "reply.price",
         start.alias("searched_at"),
+        "search.run_id",
     )

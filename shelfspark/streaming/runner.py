@@ -25,11 +25,13 @@ class StreamOptions:
         interval: how often to look for input, such as ``5 minutes``. Without one the stream works
             through what has landed and then stops.
         state_partitions: over how many stores a streaming aggregation spreads its state.
+        compact_after: how many batches may add files to a partition before it is rewritten.
     """
 
     checkpoint: str
     interval: str | None = None
     state_partitions: int = 4
+    compact_after: int = 32
 
 
 def read_stream(
@@ -50,8 +52,10 @@ def read_stream(
     return reader.load(str(path))
 
 
-def replay(spark: SparkSession, table: str, path: str, batches: int = 3) -> DataFrame:
-    """Stream a stored input table in about so many batches, as for a backfill.
+def replay(
+    spark: SparkSession, table: str, path: str, batches: int = 3, files_per_batch: int = 1000
+) -> DataFrame:
+    """Stream a stored input table, as for a backfill: in several batches, none of them too large.
 
     A file is the least that a batch can hold, so a table of too few files is first cut into more.
     """
@@ -61,7 +65,8 @@ def replay(spark: SparkSession, table: str, path: str, batches: int = 3) -> Data
         rows_per_file = math.ceil(stored.count() / (batches * _REPLAY_FILES_PER_BATCH))
         stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     files = len(read_input(spark, table, path).inputFiles())
-    return read_stream(spark, table, path, files_per_batch=math.ceil(files / batches))
+    batch_size = min(files_per_batch, math.ceil(files / batches))
+    return read_stream(spark, table, path, files_per_batch=batch_size)
 
 
 def for_each_batch(

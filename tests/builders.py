@@ -7,6 +7,7 @@ from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -53,6 +54,11 @@ def data_files(table: Path | str) -> dict[str, list[str]]:
     return {folder.name: sorted(file.name for file in folder.glob("part-*")) for folder in folders}
 
 
+def rows_ever_written(table: Path | str) -> int:
+    """The rows in all data files of a table, those that were replaced included."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(table).rglob("*=*/part-*.parquet"))
+
+
 def hit(**given: Any) -> dict:
     """A raw hit that matches the term "milk", unless told otherwise."""
     row = {
@@ -127,3 +133,13 @@ def catalog(spark: SparkSession, rules: dict[str, dict], category: str = "dairy"
         frame(spark, "bucket_categories", [("shelf", category)]),
         frame(spark, "term_rules", written),
     )
+
+
+def input_folder(folder: Path, **tables: Iterable[dict | tuple]) -> str:
+    """Write all input tables to ``folder``, with the given rows or none."""
+    for name, ddl in INPUTS.items():
+        schema = to_arrow_schema(StructType.fromDDL(ddl))
+        rows = tables.get(name, ())
+        dicts = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(dicts, schema), folder / f"{name}.parquet")
+    return str(folder)

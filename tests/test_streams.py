@@ -19,7 +19,19 @@ from shelfspark.streaming.ingest import (
 from shelfspark.streaming.prices import stream_basket_prices, stream_current_prices
 from shelfspark.streaming.runner import StreamOptions, read_stream
 from shelfspark.streaming.sessions import scrape_sessions, stream_scrape_sessions
-from tests.builders import at, catalog, day, detail, frame, hit, record, response, values
+from tests.builders import (
+    at,
+    catalog,
+    data_files,
+    day,
+    detail,
+    frame,
+    hit,
+    record,
+    response,
+    rows_ever_written,
+    values,
+)
 from tests.comparing import assert_equals_sql
 
 
@@ -35,12 +47,15 @@ class Landing:
         (self.folder / name).mkdir(exist_ok=True)
         return read_stream(self.spark, name, self.folder / name)
 
-    def deliver(self, start, **tables):
-        """Land rows and run the stream, failing it once just after its first table write."""
+    def land(self, **tables):
         for name, rows in tables.items():
             frame(self.spark, name, rows).coalesce(1).write.mode("append").parquet(
                 str(self.folder / name)
             )
+
+    def deliver(self, start, **tables):
+        """Land rows and run the stream, failing it once just after its first table write."""
+        self.land(**tables)
         publish = staging.publish
 
         def publish_then_stop(*change):
@@ -199,6 +214,46 @@ def test_a_late_hit_can_change_only_the_previous_price(landing):
     assert current == [(day(9), 5.0, day(5), 2.5)]
 
 
+def large_table_then_small_batch(landing, start, *more):
+    """The rows written for a new product in each of 40 stores, once they have 4,000 in all."""
+    stores = [f"{n:03}" for n in range(40)]
+    assortment = [hit(location_id=store, product_id=str(n)) for store in stores for n in range(100)]
+    novelties = [hit(location_id=store, product_id="new") for store in stores]
+    for batch in (assortment, [*novelties, *more]):
+        landing.land(search_hits=batch)
+        start().awaitTermination()
+    return rows_ever_written(landing.table) - 4000
+
+
+def test_a_curation_batch_writes_its_winners_and_the_files_they_change(spark, landing, configure):
+    def start():
+        terms = catalog(spark, {"milk": {}})
+        return stream_curate(landing.stream("search_hits"), terms, landing.table, landing.options)
+
+    configure("spark.sql.files.maxRecordsPerFile", 200)
+    losers = [hit(location_id=f"{n:03}", product_id="7", ingestion_ts=at(1)) for n in range(40)]
+    winner = hit(product_id="8", price=3.0, ingestion_ts=at(1, 9))
+    assert large_table_then_small_batch(landing, start, *losers, winner) == 40 + 200
+    assert values(landing.read(layouts.CURATED_PRODUCTS), "price") == [2.0] * 4039 + [3.0]
+
+
+def test_a_price_batch_writes_only_its_own_keys_until_a_shard_is_compacted(landing):
+    def start():
+        options = StreamOptions(landing.options.checkpoint, compact_after=2)
+        hits = landing.stream("search_hits")
+        return stream_current_prices(hits, landing.table, options, shards=2)
+
+    dearer = {"product_id": "7", "snapshot_date": day(2), "price": 3.0}
+    rises = [hit(location_id=f"{n:03}", **dearer) for n in range(40)]
+    assert large_table_then_small_batch(landing, start, *rises) == 80
+    expected = [(2.0, None)] * 4000 + [(3.0, 2.0)] * 40
+    assert values(landing.read(layouts.CURRENT_PRICES), "price", "previous_price") == expected
+
+    landing.deliver(start, search_hits=rises)
+    assert [len(files) for files in data_files(landing.table).values()] == [1, 1]
+    assert values(landing.read(layouts.CURRENT_PRICES), "price", "previous_price") == expected
+
+
 def test_a_running_stream_follows_a_raw_table_that_starts_empty(spark, landing):
     raw = Table(spark, landing.folder / "search_hits", layouts.SEARCH_HITS)
     continuous = StreamOptions(landing.options.checkpoint, interval="100 milliseconds")

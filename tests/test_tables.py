@@ -1,16 +1,17 @@
 """Stored tables: fitting rows, merging, and surviving a stop at any moment."""
 
+import contextlib
 import itertools
 
 import pytest
 from pyspark.errors import PySparkException
 
-from shelfspark.errors import LoadError, MergeError, SettingError
+from shelfspark.errors import LoadError, MergeError, SettingError, UnfinishedChangeError
 from shelfspark.operators.common.conform import conform_table
 from shelfspark.sources.folders import Folder
 from shelfspark.sources.layouts import Layout
-from shelfspark.sources.tables import Table
-from tests.builders import data_files, day, frame, values
+from shelfspark.sources.tables import Table, read_table
+from tests.builders import data_files, day, frame, rows_ever_written, values
 
 COLUMNS = "snapshot_date date, id string, price double"
 KEYS = ["snapshot_date", "id"]
@@ -91,6 +92,18 @@ def test_merge_refuses_repeated_keys_only_where_they_match(spark, table):
     assert values(table.read(), "price") == [1.0, 4.0, 5.0]
 
 
+def test_a_merge_writes_only_new_rows_and_the_files_of_changed_ones(spark, table, configure):
+    configure("spark.sql.files.maxRecordsPerFile", 10)
+    stored = [(number, f"{n:02}", 1.0) for number in (1, 2) for n in range(50)]
+    table.append(rows(spark, *stored))
+    assert table.merge(rows(spark, *stored, (2, "new", 2.0)), KEYS) == 101
+    assert rows_ever_written(table.folder.path) == 101
+    table.merge(rows(spark, *stored[:-1], (2, "49", None)), KEYS)
+    assert rows_ever_written(table.folder.path) == 111
+    assert values(table.read(), "price") == [None, *[1.0] * 99, 2.0]
+    assert table.partitions(since_version=1) == ["2025-03-02"]
+
+
 class Stopped(Exception):
     pass
 
@@ -115,9 +128,18 @@ def replace_two_dates(table):
     table.replace(rows(table.spark, (1, "b", 4.0)), [day(2)], change="under test")
 
 
+def revise_a_row(table):
+    new = rows(table.spark, (1, "a", 4.0))
+    table.revise(new, KEYS, lambda _: new, change="under test")
+
+
 @pytest.mark.parametrize(
     ("write", "after"),
-    [(append_with_log, [1.0, 2.0, 3.0, 4.0, 5.0]), (replace_two_dates, [3.0, 4.0])],
+    [
+        (append_with_log, [1.0, 2.0, 3.0, 4.0, 5.0]),
+        (replace_two_dates, [3.0, 4.0]),
+        (revise_a_row, [2.0, 3.0, 4.0]),
+    ],
 )
 def test_a_write_stopped_at_any_step_is_all_or_nothing(spark, tmp_path, write, after):
     for moves in itertools.count():
@@ -128,6 +150,9 @@ def test_a_write_stopped_at_any_step_is_all_or_nothing(spark, tmp_path, write, a
                 stop_after(moves, patch)
                 write(table)
         except Stopped:
+            with contextlib.suppress(UnfinishedChangeError):
+                seen = values(read_table(spark, table.folder.path, table.layout), "price")
+                assert seen in ([1.0, 2.0, 3.0], after)
             reopened = Table(spark, table.folder.path, table.layout)
         else:
             assert moves >= 4
@@ -138,4 +163,4 @@ def test_a_write_stopped_at_any_step_is_all_or_nothing(spark, tmp_path, write, a
             done and write is append_with_log
         )
         write(reopened)
-        assert values(reopened.read(), "price") == after
+        assert (values(reopened.read(), "price"), reopened.version()) == (after, 2)
