@@ -16,10 +16,11 @@ from shelfspark.operators.judging import RETRY_WAITS
 from shelfspark.operators.listings import union_retailer_feeds
 from shelfspark.operators.sampling import BATCH_SIZE, LIMIT_PER_TERM, select_audit_terms
 from shelfspark.plans import all_queries
+from shelfspark.plans.inputs import CURATED_SETTING
 from shelfspark.session import build_session
 from shelfspark.sources.catalog_files import polls_from_settings, read_catalog, read_settings
 from shelfspark.sources.files import read_input
-from shelfspark.sources.layouts import CURATED_PRODUCTS
+from shelfspark.sources.layouts import CURATED_PRODUCTS, DEFAULT_STORE_SHARDS
 from shelfspark.sources.tables import read_table
 from shelfspark.streaming import curation as curation_streams
 from shelfspark.streaming import ingest as ingest_streams
@@ -39,6 +40,9 @@ _PATHS = {
     "stores": "landed store records",
     "tracked": "Parquet table of tracked specs and basket items",
     "labels": "Parquet table of hand reviews",
+    "calls": "log of the judge's calls",
+    "published": "table of the curated rows without known false positives",
+    "quarantine": "table of the known false positives",
     "catalog": "folder of the term catalog, as YAML files or Parquet tables",
     "raw": "raw hit table",
     "curated": "curated product table",
@@ -54,7 +58,7 @@ _FLAGS = {
     "strict": "write nothing if any row is rejected",
     "nulls-match": "merge rows without a product id instead of inserting them again",
     "adopt-drafts": "let valid draft rules replace the rules in force",
-    "incremental": "curate only the dates that have new raw hits",
+    "incremental": "curate only the dates that have new raw hits, unless the rules changed",
     "all-dates": "ignore the lookback",
     "dry-run": "validate and count, but leave the table alone",
 }
@@ -75,16 +79,33 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "today": {"type": datetime.date.fromisoformat, "help": "by default the current UTC date"},
     "all-terms": {"metavar": "CATALOG", "help": "audit every term of this catalog"},
     "terms": {"default": "", "help": "comma-separated terms to audit"},
-    "judge-url": {"help": "a chat completions endpoint; without one the free phrase judge is used"},
+    "judge": {
+        "required": True,
+        "choices": ["chat", "phrase"],
+        "help": "a hosted language model, or a free phrase test that is good only for a trial",
+    },
+    "judge-url": {"help": "the chat completions endpoint"},
     "judge-model": {"help": "the model to ask there"},
     "judge-key-variable": {"help": "environment variable with the access key, on the executors"},
     "batch-size": {"type": int, "default": BATCH_SIZE},
     "limit-per-term": {"type": int, "default": LIMIT_PER_TERM},
     "retry-waits": {"type": float, "nargs": "*", "default": RETRY_WAITS, "metavar": "SECONDS"},
     "concurrency": {"type": int, "help": "judge calls under way at once"},
+    "wave-size": {"type": int, "default": quality.WAVE_SIZE, "help": "batches logged at a time"},
+    "settling-hours": {
+        "type": lambda hours: datetime.timedelta(hours=float(hours)),
+        "default": searches.SETTLING_TIME,
+        "dest": "settling_time",
+        "metavar": "HOURS",
+        "help": "how long after its start a run is loaded",
+    },
+    "curated-table": {"default": "", "metavar": "PATH", "help": "read this instead of curating"},
     "run-time": {"type": datetime.datetime.fromisoformat, "help": "of a stopped audit to resume"},
     "interval": {"help": "such as '5 minutes'; without one, stop at the end of the landed input"},
     "files-per-batch": {"type": int},
+    "state-partitions": {"type": int, "default": StreamOptions.state_partitions},
+    "compact-after": {"type": int, "default": StreamOptions.compact_after, "metavar": "BATCHES"},
+    "shards": {"type": int, "default": DEFAULT_STORE_SHARDS, "help": "of the table, by store"},
     "name": {
         "required": True,
         "choices": sorted(all_queries()),
@@ -93,7 +114,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     },
 }
 
-_STREAM = "checkpoint interval files-per-batch format"
+_STREAM = "checkpoint interval files-per-batch state-partitions compact-after format"
 
 
 class _Call:
@@ -137,7 +158,9 @@ class _Call:
         return adopt_drafts(catalog) if vars(self._options).get("adopt_drafts") else catalog
 
     def stream_options(self) -> StreamOptions:
-        return StreamOptions(self.checkpoint, self.interval)
+        return StreamOptions(
+            self.checkpoint, self.interval, self.state_partitions, self.compact_after
+        )
 
 
 # A command returns the number of errors that it reported, if it can report any.
@@ -159,25 +182,26 @@ def _check_catalog(call: _Call) -> None:
     check_catalog(call.read_catalog())
 
 
-@_command("responses table format on-empty")
+@_command("responses table format on-empty settling-hours")
 def _load_searches(call: _Call) -> int:
     """Append the hits of new broad searches to the raw table."""
     return searches.load_search_hits(
-        call.read_responses(), call.table, on_empty=call.on_empty
+        call.read_responses(), call.table, on_empty=call.on_empty, settling_time=call.settling_time
     ).errors
 
 
-@_command("responses tracked table format on-empty")
+@_command("responses tracked table format on-empty settling-hours")
 def _load_specs(call: _Call) -> int:
     """Append the hits that meet their tracked product's spec."""
+    inputs = call.read_responses(), call.read_tracked()
     return searches.load_spec_hits(
-        call.read_responses(), call.read_tracked(), call.table, on_empty=call.on_empty
+        *inputs, call.table, on_empty=call.on_empty, settling_time=call.settling_time
     ).errors
 
 
 @_command("responses details tracked table archive format on-empty")
 def _load_basket(call: _Call) -> int:
-    """Price the basket for new runs, then store and archive the snapshots."""
+    """Price the basket for runs with new replies, then store and archive the snapshots."""
     inputs = call.read_responses(), call.read_details(), call.read_tracked()
     _, report = basket.load_basket_snapshots(
         *inputs, call.table, call.archive, on_empty=call.on_empty
@@ -229,7 +253,7 @@ def _curate(call: _Call) -> None:
     )
 
 
-@_command("responses catalog raw curated incremental nulls-match format")
+@_command("responses catalog raw curated incremental nulls-match format settling-hours")
 def _daily(call: _Call) -> int:
     """Load new broad searches, then curate."""
     return curation.run_daily_search(
@@ -239,7 +263,8 @@ def _daily(call: _Call) -> int:
         call.curated,
         incremental=call.incremental,
         nulls_match=call.nulls_match,
-    ).errors
+        settling_time=call.settling_time,
+    ).load.errors
 
 
 @_command("raw catalog curated lookback-days all-dates today dry-run adopt-drafts nulls-match")
@@ -276,14 +301,15 @@ def _coverage(call: _Call) -> None:
 
 
 @_command(
-    "curated out all-terms terms judge-url judge-model judge-key-variable batch-size "
-    "limit-per-term retry-waits concurrency run-time"
+    "curated out all-terms terms judge judge-url judge-model judge-key-variable batch-size "
+    "limit-per-term retry-waits concurrency wave-size run-time"
 )
 def _audit(call: _Call) -> int:
     """Have a judge look for false positives in the curated table."""
-    if bool(call.judge_url) != bool(call.judge_model):
-        raise SettingError("--judge-url and --judge-model go together")
-    if call.judge_url:
+    is_hosted = call.judge == "chat"
+    if not is_hosted == bool(call.judge_url) == bool(call.judge_model):
+        raise SettingError("--judge chat, --judge-url and --judge-model go together")
+    if is_hosted:
         judge = chat_judge(call.judge_url, call.judge_model, call.judge_key_variable)
     else:
         judge = phrase_judge()
@@ -297,11 +323,30 @@ def _audit(call: _Call) -> int:
         limit_per_term=call.limit_per_term,
         retry_waits=call.retry_waits,
         concurrency=call.concurrency,
+        wave_size=call.wave_size,
         run_time=call.run_time,
     )
     return report.unanswered_rows
 
 
+@_command("raw catalog curated out adopt-drafts")
+def _verify(call: _Call) -> int:
+    """Check the curated table against the raw hits and rules, and write the keys that are off."""
+    problems = quality.verify_curated(call.read_raw(), call.read_catalog(), call.read_curated())
+    problems.write.parquet(call.out)
+    return problems.count()
+
+
+@_command("curated labels calls published quarantine")
+def _quarantine(call: _Call) -> None:
+    """Publish the curated table without its known false positives, and set those aside."""
+    labels = read_input(call.spark, "match_labels", call.labels)
+    calls = read_input(call.spark, "judge_calls", call.calls)
+    quality.quarantine_false_positives(
+        call.read_curated(), labels, calls, call.published, call.quarantine
+    )
+
+
 @_command("labels out")
 def _train_judge(call: _Call) -> None:
     """Train a judge on hand reviews, save it and report how good it is."""
@@ -326,9 +371,10 @@ def _write_price_facts(call: _Call) -> None:
     marts.write_price_facts(call.read_curated(), call.table)
 
 
-@_command("name data out")
+@_command("name data out curated-table")
 def _query(call: _Call) -> None:
     """Write the result of a ready-made query to a new folder, as Parquet."""
+    call.spark.conf.set(CURATED_SETTING, call.curated_table)
     all_queries()[call.name](call.spark, call.data).write.parquet(call.out)
 
 
@@ -368,11 +414,12 @@ def _stream_coverage(call: _Call) -> None:
     stream(*inputs, call.table, call.stream_options()).awaitTermination()
 
 
-@_command(f"raw table {_STREAM}")
+@_command(f"raw table shards {_STREAM}")
 def _stream_prices(call: _Call) -> None:
     """Keep each product's current and previous price per store."""
     hits = call.read_landed("search_hits", call.raw)
-    price_streams.stream_current_prices(hits, call.table, call.stream_options()).awaitTermination()
+    stream = price_streams.stream_current_prices
+    stream(hits, call.table, call.stream_options(), call.shards).awaitTermination()
 
 
 @_command(f"responses details table fetches {_STREAM}")

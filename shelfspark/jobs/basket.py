@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.jobs.loading import (
-    LOADED_LOG,
+    RUNS_LOG,
+    Ledger,
     LoadReport,
     OnEmpty,
     log_rows,
-    not_yet_loaded,
     report_rows,
+    rows_with_keys,
 )
 from shelfspark.operators.basket import basket_runs, basket_snapshot, nest_payloads
 from shelfspark.operators.responses import BASKET, of_feed
-from shelfspark.scratch import materialize, materialize_measured
+from shelfspark.scratch import materialize
 from shelfspark.sources.layouts import BASKET_ARCHIVE, BASKET_SNAPSHOTS
 from shelfspark.sources.tables import Table
 
+_SEARCHES = Ledger("searches", "response_id", "run_ts")
+_DETAILS = Ledger("details", "detail_id", "fetched_at")
+
 
 def load_basket_snapshots(
     responses: DataFrame,
@@ -29,24 +33,29 @@ def load_basket_snapshots(
     *,
     on_empty: OnEmpty = "warn",
 ) -> tuple[DataFrame, LoadReport]:
-    """Price the basket for every new basket run, and append it to the table and the archive.
+    """Price the basket for every run that has a new search or detail reply, and store it.
+
+    The table's logs keep the replies that it has seen. So however the replies are split over
+    loads, and whether or not old ones are still landed, table and archive end as after one load.
 
-    Returns the new records, and a report whose details give each run's number of records and its
-    items without a hit. A run without any record is an error.
+    Returns the records of those runs, and a report whose details give each run's number of records
+    and its items without a hit. A run without any record is an error.
     """
     table = Table(responses.sparkSession, table_path, BASKET_SNAPSHOTS)
-    new = not_yet_loaded(of_feed(responses, BASKET), table, "run_id")
-    run_ids, span = materialize_measured(
-        new.select("run_id").distinct(), low=F.min("run_id"), high=F.max("run_id")
-    )
-    new_details = details.where(F.col("run_id").between(span["low"], span["high"]))
-    snapshot = materialize(basket_snapshot(new, new_details, tracked))
+    searches = _SEARCHES.unseen(of_feed(responses, BASKET), table)
+    details = _DETAILS.unseen(details, table)
+    logs = _SEARCHES.entries(searches) | _DETAILS.entries(details)
+    searches, details = _with_earlier_replies(searches, details, table)
 
-    # The table decides what is new, so it goes last: a stop in between leaves the runs new.
-    archive_snapshot(snapshot, archive_path)
-    rows = table.append(snapshot.drop("run_id"), logs={LOADED_LOG: run_ids})
+    priced_runs = materialize(searches.select("run_id", "run_ts").distinct())
+    scope = priced_runs.withColumnRenamed("run_ts", "snapshot_ts")
+    snapshot = materialize(basket_snapshot(searches, details, tracked))
+    runs = materialize(basket_runs(priced_runs.select("run_id").distinct(), snapshot, tracked))
+
+    # The table decides what is new, so it goes last: a stop in between leaves the replies new.
+    archive_snapshot(snapshot, archive_path, scope)
+    rows = table.revise(scope, ["run_id"], lambda _: snapshot, logs=logs | {RUNS_LOG: runs})
 
-    runs = materialize(basket_runs(run_ids, snapshot, tracked))
     log_rows(logging.INFO, "basket run {run_id}: {records} records", runs)
     incomplete = runs.where(F.size("missing_items") > 0)
     log_rows(logging.WARNING, "basket run {run_id} has no hit for {missing_items}", incomplete)
@@ -56,9 +65,27 @@ def load_basket_snapshots(
     return snapshot, LoadReport(rows, runs, errors)
 
 
-def archive_snapshot(snapshot: DataFrame, archive_path: str) -> int:
-    """Append the runs that it lacks to a JSON Lines archive with one folder per UTC day."""
+def archive_snapshot(snapshot: DataFrame, archive_path: str, runs: DataFrame | None = None) -> int:
+    """Make ``snapshot`` the records of its runs in a JSON Lines archive with a folder per UTC day.
+
+    Args:
+        runs: the ``run_id`` and ``snapshot_ts`` of those runs, if some may have no record left.
+    """
     archive = Table(snapshot.sparkSession, archive_path, BASKET_ARCHIVE)
-    new = not_yet_loaded(snapshot, archive, "run_id")
-    run_ids = new.select("run_id").distinct()
-    return archive.append(nest_payloads(new).drop("run_id"), logs={LOADED_LOG: run_ids})
+    scope = snapshot if runs is None else runs
+    return archive.revise(scope, ["run_id"], lambda _: nest_payloads(snapshot))
+
+
+def _with_earlier_replies(
+    searches: DataFrame, details: DataFrame, table: Table
+) -> tuple[DataFrame, DataFrame]:
+    """Add to the new replies those that earlier loads saw of the same runs."""
+    old_searches = table.read_log(_SEARCHES.name, searches.schema)
+    old_details = table.read_log(_DETAILS.name, details.schema)
+    if old_searches is None:
+        return searches, details
+    of_these_runs = rows_with_keys(searches.select("run_id").union(details.select("run_id")))
+    return (
+        searches.unionByName(of_these_runs(old_searches)),
+        details.unionByName(of_these_runs(old_details)),
+    )

@@ -2,45 +2,47 @@
 
 import datetime
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.jobs.loading import LoadReport
-from shelfspark.jobs.searches import load_search_hits
-from shelfspark.operators.catalog import Catalog, build_term_map
+from shelfspark.jobs.searches import SETTLING_TIME, load_search_hits
+from shelfspark.operators.catalog import Catalog, build_term_map, fingerprint
 from shelfspark.operators.curation import curate_products, rescore_curated, scan_lookback
 from shelfspark.sources.layouts import CURATED_PRODUCTS, HIT_KEY, SEARCH_HITS
-from shelfspark.sources.tables import Logs, Table, read_table
+from shelfspark.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 LOOKBACK_DAYS = 14
 
-MERGED_LOG = "merged"
+# A row for each merge since the daily job first ran: the curated table's version, the fingerprint
+# of the rules, and for the daily job's own merges the version of the raw table that they cover.
+MERGES_LOG = "merges"
+_MERGE = "version bigint, rules bigint, raw_version bigint"
 
 
-def curate(
-    hits: DataFrame,
-    catalog: Catalog,
-    table_path: str,
-    *,
-    nulls_match: bool = False,
-    logs: Logs | None = None,
-) -> int:
+@dataclass(frozen=True)
+class DailyReport:
+    """What the daily job loaded, and the dates that it curated, in ISO form."""
+
+    load: LoadReport
+    dates: list[str]
+
+
+def curate(hits: DataFrame, catalog: Catalog, table_path: str, *, nulls_match: bool = False) -> int:
     """Merge the curated form of ``hits`` into the table, and return the number of rows merged.
 
     An invalid catalog stops the job before anything is written. Nothing is ever deleted.
 
     Args:
         nulls_match: let rows without a product id match, instead of being inserted on every run.
-        logs: side records to publish together with the merge.
     """
-    curated = curate_products(hits, build_term_map(catalog))
+    term_map = build_term_map(catalog)
     table = Table(hits.sparkSession, table_path, CURATED_PRODUCTS)
-    rows = table.merge(curated, HIT_KEY, nulls_match=nulls_match, logs=logs)
-    log.info("merged %d rows into %s", rows, table_path)
-    return rows
+    return _merge(hits, term_map, table, nulls_match)
 
 
 def run_daily_search(
@@ -51,27 +53,31 @@ def run_daily_search(
     *,
     incremental: bool = False,
     nulls_match: bool = False,
-) -> LoadReport:
-    """The scheduled job: load newly landed searches, then curate the raw table.
+    settling_time: datetime.timedelta = SETTLING_TIME,
+    now: datetime.datetime | None = None,
+) -> DailyReport:
+    """The scheduled job: load newly landed searches, validate the catalog, then curate.
 
-    The raw table only grows, so a date's row count tells whether it changed. Each merge records
-    the counts that it covers, and a restart at any point neither appends nor merges twice.
+    A date is due if it gained raw rows, or if the terms, categories or rules differ from those of
+    the last merge. Each merge records what it covers, so a restart at any point neither appends nor
+    merges twice, and forgets no date.
 
     Args:
-        incremental: curate only the dates that changed, so that a day costs the same however long
-            the history is. A rule change then reaches other dates only through :func:`rebuild`.
+        incremental: curate only the due dates, so that a day costs the same however long the
+            history is. Otherwise all dates are curated as soon as one is due.
+        settling_time: see :func:`load_search_hits`.
     """
     spark = responses.sparkSession
-    report = load_search_hits(responses, raw_path)
+    report = load_search_hits(responses, raw_path, settling_time=settling_time, now=now)
+    term_map = build_term_map(catalog)
 
-    curated = Table(spark, curated_path, CURATED_PRODUCTS)
-    sizes = read_table(spark, raw_path, SEARCH_HITS).groupBy("snapshot_date").count()
-    merged = curated.read_log(MERGED_LOG, sizes.schema)
-    changed, dates = curated.locate(sizes if merged is None else sizes.subtract(merged))
+    raw, curated = Table(spark, raw_path, SEARCH_HITS), Table(spark, curated_path, CURATED_PRODUCTS)
+    dates = raw.partitions(since_version=_raw_version_covered(curated, term_map))
     if dates:
-        hits = read_table(spark, raw_path, SEARCH_HITS, dates if incremental else None)
-        curate(hits, catalog, curated_path, nulls_match=nulls_match, logs={MERGED_LOG: changed})
-    return report
+        dates = dates if incremental else raw.partitions()
+        _merge(raw.read(dates), term_map, curated, nulls_match, raw.version())
+    log.info("curated %d dates: %s", len(dates), ", ".join(dates))
+    return DailyReport(report, dates)
 
 
 def rebuild(
@@ -114,3 +120,34 @@ def purge(catalog: Catalog, table_path: str) -> DataFrame:
         table.replace(survivors.drop("reason"), dates)
     log.info("purged stale rows from %d dates of %s", len(dates), table_path)
     return stale
+
+
+def _merge(
+    hits: DataFrame,
+    term_map: DataFrame,
+    table: Table,
+    nulls_match: bool,
+    raw_version: int | None = None,
+) -> int:
+    logs = {}
+    if raw_version is not None or table.read_log(MERGES_LOG, _MERGE) is not None:
+        logs[MERGES_LOG] = term_map.agg(
+            F.lit(table.version()).cast("bigint").alias("version"),
+            fingerprint(term_map).alias("rules"),
+            F.lit(raw_version).cast("bigint").alias("raw_version"),
+        )
+    rows = table.merge(curate_products(hits, term_map), HIT_KEY, nulls_match=nulls_match, logs=logs)
+    log.info("merged %d rows into %s", rows, table.folder.path)
+    return rows
+
+
+def _raw_version_covered(curated: Table, term_map: DataFrame) -> int | None:
+    """The version of the raw table that is wholly curated under these rules, if any is."""
+    merges = curated.read_log(MERGES_LOG, _MERGE)
+    if merges is None:
+        return None
+    rules = term_map.agg(fingerprint(term_map)).first()[0]
+    other_rules = F.col("rules") != rules
+    telling = merges.where(other_rules | F.col("raw_version").isNotNull())
+    covered = F.when(~other_rules, F.col("raw_version"))
+    return telling.agg(F.max_by(covered, "version")).first()[0]

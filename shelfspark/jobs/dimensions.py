@@ -52,14 +52,14 @@ def append_conformed(
         LoadError: if ``strict`` and any row is rejected. Nothing is written then.
     """
     is_rejected = F.col("problem").isNotNull()
-    conformed, found = materialize_measured(
-        conformed, rejected=F.count("problem"), example=F.min("problem")
+    rejected, found = materialize_measured(
+        conformed.where(is_rejected), rejected=F.count("*"), example=F.min("problem")
     )
     if strict and found["rejected"]:
         raise LoadError(f"{found['rejected']} rows break a rule, such as {found['example']}")
 
     table = Table(conformed.sparkSession, table_path, layout)
-    valid, rejected = conformed.where(~is_rejected).drop("problem"), conformed.where(is_rejected)
+    valid = conformed.where(~is_rejected).drop("problem")
     rows = table.append(valid, logs={REJECTED_LOG: rejected}, change=change)
     log_rows(
         logging.WARNING, "rejected {count} rows: {problem}", rejected.groupBy("problem").count()

@@ -1,6 +1,7 @@
 """What all loads share: picking up only new input, and telling the operator what happened."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.errors import LoadError
+from shelfspark.functions.dates import utc_date
 from shelfspark.scratch import broadcast_if_small, materialize_measured, total_bytes
 from shelfspark.sources.tables import Table
 
@@ -16,8 +18,8 @@ log = logging.getLogger(__name__)
 # Side records of a table, published together with the rows that they account for.
 LOADED_LOG = "loaded"
 REJECTED_LOG = "rejected"
-
-LOGGED_LINES = 500
+RUNS_LOG = "runs"
+SKIPPED_LOG = "skipped"
 
 OnEmpty = Literal["pass", "warn", "raise"]
 
@@ -37,30 +39,64 @@ class LoadReport:
     errors: int = 0
 
 
-def not_yet_loaded(landed: DataFrame, table: Table, key: str) -> DataFrame:
-    """The landed rows whose numeric ``key`` the table has not recorded as loaded.
+@dataclass(frozen=True)
+class Ledger:
+    """A table's record of the landed rows that it has seen, by their numeric ``key``.
 
-    Only keys are compared with the record. The range of the new ones is pushed down to the scan,
-    so the payloads of a growing landing folder are neither reread nor shuffled.
+    Beside the log ``name`` it keeps a count and a checksum of the keys for each UTC day of the
+    column ``time``. Keys are compared one by one only on days whose totals differ, so what a load
+    shuffles, and what it reads of the log, does not grow with the history.
     """
-    loaded = table.read_log(LOADED_LOG, f"{key} bigint")
-    if loaded is None:
-        return landed
-    new = landed.select(key).distinct().join(loaded, key, "left_anti")
-    new, span = materialize_measured(new, low=F.min(key), high=F.max(key), size=total_bytes(new))
-    in_range = landed.where(F.col(key).between(span["low"], span["high"]))
-    return in_range.join(broadcast_if_small(new, span["size"]), key, "left_semi")
-
-
-def log_rows(level: int, template: str, rows: DataFrame, lines: int = LOGGED_LINES) -> int:
-    """Log a line per row, then how many there are beyond ``lines``. Returns the full count."""
-    shown = rows.head(lines)
-    for row in shown:
+
+    name: str
+    key: str
+    time: str
+
+    def entries(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """The logs that record ``rows``, with all their columns, as seen."""
+        dated = self._dated(rows)
+        return {self.name: dated, f"{self.name}_totals": self._totals(dated)}
+
+    def unseen(self, landed: DataFrame, table: Table) -> DataFrame:
+        """The landed rows that the table has no record of. Old payloads are not read."""
+        seen = table.read_log(self.name, f"{self.key} bigint, day date")
+        if seen is None:
+            return landed
+        unsettled = self._totals(self._dated(landed))
+        recorded = table.read_log(f"{self.name}_totals", unsettled.schema)
+        if recorded is not None:
+            totals = recorded.groupBy("day").agg(F.sum("rows"), F.bit_xor("checksum"))
+            unsettled = unsettled.subtract(totals)
+        days = [row.day for row in unsettled.collect()]
+        in_doubt = F.col("day").isin(days) | F.col("day").isNull()
+        keys = self._dated(landed).where(in_doubt).select(self.key)
+        return rows_with_keys(keys.join(seen.where(in_doubt), self.key, "left_anti"))(landed)
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", utc_date(self.time))
+
+    def _totals(self, dated: DataFrame) -> DataFrame:
+        checksum = F.bit_xor(F.xxhash64(self.key))
+        return dated.groupBy("day").agg(F.count("*").alias("rows"), checksum.alias("checksum"))
+
+
+def rows_with_keys(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the values in the one column of ``keys``. Their range reaches the scan."""
+    (key,) = keys.columns
+    keys, span = materialize_measured(
+        keys.distinct(), low=F.min(key), high=F.max(key), size=total_bytes(keys)
+    )
+    in_range = F.col(key).between(span["low"], span["high"])
+    wanted = broadcast_if_small(keys, span["size"])
+    return lambda rows: rows.where(in_range).join(wanted, key, "left_semi")
+
+
+def log_rows(level: int, template: str, rows: DataFrame) -> int:
+    """Log a line for every row of a report, a partition at a time, and return their number."""
+    count = 0
+    for count, row in enumerate(rows.hint("rebalance").toLocalIterator(), start=1):
         log.log(level, template.format(**row.asDict()))
-    total = len(shown) if len(shown) < lines else rows.count()
-    if total > len(shown):
-        log.log(level, "and %d more", total - len(shown))
-    return total
+    return count
 
 
 def report_rows(rows: int, table: Table, on_empty: OnEmpty) -> None:

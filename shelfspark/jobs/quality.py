@@ -1,7 +1,8 @@
-"""The two checks on curation: does it lose whole terms, and does it keep wrong products?"""
+"""Checks on curation: are terms lost, is the table up to date, and are wrong products kept?"""
 
 import datetime
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,24 +12,28 @@ from pyspark.sql import functions as F
 from shelfspark.errors import CatalogError, SettingError
 from shelfspark.jobs.loading import log_rows
 from shelfspark.models.match_judge import MatchJudge, area_under_curve, split_by_time
+from shelfspark.operators.catalog import Catalog, build_term_map
 from shelfspark.operators.coverage import (
     coverage_report,
     coverage_summary,
     list_terms,
     term_presence,
 )
+from shelfspark.operators.curation import compare_curated, curate_products
 from shelfspark.operators.judging import RETRY_WAITS, Judge, classify_batches, pack_batches
+from shelfspark.operators.reviews import decided_cases, with_decision
 from shelfspark.operators.sampling import BATCH_SIZE, LIMIT_PER_TERM, audit_sample
-from shelfspark.operators.verdicts import UNANSWERED, judge_batch_outcomes, reconcile_verdicts
+from shelfspark.operators.verdicts import FAIL, UNANSWERED, judge_batch_outcomes, reconcile_verdicts
 from shelfspark.scratch import materialize, materialize_measured
 from shelfspark.sources.files import dated_folder, write_report
 from shelfspark.sources.folders import Folder
-from shelfspark.sources.layouts import JUDGE_CALLS
+from shelfspark.sources.layouts import CURATED_PRODUCTS, JUDGE_CALLS, QUARANTINED_PRODUCTS
 from shelfspark.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 AUDIT_COLUMNS = ("search_term", "idx", "label", "reason", "description", "categories")
+WAVE_SIZE = 500
 
 
 @dataclass(frozen=True)
@@ -59,10 +64,49 @@ def check_coverage(
     log.info("coverage: %s", ", ".join(f"{name} {count}" for name, count in counts.items()))
     report = coverage_report(presence)
     line = "{status} {list_pos} of {list_size}: {term}"
-    log_rows(logging.WARNING, line, list_terms(report, limit), lines=2 * limit)
+    log_rows(logging.WARNING, line, list_terms(report, limit))
     return report
 
 
+def verify_curated(hits: DataFrame, catalog: Catalog, curated: DataFrame) -> DataFrame:
+    """Check a curated table row by row against all raw hits and today's rules, changing nothing.
+
+    Logs how often each problem occurs, and returns the keys that have one.
+
+    Raises:
+        CatalogError: if the catalog or a rule in force is invalid.
+    """
+    problems = materialize(compare_curated(curated, curate_products(hits, build_term_map(catalog))))
+    log_rows(logging.WARNING, "{count} keys are {problem}", problems.groupBy("problem").count())
+    return problems
+
+
+def quarantine_false_positives(
+    curated: DataFrame,
+    labels: DataFrame,
+    calls: DataFrame,
+    published_path: str,
+    quarantine_path: str,
+) -> DataFrame:
+    """Publish the curated rows but for those whose case is known to be wrong; set these aside.
+
+    A hand review overrules the judge, and an unclear one overrules nothing. Both tables are made
+    anew, so a rerun after further reviews moves rows either way. Returns the rows of both, with
+    their ``label``, ``decided_by`` and ``destination``.
+    """
+    decided = decided_cases(labels, reconcile_verdicts(calls))
+    judged, fails = with_decision(curated, decided), F.col("label").eqNullSafe(FAIL)
+    published = Table(curated.sparkSession, published_path, CURATED_PRODUCTS)
+    quarantine = Table(curated.sparkSession, quarantine_path, QUARANTINED_PRODUCTS)
+    kept = published.overwrite(judged.where(~fails).drop("label", "decided_by"))
+    set_aside = quarantine.overwrite(judged.where(fails).drop("label"))
+    log.info("published %d rows and set %d aside", kept, set_aside)
+
+    passed = with_decision(published.read(), decided).withColumn("destination", F.lit("published"))
+    marks = {"label": F.lit(FAIL), "destination": F.lit("quarantine")}
+    return passed.unionByName(quarantine.read().withColumns(marks))
+
+
 def audit(
     curated: DataFrame,
     terms: DataFrame,
@@ -73,6 +117,7 @@ def audit(
     limit_per_term: int | None = LIMIT_PER_TERM,
     retry_waits: Sequence[float] = RETRY_WAITS,
     concurrency: int | None = None,
+    wave_size: int = WAVE_SIZE,
     run_time: datetime.datetime | None = None,
 ) -> AuditReport:
     """Have ``judge`` label a sample of each term's curated products, and write the report.
@@ -83,7 +128,11 @@ def audit(
 
     Args:
         terms: the result of :func:`select_audit_terms`.
+        wave_size: about how many batches are judged between two appends, and so the most that a
+            stop can cost again.
     """
+    if wave_size < 1:
+        raise SettingError(f"a wave must hold at least one batch, not {wave_size}")
     run_time = run_time or datetime.datetime.now(datetime.UTC)
     folder = dated_folder(output_root, run_time)
     if Folder(curated.sparkSession, folder).exists():
@@ -96,11 +145,16 @@ def audit(
     if not call_log.is_new():
         answered = judge_batch_outcomes(call_log.read([audit_id])).where("answered")
         batches = batches.join(answered, ["search_term", "batch_no"], "left_anti")
-    calls = classify_batches(
-        batches, judge, audit_id, retry_waits=retry_waits, concurrency=concurrency
-    )
-    # Each task stores its own answers, so losing an executor later does not lose what it paid for.
-    call_log.append(materialize(calls))
+    numbered = batches.withColumn("serial", F.monotonically_increasing_id())
+    numbered, found = materialize_measured(numbered, batches=F.count("*"))
+    waves = math.ceil(found["batches"] / wave_size)
+    for wave in range(waves):
+        due = numbered.where(F.col("serial") % waves == wave).drop("serial")
+        calls = classify_batches(
+            due, judge, audit_id, retry_waits=retry_waits, concurrency=concurrency
+        )
+        # Each task stores its own answers, so a lost executor does not lose what was paid for.
+        call_log.append(materialize(calls))
 
     verdicts = reconcile_verdicts(call_log.read([audit_id])).select(*AUDIT_COLUMNS)
     verdicts, total = materialize_measured(

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from shelfspark.jobs.loading import (
     LOADED_LOG,
+    SKIPPED_LOG,
+    Ledger,
     LoadReport,
     OnEmpty,
     log_rows,
-    not_yet_loaded,
     report_rows,
 )
 from shelfspark.operators.catalog import Catalog, build_term_map
@@ -33,15 +34,19 @@ from shelfspark.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_RECORDS = Ledger(LOADED_LOG, "record_id", "run_ts")
+
 
 def issue_collections(polls: DataFrame, records: DataFrame, issued_path: str) -> DataFrame:
-    """Issue the scrape requests that are neither served nor issued before, and return them."""
+    """Issue the scrape requests that are neither served nor issued before, and return them.
+
+    Retailers whose polls name no zip code go to the table's ``skipped`` log.
+    """
     issued = Table(polls.sparkSession, issued_path, ISSUED_REQUESTS)
     new = materialize(not_yet_issued(pending_collections(polls, records), issued))
-    issued.append(new)
-    log_rows(
-        logging.WARNING, "skipped {retailer}: no zip codes in {polls} polls", skipped_polls(polls)
-    )
+    skipped = materialize(skipped_polls(polls))
+    issued.append(new, logs={SKIPPED_LOG: skipped})
+    log_rows(logging.WARNING, "skipped {retailer}: no zip codes in {polls} polls", skipped)
     return new
 
 
@@ -67,8 +72,9 @@ def load_scraped_listings(
     """
     table = Table(records.sparkSession, table_path, SCRAPED_LISTINGS)
     feeds = records.where(F.col("retailer").isin(*retailers)) if retailers else records
-    new = not_yet_loaded(requested_listings(feeds), table, "record_id")
-    rows = table.append(conform_scraped(new), logs={LOADED_LOG: new.select("record_id")})
+    new = _RECORDS.unseen(requested_listings(feeds), table)
+    logs = _RECORDS.entries(new.select("record_id", "run_ts"))
+    rows = table.append(conform_scraped(new), logs=logs)
 
     per_retailer, seen = materialize_measured(
         new.groupBy("retailer").agg(F.count("*").alias("rows")),

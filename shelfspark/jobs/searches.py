@@ -2,8 +2,13 @@
 
 A table records which responses it has seen, so a load can be pointed at the whole landing folder
 every time: nothing is appended twice, and a response that lands late is still picked up.
+
+One bad response spoils its run, and rows cannot be taken out of a raw table. So a run is loaded
+only once it has had its ``settling_time``, counted from its start, for all responses to land.
+Should a bad one come later still, the load reports how many rows of that run are already stored.
 """
 
+import datetime
 import logging
 
 from pyspark.sql import DataFrame
@@ -12,13 +17,24 @@ from pyspark.sql import functions as F
 from shelfspark.jobs.loading import (
     LOADED_LOG,
     REJECTED_LOG,
+    RUNS_LOG,
+    Ledger,
     LoadReport,
     OnEmpty,
     log_rows,
-    not_yet_loaded,
     report_rows,
 )
-from shelfspark.operators.responses import BROAD, SPEC, bad_responses, broad_hits, of_feed
+from shelfspark.operators.responses import (
+    BROAD,
+    HIT_LIMITS,
+    SPEC,
+    bad_responses,
+    broad_hits,
+    fails_run,
+    listed_products,
+    of_feed,
+    with_fault,
+)
 from shelfspark.operators.runs import EMPTY, with_outcome
 from shelfspark.operators.specs import (
     ACCEPTED,
@@ -28,29 +44,55 @@ from shelfspark.operators.specs import (
 )
 from shelfspark.scratch import as_lookup, materialize
 from shelfspark.sources.layouts import SEARCH_HITS, SPEC_HITS
-from shelfspark.sources.tables import Table
+from shelfspark.sources.tables import Logs, Table
+
+SETTLING_TIME = datetime.timedelta(hours=2)
+# For input that is known to be complete.
+NO_WAIT = datetime.timedelta()
+
+_RESPONSES = Ledger(LOADED_LOG, "response_id", "run_ts")
 
 
 def load_search_hits(
-    responses: DataFrame, table_path: str, *, on_empty: OnEmpty = "pass"
+    responses: DataFrame,
+    table_path: str,
+    *,
+    on_empty: OnEmpty = "pass",
+    settling_time: datetime.timedelta = SETTLING_TIME,
+    now: datetime.datetime | None = None,
 ) -> LoadReport:
     """Append the hits of new broad responses to the raw hit table, repeats included.
 
     A run with a client error or an unreadable body loads nothing. The report's details are those
-    bad responses, which are also kept in the table's ``rejected`` log.
+    bad responses, which are also kept in the table's ``rejected`` log, each with the
+    ``rows_stored`` of its run by earlier loads.
     """
     table = Table(responses.sparkSession, table_path, SEARCH_HITS)
-    new = not_yet_loaded(of_feed(responses, BROAD), table, "response_id")
-    bad = _set_aside(new)
-    hits = broad_hits(new.join(_failed_runs(bad, table), "run_id", "left_anti"))
-    rows = table.append(hits.select(*SEARCH_HITS.columns), logs=_logs(new, bad))
-    errors = _report_failures(bad)
+    new = _RESPONSES.unseen(_settled(of_feed(responses, BROAD), settling_time, now), table)
+    found = F.array_size(F.slice(listed_products(), 1, HIT_LIMITS[BROAD]))
+    bad_body = F.when(fails_run(), F.col("body"))
+    checked = materialize(with_fault(new).withColumns({"found": found, "body": bad_body}))
+    bad = checked.where(fails_run()).drop("found")
+    failed_runs = _failed_runs(bad, table)
+
+    hits = broad_hits(new.join(failed_runs, "run_id", "left_anti")).select(*SEARCH_HITS.columns)
+    sound = checked.join(failed_runs, "run_id", "left_anti").fillna(0, ["found"])
+    runs = sound.groupBy("run_id").agg(F.sum("found").alias("rows_inserted"))
+    failures = _with_rows_stored(bad, table)
+    rows = table.append(hits, logs=_logs(checked, bad, runs))
+    errors = _report_failures(failures)
     report_rows(rows, table, on_empty)
-    return LoadReport(rows, bad, errors)
+    return LoadReport(rows, failures, errors)
 
 
 def load_spec_hits(
-    responses: DataFrame, tracked: DataFrame, table_path: str, *, on_empty: OnEmpty = "warn"
+    responses: DataFrame,
+    tracked: DataFrame,
+    table_path: str,
+    *,
+    on_empty: OnEmpty = "warn",
+    settling_time: datetime.timedelta = SETTLING_TIME,
+    now: datetime.datetime | None = None,
 ) -> LoadReport:
     """Append the hits of new spec responses that meet their product's spec.
 
@@ -58,14 +100,11 @@ def load_spec_hits(
     accepted hit. The report's details give each run's inserted and rejected rows and its outcome.
     """
     table = Table(responses.sparkSession, table_path, SPEC_HITS)
-    new = not_yet_loaded(of_feed(responses, SPEC), table, "response_id")
-    bad = _set_aside(new)
+    new = _RESPONSES.unseen(_settled(of_feed(responses, SPEC), settling_time, now), table)
+    bad = materialize(bad_responses(new).hint("rebalance"))
     failed_runs = _failed_runs(bad, table)
     sound = new.join(failed_runs, "run_id", "left_anti")
     judged = materialize(filter_by_spec(sound, tracked).drop("raw"))
-    accepted = flatten_spec_products(judged.where(F.col("verdict") == ACCEPTED))
-    rows = table.append(accepted, logs=_logs(new, bad))
-
     counts = (
         new.select("run_id")
         .distinct()
@@ -73,17 +112,25 @@ def load_spec_hits(
         .join(verdict_counts(judged), "run_id", "left")
     )
     runs = materialize(with_outcome(counts.fillna(False)))
+    failures = _with_rows_stored(bad, table)
+    accepted = flatten_spec_products(judged.where(F.col("verdict") == ACCEPTED))
+    rows = table.append(accepted, logs=_logs(new, bad, runs))
+
     log_rows(logging.INFO, "run {run_id}: {rows_inserted} inserted, {rows_rejected} rejected", runs)
     empty_runs = runs.where(F.col("outcome") == EMPTY)
-    errors = _report_failures(bad)
+    errors = _report_failures(failures)
     errors += log_rows(logging.ERROR, "run {run_id} has no accepted hit", empty_runs)
     report_rows(rows, table, on_empty)
     return LoadReport(rows, runs, errors)
 
 
-def _set_aside(responses: DataFrame) -> DataFrame:
-    """The bad responses, gathered so that a large scan does not leave an empty file per task."""
-    return materialize(bad_responses(responses).hint("rebalance"))
+def _settled(
+    responses: DataFrame, settling_time: datetime.timedelta, now: datetime.datetime | None
+) -> DataFrame:
+    if not settling_time:
+        return responses
+    latest_start = (now or datetime.datetime.now(datetime.UTC)) - settling_time
+    return responses.where(F.coalesce(F.col("run_ts") <= latest_start, F.lit(True)))
 
 
 def _failed_runs(bad: DataFrame, table: Table) -> DataFrame:
@@ -93,10 +140,22 @@ def _failed_runs(bad: DataFrame, table: Table) -> DataFrame:
     return as_lookup(known.select("run_id").distinct())
 
 
-def _logs(new: DataFrame, bad: DataFrame) -> dict[str, DataFrame]:
-    return {LOADED_LOG: new.select("response_id"), REJECTED_LOG: bad}
+def _with_rows_stored(bad: DataFrame, table: Table) -> DataFrame:
+    earlier = table.read_log(RUNS_LOG, "run_id bigint, rows_inserted bigint")
+    if earlier is None:
+        return bad.withColumn("rows_stored", F.lit(0).cast("bigint"))
+    stored = earlier.groupBy("run_id").agg(F.sum("rows_inserted").alias("rows_stored"))
+    return bad.join(stored, "run_id", "left").fillna(0, ["rows_stored"])
 
 
-def _report_failures(bad: DataFrame) -> int:
-    line = "run {run_id} failed: response {response_id} has status {status} ({fault})"
-    return log_rows(logging.ERROR, line, bad.select("run_id", "response_id", "status", "fault"))
+def _logs(new: DataFrame, bad: DataFrame, runs: DataFrame) -> Logs:
+    seen = _RESPONSES.entries(new.select("response_id", "run_ts"))
+    return seen | {REJECTED_LOG: bad, RUNS_LOG: runs}
+
+
+def _report_failures(failures: DataFrame) -> int:
+    line = (
+        "run {run_id} failed: response {response_id} has status {status} ({fault}); "
+        "{rows_stored} of its rows are already stored"
+    )
+    return log_rows(logging.ERROR, line, failures.drop("body"))

@@ -100,6 +100,31 @@ def normalize_rules(catalog: Catalog) -> DataFrame:
     )
 
 
+def term_buckets(buckets: DataFrame) -> DataFrame:
+    """The ``bucket_key`` under which the hits of each ``search_term_norm`` are judged.
+
+    Raises:
+        CatalogError: if the catalog has no terms.
+    """
+    terms = assign_term_buckets(buckets).withColumnRenamed("term", "search_term_norm").drop("tier")
+    if terms.isEmpty():
+        raise CatalogError("invalid catalog: no_terms")
+    return terms
+
+
+def rules_in_force(catalog: Catalog) -> DataFrame:
+    """The latest rule of each ``search_term_norm``, drafts aside, as matching reads it.
+
+    Raises:
+        CatalogError: if any rule but a draft is invalid, even one that a later rule replaces.
+    """
+    live = normalize_rules(catalog).where(~F.col("draft"))
+    _refuse(live.where(F.col("problem").isNotNull()).withColumnRenamed("term", "subject"))
+    return first_per_key(live, ["term"], [F.desc("rule_pos")]).select(
+        F.col("term").alias("search_term_norm"), "match_strategy", *TOKEN_COLUMNS.values()
+    )
+
+
 def validate_catalog(catalog: Catalog) -> DataFrame:
     """One row for everything wrong with the catalog, draft rules included."""
     in_use = assign_term_buckets(catalog.buckets).select("bucket_key").distinct()
@@ -118,9 +143,7 @@ def validate_catalog(catalog: Catalog) -> DataFrame:
 
 def check_catalog(catalog: Catalog) -> None:
     """Raise a :class:`CatalogError` that names every violation outside draft rules."""
-    in_force = validate_catalog(catalog).where(~F.col("draft").eqNullSafe(True))
-    if violations := in_force.collect():
-        raise CatalogError("invalid catalog: " + "; ".join(sorted(map(_describe, violations))))
+    _refuse(validate_catalog(catalog).where(~F.col("draft").eqNullSafe(True)))
 
 
 def adopt_drafts(catalog: Catalog) -> Catalog:
@@ -160,6 +183,11 @@ def build_term_map(catalog: Catalog) -> DataFrame:
     )
 
 
+def fingerprint(term_map: DataFrame) -> Column:
+    """An aggregate that changes whenever a term, its bucket, its category or its rule does."""
+    return F.bit_xor(F.xxhash64(F.to_json(F.struct(*term_map.columns))))
+
+
 def _named_entries(buckets: DataFrame) -> DataFrame:
     named = catalog_entries(buckets).withColumn("term", normalize_term("search_term"))
     return named.where(F.col("term") != "")
@@ -182,6 +210,11 @@ def _finding_if_empty(rows: DataFrame, problem: str) -> DataFrame:
     return rows.groupBy().count().where(F.col("count") == 0).select(F.lit(problem).alias("problem"))
 
 
+def _refuse(findings: DataFrame) -> None:
+    if violations := findings.collect():
+        raise CatalogError("invalid catalog: " + "; ".join(sorted(map(_describe, violations))))
+
+
 def _describe(violation: Row) -> str:
     subject = "" if violation.subject is None else f" {violation.subject!r}"
     rule = "" if violation.rule_pos is None else f" (rule {violation.rule_pos})"

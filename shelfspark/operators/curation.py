@@ -74,3 +74,33 @@ def rescore_curated(curated: DataFrame, term_map: DataFrame) -> DataFrame:
         .when(~(F.col("passed_none_of") & F.col("matched_category")), "vetoed")
     )
     return score_matches(texts, term_map, "left").select("row.*", reason.alias("reason"))
+
+
+def compare_curated(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """The keys on which a stored curated table departs from the expected rows. Null equals null.
+
+    ``problem`` is the first that applies of ``missing``, ``obsolete``, ``repeated`` and
+    ``outdated``. Only the last has ``changed_columns``.
+    """
+    names = sorted(set(CURATED_PRODUCTS.columns) - set(HIT_KEY))
+    have, want = F.col("have"), F.col("want")
+    sides = stored.select(*HIT_KEY, F.struct(*names).alias("have")).unionByName(
+        expected.select(*HIT_KEY, F.struct(*names).alias("want")), allowMissingColumns=True
+    )
+    problem = (
+        F.when(have.isNull(), "missing")
+        .when(want.isNull(), "obsolete")
+        .when(F.col("stored_rows") > 1, "repeated")
+        .when(~have.eqNullSafe(want), "outdated")
+    )
+    is_outdated = F.col("problem") == "outdated"
+    changed = (F.when(is_outdated & ~have[name].eqNullSafe(want[name]), name) for name in names)
+    either = (F.any_value(side, True).alias(side) for side in ("have", "want"))
+    return (
+        sides.groupBy(*HIT_KEY)
+        .agg(F.count("have").alias("stored_rows"), *either)
+        .withColumn("problem", problem)
+        .where(F.col("problem").isNotNull())
+        .withColumn("changed_columns", F.array_compact(F.array(*changed)))
+        .select(*HIT_KEY, "problem", "stored_rows", "changed_columns")
+    )

@@ -7,6 +7,7 @@ from shelfspark.operators.common.ranking import first_per_key
 from shelfspark.operators.curation import with_term
 from shelfspark.operators.matching import is_match, score_matches
 from shelfspark.operators.verdicts import FAIL, PASS
+from shelfspark.scratch import as_lookup
 
 # What a review is about: a product as it is shown, under a term.
 CASE_KEY = ("term", "description", "categories")
@@ -23,6 +24,31 @@ def reviewed_cases(labels: DataFrame) -> DataFrame:
     return latest.select(*CASE_KEY, "label")
 
 
+def decided_cases(labels: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each case's latest clear ``label``: by hand if it has one, or else by the judge.
+
+    ``decided_by`` is ``human`` or ``judge``. The result is prepared as the lookup side of a join.
+    """
+    by_hand = as_cases(labels).select(
+        *CASE_KEY, "label", F.lit("human"), "labelled_at", "label_id", F.lit(0)
+    )
+    by_judge = as_cases(verdicts).select(
+        *CASE_KEY, "label", F.lit("judge"), "called_at", "call_id", "idx"
+    )
+    recency = ("decided_at", "decision_id", "idx")
+    decisions = by_hand.union(by_judge).toDF(*CASE_KEY, "label", "decided_by", *recency)
+    order = [F.col("decided_by") != "human", *map(F.desc, recency)]
+    clear = decisions.where(F.col("label").isin(PASS, FAIL))
+    return as_lookup(first_per_key(clear, CASE_KEY, order).drop(*recency))
+
+
+def with_decision(rows: DataFrame, decided: DataFrame) -> DataFrame:
+    """Add the ``label`` and ``decided_by`` of each row's case; nulls if it was never decided."""
+    texts = rows.select("search_term", "description", "categories", F.struct("*").alias("row"))
+    joined = as_cases(texts).join(decided, list(CASE_KEY), "left")
+    return joined.select("row.*", "label", "decided_by")
+
+
 def scored_cases(labels: DataFrame, term_map: DataFrame) -> DataFrame:
     """The cases with a clear label, scored like hits. ``kept`` is what the rules decide."""
     clear = reviewed_cases(labels).where(F.col("label").isin(PASS, FAIL))

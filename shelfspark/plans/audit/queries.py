@@ -10,6 +10,7 @@ from shelfspark.operators import judging, reviews, sampling, verdicts
 from shelfspark.plans.inputs import Inputs
 from shelfspark.scratch import materialize, scratch_path
 from shelfspark.sources.files import dated_folder, read_report, write_report
+from shelfspark.sources.layouts import HIT_KEY
 
 
 def audit_precision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +20,16 @@ def audit_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit(curated, terms, phrase_judge(), root, retry_waits=[0, 0, 0, 0]).verdicts
 
 
+def quarantine_false_positives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each curated row is published or, on a hand review or a verdict, set aside."""
+    inputs = Inputs(spark, data_dir)
+    targets = scratch_path(spark, "published"), scratch_path(spark, "quarantine")
+    sorted_out = quality.quarantine_false_positives(
+        materialize(inputs.curated), inputs["match_labels"], inputs["judge_calls"], *targets
+    )
+    return sorted_out.select(*HIT_KEY, "description", "label", "decided_by", "destination")
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered and batched products that an audit of the whole catalog sends to its judge."""
     return sampling.audit_sample(*_curated_and_terms(spark, data_dir))
@@ -48,7 +59,7 @@ def classify_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each batch of a trial audit fares with the phrase judge, and after how many attempts."""
     batches = judging.pack_batches(audit_sample(spark, data_dir))
     calls = judging.classify_batches(batches, phrase_judge(), audit_id=0, retry_waits=[0, 0, 0, 0])
-    return verdicts.judge_batch_outcomes(calls).drop("audit_id", "call_id")
+    return verdicts.judge_batch_outcomes(materialize(calls)).drop("audit_id", "call_id")
 
 
 def judge_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

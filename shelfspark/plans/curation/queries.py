@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.jobs import curation as jobs
+from shelfspark.jobs import quality
+from shelfspark.jobs.searches import NO_WAIT
 from shelfspark.operators import curation, matching
 from shelfspark.operators.catalog import adopt_drafts
 from shelfspark.plans.inputs import Inputs
@@ -21,23 +23,40 @@ def curate_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_search_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after the daily job has added the newly landed searches."""
-    inputs, raw_path = Inputs(spark, data_dir), scratch_path(spark, "search_hits")
-    curated_path = _new_curated_table(spark, inputs)
-    Table(spark, raw_path, SEARCH_HITS).append(inputs.hits)
-    jobs.run_daily_search(inputs["search_responses"], inputs.catalog, raw_path, curated_path)
-    curated = read_table(spark, curated_path, CURATED_PRODUCTS)
-    return curated.select(*HIT_KEY, "ingestion_ts", "description", "price", "bucket_key")
+    inputs = Inputs(spark, data_dir)
+    tables = _new_raw_table(spark, inputs), _new_curated_table(spark, inputs)
+    landed = inputs["search_responses"]
+    jobs.run_daily_search(landed, inputs.catalog, *tables, settling_time=NO_WAIT)
+    return _summary(spark, tables[1]).drop("description_norm")
+
+
+def incremental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table after the draft rules are adopted and the incremental job has run twice.
+
+    The first run finds no searches, only the new rules. ``date_was_due`` tells the dates that the
+    second run, which loads the landed searches, had to curate.
+    """
+    inputs = Inputs(spark, data_dir)
+    tables = _new_raw_table(spark, inputs), _new_curated_table(spark, inputs)
+    landed, catalog = inputs["search_responses"], adopt_drafts(inputs.catalog)
+    for responses in (landed.limit(0), landed):
+        report = jobs.run_daily_search(
+            responses, catalog, *tables, incremental=True, nulls_match=True, settling_time=NO_WAIT
+        )
+    was_due = F.col("snapshot_date").cast("string").isin(report.dates)
+    return _summary(spark, tables[1]).withColumn("date_was_due", was_due)
 
 
 def rebuild_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after the draft rules are adopted and its recent days are rebuilt."""
+    return _summary(spark, _rebuilt_table(spark, Inputs(spark, data_dir)))
+
+
+def verify_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the table that :func:`rebuild_curated` leaves still departs from the adopted rules."""
     inputs = Inputs(spark, data_dir)
-    path = _new_curated_table(spark, inputs)
-    jobs.rebuild(inputs.hits, adopt_drafts(inputs.catalog), path, today=_last_day(inputs.hits))
-    curated = read_table(spark, path, CURATED_PRODUCTS)
-    return curated.select(
-        *HIT_KEY, "ingestion_ts", "description", "description_norm", "price", "bucket_key"
-    )
+    stored = read_table(spark, _rebuilt_table(spark, inputs), CURATED_PRODUCTS)
+    return quality.verify_curated(inputs.hits, adopt_drafts(inputs.catalog), stored)
 
 
 def purge_stale_curated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +89,23 @@ def _new_curated_table(spark: SparkSession, inputs: Inputs) -> str:
     return path
 
 
+def _new_raw_table(spark: SparkSession, inputs: Inputs) -> str:
+    path = scratch_path(spark, "search_hits")
+    Table(spark, path, SEARCH_HITS).append(inputs.hits)
+    return path
+
+
+def _rebuilt_table(spark: SparkSession, inputs: Inputs) -> str:
+    path = _new_curated_table(spark, inputs)
+    jobs.rebuild(inputs.hits, adopt_drafts(inputs.catalog), path, today=_last_day(inputs.hits))
+    return path
+
+
+def _summary(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, CURATED_PRODUCTS).select(
+        *HIT_KEY, "ingestion_ts", "description", "description_norm", "price", "bucket_key"
+    )
+
+
 def _last_day(hits: DataFrame) -> datetime.date:
     return hits.select(F.coalesce(F.max("snapshot_date"), F.current_date())).first()[0]

@@ -1,2 +1,2 @@
 -- uses: basket_snapshot
-SELECT * EXCLUDE (run_id) FROM basket_snapshot
+SELECT * FROM basket_snapshot

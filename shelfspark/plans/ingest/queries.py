@@ -7,7 +7,7 @@ from shelfspark.functions import products as payloads
 from shelfspark.functions import text
 from shelfspark.jobs.basket import archive_snapshot, load_basket_snapshots
 from shelfspark.jobs.dimensions import load_locations, load_products
-from shelfspark.jobs.searches import load_search_hits, load_spec_hits
+from shelfspark.jobs.searches import NO_WAIT, load_search_hits, load_spec_hits
 from shelfspark.operators import basket, products, responses, runs, specs
 from shelfspark.operators.common import conform
 from shelfspark.operators.responses import BROAD, HIT_LIMITS, SPEC
@@ -21,14 +21,15 @@ from shelfspark.sources.tables import Table, read_table
 def ingest_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw hit table, loaded from the landed broad searches."""
     path = scratch_path(spark, "search_hits")
-    load_search_hits(Inputs(spark, data_dir)["search_responses"], path)
+    load_search_hits(Inputs(spark, data_dir)["search_responses"], path, settling_time=NO_WAIT)
     return read_table(spark, path, layouts.SEARCH_HITS)
 
 
 def ingest_spec_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new table of the hits that meet their tracked product's spec."""
     inputs, path = Inputs(spark, data_dir), scratch_path(spark, "spec_hits")
-    load_spec_hits(inputs["search_responses"], inputs["tracked_products"], path)
+    landed, tracked = inputs["search_responses"], inputs["tracked_products"]
+    load_spec_hits(landed, tracked, path, settling_time=NO_WAIT)
     return read_table(spark, path, layouts.SPEC_HITS)
 
 

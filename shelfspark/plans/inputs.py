@@ -8,12 +8,11 @@ from shelfspark.operators.catalog import Catalog, build_term_map
 from shelfspark.operators.curation import curate_products
 from shelfspark.operators.matching import keep_matches, score_matches
 from shelfspark.sources.files import read_input
-from shelfspark.sources.folders import Folder
 from shelfspark.sources.layouts import CURATED_PRODUCTS, HIT_KEY
 from shelfspark.sources.tables import read_table
 
-# A lone file of so many bytes is read by one task, yet holds enough text to keep all cores busy.
-_WORTH_SPREADING = range(512 * 1024, 16 * 1024 * 1024)
+# Names a stored curated table for reports to read, instead of curating the raw hits themselves.
+CURATED_SETTING = "spark.shelfspark.curatedTable"
 
 
 class Inputs:
@@ -27,9 +26,7 @@ class Inputs:
         return f"{self._data_dir}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
-        rows = read_input(self._spark, table, self.path(table))
-        size = Folder(self._spark, self.path(table)).file_size()
-        return rows.hint("rebalance") if size in _WORTH_SPREADING else rows
+        return read_input(self._spark, table, self.path(table))
 
     @functools.cached_property
     def hits(self) -> DataFrame:
@@ -50,17 +47,14 @@ class Inputs:
 
     @functools.cached_property
     def curated(self) -> DataFrame:
-        """The folder's ``curated_products`` table if it has one, or else the hits curated now."""
-        if self._has_curated_table():
-            return read_table(self._spark, self.path("curated_products"), CURATED_PRODUCTS)
+        """The hits curated now, or the table that the session's ``CURATED_SETTING`` names."""
+        if path := self._spark.conf.get(CURATED_SETTING, ""):
+            return read_table(self._spark, path, CURATED_PRODUCTS)
         return curate_products(self.hits, self.term_map)
 
     @functools.cached_property
     def curated_keys(self) -> DataFrame:
         """The keys of :attr:`curated`, perhaps repeated, which saves picking the newest hits."""
-        if self._has_curated_table():
+        if self._spark.conf.get(CURATED_SETTING, ""):
             return self.curated.select(*HIT_KEY)
         return keep_matches(self.hits, self.term_map).select(*HIT_KEY)
-
-    def _has_curated_table(self) -> bool:
-        return Folder(self._spark, self.path("curated_products")).exists()

@@ -7,6 +7,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from shelfspark.errors import SettingError
 from shelfspark.jobs import quality
@@ -223,3 +224,23 @@ def test_the_chat_judge_sends_term_and_items_and_returns_the_answer(monkeypatch)
     assert sent[0].get_header("Authorization") == "Bearer made-up-key"
     question = json.loads(sent[0].data)["messages"][-1]["content"]
     assert json.loads(question) == {"search_term": "milk", "products": items}
+
+
+def test_an_audit_stopped_while_judging_repeats_at_most_one_wave(spark, tmp_path):
+    def judge(term, items):
+        with (tmp_path / "calls").open("a") as file:
+            file.write("x")
+            if file.tell() == 6:
+                raise KeyboardInterrupt
+        return json.dumps({"results": []})
+
+    def run():
+        curated = hits(spark, *(hit(description=f"Milk {n}") for n in range(6)))
+        terms = select_audit_terms(spark, terms="milk")
+        settings = {"batch_size": 1, "wave_size": 2, "concurrency": 1, "run_time": at(3)}
+        return quality.audit(curated, terms, judge, str(tmp_path / "audits"), **settings)
+
+    with pytest.raises(PySparkException):
+        run()
+    assert run().rows == 6
+    assert len((tmp_path / "calls").read_text()) == 6 + 2

@@ -30,8 +30,12 @@ def test_a_day_from_landed_files_to_an_audit(spark, tmp_path, run, caplog):
     assert run(f"rebuild {tables} --lookback-days 0") == cli.REFUSED
     assert run(f"coverage {tables}") == 0
     assert "never_collected 1 of 1: tea" in caplog.text
+    assert run(f"verify {tables} --out @/problems") == 0
 
-    assert run("audit --curated @/curated_products.parquet --all-terms @ --out @/audits") == 0
+    audit = "audit --curated @/curated_products.parquet --all-terms @ --out @/audits"
+    with pytest.raises(SystemExit):
+        run(audit)
+    assert [run(f"{audit} --judge {judge}") for judge in ("chat", "phrase")] == [cli.REFUSED, 0]
     assert values(spark.read.json(f"{tmp_path}/audits/2*/*/*/*/jsonl"), "label") == ["PASS"]
     assert run("query --name curation_funnel --data @ --out @/funnel") == 0
     assert values(spark.read.parquet(f"{tmp_path}/funnel"), "term", "curated") == [("milk", 1)]

@@ -5,7 +5,7 @@ import pytest
 from shelfspark.errors import CatalogError, SettingError
 from shelfspark.jobs import marts
 from shelfspark.jobs.curation import curate, purge, rebuild, run_daily_search
-from shelfspark.jobs.quality import check_coverage
+from shelfspark.jobs.quality import check_coverage, quarantine_false_positives, verify_curated
 from shelfspark.sources import layouts
 from shelfspark.sources.tables import read_table
 from tests.builders import at, catalog, data_files, day, frame, hit, hits, response, values
@@ -62,10 +62,64 @@ def test_an_incremental_daily_job_touches_only_dates_with_new_hits(spark, tmp_pa
             frame(spark, "search_responses", so_far), milk, raw, curated, incremental=True
         )
         files.append(data_files(curated)["snapshot_date=2025-03-01"])
+        # This made-up broken file fails any later run that reads the first date.
+        (raw / "snapshot_date=2025-03-01" / "broken.parquet").write_text("not Parquet")
     assert files[0] == files[1]
     assert stored(spark, curated, "snapshot_date") == [day(1), day(2)]
 
 
+def test_the_daily_job_notices_rule_edits_without_new_hits(spark, tmp_path, milk, invalid):
+    product = {"productId": "001", "description": "Oat Milk", "categories": ["Dairy"]}
+    landed = frame(spark, "search_responses", [response(1, product)])
+    no_oats = catalog(spark, {"milk": {"none_of": ["oat"]}})
+    raw, curated = tmp_path / "raw", tmp_path / "curated"
+
+    def due(rules):
+        return run_daily_search(landed, rules, raw, curated, incremental=True).dates
+
+    assert (due(no_oats), stored(spark, curated)) == (["2025-03-01"], [])
+    assert (due(milk), stored(spark, curated)) == (["2025-03-01"], ["001"])
+    assert due(milk) == []
+    with pytest.raises(CatalogError):
+        due(invalid)
+    curate(hits(spark, hit(product_id="002")), no_oats, curated)
+    assert due(milk) == ["2025-03-01"]
+
+
+def test_verification_names_the_first_problem_of_each_key(spark, tmp_path, milk):
+    same = [hit(product_id="fine"), hit(product_id=None)]
+    for _ in range(2):
+        curate(hits(spark, *same, hit(), hit(product_id="gone")), milk, tmp_path)
+    raw = hits(spark, *same, hit(price=None, brand="Acme"), hit(product_id="new"))
+    found = verify_curated(raw, milk, read_table(spark, tmp_path, layouts.CURATED_PRODUCTS))
+    assert values(found, "product_id", "problem", "stored_rows", "changed_columns") == [
+        (None, "repeated", 2, []),
+        ("001", "outdated", 1, ["brand", "price", "raw"]),
+        ("gone", "obsolete", 1, []),
+        ("new", "missing", 0, []),
+    ]
+
+
+def test_reviews_move_rows_into_quarantine_and_out_again(spark, tmp_path, milk):
+    raw = hits(spark, hit(search_term="MILK"), hit(product_id="002", description="Milk Soap"))
+    curate(raw, milk, tmp_path / "curated")
+    curated = read_table(spark, tmp_path / "curated", layouts.CURATED_PRODUCTS)
+    item = {"idx": 0, "description": "Acme Milk", "categories": "Dairy"}
+    reply = '{"results": [{"idx": 0, "label": "FAIL"}]}'
+    calls = frame(spark, "judge_calls", [(1, 1, "milk", 0, 1, at(9), [item], reply)])
+
+    def sorted_out(*reviews):
+        labels = [(n, "milk", text, "Dairy", label, at(n)) for n, text, label in reviews]
+        targets = tmp_path / "published", tmp_path / "quarantine"
+        inputs = curated, frame(spark, "match_labels", labels), calls
+        found = quarantine_false_positives(*inputs, *targets)
+        return values(found, "product_id", "decided_by", "destination")
+
+    assert sorted_out() == [("001", "judge", "quarantine"), ("002", None, "published")]
+    reviews = (1, "Acme Milk", "PASS"), (2, "Acme Milk", "UNCLEAR"), (3, "Milk Soap", "FAIL")
+    assert sorted_out(*reviews) == [("001", "human", "published"), ("002", "human", "quarantine")]
+
+
 def test_a_rebuild_covers_the_lookback_and_deletes_nothing(spark, tmp_path, milk):
     before = hits(spark, hit(price=1.0), hit(snapshot_date=day(2), product_id="stale", price=2.0))
     curate(before, milk, tmp_path)

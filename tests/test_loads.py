@@ -1,6 +1,7 @@
 """The batch loads. Cut-off and misshapen bodies are made up for these tests."""
 
 import json
+import logging
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,10 +9,10 @@ from pyspark.errors import PySparkException
 from shelfspark.errors import LoadError
 from shelfspark.jobs.basket import load_basket_snapshots
 from shelfspark.jobs.dimensions import load_locations, load_products
-from shelfspark.jobs.loading import REJECTED_LOG
+from shelfspark.jobs.loading import REJECTED_LOG, RUNS_LOG
 from shelfspark.jobs.scrapers import curate_listings, issue_collections, load_scraped_listings
 from shelfspark.jobs.searches import load_search_hits, load_spec_hits
-from shelfspark.operators.basket import extract_price
+from shelfspark.operators.basket import basket_cost, extract_price
 from shelfspark.operators.responses import scan_search_responses
 from shelfspark.operators.specs import filter_by_spec
 from shelfspark.sources import layouts
@@ -87,6 +88,18 @@ def test_loading_again_picks_up_only_what_landed_since(spark, tmp_path):
     assert values(read_table(spark, tmp_path, layouts.SEARCH_HITS), "product_id") == ["a", "b"]
 
 
+def test_a_run_waits_until_its_bad_responses_have_had_time_to_land(spark, tmp_path):
+    sound = [response(1, "a", "b"), response(2, "c", run_id=2)]
+    assert load_search_hits(responses(spark, *sound), tmp_path, now=at(2, 0, 59)).rows == 0
+    spoilt = responses(spark, *sound, response(3, status=429))
+    report = load_search_hits(spoilt, tmp_path, now=at(2, 1))
+    assert values(read_table(spark, tmp_path, layouts.SEARCH_HITS), "product_id") == ["c"]
+    assert values(report.details, "run_id", "rows_stored") == [(1, 0)]
+
+    too_late = load_search_hits(responses(spark, response(4, run_id=2, status=401)), tmp_path)
+    assert values(too_late.details, "run_id", "rows_stored") == [(2, 1)]
+
+
 def test_an_empty_load_passes_warns_or_raises_as_asked(spark, tmp_path, caplog):
     load_search_hits(responses(spark), tmp_path / "a")
     assert "WARNING" not in caplog.text
@@ -198,6 +211,35 @@ def test_the_basket_is_stored_archived_and_accounted_for(spark, tmp_path, basket
     assert archived["raw_details"] == json.loads(detail(2, 2.5)["body"])
 
 
+def test_basket_replies_may_be_split_over_loads_in_any_way(spark, tmp_path, tracked):
+    def search(response_id, *products, **given):
+        return response(response_id, *products, feed="basket", **given)
+
+    loads = [
+        ([search(1, "001"), search(2, "gone", run_id=2)], [detail(1, 4.0, product_id="002")]),
+        ([search(3, "002", search_term="tea"), search(4, run_id=2)], []),
+        ([], [detail(2, 2.5)]),
+    ]
+    table, archive = tmp_path / "table", tmp_path / "archive"
+    for searches, details in loads:
+        replies = responses(spark, *searches), frame(spark, "detail_responses", details)
+        load_basket_snapshots(*replies, tracked, table, archive)
+    stored = read_table(spark, table, layouts.BASKET_SNAPSHOTS)
+    for kept in (stored, read_table(spark, archive, layouts.BASKET_ARCHIVE)):
+        assert values(kept, "run_id", "product_id", "price") == [(1, "001", 2.5), (1, "002", 4.0)]
+    assert values(basket_cost(stored, tracked), "total_cost", "complete") == [(6.5, True)]
+
+
+def test_every_one_of_many_runs_is_reported(spark, tmp_path, tracked, caplog):
+    caplog.set_level(logging.INFO, "shelfspark")
+    landed = responses(spark, *(response(n, "001", feed="basket", run_id=n) for n in range(600)))
+    details = frame(spark, "detail_responses", [])
+    load_basket_snapshots(landed, details, tracked, tmp_path / "table", tmp_path / "archive")
+    assert caplog.text.count("1 records") == caplog.text.count("no hit for ['TEA']") == 600
+    table = Table(spark, tmp_path / "table", layouts.BASKET_SNAPSHOTS)
+    assert table.read_log(RUNS_LOG, "run_id bigint").count() == 600
+
+
 def test_a_stop_between_archive_and_table_repeats_nothing(spark, tmp_path, basket_inputs):
     load_basket_snapshots(*basket_inputs, tmp_path / "never published", tmp_path / "archive")
     _, report = load_basket_snapshots(*basket_inputs, tmp_path / "table", tmp_path / "archive")

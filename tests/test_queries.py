@@ -6,9 +6,10 @@ import pytest
 
 from shelfspark.jobs.curation import curate
 from shelfspark.plans import all_queries
+from shelfspark.plans.inputs import CURATED_SETTING
 from shelfspark.plans.prices.queries import unit_prices
 from shelfspark.plans.statements import has_statement, statement
-from tests.builders import catalog, hit, hits, values
+from tests.builders import catalog, hit, hits, input_folder, values
 from tests.comparing import assert_equals_sql
 from tests.roughening import roughen
 
@@ -25,7 +26,11 @@ def test_query_equals_its_statement(spark, rough_dir, name):
     assert_equals_sql(all_queries()[name](spark, rough_dir), rough_dir, statement(name))
 
 
-def test_reports_read_a_stored_curated_table_if_the_folder_has_one(spark, tmp_path):
+def test_reports_read_a_stored_curated_table_only_when_told_to(spark, tmp_path, configure):
+    shelf = {"term_buckets": [(0, "shelf", ["milk"])], "bucket_categories": [("shelf", "dairy")]}
+    input_folder(tmp_path, search_hits=[hit(size="1 qt", price=16.0)], **shelf)
     stored = str(tmp_path / "curated_products.parquet")
     curate(hits(spark, hit(size="1 qt", price=8.0)), catalog(spark, {"milk": {}}), stored)
+    assert values(unit_prices(spark, str(tmp_path)), "unit_price") == [0.5]
+    configure(CURATED_SETTING, stored)
     assert values(unit_prices(spark, str(tmp_path)), "unit_price") == [0.25]

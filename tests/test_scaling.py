@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,9 +10,8 @@ from shelfspark.errors import SettingError
 from shelfspark.operators.catalog import build_term_map
 from shelfspark.operators.curation import curate_products, scan_lookback
 from shelfspark.operators.price_series import price_changes, price_outliers
-from shelfspark.operators.responses import broad_hits
+from shelfspark.plans import all_queries
 from shelfspark.scratch import scratch_path, shared_folder
-from shelfspark.sources.files import read_input
 from shelfspark.sources.layouts import SEARCH_HITS
 from shelfspark.sources.tables import Table
 from tests.builders import at, catalog, data_files, day, hit, hits
@@ -72,15 +72,20 @@ def test_scans_skip_old_dates_and_unused_columns(raw, plan_of):
 
 
 def test_flattening_shuffles_nothing_and_parses_each_text_once(spark, data_dir, plan_of):
-    plan = plan_of(
-        broad_hits(read_input(spark, "search_responses", f"{data_dir}/search_responses.parquet"))
-    )
+    plan = plan_of(all_queries()["flatten_products"](spark, data_dir))
     assert "Exchange" not in plan
     assert "EqualTo(feed,broad)" in plan
     # One check of the body, one split into products, and one parse of each product.
     assert plan.count("from_json(") == 3
 
 
+@pytest.mark.parametrize(("name", "shuffles"), [("score_matches", 0), ("latest_per_key", 1)])
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_plans_do_not_depend_on_file_size(spark, data_dir, plan_of, name, shuffles, size):
+    plan = plan_of(all_queries()[name](spark, str(Path(data_dir).with_name(size))))
+    assert plan.count("- Exchange") == shuffles
+
+
 def test_a_hot_product_is_split_when_its_median_is_joined_back(skewed, plan_of, as_if_large):
     outliers = price_outliers(skewed)
     assert [(row.price, row.observations) for row in outliers.collect()] == [(90.0, 20_000)]
