@@ -3,26 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.scratch import materialize_measured, total_bytes
+from shelfspark.scratch import as_lookup
 
-# The most that is packed into one list, and the number of copies made of anything larger.
-PACKED_BYTES = 4 * 1024 * 1024
-LANES = 256
 
-
-def repeat_for_each(
-    rows: DataFrame, members: DataFrame, *, packed_bytes: int = PACKED_BYTES
-) -> DataFrame:
+def repeat_for_each(rows: DataFrame, members: DataFrame, lanes: int | None = None) -> DataFrame:
     """Repeat each row once per row of ``members``, for results that are a grid by definition.
 
-    Members of a small measured size travel as one list that each row explodes in place. Larger
-    ones are copied to a fixed number of lanes, and each row joins the lane that it hashes to.
+    The rows are dealt into ``lanes``, by default one per core, and each lane gets all members.
     """
-    members, measured = materialize_measured(members, size=total_bytes(members))
-    if measured["size"] <= packed_bytes:
-        packed = members.select(F.collect_list(F.struct("*"))).scalar()
-        return rows.withColumn("members", packed).select(*rows.columns, F.inline("members"))
-    lane = F.pmod(F.hash(*rows.columns), LANES)
-    in_lane = rows.withColumn("lane", lane).repartition(LANES, "lane")
-    in_all_lanes = members.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
-    return in_lane.join(in_all_lanes.hint("merge"), "lane").drop("lane")
+    lanes = lanes or rows.sparkSession.sparkContext.defaultParallelism
+    in_lane = rows.withColumn("lane", F.pmod(F.xxhash64(*rows.columns), F.lit(lanes)).cast("int"))
+    in_all_lanes = members.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return in_lane.repartition(lanes, "lane").join(as_lookup(in_all_lanes), "lane").drop("lane")

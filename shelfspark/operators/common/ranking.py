@@ -25,7 +25,7 @@ def top_per_key(
     else:
         window = Window.partitionBy(*keys).orderBy(*order)
         numbered = rows.withColumn("place", F.row_number().over(window))
-    return numbered.where(F.col("place") <= limit)
+    return numbered.where(F.col("place") <= limit).withColumn("place", F.col("place").cast("int"))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

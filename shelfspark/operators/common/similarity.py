@@ -1,27 +1,32 @@
-"""The most similar word set by Jaccard similarity, exactly and without comparing all pairs.
+"""The most similar word set by Jaccard similarity, without comparing all pairs.
 
 Two similar texts become equal once each drops the few words that the other lacks. So every text
 is keyed by each subset that it can shrink to. Among the targets with one key only the shortest
 can be the best, so the target side is cut to one row per key, and the join never multiplies rows.
 
 That is complete for short texts. Long ones have too many subsets and drop at most one word. What
-this misses is found by prefix filtering (Bayardo, Ma and Srikant, 2007), where a text that
-already has a good partner need only look under its very rarest words for a better one.
+this misses is found by MinHash bands, each of which keys a text by its first few words in a random
+order. Unrelated texts hardly ever agree on several words at once, so the candidates grow with the
+number of similar pairs and not of all pairs. Every candidate is verified, and no bucket is cut.
 """
 
 import functools
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.common.ranking import first_per_key
-from shelfspark.scratch import as_lookup, materialize
+from shelfspark.scratch import materialize
 
 # A short text has at most 378 subsets.
 _MAX_SHORT_WORDS = 13
 _MAX_DROPPED = 3
 
+# The chance that bands miss a pair right on the threshold, and how many are spent on that.
+_MISS_CHANCE = 1e-4
+_BAND_BUDGET = 100
+
 # Keeps a product such as 0.7 * 10 from being taken for more than 7.
 _SLACK = 1e-9
 
@@ -109,45 +114,45 @@ def _subset_keys(sets: DataFrame, threshold: float, short: int) -> DataFrame:
 def _long_text_candidates(
     probes: DataFrame, targets: DataFrame, found: DataFrame, threshold: float, short: int
 ) -> DataFrame:
-    """The pairs with a long text that could be at least as similar as the best one ``found``."""
+    """The pairs with a long text that share a band and could beat the best one ``found``."""
     may_pair_with_long = F.col("size") >= threshold * (short + 1) - _SLACK
-    targets = targets.where(may_pair_with_long).withColumn("needed", F.lit(threshold))
     probes = (
         probes.where(may_pair_with_long)
         .join(found.select(F.col("probe_id").alias("id"), "at_least"), "id", "left")
         .withColumn("needed", F.coalesce("at_least", F.lit(threshold)))
         .where(F.col("needed") < 1)
+        .where(F.col("size") >= F.col("needed") * (short + 1) - _SLACK)
     )
-    frequencies = as_lookup(
-        targets.select(F.explode("hashes").alias("word")).groupBy("word").count()
-    )
-
     is_long = F.col("size") > short
     may_take_short = is_long & (F.col("size") * F.col("needed") - _SLACK <= short)
     wanted_kinds = F.when(may_take_short, F.lit([True, False])).otherwise(F.lit([True]))
-    asking = _rarest_words(probes, frequencies).withColumn("long_target", F.explode(wanted_kinds))
-    listed = _rarest_words(targets, frequencies).withColumn("long_target", is_long).drop("needed")
-    # If this is the rarest word that they share, none before it on either side is shared.
-    most_shared = F.least("probe_remaining", "target_remaining")
+    asking = _band_keys(probes, threshold, short).withColumn("long_target", F.explode(wanted_kinds))
+    listed = _band_keys(targets.where(may_pair_with_long), threshold, short)
+    asking = asking.select("id", "size", "needed", "key", "long_target")
+    listed = listed.select("id", "size", "key", is_long.alias("long_target"))
     return (
         _as_side(asking, "probe")
-        .join(_as_side(listed, "target"), ["word", "long_target"])
-        .where(_jaccard(most_shared) >= F.col("needed"))
+        .join(_as_side(listed, "target").hint("merge"), ["key", "long_target"])
+        .where(_jaccard(F.least("probe_size", "target_size")) >= F.col("needed"))
         .select("probe_id", "target_id")
         .distinct()
     )
 
 
-def _rarest_words(sets: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """So many of each set's rarest words that a partner of the ``needed`` similarity has one."""
-    rarer = F.row_number().over(Window.partitionBy("id").orderBy("count", "word")) - 1
-    return (
-        sets.select("id", "size", "needed", F.explode("hashes").alias("word"))
-        .join(frequencies, "word", "left")
-        .withColumn("rarer", rarer)
-        .where(F.col("rarer") <= _spare_words(F.col("size"), F.col("needed")))
-        .select("id", "size", "needed", "word", (F.col("size") - F.col("rarer")).alias("remaining"))
-    )
+def _band_keys(sets: DataFrame, threshold: float, short: int) -> DataFrame:
+    """A row for every band, with the ``key`` of as many words as the budget of bands allows."""
+
+    def bands_needed(width: int) -> float:
+        # Two sets agree if the first words of their union are all shared. Small unions are hardest.
+        union = short + 1
+        agree = math.prod(max(threshold * union - n, 0) / (union - n) for n in range(width))
+        return math.log(_MISS_CHANCE) / math.log1p(-min(agree, 1 - _SLACK)) if agree else math.inf
+
+    width = max((n for n in range(1, short + 1) if bands_needed(n) <= _BAND_BUDGET), default=1)
+    bands = F.sequence(F.lit(1), F.lit(math.ceil(bands_needed(width))))
+    shuffled = F.sort_array(F.transform("hashes", lambda word: F.xxhash64(word, "band")))
+    key = F.xxhash64(F.slice(shuffled, 1, width))
+    return sets.withColumn("band", F.explode(bands)).withColumn("key", key)
 
 
 def _spare_words(size: Column, similarity: Column) -> Column:
@@ -160,5 +165,5 @@ def _jaccard(shared: Column) -> Column:
 
 
 def _as_side(sets: DataFrame, side: str) -> DataFrame:
-    own = ("id", "size", "words", "hashes", "remaining")
+    own = ("id", "size", "words", "hashes")
     return sets.withColumnsRenamed({column: f"{side}_{column}" for column in own})

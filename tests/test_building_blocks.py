@@ -8,6 +8,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark.operators.common import similarity
 from shelfspark.operators.common.components import linked_groups
 from shelfspark.operators.common.effects import fit_effects
 from shelfspark.operators.common.expand import repeat_for_each
@@ -29,6 +30,7 @@ def test_rows_are_numbered_across_blocks_even_beyond_the_group_limit(spark, as_i
     assert (numbered.count(), numbered.where("place = -n").count()) == (3004, 3004)
     top = top_per_key(rows, ["key"], [F.desc("n")], 2000)
     assert values(top.groupBy("key").agg(F.min("n").alias("last")), "last") == [-2000, -3, -1]
+    assert top.dtypes == top_per_key(rows, ["key"], [F.desc("n")], 2).dtypes
 
 
 def test_medians_are_exact(spark, as_if_large):
@@ -46,15 +48,21 @@ def test_medians_are_exact(spark, as_if_large):
     assert values(medians, "key", "median", "observations") == expected
 
 
-@pytest.mark.parametrize("packed_bytes", [0, 10_000])
-def test_a_grid_is_complete_whether_or_not_its_members_are_packed(spark, packed_bytes):
+@pytest.mark.parametrize("limit", [-1, 10_000])
+def test_a_grid_is_complete_whether_or_not_its_members_are_broadcast(spark, configure, limit):
+    configure("spark.shelfspark.broadcastBytes", limit)
     stores, terms = frame(spark, "store int", [(None,), (1,), (2,)]), frame(
         spark, "term string", [(None,), ("a",)]
     )
-    grid = repeat_for_each(stores, terms, packed_bytes=packed_bytes)
+    grid = repeat_for_each(stores, terms)
     assert values(grid, "store", "term") == list(itertools.product([None, 1, 2], [None, "a"]))
 
 
+def test_a_grid_over_one_partition_is_built_by_many_tasks(spark):
+    grid = repeat_for_each(spark.range(100, numPartitions=1), frame(spark, "term int", [(1,)]), 8)
+    assert grid.select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_groups_follow_long_chains_and_hubs(spark, as_if_large):
     chance = random.Random(2)
     ids = chance.sample(range(1000), 400)
@@ -148,3 +156,18 @@ def test_the_most_similar_set_equals_a_comparison_of_all_pairs(spark, threshold)
     assert all(
         jaccard(probes[probe], targets[target]) == similarity for probe, target, similarity in found
     )
+
+
+def test_candidates_among_long_texts_grow_in_proportion(spark):
+    chance, vocabulary = random.Random(5), [f"w{n}" for n in range(300)]
+    nothing_found = frame(spark, "probe_id bigint, at_least double", [])
+
+    def candidates(count):
+        drawn = [chance.sample(vocabulary, 18) for _ in range(count)]
+        probes, targets = (
+            similarity._word_sets(frame(spark, "words array<string>", [(w[part],) for w in drawn]))
+            for part in (slice(16), slice(2, 18))
+        )
+        return similarity._long_text_candidates(probes, targets, nothing_found, 0.7, 13).count()
+
+    assert all(count <= candidates(count) <= 1.05 * count for count in (1000, 2000))
