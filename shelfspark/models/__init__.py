@@ -1,13 +1,28 @@
 """Estimators that are trained and applied on Spark."""
 
-from pyspark.sql import Column
+import logging
+
+from pyspark.ml import Estimator, Model
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions import ColumnOrName
 
+log = logging.getLogger(__name__)
+
 HELD_OUT_DAYS = 7
 
 
+def fit_linear(
+    learner: Estimator, examples: DataFrame, tolerance: float = 1e-3, max_iterations: int = 500
+) -> Model:
+    """Fit a linear model until it converges to within ``tolerance``, and warn if it does not."""
+    model = learner.fit(examples, {learner.tol: tolerance, learner.maxIter: max_iterations})
+    if model.summary.totalIterations >= max_iterations:
+        log.warning("%s did not converge in %d iterations", type(learner).__name__, max_iterations)
+    return model
+
+
 def in_last_week(date: Column, latest: Column) -> Column:
     """Whether a date is among the last days, which are held out from training."""
     return F.datediff(latest, date) < HELD_OUT_DAYS

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import utc_date
 from shelfspark.functions.text import normalize_text, split_categories, split_words, tokenize
-from shelfspark.models import in_last_week, tagged
+from shelfspark.models import fit_linear, in_last_week, tagged
 from shelfspark.operators.common.columns import with_costly_column
 from shelfspark.operators.common.ranking import top_per_key
 from shelfspark.operators.reviews import CASE_KEY, as_cases
@@ -43,10 +43,11 @@ class MatchJudge:
         blank_case = [F.lit("") for _ in CASE_KEY]
         prior = labels.sparkSession.range(2, numPartitions=1).select(*blank_case, "id", F.lit(1))
         learner = LogisticRegression(
-            labelCol="passed", weightCol="count", regParam=3e-4, standardization=False, maxIter=25
+            labelCol="passed", weightCol="count", regParam=3e-4, standardization=False
         )
         examples = _with_features(counts.union(prior), features)
-        learner.fit(materialize(examples.select("features", "passed", "count"))).save(str(path))
+        examples = materialize(examples.select("features", "passed", "count"))
+        fit_linear(learner, examples).save(str(path))
         return cls(path)
 
     def score(self, rows: DataFrame) -> DataFrame:

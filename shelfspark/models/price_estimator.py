@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.amounts import pack_size, tidy_label
 from shelfspark.functions.text import normalize_phrase, split_categories, tokenize
-from shelfspark.models import in_last_week, tagged
+from shelfspark.models import fit_linear, in_last_week, tagged
 from shelfspark.operators.common.columns import with_costly_column
 from shelfspark.operators.common.medians import exact_medians
 from shelfspark.operators.common.ranking import first_per_key
@@ -99,9 +99,10 @@ def _expected_prices(products: DataFrame, prices: DataFrame) -> DataFrame:
         guess = F.lit(seen["low"] or 0.0)
     else:
         learner = LinearRegression(
-            labelCol="median", regParam=1e-3, standardization=False, solver="l-bfgs", maxIter=25
+            labelCol="median", regParam=1e-3, standardization=False, solver="l-bfgs"
         )
-        products = learner.fit(products.where(F.col("median").isNotNull())).transform(products)
+        model = fit_linear(learner, products.where(F.col("median").isNotNull()))
+        products = model.transform(products)
         guess = F.least(F.greatest("prediction", F.lit(seen["low"])), F.lit(seen["high"]))
     return products.select("product_id", "median", F.coalesce("median", guess).alias("expected"))
 

@@ -8,15 +8,12 @@ from shelfspark.functions.text import tokenize
 from shelfspark.operators.catalog import assign_term_buckets
 from shelfspark.operators.common.clustering import cluster_centres, refine_clusters
 from shelfspark.operators.common.columns import with_costly_column
-from shelfspark.operators.common.ranking import top_per_key
+from shelfspark.operators.common.ranking import first_per_key, top_per_key
 from shelfspark.operators.curation import with_term
 from shelfspark.operators.products import described
 from shelfspark.scratch import as_lookup, materialize
 
-# A product is a point with a coordinate per telling word, then its size and its price.
-VOCABULARY = 12
-DIMENSIONS = VOCABULARY + 2
-
+# A product is a point with a coordinate for each of its words, its size and its price.
 # One standard deviation of size or price counts for this much of a word.
 NUMBER_WEIGHT = 0.35
 
@@ -36,15 +33,20 @@ def product_variant_clusters(
     terms = materialize(assign_term_buckets(buckets))
     general = terms.where(F.col("tier") == "breadth").select("term")
     products = materialize(_products(curated, general))
-    profiles = as_lookup(_term_profiles(products))
+    telling = materialize(_telling_words(products))
 
     # Start with one cluster for each of the most telling words, and one for all other products.
-    leading_words = F.slice("point", 1, min(max_variants - 1, VOCABULARY))
-    points = _as_points(products.join(profiles, "term"))
-    seeded = materialize(points.withColumn("cluster", F.array_position(leading_words, 1.0)))
-    clustered = materialize(refine_clusters(seeded, "term", DIMENSIONS))
+    profiled = products.join(as_lookup(_term_profiles(products, telling, max_variants - 1)), "term")
+    has_seed = F.transform("seed_words", lambda word: F.array_contains("words", word))
+    seeded = profiled.select(
+        *_PRODUCT,
+        F.monotonically_increasing_id().alias("point_id"),
+        _point().alias("point"),
+        F.coalesce(F.array_position(has_seed, True), F.lit(0)).alias("cluster"),
+    )
+    clustered = materialize(refine_clusters(materialize(seeded), "term"))
 
-    variants = _named(cluster_centres(clustered, "term", DIMENSIONS).join(profiles, "term"), terms)
+    variants = _named(cluster_centres(clustered, "term"), telling, terms)
     return clustered.join(as_lookup(variants), ["term", "cluster"]).select(
         *_PRODUCT, "variant_no", "variant_products", "suggested_term", "in_catalog"
     )
@@ -74,27 +76,33 @@ def _products(curated: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def _term_profiles(products: DataFrame) -> DataFrame:
-    """Per term, the spread of sizes and prices, and the words common here but rare elsewhere."""
+def _telling_words(products: DataFrame) -> DataFrame:
+    """How ``telling`` each repeated word of a term is: common there, but rare elsewhere."""
     counts = products.withColumn("word", F.explode("words")).groupBy("term", "word").count()
     everywhere = counts.groupBy("word").agg(F.sum("count").alias("overall"))
     repeated = counts.where(F.col("count") > 1).join(everywhere, "word")
     telling = F.col("count") ** 2 / F.col("overall")
-    vocabularies = (
-        top_per_key(repeated, ["term"], [telling.desc(), "word"], VOCABULARY)
+    return repeated.select("term", "word", telling.alias("telling"))
+
+
+def _term_profiles(products: DataFrame, telling: DataFrame, seeds: int) -> DataFrame:
+    """Per term, the spread of sizes and prices, and the words that the clusters start from."""
+    seed_words = (
+        top_per_key(telling, ["term"], [F.desc("telling"), "word"], seeds)
         .groupBy("term")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("vocabulary"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("seed_words"))
     )
     means = (F.avg(name).alias(f"{name}_mean") for name in _NUMBERS)
     spreads = (F.stddev_pop(name).alias(f"{name}_spread") for name in _NUMBERS)
-    return products.groupBy("term").agg(*means, *spreads).join(vocabularies, "term", "left")
+    return products.groupBy("term").agg(*means, *spreads).join(seed_words, "term", "left")
 
 
-def _as_points(profiled: DataFrame) -> DataFrame:
-    words = (F.array_contains("words", F.get("vocabulary", at)) for at in range(VOCABULARY))
-    coordinates = [*words, *map(_standardized, _NUMBERS)]
-    point = F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in coordinates))
-    return profiled.select(*_PRODUCT, point.alias("point"))
+def _point() -> Column:
+    numbers = (F.coalesce(_standardized(name), F.lit(0.0)) for name in _NUMBERS)
+    return F.map_from_arrays(
+        F.concat("words", F.lit(list(_NUMBERS))),
+        F.concat(F.array_repeat(F.lit(1.0), F.size("words")), F.array(*numbers)),
+    )
 
 
 def _standardized(name: str) -> Column:
@@ -104,17 +112,17 @@ def _standardized(name: str) -> Column:
     return 2 * F.tanh(score / 2) * NUMBER_WEIGHT
 
 
-def _named(centres: DataFrame, terms: DataFrame) -> DataFrame:
-    word_shares = F.slice("centre", 1, VOCABULARY)
-    top_share = F.array_max(word_shares)
-    top_word = F.get("vocabulary", (F.array_position(word_shares, top_share) - 1).cast("int"))
+def _named(centres: DataFrame, telling: DataFrame, terms: DataFrame) -> DataFrame:
+    words = centres.withColumnRenamed("feature", "word").join(telling, ["term", "word"], "left")
+    is_typical = F.col("telling").isNotNull() & (F.col("weight") > 0.5)
+    best_first = [is_typical.desc(), F.desc("weight"), F.desc("telling"), "word"]
     by_size = Window.partitionBy("term").orderBy(F.desc("members"), "cluster")
     listed = terms.select(F.col("term").alias("suggested_term"), F.lit(True).alias("in_catalog"))
-    variants = centres.select(
+    variants = first_per_key(words, ["term", "cluster"], best_first).select(
         "term",
         "cluster",
         F.row_number().over(by_size).alias("variant_no"),
         F.col("members").alias("variant_products"),
-        F.when(top_share > 0.5, F.concat_ws(" ", top_word, "term")).alias("suggested_term"),
+        F.when(is_typical, F.concat_ws(" ", "word", "term")).alias("suggested_term"),
     )
     return variants.join(listed, "suggested_term", "left").fillna(False)

@@ -1,63 +1,71 @@
 """A separate k-means clustering for each of many groups, all in the same Spark jobs.
 
-Points stay where they are. Only partial sums and the few centres per group move, so a group may be
-of any size.
+A point is a map from feature names to values, and features that it lacks are 0. Centres are rows of
+group, cluster and feature. So a group may have any number of points, and any number of features.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.scratch import broadcast_if_small, materialize_measured, total_bytes
+from shelfspark.scratch import (
+    broadcast_if_small,
+    materialize_as_table,
+    materialize_measured,
+    total_bytes,
+)
 
+# Every point gets this feature, with the value 0. It counts a cluster's members, and lets a point
+# meet even those centres with which it has nothing else in common.
+_EVERYWHERE = ""
 
-def refine_clusters(
-    seeded: DataFrame,
-    group: str,
-    dimensions: int,
-    max_iterations: int = 20,
-    min_gain: float = 0.005,
-) -> DataFrame:
+
+def refine_clusters(seeded: DataFrame, group: str, min_gain: float = 0.005) -> DataFrame:
     """Improve the ``cluster`` of each ``point`` within its group by Lloyd's method.
 
     Args:
-        seeded: stored or materialized rows with a first assignment.
-        min_gain: stop once an iteration adds less than this share to the explained squares.
+        seeded: stored or materialized rows with a unique ``point_id`` and a first assignment.
+        min_gain: stop once an iteration adds less than this share to the explained squares. They
+            cannot grow for ever, so no other limit is needed.
     """
-    entry = F.struct("cluster", "centre")
-    explained = F.sum(F.col("members") * _sum_of_squares(F.col("centre")))
+    weight = F.col("weight")
+    # The last bits of a sum differ from run to run, and must not decide a tie.
+    distance = F.round(F.max("squared_length") - 2 * F.sum(F.col("value") * weight), 9)
     assigned, explained_before = seeded, 0.0
-    for _ in range(max_iterations):
-        packed = (
-            cluster_centres(assigned, group, dimensions)
-            .groupBy(group)
-            .agg(F.collect_list(entry).alias("centres"), explained.alias("explained"))
-        )
-        packed, measured = materialize_measured(
-            packed, size=total_bytes(packed), explained=F.sum("explained")
-        )
-        assigned = (
-            seeded.join(broadcast_if_small(packed, measured["size"]), group)
-            .withColumn("cluster", F.array_min(F.transform("centres", _by_distance))["cluster"])
-            .select(*seeded.columns)
+    while True:
+        centres = cluster_centres(assigned, group)
+        centres, measured = materialize_measured(
+            centres,
+            materialize_as_table,
+            size=total_bytes(centres),
+            explained=F.coalesce(F.sum(F.col("members") * weight * weight), F.lit(0.0)),
         )
-        if (measured["explained"] or 0.0) <= explained_before * (1 + min_gain):
-            break
+        if measured["explained"] <= explained_before * (1 + min_gain):
+            return assigned
         explained_before = measured["explained"]
-    return assigned
-
-
-def cluster_centres(assigned: DataFrame, group: str, dimensions: int) -> DataFrame:
-    """Each cluster's ``centre`` and number of ``members``."""
-    centre = F.array(*(F.avg(F.col("point")[at]) for at in range(dimensions))).alias("centre")
-    return assigned.groupBy(group, "cluster").agg(centre, F.count("*").alias("members"))
+        nearest = (
+            _coordinates(seeded, group, "point_id")
+            .join(broadcast_if_small(centres, measured["size"]), [group, "feature"])
+            .groupBy("point_id", "cluster")
+            .agg(distance.alias("distance"))
+            .groupBy("point_id")
+            .agg(F.min(F.struct("distance", "cluster"))["cluster"].alias("cluster"))
+        )
+        assigned = seeded.drop("cluster").join(nearest, "point_id")
 
 
-def _by_distance(entry: Column) -> Column:
-    offsets = F.zip_with("point", entry["centre"], lambda here, there: here - there)
-    # The last bits of a sum differ from run to run, and must not decide a tie.
-    distance = F.round(_sum_of_squares(offsets), 9)
-    return F.struct(distance.alias("distance"), entry["cluster"].alias("cluster"))
+def cluster_centres(assigned: DataFrame, group: str) -> DataFrame:
+    """The mean ``weight`` of each cluster's every ``feature``, and the cluster's ``members``."""
+    cluster = Window.partitionBy(group, "cluster")
+    return (
+        _coordinates(assigned, group, "cluster")
+        .groupBy(group, "cluster", "feature")
+        .agg(F.sum("value").alias("weight"), F.count("*").alias("members"))
+        .withColumn("members", F.max("members").over(cluster))
+        .withColumn("weight", F.col("weight") / F.col("members"))
+        .withColumn("squared_length", F.sum(F.col("weight") ** 2).over(cluster))
+    )
 
 
-def _sum_of_squares(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
+def _coordinates(points: DataFrame, *columns: str) -> DataFrame:
+    point = F.map_concat("point", F.create_map(F.lit(_EVERYWHERE), F.lit(0.0)))
+    return points.select(*columns, F.explode(point).alias("feature", "value"))
