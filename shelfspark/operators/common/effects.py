@@ -4,13 +4,15 @@ For given unit effects, the best effect of a control is the mean of what is left
 Substituting that leaves a sparse, symmetric system in the unit effects alone. It is solved by
 conjugate gradients with a diagonal preconditioner, arranged to need one reduction per iteration
 (Chronopoulos and Gear, 1989). The matrix is never formed, as it would take all pairs of units
-that share a control, and the vectors are columns of a DataFrame.
+that share a control, and the vectors are columns of a DataFrame. Controls with the same units count
+alike in the matrix, so an iteration reads the cells of just one of them, once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.errors import ShelfsparkError
+from shelfspark.operators.common.alike import merge_alike
 from shelfspark.scratch import (
     as_lookup,
     broadcast_if_small,
@@ -36,6 +38,13 @@ def fit_effects(
         ShelfsparkError: if rounding errors keep the solver from reaching it.
     """
     system = _System(cells.select(unit, control, value).toDF("unit", "control", "value"))
+    try:
+        return _solve(system, tolerance).select(F.col("unit").alias(unit), "effect")
+    finally:
+        system.release()
+
+
+def _solve(system: "_System", tolerance: float) -> DataFrame:
     state = system.start
     correction = F.col("residual") / F.col("diagonal")
     step = previous_error = None
@@ -49,7 +58,7 @@ def fit_effects(
             largest=F.max(F.abs("correction")),
         )
         if (measured["largest"] or 0) <= tolerance:
-            return state.select(F.col("unit").alias(unit), "effect")
+            return state
 
         error = measured["error"]
         momentum = error / previous_error if step else 0.0
@@ -81,7 +90,9 @@ class _System:
             .where(F.col("units") > 1)
         )
         shared = cells.join(as_lookup(controls), "control")
-        self._cells = materialize(shared.select("unit", "control"))
+        distinct = materialize(merge_alike(shared.select("unit", "control"), "unit", "control", []))
+        # Kept partitioned by control, so that no iteration has to shuffle them.
+        self._cells = distinct.repartition("control").persist()
         units = shared.groupBy("unit").agg(
             F.count("*").alias("cells"),
             F.sum(1 - 1 / F.col("units")).alias("diagonal"),
@@ -95,14 +106,17 @@ class _System:
 
     def with_image(self, state: DataFrame) -> DataFrame:
         """Add ``image``, the product of the system's matrix with the ``correction`` column."""
-        state = broadcast_if_small(state, self._unit_bytes)
-        mean = F.avg("correction").alias("mean")
-        means = self._cells.join(state, "unit").groupBy("control").agg(mean)
+        # A control has one cell per unit at most, so no window is larger than the state.
+        mean = F.avg("correction").over(Window.partitionBy("control"))
+        vectors = [name for name in state.columns if name != "unit"]
         return (
-            self._cells.join(as_lookup(means), "control")
+            self._cells.join(broadcast_if_small(state, self._unit_bytes), "unit")
+            .withColumn("explained", F.col("weight") * mean)
             .groupBy("unit")
-            .agg(F.sum("mean").alias("explained"))
-            .join(state, "unit")
+            .agg(F.sum("explained").alias("explained"), *(F.max(v).alias(v) for v in vectors))
             .withColumn("image", F.col("cells") * F.col("correction") - F.col("explained"))
             .drop("explained")
         )
+
+    def release(self) -> None:
+        self._cells.unpersist()
