@@ -41,9 +41,9 @@ def coverage_status(collected: Column, curated: Column) -> Column:
     return F.when(~collected, NEVER_COLLECTED).when(~curated, LOST).otherwise(CURATED)
 
 
-def terms_collected(presence: DataFrame) -> DataFrame:
+def terms_collected(buckets: DataFrame, hits: DataFrame) -> DataFrame:
     """The catalog terms that have raw hits."""
-    return _statuses(presence).where(F.col("status") != NEVER_COLLECTED).select("term")
+    return catalog_terms(buckets).join(distinct_terms(hits), "term", "left_semi")
 
 
 def terms_lost(presence: DataFrame) -> DataFrame:
@@ -51,9 +51,9 @@ def terms_lost(presence: DataFrame) -> DataFrame:
     return _statuses(presence).where(F.col("status") == LOST).select("term")
 
 
-def terms_never_collected(presence: DataFrame) -> DataFrame:
+def terms_never_collected(buckets: DataFrame, hits: DataFrame) -> DataFrame:
     """The catalog terms without any raw hit."""
-    return _statuses(presence).where(F.col("status") == NEVER_COLLECTED).select("term")
+    return catalog_terms(buckets).join(distinct_terms(hits), "term", "left_anti")
 
 
 def coverage_report(presence: DataFrame) -> DataFrame:

@@ -1,5 +1,2 @@
--- uses: catalog_entries
-SELECT term, bucket_key, tier
-FROM catalog_entries
-WHERE term <> ''
-QUALIFY row_number() OVER (PARTITION BY term ORDER BY bucket_pos DESC, tier) = 1
+-- uses: term_tiers
+SELECT term AS search_term_norm, bucket_key FROM term_tiers

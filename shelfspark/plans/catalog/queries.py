@@ -12,13 +12,13 @@ def flatten_term_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_term_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket and tier to which each normalized term belongs."""
-    return catalog.assign_term_buckets(Inputs(spark, data_dir)["term_buckets"])
+    """Every catalog term in normal form, with the last bucket that lists it."""
+    return catalog.term_buckets(Inputs(spark, data_dir)["term_buckets"])
 
 
 def normalize_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule as matching would read it, with what is wrong with it."""
-    return catalog.normalize_rules(Inputs(spark, data_dir).catalog)
+    """The one rule in force for each term that has any, as matching reads it."""
+    return catalog.rules_in_force(Inputs(spark, data_dir).catalog)
 
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
--- uses: normalize_rules, assign_term_buckets
-SELECT problem, term AS subject, rule_pos, draft FROM normalize_rules WHERE problem IS NOT NULL
+-- uses: rule_forms, term_tiers
+SELECT problem, term AS subject, rule_pos, draft FROM rule_forms WHERE problem IS NOT NULL
 UNION ALL
-SELECT 'no_terms', NULL, NULL, NULL WHERE NOT EXISTS (FROM assign_term_buckets)
+SELECT 'no_terms', NULL, NULL, NULL WHERE NOT EXISTS (FROM term_tiers)
 UNION ALL
 SELECT 'no_categories', NULL, NULL, NULL WHERE NOT EXISTS (FROM bucket_categories)
 UNION ALL
@@ -10,4 +10,4 @@ FROM bucket_categories
 WHERE coalesce(expected_category, '') = ''
 UNION ALL
 SELECT DISTINCT 'bucket_without_category', bucket_key, NULL, NULL
-FROM assign_term_buckets ANTI JOIN bucket_categories USING (bucket_key)
+FROM term_tiers ANTI JOIN bucket_categories USING (bucket_key)

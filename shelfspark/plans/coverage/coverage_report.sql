@@ -1,4 +1,4 @@
--- uses: assign_term_buckets, distinct_terms, curated_terms
+-- uses: term_tiers, distinct_terms, curated_terms
 SELECT term, status, row_number() OVER (PARTITION BY status ORDER BY term) AS list_pos,
     count(*) OVER (PARTITION BY status) AS list_size
 FROM (
@@ -8,5 +8,5 @@ FROM (
             WHEN term NOT IN (FROM curated_terms) THEN 'lost'
             ELSE 'curated'
         END AS status
-    FROM assign_term_buckets
+    FROM term_tiers
 )

@@ -25,7 +25,8 @@ def distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def terms_collected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog terms that have raw hits."""
-    return coverage.terms_collected(_presence(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return coverage.terms_collected(inputs["term_buckets"], inputs.hits)
 
 
 def terms_lost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def terms_lost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def terms_never_collected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog terms that have no raw hit."""
-    return coverage.terms_never_collected(_presence(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return coverage.terms_never_collected(inputs["term_buckets"], inputs.hits)
 
 
 def list_terms(spark: SparkSession, data_dir: str) -> DataFrame:

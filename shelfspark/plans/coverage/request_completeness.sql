@@ -1,4 +1,4 @@
--- uses: read_responses, assign_term_buckets
+-- uses: read_responses, term_tiers
 WITH requested AS (
     SELECT snapshot_date, location_id,
         trim(regexp_replace(lower(search_term), '[\s\v\x85\pZ]+', ' ', 'g')) AS term,
@@ -8,7 +8,7 @@ WITH requested AS (
     GROUP BY ALL
 ), grid AS (
     SELECT snapshot_date, location_id, term
-    FROM (SELECT DISTINCT snapshot_date FROM requested), store_locations, assign_term_buckets
+    FROM (SELECT DISTINCT snapshot_date FROM requested), store_locations, term_tiers
 )
 SELECT snapshot_date, location_id, count(*) AS planned, count(*) FILTER (readable) AS answered,
     count(*) FILTER (NOT readable) AS failed, count(*) FILTER (readable IS NULL) AS missing

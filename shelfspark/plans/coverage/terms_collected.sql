@@ -1,2 +1,2 @@
--- uses: assign_term_buckets, distinct_terms
-SELECT term FROM assign_term_buckets INTERSECT SELECT term FROM distinct_terms
+-- uses: term_tiers, distinct_terms
+SELECT term FROM term_tiers INTERSECT SELECT term FROM distinct_terms

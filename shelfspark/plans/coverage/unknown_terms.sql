@@ -1,9 +1,9 @@
--- uses: termed_hits, assign_term_buckets
+-- uses: termed_hits, term_tiers
 -- levenshtein counts bytes here, so each character outside ASCII is first made a single one.
 WITH unknown AS (
     SELECT term, count(*) AS hits, count(DISTINCT location_id) AS stores,
         min(snapshot_date) AS first_date, max(snapshot_date) AS last_date
-    FROM termed_hits ANTI JOIN assign_term_buckets USING (term)
+    FROM termed_hits ANTI JOIN term_tiers USING (term)
     GROUP BY term
 ), compared AS (
     SELECT u.term, c.term AS suggestion,
@@ -12,7 +12,7 @@ WITH unknown AS (
             translate(u.term, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
             translate(c.term, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
         )::INT AS distance
-    FROM unknown u, assign_term_buckets c
+    FROM unknown u, term_tiers c
     WHERE u.term <> ''
 )
 SELECT u.*, suggestion, distance

@@ -1,5 +1,4 @@
 -- uses: scored_hits
 SELECT DISTINCT term, description, match_strategy,
-    len([p FOR p IN any_of_tokens || require_any_of_tokens IF contains(description_norm, p)]) > 0
-        AS passes
+    match_strategy IN ('any_of', 'require_any_of') AND matched_all_tokens AS passes
 FROM scored_hits

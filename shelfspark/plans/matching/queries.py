@@ -86,8 +86,16 @@ def match_all_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_any_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each term and description, whether any of the alternatives in its rule occurs."""
-    phrases = F.concat("any_of_tokens", "require_any_of_tokens")
+    """For each term and description, whether one of its strategy's own alternatives occurs.
+
+    Only the strategies ``any_of`` and ``require_any_of`` have alternatives.
+    """
+    strategy = F.col("match_strategy")
+    phrases = (
+        F.when(strategy == "any_of", F.col("any_of_tokens"))
+        .when(strategy == "require_any_of", F.col("require_any_of_tokens"))
+        .otherwise(F.array().cast("array<string>"))
+    )
     return _tried(spark, data_dir, rules.match_any_of(F.col("description_norm"), phrases))
 
 

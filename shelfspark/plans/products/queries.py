@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.jobs.marts import write_product_history, write_product_sketches
-from shelfspark.operators import assortment, products
+from shelfspark.operators import assortment, products, store_choice
 from shelfspark.plans.inputs import Inputs
 from shelfspark.scratch import scratch_path
 from shelfspark.sources.layouts import PRODUCT_HISTORY, PRODUCT_SKETCHES
@@ -33,6 +33,12 @@ def breadth_drilldown_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return assortment.breadth_drilldown_overlap(inputs.curated_keys, inputs["term_buckets"])
 
 
+def stores_worth_searching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many curated products each further store adds, in every city and zip code."""
+    inputs = Inputs(spark, data_dir)
+    return store_choice.stores_worth_searching(inputs.curated_keys, inputs["store_locations"])
+
+
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's number of products per week and overall, from stored daily sketches alone."""
     path = scratch_path(spark, "product_sketches")
