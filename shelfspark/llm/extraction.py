@@ -27,6 +27,7 @@ _PRIOR_SHARES = {
     "prose": 0.95,
     "item": 0.8,
     "item link": 0.1,
+    "item menu": 0.1,
     "loose": 0.1,
     "loose inline": 0.7,
     "loose short": 0.3,
@@ -36,7 +37,7 @@ _PRIOR_TOKENS = 100
 # Shares stay this far from 0 and 1, so that every word earns and every tag costs something.
 _MARGIN = 1e-4
 
-# A token's zone (inside or outside the page's marked article, or unmarked) and its kind.
+# A token's zone (inside the declared article, outside the part around it, or unmarked) and kind.
 Feature = tuple[str, str]
 
 
@@ -144,9 +145,9 @@ def _locate(page: Page, main_text: str) -> range:
 
 
 def _zone(page: Page, at: int) -> str:
-    if page.article is None:
-        return "unmarked"
-    return "inside" if at in page.article else "outside"
+    if at not in page.around:
+        return "outside"
+    return "unmarked" if page.article is None else "inside"
 
 
 def _prior(feature: Feature) -> float:

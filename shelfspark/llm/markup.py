@@ -17,7 +17,7 @@ _INLINE = frozenset(
 # Elements that hold running text, and elements of lists and tables.
 _PROSE = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 _ITEMS = frozenset("caption dd dl dt li ol table tbody td th thead tr ul".split())
-# Elements, and words in a class, id or role, that declare page furniture or the article.
+# Elements, and words in a class, id or role, that declare page furniture or the main part.
 _FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
@@ -25,7 +25,7 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies share sharing sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
-_ARTICLE_WORDS = frozenset("article content entry post story".split())
+_MAIN_WORDS = frozenset("article content entry main post story".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -41,13 +41,15 @@ _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _LONG_TEXT_WORDS = 40
+# An element is taken to hold the article only if it has this share of the words outside furniture.
+_ARTICLE_SHARE = 0.25
 
 
 class Token(NamedTuple):
     """A tag, whose ``text`` is None, or the text between two tags.
 
-    Its ``kind`` is its setting (prose, item or loose) and what it is: an inline or block tag, or
-    the text of a link, a short text or a long one.
+    Its ``kind`` is its setting (prose, item or loose) and what it is: an inline or block tag, the
+    text of a link, a short text or a long one. The tags of an item that is only a link are a menu.
     """
 
     kind: str
@@ -57,11 +59,18 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """The tokens, whether each is declared ``furniture``, and those of the declared ``article``."""
+    """A page's tokens, and what its markup tells about them.
+
+    Attributes:
+        furniture: whether each token is declared to be no content.
+        article: the tokens of the element that is declared to be the article, if there is one.
+        around: the tokens of an element that holds the article, and perhaps more.
+    """
 
     tokens: list[Token]
     furniture: list[bool]
     article: range | None
+    around: range
 
 
 @dataclass
@@ -71,70 +80,104 @@ class _Element:
     setting: str
     in_link: bool
     start: int
+    parent: "_Element | None" = None
     stop: int = 0
 
+    @property
+    def content(self) -> range:
+        return range(self.start + bool(self.name), self.stop)
+
+
+class _Measures:
+    """Running totals over a page's tokens, which answer for any element in constant time."""
+
+    def __init__(self, tokens: Sequence[Token], declared: Sequence[_Element]) -> None:
+        starts = {element.start for element in declared if element.role == "headline"}
+        self._headlines = list(accumulate((at in starts for at in range(len(tokens))), initial=0))
+        self._words = list(accumulate(map(_plain_words, tokens), initial=0))
+        self.all_words = self._words[-1]
+
+    def words(self, element: _Element) -> int:
+        return self._words[element.stop] - self._words[element.start]
+
+    def standing(self, element: _Element) -> tuple[bool, int]:
+        """Whether the element holds a headline, and its words outside links."""
+        return self._headlines[element.stop] > self._headlines[element.start], self.words(element)
+
 
 def read_page(source: bytes) -> Page:
     """Tokenize a page. Comments, scripts and styles leave no token."""
     tokens, declared = _scan(source.decode(errors="replace"))
-    plain_words = (0 if token.kind.endswith("link") else token.words for token in tokens)
-    words_before = list(accumulate(plain_words, initial=0))
-    headlines = {element.start for element in declared if element.role == "headline"}
-    headlines_before = list(accumulate((at in headlines for at in range(len(tokens))), initial=0))
-
-    def standing(element: _Element) -> tuple[bool, float]:
-        """Whether the element holds a headline, and its share of the page's words."""
-        words = words_before[element.stop] - words_before[element.start]
-        has_headline = headlines_before[element.stop] > headlines_before[element.start]
-        return has_headline, words / max(words_before[-1], 1)
-
-    furniture, article_stop = [False] * len(tokens), 0
+    measures = _Measures(tokens, declared)
+    furniture = _mark_furniture(len(tokens), declared, measures)
+    shown = [element for element in declared if not furniture[element.start]]
+    words = sum(_plain_words(token) for token, hidden in zip(tokens, furniture) if not hidden)
+    enough = _ARTICLE_SHARE * words
+
+    def best(role: str) -> _Element | None:
+        found = max((own for own in shown if own.role == role), key=measures.standing, default=None)
+        return found if found and measures.standing(found) > (False, enough) else None
+
+    if article := best("article"):
+        return Page(tokens, furniture, article.content, article.content)
+    around = best("headline") or best("main")
+    if around and around.role == "headline":
+        enough += measures.words(around)
+    while around and measures.words(around) < enough:
+        around = around.parent
+    return Page(tokens, furniture, None, around.content if around else range(len(tokens)))
+
+
+def text_blocks(tokens: Sequence[Token]) -> Iterator[tuple[range, str]]:
+    """Each block that has words: the places of its tokens, and its text with single spaces."""
+    ends = [at for at, token in enumerate(tokens) if token.ends_block]
+    for before, stop in zip([-1, *ends], [*ends, len(tokens)]):
+        if words := "".join([token.text or "" for token in tokens[before + 1 : stop]]).split():
+            yield range(before + 1, stop), " ".join(words)
+
+
+def _plain_words(token: Token) -> int:
+    return 0 if token.kind.endswith("link") else token.words
+
+
+def _mark_furniture(count: int, declared: Sequence[_Element], measures: _Measures) -> list[bool]:
+    furniture, article_stop = [False] * count, 0
     for element in declared:
         if furniture[element.start]:
             continue
-        has_headline, share = standing(element)
         # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
-        wraps_page = has_headline and share > 0.5
+        wraps_page = measures.standing(element) > (True, measures.all_words / 2)
         heads_page = element.role == "header" and element.start >= article_stop
         if element.role in ("article", "main"):
             article_stop = max(article_stop, element.stop)
         elif (element.role == "furniture" or heads_page) and not wraps_page:
             furniture[element.start : element.stop] = [True] * (element.stop - element.start)
-
-    shown = sum(token.words for token, hidden in zip(tokens, furniture) if not hidden)
-    least_share = 0.25 * shown / max(sum(token.words for token in tokens), 1)
-    for role in ("article", "main", "content"):
-        named = [each for each in declared if each.role == role and not furniture[each.start]]
-        best = max(named, key=standing, default=None)
-        if best and standing(best) > (False, least_share):
-            return Page(tokens, furniture, range(best.start + 1, best.stop))
-    return Page(tokens, furniture, None)
-
-
-def text_blocks(tokens: Sequence[Token]) -> Iterator[tuple[range, str]]:
-    """Each block that has words: the places of its tokens, and its text with single spaces."""
-    ends = [at for at, token in enumerate(tokens) if token.ends_block]
-    for before, stop in zip([-1, *ends], [*ends, len(tokens)]):
-        if words := "".join([token.text or "" for token in tokens[before + 1 : stop]]).split():
-            yield range(before + 1, stop), " ".join(words)
+    return furniture
 
 
 def _scan(source: str) -> tuple[list[Token], list[_Element]]:
     """The tokens, and the elements that have a role. Missing end tags are supplied."""
     tokens, declared = [], []
     stack, open_names = [_Element("", None, "loose", False, 0)], Counter()
+    latest = {"link": -1, "plain": -1}
 
     def add_text(raw: str) -> None:
         text, parent = html.unescape(raw), stack[-1]
         words = len(text.split())
         sort = "link" if parent.in_link else "long" if words >= _LONG_TEXT_WORDS else "short"
         tokens.append(Token(f"{parent.setting} {sort}", text, words, False))
+        if words:
+            latest["link" if parent.in_link else "plain"] = len(tokens) - 1
 
     def close(name: str) -> None:
         while stack:
             element = stack.pop()
             element.stop = len(tokens)
             open_names[element.name] -= 1
+            if element.name in _ITEMS and latest["plain"] < element.start < latest["link"]:
+                for at in (element.start, -1):
+                    if tokens[at].kind == "item block":
+                        tokens[at] = Token("item menu", None, 0, True)
             if element.name == name:
                 break
 
@@ -160,11 +203,11 @@ def _scan(source: str) -> tuple[list[Token], list[_Element]]:
                 close(name)
         elif name not in _VOID and not attributes.endswith(('"/', "'/", " /")):
             in_link = parent.in_link or name == "a"
-            element = _Element(name, _role(name, attributes), setting, in_link, len(tokens) - 1)
-            stack.append(element)
+            role = _role(name, attributes)
+            stack.append(_Element(name, role, setting, in_link, len(tokens) - 1, parent))
             open_names[name] += 1
-            if element.role:
-                declared.append(element)
+            if role:
+                declared.append(stack[-1])
     if position < len(source):
         add_text(source[position:])
     close("")
@@ -190,6 +233,4 @@ def _role(name: str, attributes: str) -> str | None:
         return "header"
     if name == "article" or {"article", "body"} <= words:
         return "article"
-    if name not in ("div", "section", "td"):
-        return None
-    return "main" if "main" in words else "content" if words & _ARTICLE_WORDS else None
+    return "main" if name in ("div", "section", "td") and words & _MAIN_WORDS else None

@@ -15,6 +15,7 @@ SCHEMA = "page_id long, html string"
 STORY = "The river rose all night and by morning the lower town was cut off from the mill. " * 3
 BODY = f"<h1>High water</h1><p>{STORY}</p><p>It f<b>e</b>ll <a href='/x'>later</a>.</p>"
 TEXT = f"High water\n{STORY.strip()}\nIt fell later."
+LISTED = f"{TEXT}\nSandbags are handed out at noon"
 MENU = "<ul>" + "<li><a href='/a'>Some section</a></li>" * 6 + "</ul>"
 REMARK = "<p>" + "I was there and it was much worse than this report lets on. " * 9 + "</p>"
 
@@ -24,6 +25,12 @@ PAGES = [
     (f"<div>{BODY}</div><div id='readerComments'><article>{REMARK}</article></div>", TEXT),
     (f"<main><div class=cookie-notice>{REMARK}</div>{BODY}<form>{REMARK}</form></main>", TEXT),
     (f"<form><div class='has-sidebar'>{MENU}<div class=post>{BODY}</div></div></form>", TEXT),
+    (f"<div class=x1>{BODY}</div><div class=x2><h3>1 reply</h3><div>{REMARK}</div></div>", TEXT),
+    (f"<main>{MENU}{BODY}<ul><li>Sandbags are handed out at noon</li></ul>{MENU}</main>", LISTED),
+    (
+        f"<div><div><h1>High water closes the lower town for a day</h1></div><div>{STORY}</div>",
+        f"High water closes the lower town for a day\n{STORY.strip()}",
+    ),
     (f"<table><tr><td>{MENU}</td><td>{BODY}</td></tr></table><p hidden>{STORY}", TEXT),
     (
         "<article><header><h1>T</h1></header><p>a<div class='ad'>Buy</div><P>b<br>c</article>",
