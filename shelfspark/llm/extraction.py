@@ -113,6 +113,10 @@ def _main_text(page: Page, weights: TokenWeights) -> str:
         if not page.furniture[at]:
             tokens.append(token)
             scores.append(weights.score((_zone(page, at), token.kind), token))
+        elif token.ends_block:
+            # Furniture does not count, but still parts the texts before and after it.
+            tokens.append(token)
+            scores.append(0.0)
     run, blocks = best_run(scores), text_blocks(tokens)
     touched = (text for span, text in blocks if span.start < run.stop and run.start < span.stop)
     return "\n".join(touched)

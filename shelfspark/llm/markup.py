@@ -37,6 +37,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_OVERLONG_CHARACTER = re.compile(r"&#[0-9]{100,};?")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -107,7 +109,7 @@ class _Measures:
 
 def read_page(source: bytes) -> Page:
     """Tokenize a page. Comments, scripts and styles leave no token."""
-    tokens, declared = _scan(source.decode(errors="replace"))
+    tokens, declared = _scan(_OVERLONG_CHARACTER.sub("\ufffd", source.decode(errors="replace")))
     measures = _Measures(tokens, declared)
     furniture = _mark_furniture(len(tokens), declared, measures)
     shown = [element for element in declared if not furniture[element.start]]

@@ -39,6 +39,7 @@ PAGES = [
     ("<article><ul><li>one<li>two</ul><script>x('</p><p>no')</script><!-- <p>no -->", "one\ntwo"),
     ("<p title='a > b'>1 &lt; 2 &amp;amp;\n\t&#233;&nbsp; 3 < 4</p><p", "1 < 2 &amp; é 3 < 4"),
     ("<article>" + "<div><p>word</p>" * 30_000, "\n".join(["word"] * 30_000)),
+    ("<article>one<aside>Buy</aside>two &#" + "9" * 5000 + ";</article>", "one\ntwo \ufffd"),
     ("no markup at all", "no markup at all"),
     ("<html><head><title>Only a title</title></head><nav>Home</nav></html>", ""),
     ("", ""),
