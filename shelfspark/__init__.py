@@ -9,6 +9,8 @@ The layers, from the bottom up:
 ``jobs``       batch entry points that load, curate and audit stored tables
 ``streaming``  the same tables kept current by Structured Streaming
 ``plans``      ready-made queries over a folder of input tables
+
+The optional subpackage ``llm`` stands beside them, and prepares text corpora for training.
 """
 
 __version__ = "0.1.0"

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.operators.common.alike import merge_alike
-from shelfspark.operators.common.ranking import number_rows, running_totals
 from shelfspark.scratch import as_lookup, materialize, materialize_as_table, materialize_measured
 
 _AREA = ["area_type", "area"]
@@ -29,15 +28,16 @@ def stores_worth_searching(curated: DataFrame, stores: DataFrame) -> DataFrame:
         .fillna(0)
     )
     totals = (F.sum(name).alias(name) for name in ("products", "new_products"))
-    counted = materialize(parts.groupBy(*_STORE).agg(*totals))
     # Gains never rise from pick to pick, so sorting by them gives back the order of the picks.
-    ranked = number_rows(counted, _AREA, [F.desc("new_products"), "location_id"])
-    return running_totals(ranked, _AREA, ["place"], F.col("new_products")).select(
+    area, gain = Window.partitionBy(*_AREA), F.sum("new_products")
+    as_picked = area.orderBy(F.desc("new_products"), "location_id")
+    counted = parts.groupBy(*_STORE).agg(*totals)
+    return counted.select(
         *_STORE,
-        F.col("place").cast("int"),
+        F.row_number().over(as_picked).alias("place"),
         "products",
         "new_products",
-        F.try_divide("so_far", "total").alias("covered_share"),
+        F.try_divide(gain.over(as_picked), gain.over(area)).alias("covered_share"),
     )
 
 
