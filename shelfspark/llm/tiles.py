@@ -9,7 +9,7 @@ A *clan* is a set of items that need no comparing with each other, because the c
 how they relate. A bucket that holds a single clan causes no work, however large it is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.scratch import as_lookup, materialize
@@ -103,7 +103,8 @@ def covering_tiles(members: DataFrame, items: DataFrame, block_size: int) -> Dat
     large_clans = items.groupBy("clan").count().where(F.col("count") > max(block_size // 8, 1))
     own_blocks = F.when(F.col("count").isNotNull(), F.xxhash64("clan")).otherwise(F.col("anchor"))
     items = items.join(as_lookup(large_clans), "clan", "left").withColumn("anchor", own_blocks)
-    blocks = as_lookup(cut_blocks(items, block_size).select("item", "block", "clan"))
+    in_block = F.count("*").over(Window.partitionBy("block")).alias("in_block")
+    blocks = as_lookup(cut_blocks(items, block_size).select("item", "block", "clan", in_block))
     placed = members.select("bucket", "item").join(blocks, "item")
 
     mixed_buckets = (
@@ -116,17 +117,38 @@ def covering_tiles(members: DataFrame, items: DataFrame, block_size: int) -> Dat
     mixed = placed.join(as_lookup(mixed_buckets), "bucket").withColumn(
         "outsider", F.col("clan") != F.col("largest")
     )
+    visits = as_lookup(_visits(mixed))
+    low, high = F.least("block", "host").alias(TILE[0]), F.greatest("block", "host").alias(TILE[1])
+    together = blocks.join(visits.where("whole_block"), "block")
+    singly = mixed.join(visits.where(~F.col("whole_block")), ["bucket", "block", "outsider"])
+    columns = "item", "clan", "block", low, high
+    return together.select(*columns).union(singly.select(*columns).distinct())
+
+
+def _visits(mixed: DataFrame) -> DataFrame:
+    """Which members of each ``block``, by ``bucket`` and ``outsider``, must meet each ``host``.
+
+    Similar items share most of their buckets, and each of those would call for them again. Where
+    the calls outnumber a block's items, a single row sends the ``whole_block`` instead.
+    """
+    cells = as_lookup(
+        mixed.groupBy("bucket", "block", "in_block").agg(
+            F.count("*").alias("present"), F.count_if("outsider").alias("outsiders")
+        )
+    ).withColumn("outsider", F.explode(F.lit([True, False])))
+    outsider, outsiders = F.col("outsider"), F.col("outsiders")
+    called = F.when(outsider, outsiders).otherwise(F.col("present") - outsiders).alias("called")
+    guests = cells.select("bucket", "outsider", "block", "in_block", called).where("called > 0")
     # Outsiders meet every block of their bucket; the largest clan meets only blocks with outsiders.
-    welcomes = F.array_distinct(F.array(F.lit(True), ~F.bool_or("outsider")))
-    hosts = (
-        mixed.groupBy("bucket", F.col("block").alias("host"))
-        .agg(welcomes.alias("welcomes"), F.count("*").alias("present"))
-        .select("bucket", "host", "present", F.explode("welcomes").alias("outsider"))
-    )
-    low, high = F.least("block", "host"), F.greatest("block", "host")
+    hosts = cells.where(outsider | (outsiders > 0))
+    hosts = hosts.select("bucket", "outsider", F.col("block").alias("host"), "present")
+
+    tile_side = Window.partitionBy("block", "host")
     return (
-        mixed.join(as_lookup(hosts), ["bucket", "outsider"])
+        guests.join(hosts, ["bucket", "outsider"])
         .where((F.col("block") != F.col("host")) | (F.col("present") > 1))
-        .select("item", "clan", "block", low.alias(TILE[0]), high.alias(TILE[1]))
-        .distinct()
+        .withColumn("whole_block", F.sum("called").over(tile_side) >= F.col("in_block"))
+        .withColumn("call_no", F.row_number().over(tile_side.orderBy("bucket", "outsider")))
+        .where(~F.col("whole_block") | (F.col("call_no") == 1))
+        .select("bucket", "outsider", "block", "host", "whole_block")
     )
