@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.errors import SettingError
@@ -28,7 +28,6 @@ from shelfspark.llm.arrays import (
     text_chunks,
 )
 from shelfspark.llm.frames import uniform_draw, with_fields
-from shelfspark.operators.common.ranking import top_per_key
 
 UNDETERMINED = "und"
 
@@ -102,7 +101,7 @@ def fit_language_model(
     Document frequencies and rejection distances cover all such rows, repeats included.
 
     Args:
-        sample_per_language: how many texts of a language are clustered at most, picked by hash.
+        sample_per_language: how many distinct texts of a language are clustered at most.
     """
     has_letter = F.col("text").rlike(r"\p{L}")
     labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull() & has_letter)
@@ -167,12 +166,16 @@ def _sample(labelled: DataFrame, counts: dict[str, int], limit: int) -> DataFram
     shares = [(1.1 * limit + 100) / count for count in counts.values()]
     share_of = F.map_from_arrays(F.lit(list(counts)).cast("array<string>"), F.lit(shares))
     grams = map_texts(listed, "features array<int>, counts array<int>", F.col("text"))
-    thinned = (
+    # Thinning leaves little more than the limit, once the copies of a text count as one.
+    return (
         labelled.withColumn("draw", uniform_draw("text"))
         .where(F.col("draw") < share_of[F.col("lang")])
+        .dropDuplicates(["lang", "draw"])
         .select("lang", "draw", grams.alias("grams"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("place") <= limit)
+        .select("lang", "place", "grams.*")
     )
-    return top_per_key(thinned, ["lang"], ["draw"], limit).select("lang", "place", "grams.*")
 
 
 def _cluster(texts: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
