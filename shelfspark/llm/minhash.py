@@ -33,7 +33,14 @@ from shelfspark.llm.arrays import (
 from shelfspark.llm.frames import spare_name, with_facts
 from shelfspark.operators.common.components import component_roots
 from shelfspark.operators.common.ranking import first_per_key
-from shelfspark.scratch import as_lookup, materialize, materialize_as_table, materialize_measured
+from shelfspark.scratch import (
+    as_lookup,
+    broadcast_if_small,
+    materialize,
+    materialize_as_table,
+    materialize_measured,
+    total_bytes,
+)
 
 _HASHES = 256
 _BATCH = 32
@@ -74,14 +81,19 @@ def near_duplicates(
     texts = docs.select(F.col("doc_id").cast("long").alias("item"), "text")
     sketches = tiles.with_representative(_sketches(texts, hasher), "doc_id")
     members = tiles.shared_buckets(_band_buckets(sketches, hasher))
+    items = tiles.neighbourhoods(members)
+    items, measured = materialize_measured(items, size=total_bytes(items.select("item")))
+    # Only these texts are needed again, so the corpus is joined once and not once for each pass.
+    wanted = broadcast_if_small(items.select("item"), measured["size"])
+    candidates = materialize_as_table(texts.join(wanted, "item"))
 
     def components(tiled: DataFrame) -> DataFrame:
-        grouped = texts.join(as_lookup(tiled), "item").groupBy(*tiles.TILE)
+        grouped = candidates.join(tiled, "item").groupBy(*tiles.TILE)
         return component_roots(
             grouped.applyInArrow(lambda tile: hasher.link(tile), "high long, low long")
         )
 
-    blocks = tiles.cut_blocks(materialize(tiles.neighbourhoods(members)), block_size)
+    blocks = tiles.cut_blocks(items, block_size)
     roots = components(tiles.home_tiles(blocks))
     result = _follow(sketches, "item", roots, "component_id")
 
