@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.errors import SettingError
-from shelfspark.llm.arrays import code_points, map_characters, map_texts, mix, offsets_of
+from shelfspark.llm.arrays import (
+    code_points,
+    map_characters,
+    map_texts,
+    mix,
+    offsets_of,
+    run_starts,
+)
 from shelfspark.llm.frames import with_fields
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -31,6 +38,8 @@ _POSITION_MASK = (1 << _POSITION_BITS) - 1
 _NO_CANDIDATE = np.iinfo(np.int64).max
 # Segments up to this many characters are merged side by side. Longer ones get a heap each.
 _LOCKSTEP_CHARS = 48
+# One agenda takes the segments of about this many characters, however long the text is.
+_AGENDA_CHARS = 128 * 1024
 
 
 def encode(
@@ -154,7 +163,12 @@ class Vocabulary:
         symbols = map_characters(points, lambda c: self.characters.get(c, self.foreign), np.intp)
         symbols[bounds[1:] - 1] = self.nothing
         places = np.repeat(keys - bounds[:-1], lengths) + np.arange(len(points))
-        _Agenda(self, symbols, place_salts(places), dropout).work_off()
+        starts = self.segment_starts(symbols)
+        groups = np.split(starts, run_starts(starts // _AGENDA_CHARS)[1:])
+        for own, stop in zip(groups, [*(later[0] for later in groups[1:]), len(symbols)]):
+            part = slice(own[0], stop)
+            agenda = _Agenda(self, symbols[part], places[part], dropout)
+            symbols[part] = agenda.work_off(own - own[0])
 
         held = np.flatnonzero(symbols != self.nothing)
         foreign = np.flatnonzero(symbols == self.foreign)
@@ -188,24 +202,25 @@ class _Agenda:
     """The symbols of some texts as a linked list, and the candidate merge that starts at each."""
 
     def __init__(
-        self, vocabulary: Vocabulary, symbols: np.ndarray, salts: np.ndarray, dropout: float
+        self, vocabulary: Vocabulary, symbols: np.ndarray, places: np.ndarray, dropout: float
     ) -> None:
-        self._vocabulary, self._symbols, self._salts = vocabulary, symbols, salts
+        symbols = np.append(symbols, vocabulary.nothing)
+        self._vocabulary, self._symbols, self._salts = vocabulary, symbols, place_salts(places)
         self._skip_below = int(dropout * 2**32)
         positions = np.arange(len(symbols))
         self._before, self._after = positions - 1, np.roll(positions, -1)
         self._entries = np.full(len(symbols), _NO_CANDIDATE)
         self._pieces = np.empty_like(symbols)
 
-    def work_off(self) -> None:
-        """Merge in place until no candidate is left. Segments do not affect each other."""
-        starts = self._vocabulary.segment_starts(self._symbols)
+    def work_off(self, starts: np.ndarray) -> np.ndarray:
+        """The symbols once no candidate is left in any of the segments at ``starts``."""
         lengths = np.diff(starts, append=len(self._symbols))
         self._propose(np.delete(np.arange(len(self._symbols)), starts - 1))
         is_long = lengths > _LOCKSTEP_CHARS
         for start, length in zip(starts[is_long], lengths[is_long]):
             self._merge_by_heap(self._entries[start : start + length])
         self._merge_in_lockstep(starts[lengths > 1])
+        return self._symbols[:-1]
 
     def _propose(self, lefts: np.ndarray) -> None:
         vocabulary = self._vocabulary
