@@ -15,12 +15,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, so that any reliance on the session's zone moves dates and fails a test.
             "spark.sql.session.timeZone": "Pacific/Auckland",
-            # The suite runs thousands of small jobs, whose history would fill the default heap.
+            # The suite runs thousands of small jobs, whose history would fill the heap.
             "spark.sql.ui.retainedExecutions": "20",
             "spark.ui.retainedJobs": "20",
             "spark.ui.retainedStages": "20",
