@@ -6,7 +6,7 @@ by side. Comparing each text in full with its neighbour then marks off the group
 decides that two texts are equal.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,23 +56,22 @@ def exact_duplicates(
     crowded = keyed.groupBy(*_SORT_KEY).agg(lanes.alias("lanes")).where(F.col("lanes") > 1)
     crowded = as_lookup(crowded)
 
-    ordinary = keyed.join(crowded, list(_SORT_KEY), "left_anti").withColumn("lane", F.lit(0))
-    groups = _sorted_groups(ordinary, normalize, order("doc_id")).drop("opens_group")
+    ordinary = keyed.join(crowded, list(_SORT_KEY), "left_anti")
+    groups = _sorted_groups(ordinary, _SORT_KEY, normalize, order("doc_id")).drop("opens_group")
     if not crowded.isEmpty():
         lane = F.pmod(F.xxhash64("doc_id"), F.col("lanes"))
         in_lanes = keyed.join(crowded, list(_SORT_KEY)).withColumn("lane", lane)
-        partial = materialize(_sorted_groups(in_lanes, normalize, order("doc_id")))
-        groups = groups.unionByName(_merge_lanes(partial, pick))
+        partial = _sorted_groups(in_lanes, (*_SORT_KEY, "lane"), normalize, order("doc_id"))
+        groups = groups.unionByName(_merge_lanes(materialize(partial), pick))
 
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return groups.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "content")
 
 
 def _sorted_groups(
-    rows: DataFrame, normalize: Callable[[Column], Column], preference: Column
+    rows: DataFrame, key: Sequence[str], normalize: Callable[[Column], Column], preference: Column
 ) -> DataFrame:
     """Sort by content, and give each row the first id and the size of its run of equal texts."""
-    key = [*_SORT_KEY, "lane"]
     neighbours = Window.partitionBy(*key).orderBy("content", preference)
     so_far = neighbours.rowsBetween(Window.unboundedPreceding, 0)
     opener = F.last(F.when(F.col("opens_group"), F.struct("doc_id")), ignorenulls=True)

@@ -41,8 +41,10 @@ def test_case_can_be_made_to_matter(spark):
     assert [row["kept"] for row in records(found)] == [True, True]
 
 
-def test_the_query_equals_its_sql(spark, data_dir):
-    assert_equals_statement(queries.exact_dedup(spark, data_dir), data_dir, "exact_dedup")
+def test_the_query_equals_its_sql_and_shuffles_the_texts_once(spark, data_dir):
+    found = queries.exact_dedup(spark, data_dir)
+    assert physical_plan(found).count("- Exchange") == 1
+    assert_equals_statement(found, data_dir, "exact_dedup")
 
 
 def test_an_empty_table_stays_empty(spark):
