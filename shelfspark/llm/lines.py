@@ -7,17 +7,19 @@ run of its own. Whenever a level fills up, its runs are compacted into one run o
 """
 
 import functools
+import uuid
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.errors import SettingError
 from shelfspark.llm.frames import WHITE_SPACE, ascii_lower, text_or_empty, with_facts
-from shelfspark.scratch import as_lookup, materialize_as_table, materialize_measured
+from shelfspark.scratch import as_lookup, materialize_as_table, materialize_measured, shared_folder
 
 # Two halves of a 128-bit hash, which is long enough for trillions of lines.
 _HASH = ["hash_high", "hash_low"]
+_RUN_SCHEMA = "hash_high long, hash_low long, n_docs long, owner long"
 
 
 def drop_repeated_lines(
@@ -51,7 +53,11 @@ def drop_repeated_lines(
     for top in range(ids["largest"], ids["least"] - 1, -step):
         bottom = max(top - step + 1, ids["least"])
         index = index.add(lines.where(F.col("doc_id").between(bottom, top)))
+    return drop_indexed_lines(docs, lines, index)
 
+
+def drop_indexed_lines(docs: DataFrame, lines: DataFrame, index: "LineIndex") -> DataFrame:
+    """Like :func:`drop_repeated_lines`, given the ``lines`` of ``docs`` and an index with them."""
     dropped = (
         lines.join(as_lookup(index.shared_lines()), _HASH)
         .where(F.col("doc_id") != F.col("owner"))
@@ -81,16 +87,25 @@ class Run:
     """Stored rows of a line's hash, ``n_docs`` and ``owner``, and their level of compaction."""
 
     level: int
+    name: str
     rows: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, level: int, name: str) -> "Run":
+        return cls(level, name, spark.read.schema(_RUN_SCHEMA).parquet(f"{folder}/{name}"))
+
 
 @dataclass(frozen=True)
 class LineIndex:
-    """The runs so far, oldest first. Adding a batch gives a new index and leaves this one valid."""
+    """The runs so far, oldest first. Adding a batch gives a new index and leaves this one valid.
+
+    Runs are written to ``folder``, or without one to the application's shared folder.
+    """
 
     min_docs: int
     fanout: int = 2
     runs: tuple[Run, ...] = ()
+    folder: str | None = None
 
     def __post_init__(self) -> None:
         if self.min_docs < 2 or self.fanout < 2:
@@ -103,14 +118,14 @@ class LineIndex:
         be shared then never gets a new owner, and is never written again.
         """
         news = lines.groupBy(*_HASH).agg(
-            F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("owner")
+            F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").cast("long").alias("owner")
         )
         if self.runs:
             known = _union(self.runs).where(F.col("n_docs") >= self.min_docs).alias("known")
             tells_nothing = [F.col(f"new.{half}") == F.col(f"known.{half}") for half in _HASH]
             tells_nothing.append(F.col("new.owner") <= F.col("known.owner"))
             news = news.alias("new").join(known.hint("merge"), tells_nothing, "left_anti")
-        return replace(self, runs=self._compacted((*self.runs, _store(0, news))))
+        return replace(self, runs=self._compacted((*self.runs, self._store(0, news))))
 
     def shared_lines(self) -> DataFrame:
         """The hash and ``owner`` of each line that enough documents hold, after a batch or more."""
@@ -123,11 +138,13 @@ class LineIndex:
         while sum(run.level == level for run in runs) + (level > 0) >= self.fanout:
             level += 1
         full = tuple(run for run in runs if run.level < level)
-        return (*runs[: -len(full)], _store(level, _merge(full))) if full else runs
-
+        return (*runs[: -len(full)], self._store(level, _merge(full))) if full else runs
 
-def _store(level: int, rows: DataFrame) -> Run:
-    return Run(level, materialize_as_table(rows.sortWithinPartitions(*_HASH)))
+    def _store(self, level: int, rows: DataFrame) -> Run:
+        spark, name = rows.sparkSession, f"run-{uuid.uuid4().hex}"
+        folder = self.folder or shared_folder(spark)
+        rows.sortWithinPartitions(*_HASH).write.parquet(f"{folder}/{name}")
+        return Run.read(spark, folder, level, name)
 
 
 def _union(runs: tuple[Run, ...]) -> DataFrame:

@@ -6,8 +6,11 @@ from collections import defaultdict
 
 import pytest
 
+from shelfspark.errors import SettingError
 from shelfspark.llm import queries
+from shelfspark.llm.line_batches import drop_lines_of_batch
 from shelfspark.llm.lines import LineIndex, drop_repeated_lines, hash_lines
+from shelfspark.sources.folders import Folder
 from tests.comparing import assert_same_records, records
 from tests.llm.corpora import assert_equals_statement, documents, physical_plan, words
 
@@ -63,6 +66,43 @@ def test_runs_are_levelled_and_take_only_what_is_new(spark):
     assert [each.shared_lines().first().owner for each in (index, later)] == [51, 60]
 
 
+def cleaned_batch(spark, folder, name, rows):
+    found = drop_lines_of_batch(documents(spark, rows), str(folder), name, fanout=2)
+    return records(found.select("doc_id", "text", "n_lines", "n_dropped", "key"))
+
+
+def test_a_stored_index_judges_each_batch_by_all_batches_so_far(spark, tmp_path):
+    arrivals = {
+        "march": [(5, f"{SHARED}\nown"), (6, None), (None, SHARED)],
+        "april": [(9, SHARED), (9, SHARED), (7, "")],
+        "no-crawl": [],
+        "june": [(1, f"own\n{SHARED.upper()}"), (2, "own")],
+    }
+    so_far = []
+    for name, rows in arrivals.items():
+        expected = list(brute_force(so_far + rows))[len(so_far) :]
+        assert_same_records(cleaned_batch(spark, tmp_path, name, rows), expected)
+        so_far += rows
+    assert [row["n_dropped"] for row in expected] == [1, 0]
+
+    rerun = cleaned_batch(spark, tmp_path, "march", arrivals["march"])
+    assert_same_records(rerun, list(brute_force(arrivals["march"])))
+    with pytest.raises(SettingError, match="was built with"):
+        drop_lines_of_batch(documents(spark, []), str(tmp_path), "july", min_docs=2)
+
+
+def test_a_batch_that_stops_or_is_repeated_counts_once(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    rows = [(1, SHARED), (2, SHARED)]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "move_to", stop)
+        cleaned_batch(spark, tmp_path, "first", rows)
+    for _ in range(2):
+        assert_same_records(cleaned_batch(spark, tmp_path, "first", rows), list(brute_force(rows)))
+
+
 def test_the_query_equals_its_sql(spark, data_dir):
     assert_equals_statement(queries.line_dedup(spark, data_dir), data_dir, "line_dedup")
 
