@@ -41,13 +41,16 @@ _SEED_WORDS = 7
 # A batch of documents sends at most this many entries under one key; see _spread_crowded_keys.
 _ENTRIES_PER_KEY = 2
 
+_BLOCK = ["source_id", "block_no"]
 _ENTRY_FIELDS = ("key", "content", "doc_id", "start", "windows")
 _ENTRY = ", ".join(f"{field} long" for field in _ENTRY_FIELDS)
 _SPANS = "array<struct<start: long, length: long, source_id: long, source_start: long>>"
 _PARSE = f"text string, n_words long, n_removed long, spans {_SPANS}"
 
 
-def remove_repeated_passages(docs: DataFrame, *, window_words: int = 50) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, *, window_words: int = 50, lane_docs: int = 1024
+) -> DataFrame:
     """Cut repeated passages out of each ``text``; add ``n_words``, ``n_removed`` and ``spans``.
 
     A word goes if it lies in ``window_words`` consecutive words that also start earlier: in a
@@ -58,19 +61,18 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 50) -> Data
 
     A null or empty text has no words and stays as it is. A row without an id loses nothing and is
     nobody's source. Among rows that share an id, only the position tells what is earlier.
+
+    Args:
+        lane_docs: a reference block is handed out in lanes of about this many documents, so that
+            no one task copies a passage for all who share it. The result does not depend on it.
     """
-    if window_words < 1:
-        raise SettingError("a window must hold at least one word")
+    if window_words < 1 or lane_docs < 1:
+        raise SettingError("a window must hold at least one word, and a lane one document")
     named = docs.where(F.col("doc_id").isNotNull())
     texts = named.select("doc_id", "text")
 
     wanted = _blocks_of(_earlier_occurrences(texts, window_words))
-    blocks = _cut_blocks(texts, wanted, window_words)
-    dictionaries = (
-        wanted.join(blocks, ["source_id", "block_no"])
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("source_id", "block_no", "words")).alias("blocks"))
-    )
+    dictionaries = _dictionaries(texts, wanted, window_words, lane_docs)
 
     def parsed(fact: Column) -> Column:
         kernel = functools.partial(_parse_texts, width=window_words)
@@ -130,26 +132,45 @@ def _blocks_of(occurrences: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _cut_blocks(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The ``words`` of every wanted block, once however many documents want it."""
+def _dictionaries(texts: DataFrame, wanted: DataFrame, width: int, lane_docs: int) -> DataFrame:
+    """Each ``doc_id`` with the ``blocks`` that it wants.
+
+    The join is salted by hand. Its input is narrow and only its output is large, so adaptive
+    execution would not take a popular block for a hot key.
+    """
+    demand = wanted.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / lane_docs).alias("lanes"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    own_lane = F.pmod(F.xxhash64("doc_id"), F.coalesce("lanes", F.lit(1))).alias("lane")
+    blocks = _cut_blocks(texts, demand, width).select(*_BLOCK, "words", every_lane)
+    return (
+        wanted.join(demand.where(F.col("lanes") > 1), _BLOCK, "left")
+        .select("doc_id", *_BLOCK, own_lane)
+        .join(blocks, [*_BLOCK, "lane"])
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct(*_BLOCK, "words")).alias("blocks"))
+    )
+
+
+def _cut_blocks(texts: DataFrame, demand: DataFrame, width: int) -> DataFrame:
+    """The ``words`` of every block in demand, once, with its number of ``lanes``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"source_id": pa.int64(), "block_no": pa.int64(), "words": pa.binary()})
+        schema = pa.schema({**dict.fromkeys([*_BLOCK, "lanes"], pa.int64()), "words": pa.binary()})
         for batch in batches:
             for chunk, sources in text_chunks(batch):
                 blocks = []
                 for row, source in zip(chunk.drop_columns("text").to_pylist(), sources):
                     words = source.split()
-                    for block_no in row["block_nos"]:
-                        start = block_no * _BLOCK_WINDOWS
+                    for request in row["requests"]:
+                        start = request["block_no"] * _BLOCK_WINDOWS
                         block = b" ".join(words[start : start + _BLOCK_WINDOWS + width - 1])
-                        blocks.append(dict(zip(schema.names, (row["doc_id"], block_no, block))))
+                        blocks.append({**request, "source_id": row["doc_id"], "words": block})
                 yield pa.RecordBatch.from_pylist(blocks, schema)
 
-    requests = wanted.groupBy(F.col("source_id").alias("doc_id")).agg(
-        F.collect_set("block_no").alias("block_nos")
+    requests = demand.groupBy(F.col("source_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("block_no", "lanes")).alias("requests")
     )
-    schema = "source_id long, block_no long, words binary"
+    schema = "source_id long, block_no long, lanes long, words binary"
     return texts.join(requests, "doc_id").mapInArrow(cut, schema)
 
 

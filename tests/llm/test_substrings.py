@@ -9,7 +9,15 @@ import pytest
 from shelfspark.llm import queries, substrings
 from shelfspark.llm.substrings import remove_repeated_passages
 from tests.comparing import records
-from tests.llm.corpora import CLASHING, assert_equals_statement, by_id, documents, edited, words
+from tests.llm.corpora import (
+    CLASHING,
+    assert_equals_statement,
+    by_id,
+    documents,
+    edited,
+    table,
+    words,
+)
 
 
 def split(text):
@@ -74,6 +82,15 @@ def test_batches_share_few_entries_of_a_passage_that_all_documents_hold():
     assert np.unique(entries["key"], return_counts=True)[1].max() <= 100
 
 
+def test_every_lane_gets_a_popular_block_exactly_once(spark, as_if_large):
+    texts = documents(spark, [(0, "a b c"), (1, "d e f")]).select("doc_id", "text")
+    wants = [*((doc_id, 0, 0) for doc_id in range(2, 60)), (2, 1, 0)]
+    wanted = table(spark, "doc_id long, source_id long, block_no long", wants)
+    found = by_id(substrings._dictionaries(texts, wanted, width=3, lane_docs=4))
+    blocks = {at: sorted(block["words"] for block in row["blocks"]) for at, row in found.items()}
+    assert blocks == {2: [b"a b c", b"d e f"], **dict.fromkeys(range(3, 60), [b"a b c"])}
+
+
 def test_the_query_equals_its_sql(spark, data_dir):
     assert_equals_statement(queries.substring_dedup(spark, data_dir), data_dir, "substring_dedup")
 
