@@ -5,14 +5,16 @@ Substituting that leaves a sparse, symmetric system in the unit effects alone. I
 conjugate gradients with a diagonal preconditioner, arranged to need one reduction per iteration
 (Chronopoulos and Gear, 1989). The matrix is never formed, as it would take all pairs of units
 that share a control, and the vectors are columns of a DataFrame. Controls with the same units count
-alike in the matrix, so an iteration reads the cells of just one of them, once.
+alike in the matrix, so they are merged into one *pattern*, whose cells an iteration reads once.
+
+An iteration carries news from each unit to those that share a control with it. The least unit heard
+of travels along, which finds the groups of connected units without any further pass.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.errors import ShelfsparkError
-from shelfspark.operators.common.alike import merge_alike
 from shelfspark.scratch import (
     as_lookup,
     broadcast_if_small,
@@ -22,13 +24,17 @@ from shelfspark.scratch import (
     total_bytes,
 )
 
+# Two halves of a 128-bit hash of a control's set of units.
+_PATTERN = ("pattern_high", "pattern_low")
+
 
 def fit_effects(
     cells: DataFrame, unit: str, control: str, value: str, tolerance: float = 1e-10
 ) -> DataFrame:
-    """The ``effect`` of each unit that shares a control with another.
+    """Each unit with its ``group_id``, its number of ``cells`` and its ``effect``.
 
-    Effects are determined only up to a constant within each set of connected units.
+    A group holds the units that shared controls connect, and is named by the least of them. Effects
+    can only be compared within a group, where they average 0.
 
     Args:
         cells: stored or materialized rows, at most one per unit and control.
@@ -39,14 +45,19 @@ def fit_effects(
     """
     system = _System(cells.select(unit, control, value).toDF("unit", "control", "value"))
     try:
-        return _solve(system, tolerance).select(F.col("unit").alias(unit), "effect")
+        solved = _solve(system, tolerance)
     finally:
         system.release()
+    centres = as_lookup(solved.groupBy("group_id").agg(F.avg("effect").alias("centre")))
+    effect = (F.col("effect") - F.col("centre")).alias("effect")
+    centred = solved.join(centres, "group_id")
+    return centred.select(F.col("unit").alias(unit), "group_id", "cells", effect)
 
 
 def _solve(system: "_System", tolerance: float) -> DataFrame:
     state = system.start
-    correction = F.col("residual") / F.col("diagonal")
+    # A unit that shares no control has no equation, and its diagonal is 0.
+    correction = F.coalesce(F.try_divide("residual", "diagonal"), F.lit(0.0))
     step = previous_error = None
     # In exact arithmetic it takes at most one iteration per unit, and typically about ten.
     for _ in range(2 * system.unit_count + 50):
@@ -56,8 +67,11 @@ def _solve(system: "_System", tolerance: float) -> DataFrame:
             error=F.sum(F.col("correction") * F.col("residual")),
             curvature=F.sum(F.col("correction") * F.col("image")),
             largest=F.max(F.abs("correction")),
+            regrouped=F.count_if("regrouped"),
         )
         if (measured["largest"] or 0) <= tolerance:
+            if measured["regrouped"]:
+                continue
             return state
 
         error = measured["error"]
@@ -73,30 +87,24 @@ def _solve(system: "_System", tolerance: float) -> DataFrame:
                 "effect": F.col("effect") + step * direction,
                 "residual": F.col("residual") - step * response,
             }
-        ).drop("image")
+        )
     raise ShelfsparkError(f"the effects did not converge to within {tolerance}")
 
 
 class _System:
-    """The equations for the unit effects, held as the cells of shared controls.
+    """The equations for the unit effects, held as the weighted cells of patterns.
 
     ``start`` has a row per unit, with the solver's vectors as they are when all effects are 0.
     """
 
     def __init__(self, cells: DataFrame) -> None:
-        controls = (
-            cells.groupBy("control")
-            .agg(F.avg("value").alias("mean"), F.count("*").alias("units"))
-            .where(F.col("units") > 1)
-        )
-        shared = cells.join(as_lookup(controls), "control")
-        distinct = materialize(merge_alike(shared.select("unit", "control"), "unit", "control", []))
-        # Kept partitioned by control, so that no iteration has to shuffle them.
-        self._cells = distinct.repartition("control").persist()
-        units = shared.groupBy("unit").agg(
-            F.count("*").alias("cells"),
-            F.sum(1 - 1 / F.col("units")).alias("diagonal"),
-            F.sum(F.col("value") - F.col("mean")).alias("residual"),
+        merged = materialize(_pattern_cells(cells))
+        # Kept partitioned by pattern, so that no iteration has to shuffle them.
+        self._cells = merged.select(*_PATTERN, "unit", "weight").repartition(*_PATTERN).persist()
+        units = merged.groupBy("unit").agg(
+            F.col("unit").alias("group_id"),
+            F.sum("weight").alias("cells"),
+            *(F.sum(name).alias(name) for name in ("diagonal", "residual")),
             *(F.lit(0.0).alias(name) for name in ("effect", "correction", "direction", "response")),
         )
         self.start, measured = materialize_measured(
@@ -105,18 +113,50 @@ class _System:
         self.unit_count, self._unit_bytes = measured["count"], measured["size"]
 
     def with_image(self, state: DataFrame) -> DataFrame:
-        """Add ``image``, the product of the system's matrix with the ``correction`` column."""
-        # A control has one cell per unit at most, so no window is larger than the state.
-        mean = F.avg("correction").over(Window.partitionBy("control"))
-        vectors = [name for name in state.columns if name != "unit"]
+        """Set ``image``, the product of the system's matrix with the ``correction`` column.
+
+        A unit is ``regrouped`` if a neighbour has a lesser ``group_id``, which it then takes.
+        """
+        # A pattern has one cell per unit at most, so no window is larger than the state.
+        pattern = Window.partitionBy(*_PATTERN)
+        deviation = F.col("correction") - F.avg("correction").over(pattern)
+        carried = [name for name in self.start.columns if name not in ("unit", "group_id")]
         return (
             self._cells.join(broadcast_if_small(state, self._unit_bytes), "unit")
-            .withColumn("explained", F.col("weight") * mean)
+            .withColumns({"deviation": deviation, "least": F.min("group_id").over(pattern)})
             .groupBy("unit")
-            .agg(F.sum("explained").alias("explained"), *(F.max(v).alias(v) for v in vectors))
-            .withColumn("image", F.col("cells") * F.col("correction") - F.col("explained"))
-            .drop("explained")
+            .agg(
+                F.sum(F.col("weight") * F.col("deviation")).alias("image"),
+                F.min("least").alias("group_id"),
+                F.bool_or(F.col("least") != F.col("group_id")).alias("regrouped"),
+                *(F.max(name).alias(name) for name in carried),
+            )
         )
 
     def release(self) -> None:
         self._cells.unpersist()
+
+
+def _pattern_cells(cells: DataFrame) -> DataFrame:
+    """A row per pattern and unit: its ``weight`` in cells, and its part of the unit's equation."""
+    hashes = {half: F.xxhash64(F.lit(half), "unit") for half in _PATTERN}
+    shared = (
+        cells.groupBy("control")
+        .agg(
+            F.avg("value").alias("mean"),
+            F.count("*").alias("units"),
+            *(F.bit_xor(own).alias(half) for half, own in hashes.items()),
+        )
+        .where(F.col("units") > 1)
+    )
+    if_alone = {"mean": F.col("value"), "units": F.lit(1), **hashes}
+    return (
+        cells.join(as_lookup(shared), "control", "left")
+        .withColumns({name: F.coalesce(name, own) for name, own in if_alone.items()})
+        .groupBy(*_PATTERN, "unit")
+        .agg(
+            F.count("*").alias("weight"),
+            F.sum(1 - 1 / F.col("units")).alias("diagonal"),
+            F.sum(F.col("value") - F.col("mean")).alias("residual"),
+        )
+    )

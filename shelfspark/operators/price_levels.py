@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.operators.common.components import linked_groups
 from shelfspark.operators.common.effects import fit_effects
 from shelfspark.operators.common.ranking import first_per_key
 from shelfspark.operators.price_series import (
@@ -13,7 +12,7 @@ from shelfspark.operators.price_series import (
     freshest_price_first,
     priced,
 )
-from shelfspark.scratch import as_lookup, materialize
+from shelfspark.scratch import materialize
 
 
 def chained_price_index(curated: DataFrame) -> DataFrame:
@@ -55,14 +54,5 @@ def store_price_levels(hits: DataFrame) -> DataFrame:
     typical = F.ln(F.median("price")).alias("log_price")
     cells = materialize(daily_prices(hits).groupBy(*SERIES).agg(typical))
     effects = fit_effects(cells, unit="location_id", control="product_id", value="log_price")
-    stores = (
-        cells.groupBy("location_id")
-        .agg(F.count("*").alias("products"))
-        .join(linked_groups(cells, member="location_id", link="product_id"), "location_id")
-        .join(effects, "location_id", "left")
-        .fillna(0, ["effect"])
-    )
-    stores = materialize(stores)
-    centres = as_lookup(stores.groupBy("group_id").agg(F.avg("effect").alias("centre")))
-    level = F.exp(F.col("effect") - F.col("centre")).alias("price_level")
-    return stores.join(centres, "group_id").select("location_id", "group_id", "products", level)
+    products, level = F.col("cells").alias("products"), F.exp("effect").alias("price_level")
+    return effects.select("location_id", "group_id", products, level)

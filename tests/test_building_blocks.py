@@ -100,6 +100,17 @@ def test_planted_effects_are_recovered_along_a_chain(spark):
     assert [fitted[n] - fitted[0] for n in range(30)] == pytest.approx([n**0.5 for n in range(30)])
 
 
+def test_groups_are_completed_even_if_the_effects_need_no_iteration(spark):
+    cells = chain(spark, 8).where("id != 6").withColumn("value", F.lit(1.0))
+    fitted = values(fit_effects(cells, "id", "link", "value"), "id", "group_id", "cells", "effect")
+    assert fitted == [*((n, 0, 2, 0.0) for n in range(6)), (7, 7, 2, 0.0)]
+
+
+def test_no_cells_give_no_effects(spark):
+    cells = chain(spark, 0).withColumn("value", F.lit(1.0))
+    assert fit_effects(cells, "id", "link", "value").isEmpty()
+
+
 def test_the_closest_spelling_equals_a_comparison_of_all_pairs(spark):
     chance = random.Random(3)
     terms, known = (
