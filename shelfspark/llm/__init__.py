@@ -6,7 +6,7 @@
 ``exact``       equal documents
 ``minhash``     nearly equal documents
 ``lattice``     nearly equal embeddings
-``lines``       lines that many documents share
+``lines``       lines that many documents share; ``line_batches`` keeps their index between jobs
 ``substrings``  passages that occurred before
 ``mixing``      sources interleaved to target weights
 ``pieces``      SentencePiece ids with merge dropout
