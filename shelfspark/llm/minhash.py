@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from shelfspark.errors import SettingError
 from shelfspark.llm import tiles
 from shelfspark.llm.arrays import (
-    as_bytes,
     gram_hashes,
     map_texts,
     mix,
     offsets_of,
     run_starts,
     split_words,
+    text_chunks,
 )
 from shelfspark.llm.frames import spare_name, with_facts
 from shelfspark.operators.common.components import component_roots
@@ -46,8 +46,8 @@ _HASHES = 256
 _BATCH = 32
 # A signature keeps one byte of each minimum, so different minima agree this often.
 _CHANCE_AGREEMENT = 1 / 256
-# A document weighs one more in its block for every so many shingles.
-_SHINGLES_PER_WEIGHT = 1024
+# A document weighs one more in its block for every so many bytes of text.
+_BYTES_PER_WEIGHT = 6 * 1024
 
 
 def near_duplicates(
@@ -87,14 +87,12 @@ def near_duplicates(
     wanted = broadcast_if_small(items.select("item"), measured["size"])
     candidates = materialize_as_table(texts.join(wanted, "item"))
 
-    def components(tiled: DataFrame) -> DataFrame:
+    def edges(tiled: DataFrame) -> DataFrame:
         grouped = candidates.join(tiled, "item").groupBy(*tiles.TILE)
-        return component_roots(
-            grouped.applyInArrow(lambda tile: hasher.link(tile), "high long, low long")
-        )
+        return grouped.applyInArrow(lambda tile: hasher.link(tile), "high long, low long")
 
     blocks = tiles.cut_blocks(items, block_size)
-    roots = components(tiles.home_tiles(blocks))
+    roots = component_roots(edges(tiles.home_tiles(blocks)).union(_edges_within_ids(sketches)))
     result = _follow(sketches, "item", roots, "component_id")
 
     clans = _follow(blocks, "item", roots, "clan")
@@ -102,7 +100,7 @@ def near_duplicates(
     if measured["rows"]:
         items = clans.select("item", "anchor", "weight", "clan")
         items = materialize(items.join(unsettled, "item", "left_semi"))
-        roots = components(tiles.covering_tiles(unsettled, items, block_size))
+        roots = component_roots(edges(tiles.covering_tiles(unsettled, items, block_size)))
         result = _follow(result, "component_id", roots, "component_id")
 
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -139,12 +137,23 @@ def drop_near_duplicates(docs: DataFrame, **settings: Any) -> DataFrame:
 def _sketches(texts: DataFrame, hasher: "MinHasher") -> DataFrame:
     schema = "n_shingles long, fingerprint binary, signature binary"
     sketch = map_texts(hasher.sketch, schema, F.col("text"))
-    rows = texts.select(F.col("item").alias("doc_id"), sketch.alias("sketch"))
+    weight = (1 + F.floor(F.octet_length("text") / _BYTES_PER_WEIGHT)).alias("weight")
+    rows = texts.select(F.col("item").alias("doc_id"), weight, sketch.alias("sketch"))
     linkable = F.when(F.col("doc_id").isNotNull(), F.col("fingerprint"))
-    sketches = rows.select("doc_id", "sketch.*").withColumn("fingerprint", linkable)
+    sketches = rows.select("doc_id", "weight", "sketch.*").withColumn("fingerprint", linkable)
     return materialize_as_table(sketches)
 
 
+def _edges_within_ids(sketches: DataFrame) -> DataFrame:
+    """Edges between the items that stand for the different texts of one id."""
+    split = (
+        sketches.groupBy("doc_id")
+        .agg(F.min("item").alias("low"), F.max("item").alias("last"))
+        .where(F.col("low") != F.col("last"))
+    )
+    return sketches.join(as_lookup(split), "doc_id").select(F.col("item").alias("high"), "low")
+
+
 def _band_buckets(sketches: DataFrame, hasher: "MinHasher") -> DataFrame:
     """The bucket of every band, for one document of each distinct set."""
     distinct = F.col("fingerprint").isNotNull() & (F.col("doc_id") == F.col("item"))
@@ -152,11 +161,7 @@ def _band_buckets(sketches: DataFrame, hasher: "MinHasher") -> DataFrame:
     return (
         sketches.where(distinct)
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(hasher.bands - 1))))
-        .select(
-            F.xxhash64("band", band).alias("bucket"),
-            "item",
-            (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)).alias("weight"),
-        )
+        .select(F.xxhash64("band", band).alias("bucket"), "item", "weight")
     )
 
 
@@ -227,7 +232,8 @@ class MinHasher:
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Edges that join the clans of a tile just as all its links would."""
-        sets = self.shingle_sets(as_bytes(tile["text"]))
+        chunks = (texts for batch in tile.to_batches() for _, texts in text_chunks(batch))
+        sets = [members for texts in chunks for members in self.shingle_sets(texts)]
         tile = tile.filter([len(members) > 0 for members in sets])
         sets = [members for members in sets if len(members)]
         signatures = self.signatures(sets)

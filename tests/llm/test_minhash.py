@@ -54,6 +54,26 @@ def test_groups_chains_and_odd_rows_equal_brute_force(spark, as_if_large):
     assert_same_records(records(found), brute_force(rows, 2))
 
 
+def test_an_id_with_several_texts_joins_the_groups_of_them_all(spark):
+    rows = [(1, "a b c"), (2, "d e f"), (3, "g h i"), (8, "x y z"), (9, "j k l")]
+    rows += [(7, text) for text in ("a b c", "d e f", "g h i", "x y z", None)]
+    found = near_duplicates(documents(spark, rows), shingle_words=2)
+    assert_same_records(records(found), brute_force(rows, 2))
+
+
+def test_long_texts_with_few_shingles_do_not_crowd_one_task(spark, monkeypatch):
+    class ShortOfMemory(MinHasher):
+        def link(self, tile):
+            if len(tile) > 50:
+                raise MemoryError(f"a task got {len(tile)} long texts")
+            return super().link(tile)
+
+    monkeypatch.setattr("shelfspark.llm.minhash.MinHasher", ShortOfMemory)
+    refrain = " ".join(words(random.Random(5), 40) * 250)
+    docs = documents(spark, [(at, f"{refrain} end{at}") for at in range(120)])
+    assert {row["component_id"] for row in records(near_duplicates(docs, block_size=128))} == {0}
+
+
 def test_the_query_equals_its_sql(spark, data_dir):
     assert_equals_statement(queries.minhash_dedup(spark, data_dir), data_dir, "minhash_dedup")
 
