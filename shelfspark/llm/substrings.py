@@ -63,6 +63,7 @@ def remove_repeated_passages(
     nobody's source. Among rows that share an id, only the position tells what is earlier.
 
     Args:
+        docs: stored rows. They are read several times, and a retried task needs the same order.
         lane_docs: a reference block is handed out in lanes of about this many documents, so that
             no one task copies a passage for all who share it. The result does not depend on it.
     """
@@ -102,18 +103,24 @@ def _earlier_occurrences(texts: DataFrame, width: int) -> DataFrame:
         .select("doc_id", "start", "windows", "source")
     )
 
-    undecided = (
-        suspects.where(F.col("source").isNull())
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("start", "windows")).alias("stretches"))
-    )
-    windows = texts.join(undecided, "doc_id").mapInArrow(
-        functools.partial(_window_entries, width=width), _ENTRY
-    )
+    windows = _index_windows(texts, suspects.where(F.col("source").isNull()), width)
     found = suspects.unionByName(_with_source(windows).select(suspects.columns))
     return found.where(F.col("source").isNotNull())
 
 
+def _index_windows(texts: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
+    """The index entries of all windows in some ``stretches``.
+
+    Salts depend on which documents share a batch, and shuffled rows arrive in any order. Sorting
+    them makes a task that is run again, after a lost executor, send each entry where it went first.
+    """
+    listed = stretches.groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", "windows")).alias("stretches")
+    )
+    in_order = texts.join(listed, "doc_id").sortWithinPartitions("doc_id")
+    return in_order.mapInArrow(functools.partial(_window_entries, width=width), _ENTRY)
+
+
 def _with_source(entries: DataFrame) -> DataFrame:
     """Add the first place with the same key and content as ``source``, unless this is it."""
     place = F.struct("doc_id", "start")

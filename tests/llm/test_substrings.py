@@ -82,6 +82,19 @@ def test_batches_share_few_entries_of_a_passage_that_all_documents_hold():
     assert np.unique(entries["key"], return_counts=True)[1].max() <= 100
 
 
+def test_a_task_that_gets_its_rows_in_another_order_sends_the_same_entries(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    rows = [(doc_id, "a passage that all hold") for doc_id in range(20)]
+    listed = [(doc_id, 0, 3) for doc_id, _ in rows]
+    stretches = table(spark, "doc_id long, start long, windows long", listed).hint("broadcast")
+
+    def entries(arriving):
+        texts = table(spark, "doc_id long, text string", arriving).coalesce(1)
+        return sorted(substrings._index_windows(texts, stretches, width=3).collect())
+
+    assert entries(rows) == entries(random.Random(7).sample(rows, len(rows)))
+
+
 def test_every_lane_gets_a_popular_block_exactly_once(spark, as_if_large):
     texts = documents(spark, [(0, "a b c"), (1, "d e f")]).select("doc_id", "text")
     wants = [*((doc_id, 0, 0) for doc_id in range(2, 60)), (2, 1, 0)]
