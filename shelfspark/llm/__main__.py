@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.errors import ShelfsparkError
 from shelfspark.llm import pieces
-from shelfspark.llm.exact import exact_duplicates
+from shelfspark.llm.exact import drop_exact_duplicates, exact_duplicates
 from shelfspark.llm.extraction import extract_main_text, fit_token_weights
 from shelfspark.llm.language import fit_language_model, identify_language
 from shelfspark.llm.lattice import embedding_duplicates
@@ -40,7 +40,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("extract", _extract, sample_pages=int)
     add("language", _identify_language, "labelled", tolerance=float)
     add("quality", _score_quality, "labels", label=str, sample_rows=int)
-    add("exact", exact_duplicates, keep=str)
+    add("exact", drop_exact_duplicates, keep=str)
+    add("exact-groups", exact_duplicates, keep=str)
     add("lines", drop_repeated_lines, min_chars=int, min_docs=int)
     add("lines-of-batch", drop_lines_of_batch, "folder", "batch", min_chars=int, min_docs=int)
     add("passages", remove_repeated_passages, window_words=int)

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from shelfspark.errors import SettingError
 from shelfspark.llm.frames import ascii_lower, text_or_empty
+from shelfspark.operators.common.ranking import first_per_key
 from shelfspark.scratch import as_lookup, materialize
 
 # Splitters hold this many characters, so their sample stays small however long the texts are.
 _SPLITTER_CHARS = 32
 _SORT_KEY = ("opening", "length")
+_VERDICT = ("doc_id", "content", "keep_id", "group_size")
 # A text counts as one more row of its lane for every so many bytes.
 _BYTES_PER_ROW = 32 * 1024
 
@@ -41,43 +43,83 @@ def exact_duplicates(
         lane_rows: texts that open alike and are equally long are sorted in lanes of about this
             many, so that a text with very many copies does not end up in one task.
     """
-    if keep not in ("smallest", "largest") or lane_rows < 1:
-        raise SettingError("keep must be 'smallest' or 'largest', and lane_rows positive")
-    normalize = ascii_lower if ignore_case else lambda text: text
-    order, pick = (F.asc_nulls_last, F.min) if keep == "smallest" else (F.desc_nulls_last, F.max)
+    groups, in_lanes = _sort_by_content(docs, [_preference(keep)], ignore_case, lane_rows)
+    groups = groups.select(*_VERDICT)
+    if in_lanes is not None:
+        partial = materialize(in_lanes.select(*_VERDICT, "opens_group"))
+        groups = groups.unionByName(_merge_lanes(partial, F.min if keep == "smallest" else F.max))
+
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    return groups.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "content")
+
 
-    keyed = docs.select("doc_id", text_or_empty().alias("text")).withColumns(
-        {
-            "opening": normalize(F.substring("text", 1, _SPLITTER_CHARS)),
-            "length": F.octet_length("text"),
-        }
+def drop_exact_duplicates(
+    docs: DataFrame,
+    *,
+    keep: Literal["smallest", "largest"] = "smallest",
+    ignore_case: bool = True,
+    lane_rows: int = 512,
+) -> DataFrame:
+    """One row of ``docs`` for each group of :func:`exact_duplicates`, with all its columns.
+
+    The rows travel through the sort, so nothing is joined back. Of equal rows that share the kept
+    id, or have none, the one whose unchanged text sorts first stays.
+    """
+    order = [_preference(keep), F.col("text"), F.col("others").cast("string")]
+    groups, in_lanes = _sort_by_content(docs, order, ignore_case, lane_rows)
+    firsts = groups.where("opens_group")
+    if in_lanes is not None:
+        firsts = firsts.union(first_per_key(in_lanes.where("opens_group"), ["content"], order))
+    row = F.col("others").withField("text", F.col("text"))
+    return firsts.select(row.alias("row")).select("row.*")
+
+
+def _preference(keep: str) -> Column:
+    if keep not in ("smallest", "largest"):
+        raise SettingError("keep must be 'smallest' or 'largest'")
+    return F.asc_nulls_last("doc_id") if keep == "smallest" else F.desc_nulls_last("doc_id")
+
+
+def _sort_by_content(
+    docs: DataFrame, order: Sequence[Column], ignore_case: bool, lane_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The :func:`_sorted_groups` of ordinary texts, and those within lanes if any are crowded."""
+    if lane_rows < 1:
+        raise SettingError("a lane must hold at least one row")
+    normalize = ascii_lower if ignore_case else lambda text: text
+    keyed = docs.select(
+        "doc_id",
+        "text",
+        F.struct("*").withField("text", F.lit("")).alias("others"),
+        normalize(F.substring(text_or_empty(), 1, _SPLITTER_CHARS)).alias("opening"),
+        F.octet_length(text_or_empty()).alias("length"),
     )
     lanes = F.ceil(F.count("*") * (1 + F.floor(F.col("length") / _BYTES_PER_ROW)) / lane_rows)
     crowded = keyed.groupBy(*_SORT_KEY).agg(lanes.alias("lanes")).where(F.col("lanes") > 1)
     crowded = as_lookup(crowded)
 
     ordinary = keyed.join(crowded, list(_SORT_KEY), "left_anti")
-    groups = _sorted_groups(ordinary, _SORT_KEY, normalize, order("doc_id")).drop("opens_group")
-    if not crowded.isEmpty():
-        lane = F.pmod(F.xxhash64("doc_id"), F.col("lanes"))
-        in_lanes = keyed.join(crowded, list(_SORT_KEY)).withColumn("lane", lane)
-        partial = _sorted_groups(in_lanes, (*_SORT_KEY, "lane"), normalize, order("doc_id"))
-        groups = groups.unionByName(_merge_lanes(materialize(partial), pick))
-
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return groups.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "content")
+    groups = _sorted_groups(ordinary, _SORT_KEY, normalize, order)
+    if crowded.isEmpty():
+        return groups, None
+    lane = F.pmod(F.xxhash64("doc_id"), F.col("lanes"))
+    in_lanes = keyed.join(crowded, list(_SORT_KEY)).withColumn("lane", lane)
+    return groups, _sorted_groups(in_lanes, (*_SORT_KEY, "lane"), normalize, order)
 
 
 def _sorted_groups(
-    rows: DataFrame, key: Sequence[str], normalize: Callable[[Column], Column], preference: Column
+    rows: DataFrame,
+    key: Sequence[str],
+    normalize: Callable[[Column], Column],
+    order: Sequence[Column],
 ) -> DataFrame:
     """Sort by content, and give each row the first id and the size of its run of equal texts."""
-    neighbours = Window.partitionBy(*key).orderBy("content", preference)
+    neighbours = Window.partitionBy(*key).orderBy("content", *order)
     so_far = neighbours.rowsBetween(Window.unboundedPreceding, 0)
     opener = F.last(F.when(F.col("opens_group"), F.struct("doc_id")), ignorenulls=True)
     return (
         rows.repartitionByRange(*key)
-        .select(*key, "doc_id", normalize(F.col("text")).alias("content"))
+        .select(*key, "doc_id", "text", "others", normalize(text_or_empty()).alias("content"))
         .withColumn("opens_group", ~F.lag("content").over(neighbours).eqNullSafe(F.col("content")))
         .withColumn("keep_id", opener.over(so_far)["doc_id"])
         .withColumn("group_size", F.count("*").over(Window.partitionBy(*key, "content")))

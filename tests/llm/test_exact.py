@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from shelfspark.llm import queries
-from shelfspark.llm.exact import exact_duplicates
+from shelfspark.llm.exact import drop_exact_duplicates, exact_duplicates
 from tests.comparing import assert_same_records, records
 from tests.llm.corpora import assert_equals_statement, documents, physical_plan
 
@@ -36,6 +36,17 @@ def test_split_groups_and_odd_rows_equal_brute_force(spark, as_if_large, keep, p
     assert not re.search("Python|Arrow|Pandas", physical_plan(found))
 
 
+def test_one_unchanged_row_of_each_group_stays(spark):
+    staying = [(1, "COPY"), (50, None), (52, "Twice"), (None, "NO ID"), (53, "Long " * 60_000)]
+    going = [(at, "Copy") for at in range(1, 50)] + [(None, "copy"), (51, ""), (52, "Twice")]
+    going += [(None, "no id"), (54, "long " * 60_000)]
+    found = drop_exact_duplicates(documents(spark, going + staying), lane_rows=8)
+    expected = documents(spark, staying)
+    assert found.dtypes == expected.dtypes
+    assert_same_records(records(found), records(expected))
+    assert not re.search("Python|Arrow|Pandas", physical_plan(found))
+
+
 def test_case_can_be_made_to_matter(spark):
     found = exact_duplicates(documents(spark, [(1, "a"), (2, "A")]), ignore_case=False)
     assert [row["kept"] for row in records(found)] == [True, True]
@@ -49,3 +60,4 @@ def test_the_query_equals_its_sql_and_shuffles_the_texts_once(spark, data_dir):
 
 def test_an_empty_table_stays_empty(spark):
     assert not records(exact_duplicates(documents(spark, [])))
+    assert not records(drop_exact_duplicates(documents(spark, [])))
