@@ -39,6 +39,13 @@ def test_foreign_texts_are_rejected_and_odd_ones_are_defined(spark, docs):
     assert {(found[at]["lang_pred"], found[at]["score"]) for at in range(4, 8)} == {("und", 0)}
 
 
+def test_a_language_that_was_never_learned_is_rejected_though_its_script_is_known(docs):
+    model = fit_language_model(docs.where("lang != 'fr'"))
+    found = records(identify_language(docs, model).select("lang", "rejected"))
+    assert np.mean([row["rejected"] for row in found if row["lang"] == "fr"]) >= 0.95
+    assert np.mean([row["rejected"] for row in found if row["lang"] != "fr"]) <= 0.01
+
+
 def test_rows_without_a_label_or_a_letter_teach_nothing(spark):
     rows = [("aa", "la la"), ("aa", "la la"), ("bb", "zu"), (None, "zu"), ("cc", None), ("dd", "1")]
     model = fit_language_model(table(spark, "lang string, text string", rows))
