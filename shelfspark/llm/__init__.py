@@ -11,6 +11,8 @@
 ``mixing``      sources interleaved to target weights
 ``pieces``      SentencePiece ids with merge dropout
 
+``model_files`` stores what the first three have learned, for use on later corpora.
+
 A document has an integer ``doc_id`` and a ``text``. Its words are the stretches between ASCII
 white space. An operator that adds columns replaces input columns of the same names, and leaves all
 others alone. Nothing else in the library depends on this package.

@@ -5,16 +5,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.errors import ShelfsparkError
-from shelfspark.llm import pieces
+from shelfspark.errors import SettingError, ShelfsparkError
+from shelfspark.llm import model_files, pieces
+from shelfspark.llm.boosting import Forest
 from shelfspark.llm.exact import drop_exact_duplicates, exact_duplicates
-from shelfspark.llm.extraction import extract_main_text, fit_token_weights
-from shelfspark.llm.language import fit_language_model, identify_language
+from shelfspark.llm.extraction import TokenWeights, extract_main_text, fit_token_weights
+from shelfspark.llm.language import LanguageModel, fit_language_model, identify_language
 from shelfspark.llm.lattice import embedding_duplicates
 from shelfspark.llm.line_batches import drop_lines_of_batch
 from shelfspark.llm.lines import drop_repeated_lines
 from shelfspark.llm.minhash import drop_near_duplicates
 from shelfspark.llm.mixing import mix_sources
+from shelfspark.llm.model_files import Model
 from shelfspark.llm.quality import fit_quality_model, score_quality
 from shelfspark.llm.substrings import remove_repeated_passages
 from shelfspark.session import build_session
@@ -37,9 +39,10 @@ def build_parser() -> argparse.ArgumentParser:
             flag = f"--{setting.replace('_', '-')}"
             command.add_argument(flag, type=kind, required=setting not in optional)
 
-    add("extract", _extract, sample_pages=int)
-    add("language", _identify_language, "labelled", tolerance=float)
-    add("quality", _score_quality, "labels", label=str, sample_rows=int)
+    storable = {"model": str, "save_model": str}
+    add("extract", _extract, sample_pages=int, **storable)
+    add("language", _identify_language, labelled=str, tolerance=float, **storable)
+    add("quality", _score_quality, labels=str, label=str, sample_rows=int, **storable)
     add("exact", drop_exact_duplicates, keep=str)
     add("exact-groups", exact_duplicates, keep=str)
     add("lines", drop_repeated_lines, min_chars=int, min_docs=int)
@@ -64,21 +67,59 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         parser.error(str(error))
 
 
-def _extract(pages: DataFrame, **settings: int) -> DataFrame:
-    """Add the main text of each page, with weights from the pages that mark their article."""
-    return extract_main_text(pages, fit_token_weights(pages, **settings))
+def _extract(
+    pages: DataFrame, model: str | None = None, save_model: str | None = None, **settings: int
+) -> DataFrame:
+    """Add the main text of each page, by a stored model or the pages that mark their article."""
+    weights = _obtain(TokenWeights, model, save_model, lambda: fit_token_weights(pages, **settings))
+    return extract_main_text(pages, weights)
 
 
-def _identify_language(docs: DataFrame, labelled: str, **settings: float) -> DataFrame:
-    """Add each text's language, learned from a labelled table of lang and text."""
-    model = fit_language_model(docs.sparkSession.read.parquet(labelled))
-    return identify_language(docs, model, **settings)
+def _identify_language(
+    docs: DataFrame,
+    labelled: str | None = None,
+    model: str | None = None,
+    save_model: str | None = None,
+    **settings: float,
+) -> DataFrame:
+    """Add each text's language, by a stored model or a labelled table of lang and text."""
 
+    def fit() -> LanguageModel:
+        return fit_language_model(_examples(labelled))
 
-def _score_quality(docs: DataFrame, labels: str, **settings: str | int) -> DataFrame:
-    """Add each text's quality score, learned from a table of labels for some of the documents."""
-    forest = fit_quality_model(docs, docs.sparkSession.read.parquet(labels), **settings)
-    return score_quality(docs, forest)
+    return identify_language(docs, _obtain(LanguageModel, model, save_model, fit), **settings)
+
+
+def _score_quality(
+    docs: DataFrame,
+    labels: str | None = None,
+    model: str | None = None,
+    save_model: str | None = None,
+    **settings: str | int,
+) -> DataFrame:
+    """Add each text's quality score, by a stored model or labels for some of the documents."""
+
+    def fit() -> Forest:
+        return fit_quality_model(docs, _examples(labels), **settings)
+
+    return score_quality(docs, _obtain(Forest, model, save_model, fit))
+
+
+def _obtain(
+    kind: type[Model], stored: str | None, target: str | None, fit: Callable[[], Model]
+) -> Model:
+    """The ``stored`` model if one is named, or else a newly fitted one, saved to any ``target``."""
+    spark = SparkSession.active()
+    model = model_files.load_model(spark, kind, stored) if stored else fit()
+    if target:
+        model_files.save_model(spark, model, target)
+    return model
+
+
+def _examples(path: str | None) -> DataFrame:
+    if path is None:
+        raise SettingError("name a stored --model, or a table to learn from")
+    return SparkSession.active().read.parquet(path)
 
 
 def _mix(docs: DataFrame, weights: str, **settings: float) -> DataFrame:

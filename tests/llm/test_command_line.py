@@ -30,6 +30,32 @@ def test_pages_become_ids_that_decode_to_their_cleaned_text(run, tmp_path):
     assert [decoded[at]["text"] for at in range(2)] == ["Page 0", f"Page 1\n{FOOTER}"]
 
 
+def test_the_deduplicating_steps_hand_documents_on(spark, run, tmp_path):
+    story = " ".join(f"word{at}" for at in range(100))
+    texts = [f"{story}\n{FOOTER}", f"{story}\n{FOOTER}".upper(), f"{story} too", f"Other\n{FOOTER}"]
+    table(spark, "doc_id long, text string", enumerate(texts)).write.parquet(str(tmp_path / "docs"))
+    assert by_id(run("docs", "exact")).keys() == {0, 2, 3}
+    run("exact", "lines", "--min-docs", 2)
+    assert {at: row["text"] for at, row in by_id(run("lines", "near")).items()} == {
+        0: story,
+        3: texts[3],
+    }
+
+
+def test_a_saved_model_serves_a_corpus_without_labels(spark, run, tmp_path):
+    rows = [(1, "la la", "aa"), (2, "zu zu", "bb")]
+    labelled = table(spark, "doc_id long, text string, lang string", rows)
+    old, model = str(tmp_path / "old"), str(tmp_path / "model")
+    labelled.write.parquet(old)
+    labelled.drop("lang").write.parquet(str(tmp_path / "new"))
+    with pytest.raises(SystemExit, match="2"):
+        run("new", "language")
+    learning = ["--input", old, "--out", f"{old}-judged", "--labelled", old, "--save-model", model]
+    main(["language", *learning], spark)
+    found = by_id(run("new", "language", "--model", model))
+    assert [found[at]["lang_pred"] for at in (1, 2)] == ["aa", "bb"]
+
+
 def test_a_senseless_setting_is_refused_and_writes_nothing(run, tmp_path):
     with pytest.raises(SystemExit, match="2"):
         run("pages", "passages", "--window-words", 0)
