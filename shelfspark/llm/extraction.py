@@ -4,6 +4,9 @@ Words score above zero and tags below, and one linear scan finds the contiguous
 sum (Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence
 Segmentation", 2009). The weights come from labelled pages: a word earns the share of its kind that
 was content there, and a tag costs in proportion to the share of its kind that was not.
+
+The scan covers the whole page. A declared article is favoured, but a word outside it earns as much
+as on a page that declares none.
 """
 
 from collections import Counter
@@ -20,10 +23,12 @@ from shelfspark.llm.markup import Page, Token, read_page, text_blocks
 
 # A tag that is never part of the content costs as much as so many words earn.
 _TAG_COST = 3.25
+# A run earns this for reaching the end of the declared article, and gives it back if it goes on
+# past all declared content. A remark below the article thus stays out, and a longer sequel gets in.
+_ENDING_BONUS = 120.0
 # The shares of content assumed before any page is seen, and how many tokens they are worth.
 _PRIOR_SHARES = {
     "inside": 1.0,
-    "outside": 0.0,
     "prose": 0.95,
     "item": 0.8,
     "item link": 0.1,
@@ -37,7 +42,7 @@ _PRIOR_TOKENS = 100
 # Shares stay this far from 0 and 1, so that every word earns and every tag costs something.
 _MARGIN = 1e-4
 
-# A token's zone (inside the declared article, outside the part around it, or unmarked) and kind.
+# A token's zone (inside the declared article, or unmarked) and kind.
 Feature = tuple[str, str]
 
 
@@ -113,10 +118,13 @@ def _main_text(page: Page, weights: TokenWeights) -> str:
         if not page.furniture[at]:
             tokens.append(token)
             scores.append(weights.score((_zone(page, at), token.kind), token))
-        elif token.ends_block:
+        else:
             # Furniture does not count, but still parts the texts before and after it.
-            tokens.append(token)
+            tokens.append(token if token.text is None else Token(token.kind, None, 0, False))
             scores.append(0.0)
+    if page.content_stop is not None and page.content_stop < len(scores):
+        scores[page.article.stop - 1] += _ENDING_BONUS
+        scores[page.content_stop] -= _ENDING_BONUS
     run, blocks = best_run(scores), text_blocks(tokens)
     touched = (text for span, text in blocks if span.start < run.stop and run.start < span.stop)
     return "\n".join(touched)
@@ -149,9 +157,7 @@ def _locate(page: Page, main_text: str) -> range:
 
 
 def _zone(page: Page, at: int) -> str:
-    if at not in page.around:
-        return "outside"
-    return "unmarked" if page.article is None else "inside"
+    return "inside" if page.article and at in page.article else "unmarked"
 
 
 def _prior(feature: Feature) -> float:

@@ -17,6 +17,7 @@ _INLINE = frozenset(
 # Elements that hold running text, and elements of lists and tables.
 _PROSE = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 _ITEMS = frozenset("caption dd dl dt li ol table tbody td th thead tr ul".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 # Elements, and words in a class, id or role, that declare page furniture or the main part.
 _FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
@@ -41,6 +42,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _OVERLONG_CHARACTER = re.compile(r"&#[0-9]{100,};?")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_REPLY_COUNT = re.compile(r"\s*\d+\s+(?:comments?|reply|replies)\s*", re.IGNORECASE)
 
 _LONG_TEXT_WORDS = 40
 # An element is taken to hold the article only if it has this share of the words outside furniture.
@@ -66,13 +68,14 @@ class Page(NamedTuple):
     Attributes:
         furniture: whether each token is declared to be no content.
         article: the tokens of the element that is declared to be the article, if there is one.
-        around: the tokens of an element that holds the article, and perhaps more.
+        content_stop: where the last element ends that is declared to be an article or a main part.
+            It is only known if the article has both a headline and a long text.
     """
 
     tokens: list[Token]
     furniture: list[bool]
     article: range | None
-    around: range
+    content_stop: int | None
 
 
 @dataclass
@@ -114,20 +117,14 @@ def read_page(source: bytes) -> Page:
     furniture = _mark_furniture(len(tokens), declared, measures)
     shown = [element for element in declared if not furniture[element.start]]
     words = sum(_plain_words(token) for token, hidden in zip(tokens, furniture) if not hidden)
-    enough = _ARTICLE_SHARE * words
-
-    def best(role: str) -> _Element | None:
-        found = max((own for own in shown if own.role == role), key=measures.standing, default=None)
-        return found if found and measures.standing(found) > (False, enough) else None
-
-    if article := best("article"):
-        return Page(tokens, furniture, article.content, article.content)
-    around = best("headline") or best("main")
-    if around and around.role == "headline":
-        enough += measures.words(around)
-    while around and measures.words(around) < enough:
-        around = around.parent
-    return Page(tokens, furniture, None, around.content if around else range(len(tokens)))
+    articles = (element for element in shown if element.role == "article")
+    article = max(articles, key=measures.standing, default=None)
+    if not article or measures.standing(article) <= (False, _ARTICLE_SHARE * words):
+        return Page(tokens, furniture, None, None)
+    has_headline, _ = measures.standing(article)
+    has_body = any(tokens[at].kind.endswith("long") and not furniture[at] for at in article.content)
+    stop = max(element.stop for element in shown if element.role in ("article", "main"))
+    return Page(tokens, furniture, article.content, stop if has_headline and has_body else None)
 
 
 def text_blocks(tokens: Sequence[Token]) -> Iterator[tuple[range, str]]:
@@ -161,15 +158,26 @@ def _scan(source: str) -> tuple[list[Token], list[_Element]]:
     """The tokens, and the elements that have a role. Missing end tags are supplied."""
     tokens, declared = [], []
     stack, open_names = [_Element("", None, "loose", False, 0)], Counter()
-    latest = {"link": -1, "plain": -1}
+    latest = {"link": -1, "plain": -1, "long": -1}
 
     def add_text(raw: str) -> None:
         text, parent = html.unescape(raw), stack[-1]
         words = len(text.split())
         sort = "link" if parent.in_link else "long" if words >= _LONG_TEXT_WORDS else "short"
         tokens.append(Token(f"{parent.setting} {sort}", text, words, False))
+        if parent.name in _SUBHEADINGS and _REPLY_COUNT.fullmatch(text):
+            declare_replies(parent.parent)
         if words:
             latest["link" if parent.in_link else "plain"] = len(tokens) - 1
+        if sort == "long":
+            latest["long"] = len(tokens) - 1
+
+    def declare_replies(box: _Element) -> None:
+        """A box that follows a long text and opens with a count of replies holds those replies."""
+        opens_box = max(latest.values()) < box.start
+        if opens_box and latest["long"] >= 0 and box.role is None:
+            box.role = "furniture"
+            declared.append(box)
 
     def close(name: str) -> None:
         while stack:

@@ -68,6 +68,40 @@ def test_the_weights_carry_over_to_other_layouts_and_odd_pages(spark, sample_pag
     assert [row["text"] for row in found] == [text for _, text in PAGES] + [TEXT, TEXT]
 
 
+def test_an_article_spread_over_sibling_elements_is_kept_whole(spark, sample_pages):
+    layouts = [
+        ("<main><section>{}</section><section>{}</section></main>", 700),
+        ("<main><section>{}</section><section>{}</section></main>", 20),
+        ("<div>{}</div><aside>Buy one now</aside><div>{}</div>", 20),
+        ("<div class=post>{}</div><div>{}</div>", 20),
+        ("<article>{}</article><article>{}</article>", 700),
+        ("<article>{}</article><article>{}</article>", 20),
+        ("<main><article>{}</article><section>{}</section></main>", 20),
+        ("<article>{}</article><div class=story>{}</div>", 20),
+        ("<article>{}</article><div>{}</div>", 700),
+        ("<div>{}</div><article>{}</article>", 700),
+    ]
+    first, rows, expected = " ".join(["rain"] * 300), [], []
+    for at, (layout, words) in enumerate(layouts):
+        second = " ".join(["flood"] * words)
+        story = layout.format(f"<h1>T</h1><p>{first}</p>", f"<p>{second}</p>")
+        rows.append((at, f"{MENU}{story}{MENU}<div>Imprint and terms</div>"))
+        expected.append(f"T\n{first}\n{second}")
+    found = records(extract_main_text(table(spark, SCHEMA, rows), fit_token_weights(sample_pages)))
+    assert [len(row["text"].split()) for row in found] == [301 + words for _, words in layouts]
+    assert [row["text"] for row in found] == expected
+
+
+def test_a_count_of_replies_above_or_within_the_story_hides_none_of_it(spark, sample_pages):
+    sources = [
+        f"<h1>T</h1><div><h4>3 comments</h4><p>{STORY}</p><p>{STORY}</p></div>",
+        f"<h1>T</h1><div><p>{STORY}</p><h4>3 comments</h4><p>{STORY}</p></div>",
+    ]
+    pages = table(spark, SCHEMA, list(enumerate(sources)))
+    found = records(extract_main_text(pages, fit_token_weights(sample_pages)))
+    assert [row["text"].count(STORY.strip()) for row in found] == [2, 2]
+
+
 def test_hand_labels_change_what_counts_as_content(spark):
     source = "<div>first line</div><div>second line</div>" + MENU
     rows = [(at, source, "first line\nsecond line") for at in range(300)] + [(None, None, None)]
