@@ -106,14 +106,20 @@ def fit_language_model(
     has_letter = F.col("text").rlike(r"\p{L}")
     labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull() & has_letter)
     most_languages = _MAX_CENTROIDS // centroids_per_language
-    counts = dict(labelled.groupBy("lang").count().limit(most_languages + 1).collect())
+    counts = (
+        labelled.groupBy("lang")
+        .agg(F.count("*").alias("rows"), F.count_distinct(uniform_draw("text")).alias("texts"))
+        .limit(most_languages + 1)
+        .collect()
+    )
     if len(counts) > most_languages:
         raise SettingError(f"a model holds {_MAX_CENTROIDS} centroids; ask for fewer per language")
-    languages = tuple(sorted(counts))
-    idf = _inverse_frequencies(labelled, sum(counts.values()))
+    distinct = {row.lang: row.texts for row in counts}
+    languages = tuple(sorted(distinct))
+    idf = _inverse_frequencies(labelled, sum(row.rows for row in counts))
 
     clusters = (
-        _sample(labelled, counts, sample_per_language)
+        _sample(labelled, distinct, sample_per_language)
         .groupBy("lang")
         .applyInArrow(
             lambda texts: _cluster(texts, idf, centroids_per_language),
@@ -153,8 +159,12 @@ def _inverse_frequencies(labelled: DataFrame, documents: int) -> np.ndarray:
     return (1 + np.log((1 + documents) / (1 + holders))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, counts: dict[str, int], limit: int) -> DataFrame:
-    """The gram counts of up to ``limit`` texts per language, each of a bounded size."""
+def _sample(labelled: DataFrame, distinct: dict[str, int], limit: int) -> DataFrame:
+    """The gram counts of up to ``limit`` texts per language, each of a bounded size.
+
+    Args:
+        distinct: each language's number of different texts. Copies share a draw, and count once.
+    """
 
     def listed(texts: Sequence[bytes]) -> dict[str, pa.Array]:
         grams = _count_grams(texts)
@@ -163,8 +173,8 @@ def _sample(labelled: DataFrame, counts: dict[str, int], limit: int) -> DataFram
             "counts": pa.ListArray.from_arrays(grams.offsets, grams.counts.astype(np.int32)),
         }
 
-    shares = [(1.1 * limit + 100) / count for count in counts.values()]
-    share_of = F.map_from_arrays(F.lit(list(counts)).cast("array<string>"), F.lit(shares))
+    shares = [(1.1 * limit + 100) / count for count in distinct.values()]
+    share_of = F.map_from_arrays(F.lit(list(distinct)).cast("array<string>"), F.lit(shares))
     grams = map_texts(listed, "features array<int>, counts array<int>", F.col("text"))
     # Thinning leaves little more than the limit, once the copies of a text count as one.
     return (

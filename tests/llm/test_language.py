@@ -53,6 +53,16 @@ def test_rows_without_a_label_or_a_letter_teach_nothing(spark):
     assert list(model.classify([b"ZU!", b"la"], 0.6)["lang_pred"]) == ["bb", "aa"]
 
 
+def test_copies_do_not_crowd_the_texts_of_a_language_out_of_its_sample(spark):
+    texts = ["la la", "lo lo", "li li", "le le"]
+    rows = [("aa", text) for text in texts] + [("aa", texts[0])] * 20_000 + [("bb", "zu")]
+    labelled = table(spark, "lang string, text string", rows)
+    model = fit_language_model(labelled, sample_per_language=4)
+    assert list(np.bincount(model.centroid_languages)) == [4, 1]
+    assert list(model.classify([text.encode() for text in texts], 0.6)["lang_pred"]) == ["aa"] * 4
+    assert model.idf.max() == pytest.approx(1 + np.log(1 + len(rows)))
+
+
 def test_an_empty_table_teaches_nothing_and_stays_empty(spark):
     model = fit_language_model(table(spark, "lang string, text string", []))
     assert not records(identify_language(documents(spark, []), model))
