@@ -10,7 +10,7 @@ from shelfspark.jobs.loading import (
     Ledger,
     LoadReport,
     OnEmpty,
-    log_rows,
+    log_total,
     report_rows,
     rows_with_keys,
 )
@@ -56,11 +56,7 @@ def load_basket_snapshots(
     archive_snapshot(snapshot, archive_path, scope)
     rows = table.revise(scope, ["run_id"], lambda _: snapshot, logs=logs | {RUNS_LOG: runs})
 
-    log_rows(logging.INFO, "basket run {run_id}: {records} records", runs)
-    incomplete = runs.where(F.size("missing_items") > 0)
-    log_rows(logging.WARNING, "basket run {run_id} has no hit for {missing_items}", incomplete)
-    empty = runs.where(F.col("records") == 0)
-    errors = log_rows(logging.ERROR, "basket run {run_id} has no hit at all", empty)
+    errors = _report_runs(runs, table)
     report_rows(rows, table, on_empty)
     return snapshot, LoadReport(rows, runs, errors)
 
@@ -76,6 +72,20 @@ def archive_snapshot(snapshot: DataFrame, archive_path: str, runs: DataFrame | N
     return archive.revise(scope, ["run_id"], lambda _: nest_payloads(snapshot))
 
 
+def _report_runs(runs: DataFrame, table: Table) -> int:
+    """Log the totals of the runs, and return how many have no record."""
+    count, records, incomplete, empty = runs.agg(
+        F.count("*"),
+        F.sum("records"),
+        F.count_if(F.size("missing_items") > 0),
+        F.count_if(F.col("records") == 0),
+    ).first()
+    log_total(logging.INFO, count, f"basket runs: {records} records", table, RUNS_LOG)
+    log_total(logging.WARNING, incomplete, "basket runs have items without a hit", table, RUNS_LOG)
+    log_total(logging.ERROR, empty, "basket runs have no hit at all", table, RUNS_LOG)
+    return empty
+
+
 def _with_earlier_replies(
     searches: DataFrame, details: DataFrame, table: Table
 ) -> tuple[DataFrame, DataFrame]:

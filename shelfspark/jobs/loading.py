@@ -92,11 +92,15 @@ def rows_with_keys(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 
 def log_rows(level: int, template: str, rows: DataFrame) -> int:
-    """Log a line for every row of a report, a partition at a time, and return their number."""
-    count = 0
-    for count, row in enumerate(rows.hint("rebalance").toLocalIterator(), start=1):
+    """Log a line for every row of a summary, whose length must not grow with the input."""
+    for row in rows.hint("rebalance").toLocalIterator():
         log.log(level, template.format(**row.asDict()))
-    return count
+
+
+def log_total(level: int, count: int, what: str, table: Table, name: str) -> None:
+    """Log how many of ``what`` there are, if any, and that the table's log ``name`` lists them."""
+    if count:
+        log.log(level, "%d %s; see %s", count, what, table.log_folder(name).path)
 
 
 def report_rows(rows: int, table: Table, on_empty: OnEmpty) -> None:

@@ -21,7 +21,7 @@ from shelfspark.jobs.loading import (
     Ledger,
     LoadReport,
     OnEmpty,
-    log_rows,
+    log_total,
     report_rows,
 )
 from shelfspark.operators.responses import (
@@ -79,8 +79,8 @@ def load_search_hits(
     sound = checked.join(failed_runs, "run_id", "left_anti").fillna(0, ["found"])
     runs = sound.groupBy("run_id").agg(F.sum("found").alias("rows_inserted"))
     failures = _with_rows_stored(bad, table)
-    rows = table.append(hits, logs=_logs(checked, bad, runs))
-    errors = _report_failures(failures)
+    rows = table.append(hits, logs=_logs(checked, failures, runs))
+    errors = _report_failures(failures, table)
     report_rows(rows, table, on_empty)
     return LoadReport(rows, failures, errors)
 
@@ -114,12 +114,8 @@ def load_spec_hits(
     runs = materialize(with_outcome(counts.fillna(False)))
     failures = _with_rows_stored(bad, table)
     accepted = flatten_spec_products(judged.where(F.col("verdict") == ACCEPTED))
-    rows = table.append(accepted, logs=_logs(new, bad, runs))
-
-    log_rows(logging.INFO, "run {run_id}: {rows_inserted} inserted, {rows_rejected} rejected", runs)
-    empty_runs = runs.where(F.col("outcome") == EMPTY)
-    errors = _report_failures(failures)
-    errors += log_rows(logging.ERROR, "run {run_id} has no accepted hit", empty_runs)
+    rows = table.append(accepted, logs=_logs(new, failures, runs))
+    errors = _report_spec_runs(runs, table) + _report_failures(failures, table)
     report_rows(rows, table, on_empty)
     return LoadReport(rows, runs, errors)
 
@@ -148,14 +144,32 @@ def _with_rows_stored(bad: DataFrame, table: Table) -> DataFrame:
     return bad.join(stored, "run_id", "left").fillna(0, ["rows_stored"])
 
 
-def _logs(new: DataFrame, bad: DataFrame, runs: DataFrame) -> Logs:
+def _logs(new: DataFrame, failures: DataFrame, runs: DataFrame) -> Logs:
     seen = _RESPONSES.entries(new.select("response_id", "run_ts"))
-    return seen | {REJECTED_LOG: bad, RUNS_LOG: runs}
-
-
-def _report_failures(failures: DataFrame) -> int:
-    line = (
-        "run {run_id} failed: response {response_id} has status {status} ({fault}); "
-        "{rows_stored} of its rows are already stored"
+    return seen | {REJECTED_LOG: failures, RUNS_LOG: runs}
+
+
+def _report_spec_runs(runs: DataFrame, table: Table) -> int:
+    """Log the totals of the runs, and return how many have no accepted hit."""
+    is_empty = F.col("outcome") == EMPTY
+    count, inserted, rejected, empty = runs.agg(
+        F.count("*"), F.sum("rows_inserted"), F.sum("rows_rejected"), F.count_if(is_empty)
+    ).first()
+    totals = f"runs: {inserted} inserted, {rejected} rejected"
+    log_total(logging.INFO, count, totals, table, RUNS_LOG)
+    log_total(logging.ERROR, empty, "runs have no accepted hit", table, RUNS_LOG)
+    return empty
+
+
+def _report_failures(failures: DataFrame, table: Table) -> int:
+    """Log the totals of the bad responses by fault, and return their number."""
+    by_fault = failures.groupBy("fault").agg(
+        F.count("*").alias("responses"),
+        F.count_distinct("run_id").alias("runs"),
+        F.count_distinct(F.when(F.col("rows_stored") > 0, F.col("run_id"))).alias("stored"),
     )
-    return log_rows(logging.ERROR, line, failures.drop("body"))
+    totals = sorted(by_fault.collect())
+    for fault, responses, runs, stored in totals:
+        what = f"responses ({fault}) failed {runs} runs, of which {stored} already have stored rows"
+        log_total(logging.ERROR, responses, what, table, REJECTED_LOG)
+    return sum(row.responses for row in totals)

@@ -67,9 +67,13 @@ class Table:
         """The rows stored now. The result goes stale once its partitions are replaced."""
         return read_table(self.spark, self.folder.path, self.layout, partitions)
 
+    def log_folder(self, name: str) -> Folder:
+        """Where the rows that writes record under ``name`` are kept, as Parquet."""
+        return self.folder / staging.META / staging.LOGS / name
+
     def read_log(self, name: str, schema: StructType | str) -> DataFrame | None:
         """The rows that writes have recorded under ``name``; None if none ever did."""
-        log = self.folder / staging.META / staging.LOGS / name
+        log = self.log_folder(name)
         return self.spark.read.schema(schema).parquet(log.path) if log.exists() else None
 
     def is_new(self) -> bool:

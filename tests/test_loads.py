@@ -74,7 +74,23 @@ def test_a_bad_response_fails_its_whole_run_and_is_reported(spark, tmp_path, cap
         (5, "client_error"),
         (6, "unreadable"),
     ]
-    assert "run 2 failed: response 5 has status 429" in caplog.text
+    assert "1 responses (client_error) failed 1 runs" in caplog.text
+    assert "1 responses (unreadable) failed 1 runs" in caplog.text
+    kept = Table(spark, tmp_path, layouts.SEARCH_HITS).read_log(REJECTED_LOG, report.details.schema)
+    assert values(kept, "run_id", "response_id", "status") == [(2, 5, 429), (3, 6, 200)]
+
+
+def test_an_outage_is_logged_as_one_total_and_kept_in_full(spark, tmp_path, caplog):
+    load_search_hits(responses(spark, response(900, "a", run_id=0)), tmp_path)
+    refused = responses(spark, *(response(n, run_id=n // 2, status=403) for n in range(300)))
+    report = load_search_hits(refused, tmp_path)
+    (line,) = [entry.message for entry in caplog.records if entry.levelno == logging.ERROR]
+    table = Table(spark, tmp_path, layouts.SEARCH_HITS)
+    assert report.errors == 300
+    assert line.startswith("300 responses (client_error) failed 150 runs, of which 1 already")
+    assert line.endswith(table.log_folder(REJECTED_LOG).path)
+    kept = table.read_log(REJECTED_LOG, report.details.schema)
+    assert values(kept, "response_id", "rows_stored") == [(n, int(n < 2)) for n in range(300)]
 
 
 def test_loading_again_picks_up_only_what_landed_since(spark, tmp_path):
@@ -235,9 +251,13 @@ def test_every_one_of_many_runs_is_reported(spark, tmp_path, tracked, caplog):
     landed = responses(spark, *(response(n, "001", feed="basket", run_id=n) for n in range(600)))
     details = frame(spark, "detail_responses", [])
     load_basket_snapshots(landed, details, tracked, tmp_path / "table", tmp_path / "archive")
-    assert caplog.text.count("1 records") == caplog.text.count("no hit for ['TEA']") == 600
+    assert [line.partition(";")[0] for line in caplog.messages if "basket run" in line] == [
+        "600 basket runs: 600 records",
+        "600 basket runs have items without a hit",
+    ]
     table = Table(spark, tmp_path / "table", layouts.BASKET_SNAPSHOTS)
-    assert table.read_log(RUNS_LOG, "run_id bigint").count() == 600
+    runs = table.read_log(RUNS_LOG, "run_id bigint, records bigint, missing_items array<string>")
+    assert values(runs, *runs.columns) == [(n, 1, ["TEA"]) for n in range(600)]
 
 
 def test_a_stop_between_archive_and_table_repeats_nothing(spark, tmp_path, basket_inputs):
