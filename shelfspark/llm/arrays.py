@@ -105,11 +105,18 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
-def split_words(texts: Sequence[bytes]) -> Words:
-    """Find the words, and hash each one whole, eight bytes at a time."""
+def split_words(texts: Sequence[bytes], separators: np.ndarray | None = None) -> Words:
+    """Find the words, and hash each one whole, eight bytes at a time.
+
+    Args:
+        separators: for each byte, whether it ends a word, if not just white space does.
+    """
     joined = b" ".join([*texts, b" " * 8])
     data = np.frombuffer(joined, np.uint8)
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    if separators is None:
+        blank = (data == 32) | ((data >= 9) & (data <= 13))
+    else:
+        blank = np.frombuffer(joined.translate(separators.tobytes()), bool)
     edges = np.flatnonzero(np.diff(blank, prepend=True))
     starts, ends = edges[::2], edges[1::2]
     counts = np.diff(np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts])))

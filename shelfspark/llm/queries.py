@@ -14,6 +14,8 @@ from shelfspark.llm.extraction import extract_main_text, fit_token_weights
 from shelfspark.llm.frames import text_or_empty
 from shelfspark.llm.language import fit_language_model, identify_language
 from shelfspark.llm.lattice import embedding_duplicates
+from shelfspark.llm.license_templates import FAMILY_NAMES, TEMPLATES
+from shelfspark.llm.licenses import index_templates, scan_licenses
 from shelfspark.llm.lines import drop_repeated_lines
 from shelfspark.llm.minhash import near_duplicates
 from shelfspark.llm.mixing import Mixture, mix_sources
@@ -92,6 +94,28 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked_ids(read_table(spark, data_dir, "documents"))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences of every document, with the places where one of the base families is named."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    families = [TEMPLATES.index(name) for name in FAMILY_NAMES]
+    found = F.col("licenses")
+    base = F.filter(found, lambda match: match["template"].isin(families))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    return scan_licenses(docs, index_templates(docs)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.coalesce(F.array_max(found["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
 def standard_mix(docs: DataFrame) -> Mixture:
     """One and a half times the corpus, in two passes at most. Sources weigh 3, 1, 2 in turn."""
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
