@@ -1,9 +1,12 @@
 """Equal documents, found by sorting their content. Nothing here leaves the JVM.
 
-Sampled splitters deal the texts into ranges by their first normalized characters and their length.
-Each range is sorted by the whole normalized text, on disk if need be, which puts equal texts side
-by side. Comparing each text in full with its neighbour then marks off the groups, so no hash ever
-decides that two texts are equal.
+Sampled splitters deal the rows into ranges, by their whole normalized text and then by id. Each
+range is sorted, on disk if need be, which puts equal texts side by side. Comparing each text in
+full with its neighbour then marks off the groups, so no hash ever decides that two texts are equal.
+
+Because the id takes part, a text with very many copies fills as many ranges as it needs. The groups
+that touch a splitter are compared once more in the same way, by one row from each range, and their
+kept id and size are carried back to all those ranges.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,16 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.errors import SettingError
-from shelfspark.llm.frames import ascii_lower, text_or_empty
-from shelfspark.operators.common.ranking import first_per_key
-from shelfspark.scratch import as_lookup, materialize
+from shelfspark.llm.frames import ascii_lower, shuffle_partitions, text_or_empty, thinned
+from shelfspark.scratch import as_lookup
 
-# Splitters hold this many characters, so their sample stays small however long the texts are.
-_SPLITTER_CHARS = 32
-_SORT_KEY = ("opening", "length")
-_VERDICT = ("doc_id", "content", "keep_id", "group_size")
-# A text counts as one more row of its lane for every so many bytes.
-_BYTES_PER_ROW = 32 * 1024
+# A text sorts by its first bytes and then by a hash of all of them. That way a splitter has a fixed
+# size however long its text is, and texts that open alike are still spread over all ranges.
+_OPENING_BYTES = 48
+_KEY_BYTES = _OPENING_BYTES + 8
+_SPLITTER_BYTES = _KEY_BYTES + 8
+_SAMPLES_PER_RANGE = 32
+_GROUP = ["range", "key", "group_no"]
 
 
 def exact_duplicates(
@@ -30,25 +33,21 @@ def exact_duplicates(
     *,
     keep: Literal["smallest", "largest"] = "smallest",
     ignore_case: bool = True,
-    lane_rows: int = 512,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and normalized ``content``.
 
-    Of equal texts, the one with the smallest or largest id stays. A null text equals an empty one.
-    Repeated rows each count in ``group_size`` and get the same verdict. A row without an id stays
-    only if no equal text has one.
+    Of equal texts, the one with the smallest or largest id stays. Texts of any length are compared
+    in full, and a null text equals an empty one. Repeated rows each count in ``group_size`` and get
+    the same verdict. A row without an id stays only if no equal text has one. Other columns are not
+    read. An empty table stays empty.
 
     Args:
         ignore_case: whether A-Z equal a-z. No other character is ever changed.
-        lane_rows: texts that open alike and are equally long are sorted in lanes of about this
-            many, so that a text with very many copies does not end up in one task.
+        ranges: into how many tasks the sort is split; by default, the session's shuffle partitions.
+            The result does not depend on it.
     """
-    groups, in_lanes = _sort_by_content(docs, [_preference(keep)], ignore_case, lane_rows)
-    groups = groups.select(*_VERDICT)
-    if in_lanes is not None:
-        partial = materialize(in_lanes.select(*_VERDICT, "opens_group"))
-        groups = groups.unionByName(_merge_lanes(partial, F.min if keep == "smallest" else F.max))
-
+    groups = _sort_by_content(docs, keep, [], ignore_case, ranges)
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return groups.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "content")
 
@@ -58,80 +57,107 @@ def drop_exact_duplicates(
     *,
     keep: Literal["smallest", "largest"] = "smallest",
     ignore_case: bool = True,
-    lane_rows: int = 512,
+    ranges: int | None = None,
 ) -> DataFrame:
     """One row of ``docs`` for each group of :func:`exact_duplicates`, with all its columns.
 
     The rows travel through the sort, so nothing is joined back. Of equal rows that share the kept
-    id, or have none, the one whose unchanged text sorts first stays.
+    id, or have none, the one that sorts first by its unchanged text and other columns stays.
     """
-    order = [_preference(keep), F.col("text"), F.col("others").cast("string")]
-    groups, in_lanes = _sort_by_content(docs, order, ignore_case, lane_rows)
-    firsts = groups.where("opens_group")
-    if in_lanes is not None:
-        firsts = firsts.union(first_per_key(in_lanes.where("opens_group"), ["content"], order))
+    ties = [F.col("text"), F.col("others").cast("string")]
+    groups = _sort_by_content(docs, keep, ties, ignore_case, ranges)
+    firsts = groups.where(F.col("opens_group") & F.col("doc_id").eqNullSafe(F.col("keep_id")))
     row = F.col("others").withField("text", F.col("text"))
     return firsts.select(row.alias("row")).select("row.*")
 
 
-def _preference(keep: str) -> Column:
-    if keep not in ("smallest", "largest"):
-        raise SettingError("keep must be 'smallest' or 'largest'")
-    return F.asc_nulls_last("doc_id") if keep == "smallest" else F.desc_nulls_last("doc_id")
-
-
 def _sort_by_content(
-    docs: DataFrame, order: Sequence[Column], ignore_case: bool, lane_rows: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The :func:`_sorted_groups` of ordinary texts, and those within lanes if any are crowded."""
-    if lane_rows < 1:
-        raise SettingError("a lane must hold at least one row")
-    normalize = ascii_lower if ignore_case else lambda text: text
-    keyed = docs.select(
-        "doc_id",
-        "text",
-        F.struct("*").withField("text", F.lit("")).alias("others"),
-        normalize(F.substring(text_or_empty(), 1, _SPLITTER_CHARS)).alias("opening"),
-        F.octet_length(text_or_empty()).alias("length"),
-    )
-    lanes = F.ceil(F.count("*") * (1 + F.floor(F.col("length") / _BYTES_PER_ROW)) / lane_rows)
-    crowded = keyed.groupBy(*_SORT_KEY).agg(lanes.alias("lanes")).where(F.col("lanes") > 1)
-    crowded = as_lookup(crowded)
-
-    ordinary = keyed.join(crowded, list(_SORT_KEY), "left_anti")
-    groups = _sorted_groups(ordinary, _SORT_KEY, normalize, order)
-    if crowded.isEmpty():
-        return groups, None
-    lane = F.pmod(F.xxhash64("doc_id"), F.col("lanes"))
-    in_lanes = keyed.join(crowded, list(_SORT_KEY)).withColumn("lane", lane)
-    return groups, _sorted_groups(in_lanes, (*_SORT_KEY, "lane"), normalize, order)
-
-
-def _sorted_groups(
-    rows: DataFrame,
-    key: Sequence[str],
-    normalize: Callable[[Column], Column],
-    order: Sequence[Column],
+    docs: DataFrame, keep: str, ties: Sequence[Column], ignore_case: bool, ranges: int | None
 ) -> DataFrame:
-    """Sort by content, and give each row the first id and the size of its run of equal texts."""
-    neighbours = Window.partitionBy(*key).orderBy("content", *order)
-    so_far = neighbours.rowsBetween(Window.unboundedPreceding, 0)
-    opener = F.last(F.when(F.col("opens_group"), F.struct("doc_id")), ignorenulls=True)
-    return (
-        rows.repartitionByRange(*key)
-        .select(*key, "doc_id", "text", "others", normalize(text_or_empty()).alias("content"))
-        .withColumn("opens_group", ~F.lag("content").over(neighbours).eqNullSafe(F.col("content")))
-        .withColumn("keep_id", opener.over(so_far)["doc_id"])
-        .withColumn("group_size", F.count("*").over(Window.partitionBy(*key, "content")))
-        .drop(*key)
-    )
+    """The sorted rows, each with the ``keep_id`` and ``group_size`` of all its equals."""
+    ranges = shuffle_partitions(docs) if ranges is None else ranges
+    if keep not in ("smallest", "largest") or ranges < 1:
+        raise SettingError("keep must be 'smallest' or 'largest', and there must be a range")
+    by_id, pick = (F.asc_nulls_last, F.min) if keep == "smallest" else (F.desc_nulls_last, F.max)
+    content = ascii_lower(text_or_empty()) if ignore_case else text_or_empty()
+
+    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("others"))
+    splitters = _splitters(rows, content, ranges)
+    placed = _in_ranges(_with_key(rows, content), splitters)
+
+    def sorted_groups(some: DataFrame) -> DataFrame:
+        # The content is derived again after the shuffle, so that each text travels only once.
+        ranged = some.repartitionById(ranges, "range").withColumn("content", content)
+        marked = _mark_groups(ranged, ["range", "key"], [by_id("doc_id"), *ties])
+        group = Window.partitionBy("range", "key", "content")
+        return marked.withColumns(
+            {"keep_id": pick("doc_id").over(group), "group_size": F.count("*").over(group)}
+        )
+
+    carried = as_lookup(_carry(sorted_groups(placed.where("touches_splitter")), pick))
+    totals = {name: F.coalesce(f"whole_{name}", name) for name in ("keep_id", "group_size")}
+    return sorted_groups(placed).join(carried, _GROUP, "left").withColumns(totals)
+
+
+def _with_key(rows: DataFrame, content: Column) -> DataFrame:
+    opening = F.rpad(F.col("key").cast("binary"), _OPENING_BYTES, F.lit(b"\0"))
+    key = F.concat(opening, _eight_bytes(F.xxhash64("key")))
+    return rows.withColumn("key", content).withColumn("key", key)
 
 
-def _merge_lanes(partial: DataFrame, pick: Callable[[str], Column]) -> DataFrame:
-    """Join up the groups that lanes have split, again by their whole content."""
-    totals = (
-        partial.where("opens_group")
-        .groupBy("content")
-        .agg(pick("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+def _place() -> Column:
+    """What a row is compared with the splitters by: its ``key`` and its id."""
+    return F.concat("key", _eight_bytes(F.coalesce(F.col("doc_id").cast("long"), F.lit(0))))
+
+
+def _eight_bytes(number: Column) -> Column:
+    return F.unhex(F.lpad(F.hex(number), 16, "0"))
+
+
+def _splitters(rows: DataFrame, content: Column, ranges: int) -> list[bytes]:
+    """The places that cut a sample of the rows into equal parts, in order."""
+    size = _SAMPLES_PER_RANGE * ranges
+    sample = _with_key(thinned(rows, ["doc_id"], size), content).select(_place()).distinct()
+    places = sorted(sample.limit(2 * size).toArrow()[0].to_pylist())
+    return sorted({places[part * len(places) // ranges] for part in range(1, ranges) if places})
+
+
+def _in_ranges(rows: DataFrame, splitters: Sequence[bytes]) -> DataFrame:
+    """Add each row's ``range`` by binary search, and whether its key ``touches_splitter``."""
+    table = F.lit(b"".join(splitters))
+
+    def splitter(number: Column, length: int) -> Column:
+        return F.substring(table, (number - 1) * _SPLITTER_BYTES + 1, F.lit(length))
+
+    def advance(passed: Column, step: Column) -> Column:
+        ahead = passed + step
+        is_passed = (ahead <= len(splitters)) & (splitter(ahead, _SPLITTER_BYTES) <= _place())
+        return F.when(is_passed, ahead).otherwise(passed)
+
+    steps = [2**bit for bit in range(len(splitters).bit_length(), -1, -1)]
+    beside = (splitter(F.col("range") + side, _KEY_BYTES) for side in (0, 1))
+    ranged = rows.withColumn("range", F.aggregate(F.lit(steps), F.lit(0), advance))
+    # A generator keeps Spark from copying the costly key into a filter on this column.
+    return ranged.withColumn("touches_splitter", F.explode(F.array(F.col("key").isin(*beside))))
+
+
+def _mark_groups(rows: DataFrame, within: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Compare each ``content`` with the one before, and number the runs of equal ones."""
+    neighbours = Window.partitionBy(*within).orderBy("content", *order)
+    differs = ~F.lag("content").over(neighbours).eqNullSafe(F.col("content"))
+    so_far = neighbours.rowsBetween(Window.unboundedPreceding, 0)
+    marked = rows.withColumn("opens_group", differs)
+    return marked.withColumn("group_no", F.count_if("opens_group").over(so_far))
+
+
+def _carry(groups: DataFrame, pick: Callable[[str], Column]) -> DataFrame:
+    """For each range's part of a group, the kept id and the size of the whole group."""
+    parts = groups.where("opens_group").withColumnRenamed("group_no", "part_no")
+    whole = Window.partitionBy("key", "group_no")
+    return _mark_groups(parts, ["key"], [F.col("range")]).select(
+        "range",
+        "key",
+        F.col("part_no").alias("group_no"),
+        pick("keep_id").over(whole).alias("whole_keep_id"),
+        F.sum("group_size").over(whole).alias("whole_group_size"),
     )
-    return partial.select("doc_id", "content").join(as_lookup(totals), "content")

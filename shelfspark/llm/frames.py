@@ -59,16 +59,24 @@ def with_facts(
     return with_fields(joined, derive(F.col(name))).drop(name)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many tasks the session of ``rows`` splits a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def uniform_draw(*keys: Column | str) -> Column:
     """A number in [0, 1) that looks random, yet depends on nothing but ``keys``."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
 
 
+def thinned(rows: DataFrame, keys: Sequence[str], count: float) -> DataFrame:
+    """About ``count`` rows, or all, picked where they lie by a hash of ``keys``."""
+    return rows.where(uniform_draw(*keys) < count / max(rows.count(), 1))
+
+
 def bounded_sample(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """At most ``limit`` rows, picked by a hash of ``keys`` so that reruns pick the same.
 
     The rows are thinned before they are ranked, so the work does not grow with the task count.
     """
-    draw = uniform_draw(*keys)
-    share = (1.1 * limit + 100) / max(rows.count(), 1)
-    return rows.where(draw < share).orderBy(draw).limit(limit)
+    return thinned(rows, keys, 1.1 * limit + 100).orderBy(uniform_draw(*keys)).limit(limit)

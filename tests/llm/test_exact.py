@@ -2,9 +2,10 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfspark.llm import queries
 from shelfspark.llm.exact import drop_exact_duplicates, exact_duplicates
@@ -30,9 +31,8 @@ def test_split_groups_and_odd_rows_equal_brute_force(spark, as_if_large, keep, p
         group = {"keep_id": keep_id, "group_size": len(ids), "content": content}
         expected += [group | {"doc_id": doc_id, "kept": doc_id == keep_id} for doc_id in ids]
 
-    found = exact_duplicates(documents(spark, rows), keep=keep, lane_rows=16)
+    found = exact_duplicates(documents(spark, rows), keep=keep, ranges=11)
     assert_same_records(records(found), expected)
-    assert "rangepartitioning" in physical_plan(found)
     assert not re.search("Python|Arrow|Pandas", physical_plan(found))
 
 
@@ -40,13 +40,35 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     staying = [(1, "COPY"), (50, None), (52, "Twice"), (None, "NO ID"), (53, "Long " * 60_000)]
     going = [(at, "Copy") for at in range(1, 50)] + [(None, "copy"), (51, ""), (52, "Twice")]
     going += [(None, "no id"), (54, "long " * 60_000)]
-    found = drop_exact_duplicates(documents(spark, going + staying), lane_rows=8)
+    found = drop_exact_duplicates(documents(spark, going + staying), ranges=7)
     expected = documents(spark, staying)
     assert found.dtypes == expected.dtypes
     assert_same_records(records(found), records(expected))
     assert not re.search("Python|Arrow|Pandas", physical_plan(found))
 
 
+def test_copies_and_texts_with_one_header_are_spread_over_all_ranges(spark):
+    header = "The same long header stands above each of these texts. " * 10
+    rows = [(at, header + f"{at % 3 and at:04}") for at in range(6000)]
+    found = exact_duplicates(documents(spark, rows), ranges=12)
+    found = records(found.select("keep_id", "group_size", F.spark_partition_id().alias("task")))
+    assert Counter(row["group_size"] for row in found) == {1: 4000, 2000: 2000}
+    assert max(Counter(row["task"] for row in found).values()) < 2 * 6000 / 12
+    assert len({row["task"] for row in found if row["keep_id"] == 0}) >= 4
+
+
+def test_texts_whose_hashes_collide_are_still_told_apart(spark, monkeypatch):
+    monkeypatch.setattr("shelfspark.llm.exact._with_key", same_key_for_all)
+    rows = [(at, "abc"[at % 3]) for at in range(90)] + [(90, "aa")]
+    found = records(exact_duplicates(documents(spark, rows), ranges=5))
+    groups = Counter((row["content"], row["keep_id"], row["group_size"]) for row in found)
+    assert groups == {("a", 0, 30): 30, ("b", 1, 30): 30, ("c", 2, 30): 30, ("aa", 90, 1): 1}
+
+
+def same_key_for_all(rows, content):
+    return rows.withColumn("key", F.when(content.isNotNull() & (content != "?"), F.lit(b"k" * 56)))
+
+
 def test_case_can_be_made_to_matter(spark):
     found = exact_duplicates(documents(spark, [(1, "a"), (2, "A")]), ignore_case=False)
     assert [row["kept"] for row in records(found)] == [True, True]
