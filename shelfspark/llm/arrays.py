@@ -6,7 +6,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,8 +14,6 @@ from pyspark.sql.types import StructType
 # Texts are handled in chunks of about this size, whose temporary arrays stay in the CPU's cache.
 _CHUNK_BYTES = 512 * 1024
 _ROW_OVERHEAD_BYTES = 256
-# A batch is held several times over on its way to Python, all of it outside the JVM's heap.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
 
 
 def map_texts(
@@ -25,11 +23,7 @@ def map_texts(
 
     ``kernel`` gets a list of UTF-8 texts, with null as empty, and an Arrow array for each of
     ``others``. It returns the values of every field by name.
-
-    Unless the session says how large Arrow batches are, this makes them small.
     """
-    settings = SparkSession.active().conf
-    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_BYTES)
     spark_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(spark_type))
 
@@ -93,6 +87,17 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], np.diff(starts, append=len(values))
 
 
+def join_groups(groups: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Merge the groups of some pairs of places. A group is named by its least place."""
+    groups = groups.copy()
+    while (apart := groups[one] != groups[other]).any():
+        one, other = groups[one[apart]], groups[other[apart]]
+        np.minimum.at(groups, np.maximum(one, other), np.minimum(one, other))
+        while (groups != groups[groups]).any():
+            groups = groups[groups]
+    return groups
+
+
 class Words(NamedTuple):
     """The words of some texts, one text after another.
 

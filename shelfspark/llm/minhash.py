@@ -5,8 +5,10 @@ batch at a time, and a candidate is pruned once its posterior chance of reaching
 negligible (Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity
 Search", 2012). Survivors are verified on their full shingle sets.
 
-Candidates meet in tiles, so pairs are never shuffled. A first, linear pass connects most of each
-group. A second pass examines every candidate that is still in two different components.
+Candidates meet in tiles, so pairs are never shuffled. They are pruned there on their stored
+signatures, and only the survivors' texts follow. A first, linear pass connects most of each group.
+A second pass examines every candidate that is still in two different components. Where these are
+a crowd, :mod:`~shelfspark.llm.rare_shingles` first rules out those that cannot be linked.
 """
 
 import math
@@ -16,13 +18,15 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.errors import SettingError
 from shelfspark.llm import tiles
 from shelfspark.llm.arrays import (
+    expand,
     gram_hashes,
+    join_groups,
     map_texts,
     mix,
     offsets_of,
@@ -31,16 +35,10 @@ from shelfspark.llm.arrays import (
     text_chunks,
 )
 from shelfspark.llm.frames import spare_name, with_facts
+from shelfspark.llm.rare_shingles import rare_shingle_buckets
 from shelfspark.operators.common.components import component_roots
 from shelfspark.operators.common.ranking import first_per_key
-from shelfspark.scratch import (
-    as_lookup,
-    broadcast_if_small,
-    materialize,
-    materialize_as_table,
-    materialize_measured,
-    total_bytes,
-)
+from shelfspark.scratch import as_lookup, materialize, materialize_as_table, materialize_measured
 
 _HASHES = 256
 _BATCH = 32
@@ -48,6 +46,13 @@ _BATCH = 32
 _CHANCE_AGREEMENT = 1 / 256
 # A document weighs one more in its block for every so many bytes of text.
 _BYTES_PER_WEIGHT = 6 * 1024
+# A document is in a crowd if one of its buckets has more members than this.
+_CROWD = 32
+# A survivor's ``partners`` have a bit for each earlier ``place`` of its tile.
+_SURVIVOR = (
+    "low_block long, high_block long, item long, version long, clan long,"
+    " place long, partners binary"
+)
 
 
 def near_duplicates(
@@ -66,7 +71,8 @@ def near_duplicates(
     sets is ``threshold`` or more. A component is named by its least id, which is the one kept.
 
     A null text, a text without words and a row without an id are linked with nothing, and kept.
-    Rows that share an id are one document, which has the links of all its texts.
+    Rows that share an id are one document, which has the links of all its texts. Texts of any
+    length are compared whole. Other columns are not read. An empty table stays empty.
 
     Args:
         miss_probability: the chance of losing a link that lies exactly on the threshold, shared
@@ -80,27 +86,35 @@ def near_duplicates(
         raise SettingError("the threshold is too low for so small a miss probability")
     texts = docs.select(F.col("doc_id").cast("long").alias("item"), "text")
     sketches = tiles.with_representative(_sketches(texts, hasher), "doc_id")
-    members = tiles.shared_buckets(_band_buckets(sketches, hasher))
-    items = tiles.neighbourhoods(members)
-    items, measured = materialize_measured(items, size=total_bytes(items.select("item")))
-    # Only these texts are needed again, so the corpus is joined once and not once for each pass.
-    wanted = broadcast_if_small(items.select("item"), measured["size"])
-    candidates = materialize_as_table(texts.join(wanted, "item"))
-
-    def edges(tiled: DataFrame) -> DataFrame:
-        grouped = candidates.join(tiled, "item").groupBy(*tiles.TILE)
+    distinct = sketches.where(F.col("fingerprint").isNotNull() & (F.col("doc_id") == F.col("item")))
+    members = tiles.shared_buckets(_band_buckets(distinct, hasher))
+    blocks = as_lookup(tiles.cut_blocks(materialize(tiles.neighbourhoods(members)), block_size))
+    signatures = distinct.join(blocks, "item", "left_semi").select("item", "version", "signature")
+    signatures = materialize_as_table(signatures.distinct())
+
+    def survivors(tiled: DataFrame) -> DataFrame:
+        grouped = signatures.join(tiled, "item").groupBy(*tiles.TILE)
+        return materialize(grouped.applyInArrow(lambda tile: hasher.prune(tile), _SURVIVOR))
+
+    # Only these texts can be needed, so the corpus is joined once and not once for each pass.
+    at_home, spread = survivors(tiles.home_tiles(blocks)), _spanning(members, blocks, "block")
+    wanted = as_lookup(at_home.select("item").union(spread.select("item")).distinct())
+    fetched = materialize_as_table(texts.join(wanted, "item").withColumn("version", _version()))
+
+    def edges(surviving: DataFrame) -> DataFrame:
+        grouped = fetched.join(surviving, ["item", "version"]).groupBy(*tiles.TILE)
         return grouped.applyInArrow(lambda tile: hasher.link(tile), "high long, low long")
 
-    blocks = tiles.cut_blocks(items, block_size)
-    roots = component_roots(edges(tiles.home_tiles(blocks)).union(_edges_within_ids(sketches)))
+    roots = component_roots(edges(at_home).union(_edges_within_ids(sketches)))
     result = _follow(sketches, "item", roots, "component_id")
 
-    clans = _follow(blocks, "item", roots, "clan")
-    unsettled, measured = materialize_measured(_unsettled(members, clans), rows=F.count("*"))
-    if measured["rows"]:
-        items = clans.select("item", "anchor", "weight", "clan")
+    items = _follow(blocks, "item", roots, "clan")
+    unsettled = _thin_out_crowds(_spanning(spread, items, "clan"), items, fetched, hasher)
+    if not unsettled.isEmpty():
+        items = items.select("item", "anchor", "weight", "clan")
         items = materialize(items.join(unsettled, "item", "left_semi"))
-        roots = component_roots(edges(tiles.covering_tiles(unsettled, items, block_size)))
+        tiled = tiles.covering_tiles(unsettled, items, block_size)
+        roots = component_roots(edges(survivors(tiled)))
         result = _follow(result, "component_id", roots, "component_id")
 
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -137,13 +151,19 @@ def drop_near_duplicates(docs: DataFrame, **settings: Any) -> DataFrame:
 def _sketches(texts: DataFrame, hasher: "MinHasher") -> DataFrame:
     schema = "n_shingles long, fingerprint binary, signature binary"
     sketch = map_texts(hasher.sketch, schema, F.col("text"))
-    weight = (1 + F.floor(F.octet_length("text") / _BYTES_PER_WEIGHT)).alias("weight")
-    rows = texts.select(F.col("item").alias("doc_id"), weight, sketch.alias("sketch"))
+    names = ("doc_id", "version", "weight")
+    weight = 1 + F.floor(F.octet_length("text") / _BYTES_PER_WEIGHT)
+    rows = texts.select("item", _version(), weight, sketch).toDF(*names, "sketch")
     linkable = F.when(F.col("doc_id").isNotNull(), F.col("fingerprint"))
-    sketches = rows.select("doc_id", "weight", "sketch.*").withColumn("fingerprint", linkable)
+    sketches = rows.select(*names, "sketch.*").withColumn("fingerprint", linkable)
     return materialize_as_table(sketches)
 
 
+def _version() -> Column:
+    """What tells apart the texts of one id."""
+    return F.xxhash64("text")
+
+
 def _edges_within_ids(sketches: DataFrame) -> DataFrame:
     """Edges between the items that stand for the different texts of one id."""
     split = (
@@ -155,26 +175,38 @@ def _edges_within_ids(sketches: DataFrame) -> DataFrame:
 
 
 def _band_buckets(sketches: DataFrame, hasher: "MinHasher") -> DataFrame:
-    """The bucket of every band, for one document of each distinct set."""
-    distinct = F.col("fingerprint").isNotNull() & (F.col("doc_id") == F.col("item"))
+    """A row with the bucket of every band of every sketch."""
     band = F.substring("signature", F.col("band") * hasher.band_width + 1, hasher.band_width)
-    return (
-        sketches.where(distinct)
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(hasher.bands - 1))))
-        .select(F.xxhash64("band", band).alias("bucket"), "item", "weight")
-    )
+    banded = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(hasher.bands - 1))))
+    return banded.select(F.xxhash64("band", band).alias("bucket"), "item", "weight")
 
 
-def _unsettled(members: DataFrame, clans: DataFrame) -> DataFrame:
-    """The members of buckets that span several blocks and are not yet one component."""
-    spans = [(F.min(name) != F.max(name)).alias(name) for name in ("block", "clan")]
+def _spanning(members: DataFrame, items: DataFrame, column: str) -> DataFrame:
+    """The stored members of those buckets whose ``items`` differ in ``column``."""
+    members = members.select("bucket", "item")
     buckets = (
-        members.join(clans.select("item", "block", "clan"), "item")
+        members.join(items.select("item", column), "item")
         .groupBy("bucket")
-        .agg(*spans)
-        .where(F.col("block") & F.col("clan"))
+        .agg((F.min(column) != F.max(column)).alias("spans"))
+        .where("spans")
     )
-    return members.join(as_lookup(buckets.select("bucket")), "bucket").select("bucket", "item")
+    return materialize_as_table(members.join(as_lookup(buckets.select("bucket")), "bucket"))
+
+
+def _thin_out_crowds(
+    members: DataFrame, items: DataFrame, texts: DataFrame, hasher: "MinHasher"
+) -> DataFrame:
+    """Let crowded items meet by their rare shingles, and by bands only where others are present."""
+    is_crowded = F.col("bucket_size") > _CROWD
+    crowd = items.where(is_crowded).join(members, "item", "left_semi")
+    crowd, measured = materialize_measured(crowd.select("item", "block", "clan"), rows=F.count("*"))
+    if not measured["rows"]:
+        return members
+    crowd = materialize_as_table(texts.join(crowd, "item"))
+    small = members.join(items.where(~is_crowded), "item").select("bucket").distinct()
+    by_bands = members.join(as_lookup(small), "bucket")
+    by_shingles = rare_shingle_buckets(crowd, hasher.sets_of, hasher.threshold)
+    return materialize_as_table(by_bands.unionByName(by_shingles))
 
 
 def _follow(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:
@@ -196,7 +228,7 @@ def posterior_above(matches: int, compared: int, agreement: float) -> float:
 
 
 class MinHasher:
-    """The part that runs in tasks: sketching texts, and linking the texts of a tile."""
+    """The part that runs in tasks: sketching texts, and pruning and linking the items of a tile."""
 
     def __init__(
         self, shingle_words: int, threshold: float, miss_probability: float, seed: int
@@ -230,28 +262,47 @@ class MinHasher:
             "signature": [next(signatures).tobytes() if len(each) else None for each in sets],
         }
 
-    def link(self, tile: pa.Table) -> pa.Table:
-        """Edges that join the clans of a tile just as all its links would."""
-        chunks = (texts for batch in tile.to_batches() for _, texts in text_chunks(batch))
-        sets = [members for texts in chunks for members in self.shingle_sets(texts)]
-        tile = tile.filter([len(members) > 0 for members in sets])
-        sets = [members for members in sets if len(members)]
-        signatures = self.signatures(sets)
+    def prune(self, tile: pa.Table) -> pa.Table:
+        """The items of a tile that have a plausible partner in it, going by their signatures."""
+        signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8)
+        signatures = signatures.reshape(len(tile), _HASHES)
         bands = self._band_keys(signatures)
         clans, blocks = tile["clan"].to_numpy(), tile["block"].to_numpy()
         within_block = tile["low_block"].equals(tile["high_block"])
 
-        roots = clans.copy()
-        for one in range(1, len(sets)):
+        plausible = np.zeros((len(tile), len(tile)), bool)
+        for one in range(1, len(tile)):
             facing = (blocks[:one] != blocks[one]) | within_block
-            others = np.flatnonzero(facing & (roots[:one] != roots[one]))
+            others = np.flatnonzero(facing & (clans[:one] != clans[one]))
             others = others[(bands[others] == bands[one]).any(axis=1)]
-            others = self.survivors(signatures, one, others)
-            if len(others):
-                linked = others[self._verify(sets[one], [sets[other] for other in others])]
-                merged = np.isin(roots, roots[[one, *linked]])
-                roots[merged] = roots[merged].min()
-        return pa.table({"high": clans, "low": roots}).filter(clans != roots)
+            plausible[one, self.survivors(signatures, one, others)] = True
+        columns = {name: tile[name] for name in (*tiles.TILE, "item", "version", "clan")}
+        columns["place"] = np.arange(len(tile))
+        columns["partners"] = [row.tobytes() for row in np.packbits(plausible, axis=1)]
+        return pa.table(columns).filter(plausible.any(axis=0) | plausible.any(axis=1))
+
+    def link(self, tile: pa.Table) -> pa.Table:
+        """Edges that join the clans of a tile's survivors just as all their links would."""
+        sets, places = self.sets_of(tile), tile["place"].to_numpy()
+        sizes, shared = np.array([len(members) for members in sets]), _shared_as_bits(sets)
+        clans, clan_of = np.unique(tile["clan"].to_numpy(), return_inverse=True)
+
+        groups = np.arange(len(clans))
+        for one, partners in enumerate(tile["partners"].to_pylist()):
+            is_partner = np.unpackbits(np.frombuffer(partners, np.uint8))[places]
+            others = np.flatnonzero(is_partner & (groups[clan_of] != groups[clan_of[one]]))
+            held = np.flatnonzero(shared[one])
+            both = shared[np.ix_(others, held)] & shared[one, held]
+            common = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+            union = sizes[one] + sizes[others] - common
+            linked = others[common * self.threshold.denominator >= union * self.threshold.numerator]
+            groups = join_groups(groups, np.full_like(linked, clan_of[one]), clan_of[linked])
+        return pa.table({"high": clans, "low": clans[groups]}).filter(clans != clans[groups])
+
+    def sets_of(self, rows: pa.Table) -> list[np.ndarray]:
+        """The :meth:`shingle_sets` of a table's ``text``."""
+        chunks = (texts for batch in rows.to_batches() for _, texts in text_chunks(batch))
+        return [members for texts in chunks for members in self.shingle_sets(texts)]
 
     def shingle_sets(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The sorted 64-bit hashes of each text's distinct shingles."""
@@ -295,12 +346,16 @@ class MinHasher:
         place_values = 256 ** np.arange(self.band_width, dtype=np.uint64)
         return used.reshape(-1, self.bands, self.band_width) @ place_values
 
-    def _verify(self, one: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
-        sizes, members = np.array([len(other) for other in others]), np.concatenate(others)
-        found = one.take(np.searchsorted(one, members), mode="clip") == members
-        common = np.add.reduceat(found, offsets_of(sizes)[:-1], dtype=np.int64)
-        union = len(one) + sizes - common
-        return common * self.threshold.denominator >= union * self.threshold.numerator
+
+def _shared_as_bits(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """A row of 64-bit words for each set, with a bit for every member that another set has too."""
+    _, member, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    is_shared = holders[member] > 1
+    row = expand(np.array([len(each) for each in sets]))[0][is_shared]
+    bit = np.cumsum(holders > 1, dtype=np.uint64)[member[is_shared]]
+    bits = np.zeros((len(sets), bit.max(initial=0) // 64 + 1), np.uint64)
+    np.add.at(bits, (row, bit // 64), np.uint64(1) << bit % 64)
+    return bits
 
 
 def _digests(sets: Sequence[np.ndarray]) -> np.ndarray:

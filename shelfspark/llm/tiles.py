@@ -143,12 +143,11 @@ def _visits(mixed: DataFrame) -> DataFrame:
     hosts = cells.where(outsider | (outsiders > 0))
     hosts = hosts.select("bucket", "outsider", F.col("block").alias("host"), "present")
 
-    tile_side = Window.partitionBy("block", "host")
-    return (
-        guests.join(hosts, ["bucket", "outsider"])
-        .where((F.col("block") != F.col("host")) | (F.col("present") > 1))
-        .withColumn("whole_block", F.sum("called").over(tile_side) >= F.col("in_block"))
-        .withColumn("call_no", F.row_number().over(tile_side.orderBy("bucket", "outsider")))
-        .where(~F.col("whole_block") | (F.col("call_no") == 1))
-        .select("bucket", "outsider", "block", "host", "whole_block")
+    calls = guests.join(hosts, ["bucket", "outsider"])
+    calls = calls.where((F.col("block") != F.col("host")) | (F.col("present") > 1))
+    whole_block = (F.sum("called") >= F.max("in_block")).alias("whole_block")
+    together = as_lookup(calls.groupBy("block", "host").agg(whole_block).where("whole_block"))
+    singly = calls.join(together, ["block", "host"], "left_anti").select(
+        "bucket", "outsider", "block", "host", F.lit(False).alias("whole_block")
     )
+    return singly.unionByName(together, allowMissingColumns=True)

@@ -74,6 +74,50 @@ def test_long_texts_with_few_shingles_do_not_crowd_one_task(spark, monkeypatch):
     assert {row["component_id"] for row in records(near_duplicates(docs, block_size=128))} == {0}
 
 
+def counted(spark, monkeypatch, rows, **settings):
+    """The result, and how many signatures and how many texts were sent to tiles for it."""
+    signatures, texts = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    class Counting(MinHasher):
+        def prune(self, tile):
+            signatures.add(len(tile))
+            return super().prune(tile)
+
+        def link(self, tile):
+            texts.add(len(tile))
+            return super().link(tile)
+
+    monkeypatch.setattr("shelfspark.llm.minhash.MinHasher", Counting)
+    found = records(near_duplicates(documents(spark, rows), shingle_words=2, **settings))
+    return found, signatures.value, texts.value
+
+
+@pytest.mark.parametrize("pages", [600, 1200])
+def test_pages_of_one_template_cost_linearly_and_lose_no_link(spark, monkeypatch, pages):
+    rng = random.Random(pages)
+    template = words(rng, 100)
+    bodies = [words(rng, rng.randrange(17, 24)) for _ in range(pages)]
+    # Some pages are linked by a part of their bodies, and those with short bodies by the template.
+    bodies += [body[:12] + words(rng, 8) for body in bodies[:20]]
+    bodies += [words(rng, 12) for _ in range(5)]
+    rng.shuffle(bodies)
+    rows = [(at, " ".join(template + body)) for at, body in enumerate(bodies)]
+
+    found, signatures, texts = counted(spark, monkeypatch, rows, block_size=64)
+    assert_same_records(found, brute_force(rows, 2))
+    assert sum(not row["kept"] for row in found) == 24
+    assert texts <= signatures < 1.6 * len(rows)
+
+
+def test_the_texts_of_pruned_candidates_do_not_move(spark, monkeypatch):
+    rng = random.Random(11)
+    halves = [words(rng, 60) for _ in range(100)]
+    rows = [(at, " ".join(half + words(rng, 40))) for at, half in enumerate(halves * 2)]
+    found, signatures, texts = counted(spark, monkeypatch, [*rows, (200, f"{rows[0][1]} too")])
+    assert [row["doc_id"] for row in found if not row["kept"]] == [200]
+    assert signatures > 30 and texts == 2
+
+
 def test_the_query_equals_its_sql(spark, data_dir):
     assert_equals_statement(queries.minhash_dedup(spark, data_dir), data_dir, "minhash_dedup")
 
