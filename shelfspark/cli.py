@@ -20,7 +20,7 @@ from shelfspark.plans.inputs import CURATED_SETTING
 from shelfspark.session import build_session
 from shelfspark.sources.catalog_files import polls_from_settings, read_catalog, read_settings
 from shelfspark.sources.files import read_input
-from shelfspark.sources.layouts import CURATED_PRODUCTS, DEFAULT_STORE_SHARDS
+from shelfspark.sources.layouts import CURATED_PRODUCTS
 from shelfspark.sources.tables import read_table
 from shelfspark.streaming import curation as curation_streams
 from shelfspark.streaming import ingest as ingest_streams
@@ -104,8 +104,6 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "interval": {"help": "such as '5 minutes'; without one, stop at the end of the landed input"},
     "files-per-batch": {"type": int},
     "state-partitions": {"type": int, "default": StreamOptions.state_partitions},
-    "compact-after": {"type": int, "default": StreamOptions.compact_after, "metavar": "BATCHES"},
-    "shards": {"type": int, "default": DEFAULT_STORE_SHARDS, "help": "of the table, by store"},
     "name": {
         "required": True,
         "choices": sorted(all_queries()),
@@ -114,7 +112,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     },
 }
 
-_STREAM = "checkpoint interval files-per-batch state-partitions compact-after format"
+_STREAM = "checkpoint interval files-per-batch state-partitions format"
 
 
 class _Call:
@@ -158,9 +156,7 @@ class _Call:
         return adopt_drafts(catalog) if vars(self._options).get("adopt_drafts") else catalog
 
     def stream_options(self) -> StreamOptions:
-        return StreamOptions(
-            self.checkpoint, self.interval, self.state_partitions, self.compact_after
-        )
+        return StreamOptions(self.checkpoint, self.interval, self.state_partitions)
 
 
 # A command returns the number of errors that it reported, if it can report any.
@@ -414,12 +410,12 @@ def _stream_coverage(call: _Call) -> None:
     stream(*inputs, call.table, call.stream_options()).awaitTermination()
 
 
-@_command(f"raw table shards {_STREAM}")
+@_command(f"raw table {_STREAM}")
 def _stream_prices(call: _Call) -> None:
     """Keep each product's current and previous price per store."""
     hits = call.read_landed("search_hits", call.raw)
     stream = price_streams.stream_current_prices
-    stream(hits, call.table, call.stream_options(), call.shards).awaitTermination()
+    stream(hits, call.table, call.stream_options()).awaitTermination()
 
 
 @_command(f"responses details table fetches {_STREAM}")

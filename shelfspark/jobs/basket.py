@@ -54,7 +54,7 @@ def load_basket_snapshots(
 
     # The table decides what is new, so it goes last: a stop in between leaves the replies new.
     archive_snapshot(snapshot, archive_path, scope)
-    rows = table.revise(scope, ["run_id"], lambda _: snapshot, logs=logs | {RUNS_LOG: runs})
+    rows = table.replace_groups(scope, ["run_id"], snapshot, logs=logs | {RUNS_LOG: runs})
 
     errors = _report_runs(runs, table)
     report_rows(rows, table, on_empty)
@@ -69,7 +69,7 @@ def archive_snapshot(snapshot: DataFrame, archive_path: str, runs: DataFrame | N
     """
     archive = Table(snapshot.sparkSession, archive_path, BASKET_ARCHIVE)
     scope = snapshot if runs is None else runs
-    return archive.revise(scope, ["run_id"], lambda _: nest_payloads(snapshot))
+    return archive.replace_groups(scope, ["run_id"], nest_payloads(snapshot))
 
 
 def _report_runs(runs: DataFrame, table: Table) -> int:

@@ -1,6 +1,7 @@
 """Maintaining the curated table: the daily merge, and repairs after a rule change."""
 
 import datetime
+import json
 import logging
 from dataclasses import dataclass
 
@@ -18,10 +19,10 @@ log = logging.getLogger(__name__)
 
 LOOKBACK_DAYS = 14
 
-# A row for each merge since the daily job first ran: the curated table's version, the fingerprint
-# of the rules, and for the daily job's own merges the version of the raw table that they cover.
+# A numbered row for each merge since the daily job first ran, with the fingerprint of its rules.
+# The daily job's own merges also say how many appends to each raw date are curated by then.
 MERGES_LOG = "merges"
-_MERGE = "version bigint, rules bigint, raw_version bigint"
+_MERGE = "merge_no bigint, rules bigint, appends map<string, bigint>"
 
 
 @dataclass(frozen=True)
@@ -72,10 +73,11 @@ def run_daily_search(
     term_map = build_term_map(catalog)
 
     raw, curated = Table(spark, raw_path, SEARCH_HITS), Table(spark, curated_path, CURATED_PRODUCTS)
-    dates = raw.partitions(since_version=_raw_version_covered(curated, term_map))
+    appends, covered = raw.append_counts(), _appends_covered(curated, term_map)
+    dates = [date for date, count in appends.items() if covered.get(date) != count]
     if dates:
-        dates = dates if incremental else raw.partitions()
-        _merge(raw.read(dates), term_map, curated, nulls_match, raw.version())
+        dates = dates if incremental else list(appends)
+        _merge(raw.read(dates), term_map, curated, nulls_match, appends)
     log.info("curated %d dates: %s", len(dates), ", ".join(dates))
     return DailyReport(report, dates)
 
@@ -127,27 +129,26 @@ def _merge(
     term_map: DataFrame,
     table: Table,
     nulls_match: bool,
-    raw_version: int | None = None,
+    appends: dict[str, int] | None = None,
 ) -> int:
-    logs = {}
-    if raw_version is not None or table.read_log(MERGES_LOG, _MERGE) is not None:
+    logs, merges = {}, table.read_log(MERGES_LOG, _MERGE)
+    if appends is not None or merges is not None:
         logs[MERGES_LOG] = term_map.agg(
-            F.lit(table.version()).cast("bigint").alias("version"),
+            F.lit(0 if merges is None else merges.count()).cast("bigint").alias("merge_no"),
             fingerprint(term_map).alias("rules"),
-            F.lit(raw_version).cast("bigint").alias("raw_version"),
+            F.from_json(F.lit(json.dumps(appends)), "map<string, bigint>").alias("appends"),
         )
     rows = table.merge(curate_products(hits, term_map), HIT_KEY, nulls_match=nulls_match, logs=logs)
     log.info("merged %d rows into %s", rows, table.folder.path)
     return rows
 
 
-def _raw_version_covered(curated: Table, term_map: DataFrame) -> int | None:
-    """The version of the raw table that is wholly curated under these rules, if any is."""
+def _appends_covered(curated: Table, term_map: DataFrame) -> dict[str, int]:
+    """For each raw date, how many of its appends are curated under these rules."""
     merges = curated.read_log(MERGES_LOG, _MERGE)
     if merges is None:
-        return None
-    rules = term_map.agg(fingerprint(term_map)).first()[0]
-    other_rules = F.col("rules") != rules
-    telling = merges.where(other_rules | F.col("raw_version").isNotNull())
-    covered = F.when(~other_rules, F.col("raw_version"))
-    return telling.agg(F.max_by(covered, "version")).first()[0]
+        return {}
+    other_rules = F.col("rules") != term_map.agg(fingerprint(term_map)).first()[0]
+    telling = merges.where(other_rules | F.col("appends").isNotNull())
+    covered = F.when(~other_rules, F.col("appends"))
+    return telling.agg(F.max_by(covered, "merge_no")).first()[0] or {}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfspark.errors import LoadError
 from shelfspark.functions.dates import utc_date
 from shelfspark.scratch import broadcast_if_small, materialize_measured, total_bytes
-from shelfspark.sources.tables import Table
+from shelfspark.sources.tables import LOG_DAY, Table
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +43,9 @@ class LoadReport:
 class Ledger:
     """A table's record of the landed rows that it has seen, by their numeric ``key``.
 
-    Beside the log ``name`` it keeps a count and a checksum of the keys for each UTC day of the
-    column ``time``. Keys are compared one by one only on days whose totals differ, so what a load
-    shuffles, and what it reads of the log, does not grow with the history.
+    The log ``name`` is partitioned by the UTC day of the column ``time``, and beside it lie a count
+    and a checksum of each day's keys. Keys are compared one by one only on days whose totals
+    differ, so what a load shuffles, and what it reads of the log, does not grow with the history.
     """
 
     name: str
@@ -59,7 +59,7 @@ class Ledger:
 
     def unseen(self, landed: DataFrame, table: Table) -> DataFrame:
         """The landed rows that the table has no record of. Old payloads are not read."""
-        seen = table.read_log(self.name, f"{self.key} bigint, day date")
+        seen = table.read_log(self.name, f"{self.key} bigint, {LOG_DAY} date")
         if seen is None:
             return landed
         unsettled = self._totals(self._dated(landed))
@@ -68,16 +68,17 @@ class Ledger:
             totals = recorded.groupBy("day").agg(F.sum("rows"), F.bit_xor("checksum"))
             unsettled = unsettled.subtract(totals)
         days = [row.day for row in unsettled.collect()]
-        in_doubt = F.col("day").isin(days) | F.col("day").isNull()
+        in_doubt = F.col(LOG_DAY).isin(days) | F.col(LOG_DAY).isNull()
         keys = self._dated(landed).where(in_doubt).select(self.key)
         return rows_with_keys(keys.join(seen.where(in_doubt), self.key, "left_anti"))(landed)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("day", utc_date(self.time))
+        return rows.withColumn(LOG_DAY, utc_date(self.time))
 
     def _totals(self, dated: DataFrame) -> DataFrame:
         checksum = F.bit_xor(F.xxhash64(self.key))
-        return dated.groupBy("day").agg(F.count("*").alias("rows"), checksum.alias("checksum"))
+        by_day = dated.groupBy(F.col(LOG_DAY).alias("day"))
+        return by_day.agg(F.count("*").alias("rows"), checksum.alias("checksum"))
 
 
 def rows_with_keys(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -91,7 +92,7 @@ def rows_with_keys(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.where(in_range).join(wanted, key, "left_semi")
 
 
-def log_rows(level: int, template: str, rows: DataFrame) -> int:
+def log_rows(level: int, template: str, rows: DataFrame) -> None:
     """Log a line for every row of a summary, whose length must not grow with the input."""
     for row in rows.hint("rebalance").toLocalIterator():
         log.log(level, template.format(**row.asDict()))

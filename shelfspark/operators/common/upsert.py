@@ -1,114 +1,51 @@
-"""Working out the least that has to change in a stored table, by comparing keys and row digests.
-
-Only those are shuffled. A wide row moves only if it is new, or shares a file with one that goes.
-"""
+"""An upsert as plain joins: its result is the source, and the stored rows that stay beside it."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.errors import MergeError
 from shelfspark.operators.common.columns import join_null_safe
 from shelfspark.scratch import broadcast_if_small, materialize_measured, total_bytes
 
-# The column of the stored rows that names their file.
-FILE = "_file"
-
-
-@dataclass(frozen=True)
-class Revision:
-    """A change to a table.
-
-    Attributes:
-        outdated: the keys whose stored rows go.
-        files: the files that hold such rows.
-        incoming: the rows that are added.
-    """
-
-    outdated: DataFrame
-    files: list[str]
-    incoming: DataFrame
-
-    def applied_to(self, stored: DataFrame) -> DataFrame:
-        """What takes the place of the ``stored`` rows, which must include those of ``files``."""
-        staying = join_null_safe(stored, self.outdated, self.outdated.columns, "left_anti")
-        return staying.unionByName(self.incoming)
 
-
-def merge_upsert(
+def rows_beside(
     target: DataFrame, source: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
-) -> Revision:
-    """Overwrite the target rows that a source row matches, and insert the other source rows.
+) -> DataFrame:
+    """The rows that make up the merged table together with all of ``source``.
+
+    These are the target rows that no source row matches. As in SQL, a key holding a null matches
+    nothing, so such a row is inserted by every merge. With ``nulls_match`` merging twice equals
+    merging once. A merge never deletes, so a key that is stored twice is overwritten twice, and its
+    second copy is among these rows too.
 
-    As in SQL, a key holding a null matches nothing, so such a row is inserted by every merge.
-    With ``nulls_match`` merging twice equals merging once. A key that is stored twice stays stored
-    twice, because a merge never deletes. ``source`` is read twice, so pass materialized rows.
+    Matching shuffles only the keys. Both sides are read twice, so pass stored rows.
 
     Raises:
         MergeError: if two source rows match the same target row.
     """
     matchable = target if nulls_match else target.dropna(subset=list(keys))
-    is_clash = (F.col("in_source") > 1) & (F.col("in_target") > 0)
-    compared = _compare(matchable, source, keys, F.min("digest") != F.max("digest"))
-    changes, found = _measure(
-        compared.where(F.col("in_source") > 0).where(F.col("differs") | is_clash),
-        keys,
-        clash=F.min(F.when(is_clash, F.to_json(F.struct(*keys)))),
+    stored = matchable.select(*keys, F.lit(True).alias("is_stored"))
+    matches = (
+        stored.union(source.select(*keys, F.lit(False)))
+        .groupBy(*keys)
+        .agg(F.count_if("is_stored").alias("copies"), F.count_if(~F.col("is_stored")).alias("news"))
+        .where((F.col("copies") > 0) & (F.col("news") > 0))
+    )
+    matches, found = materialize_measured(
+        matches,
+        size=total_bytes(matches),
+        clash=F.min(F.when(F.col("news") > 1, F.to_json(F.struct(*keys)))),
+        repeated=F.count_if(F.col("copies") > 1),
     )
     if found["clash"]:
         raise MergeError(f"several source rows match the stored row {found['clash']}")
-    copies = F.explode(F.sequence(F.lit(1), F.greatest("in_target", F.lit(1))))
-    incoming = join_null_safe(source, changes, keys).withColumn("copy", copies)
-    return _revision(changes, keys, found["files"], incoming.select(*source.columns))
-
-
-def replace_groups(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Revision:
-    """Put the ``new`` rows in the place of the ``old``, leaving alone the keys that are the same.
-
-    A key may have any number of rows on either side. ``new`` is read twice.
-    """
-    balance = F.sum(F.col("digest").cast("decimal(38)") * F.when(_is_new(), 1).otherwise(-1))
-    changes, found = _measure(_compare(old, new, keys, balance != 0).where("differs"), keys)
-    return _revision(changes, keys, found["files"], join_null_safe(new, changes, keys, "left_semi"))
-
-
-def _compare(old: DataFrame, new: DataFrame, keys: Sequence[str], differs: Column) -> DataFrame:
-    """Each key's number of rows on both sides, its ``files``, and whether it ``differs``."""
-    digest = _digest(new).alias("digest")
-    both = old.select(*keys, digest, FILE).unionByName(new.select(*keys, digest), True)
-    return both.groupBy(*keys).agg(
-        F.count(FILE).alias("in_target"),
-        F.count_if(_is_new()).alias("in_source"),
-        F.sort_array(F.collect_set(FILE)).alias("files"),
-        (differs | (F.count(FILE) == 0)).alias("differs"),
-    )
-
-
-def _measure(
-    changes: DataFrame, keys: Sequence[str], **measures: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    size = total_bytes(changes.select(*keys, "in_target"))
-    stored, found = materialize_measured(
-        changes, size=size, files=F.collect_set("files"), **measures
-    )
-    return broadcast_if_small(stored.select(*keys, "in_target"), found["size"]), found
-
-
-def _revision(
-    changes: DataFrame, keys: Sequence[str], files: list[list[str]], incoming: DataFrame
-) -> Revision:
-    outdated = changes.where(F.col("in_target") > 0).select(*keys)
-    return Revision(outdated, sorted({file for of_key in files for file in of_key}), incoming)
-
-
-def _is_new() -> Column:
-    return F.col(FILE).isNull()
-
 
-def _digest(rows: DataFrame) -> Column:
-    """A hash of all columns. The hash function skips nulls, so their places are hashed too."""
-    values = [F.col(name).cast(kind.replace("variant", "string")) for name, kind in rows.dtypes]
-    return F.xxhash64(*(part for value in values for part in (value.isNull(), value)))
+    matches = broadcast_if_small(matches, found["size"])
+    staying = join_null_safe(target, matches, keys, "left_anti")
+    if not found["repeated"]:
+        return staying
+    repeated = join_null_safe(source, matches.where(F.col("copies") > 1), keys)
+    further_copies = repeated.withColumn("copies", F.explode(F.sequence(F.lit(2), "copies")))
+    return staying.union(further_copies.select(*target.columns))

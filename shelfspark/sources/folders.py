@@ -21,6 +21,11 @@ class Folder:
         child._location = self._location.suffix(f"/{name}")
         return child
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -33,9 +38,9 @@ class Folder:
         entries = self._file_system.listStatus(self._location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def count(self) -> int:
-        """The number of the folder's entries."""
-        return len(self._file_system.listStatus(self._location)) if self.exists() else 0
+    def partitions(self) -> list[str]:
+        """The names of the entries that are named after a column's value."""
+        return [name for name in self.names() if "=" in name]
 
     def write_lines(self, lines: Iterable[str]) -> None:
         """Make this path, which must be unused, a small text file."""
@@ -55,10 +60,10 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def move_into(self, target: "Folder") -> None:
-        """Add this folder's data files to ``target``, which may or may not exist."""
+        """Add this folder's data to ``target``, which may or may not exist."""
         if not target.exists():
             self.move_to(target)
             return
         for name in self.names():
             if not name.startswith(("_", ".")):
-                (self / name).move_to(target / name)
+                (self / name).move_into(target / name)

@@ -4,20 +4,18 @@ import functools
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfspark.functions.dates import utc_date
-from shelfspark.operators.current_prices import combine_prices
 from shelfspark.sources import schemas
 
 HIT_KEY = ("snapshot_date", "location_id", "search_term", "product_id")
 LISTING_KEY = ("snapshot_date", "retailer", "zipcode", "term", "product_url")
 REQUEST_KEY = ("retailer", "zipcode", "request_date")
 
-DEFAULT_STORE_SHARDS = 16
-
+_STORE = ("location_id",)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -40,20 +38,28 @@ class Partitioning:
         label = str(value).lower() if isinstance(value, bool) else value
         return f"{self.column}={_NULL_PARTITION if value is None else label}"
 
+    def folder_of(self, value: Column) -> Column:
+        """:meth:`folder_name` for each row."""
+        label = F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
+        return F.concat(F.lit(f"{self.column}="), label)
+
 
 @dataclass(frozen=True)
 class Layout:
     """A table's declaration. Within a file, rows are sorted by ``cluster_by``.
 
-    With ``combine`` the files hold partial results, which it folds into the table's rows whenever
-    they are read or compacted. A writer then only ever appends.
+    Attributes:
+        bucket_by: columns whose hash splits each partition into folders of its own, so that a
+            change to some stores leaves the others alone.
+        logs_appends: whether each append notes the partitions that it adds to.
     """
 
     ddl: str
     cluster_by: tuple[str, ...] = ()
-    partitioning: Partitioning = Partitioning()
+    partitioning: Partitioning | None = Partitioning()
     file_format: str = "parquet"
-    combine: Callable[[DataFrame], DataFrame] | None = None
+    bucket_by: tuple[str, ...] = ()
+    logs_appends: bool = False
 
     @functools.cached_property
     def schema(self) -> StructType:
@@ -63,18 +69,20 @@ class Layout:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def levels(self, buckets: int = 1) -> list[Partitioning]:
+        """The table's levels of folders, from the outermost in."""
+        bucket = Partitioning(
+            "store_bucket", "int", lambda: F.pmod(F.xxhash64(*self.bucket_by), buckets)
+        )
+        return [level for level in (self.partitioning, self.bucket_by and bucket) if level]
+
 
 def day_of(instant: str, column: str) -> Partitioning:
     """Partition by the UTC date of a timestamp column."""
     return Partitioning(column, derive=lambda: utc_date(instant))
 
 
-def store_shards(count: int) -> Partitioning:
-    """Partition by a hash of the store."""
-    return Partitioning("store_shard", "int", lambda: F.pmod(F.hash("location_id"), count))
-
-
-SEARCH_HITS = Layout(schemas.SEARCH_HITS, cluster_by=HIT_KEY[1:])
+SEARCH_HITS = Layout(schemas.SEARCH_HITS, cluster_by=HIT_KEY[1:], logs_appends=True)
 
 STREAMED_HITS = Layout(
     f"response_id bigint not null, hit_pos int not null, {schemas.SEARCH_HITS}",
@@ -92,6 +100,7 @@ CURATED_PRODUCTS = Layout(
     kept boolean, raw string, canonical_category string, bucket_key string
     """,
     cluster_by=HIT_KEY[1:],
+    bucket_by=_STORE,
 )
 
 QUARANTINED_PRODUCTS = Layout(f"{CURATED_PRODUCTS.ddl}, decided_by string", cluster_by=HIT_KEY[1:])
@@ -141,6 +150,7 @@ CURATED_LISTINGS = Layout(
     record_id bigint, product_name string, amount double, bucket_key string
     """,
     cluster_by=LISTING_KEY[1:],
+    bucket_by=("retailer", "zipcode"),
 )
 
 PRODUCTS = Layout(
@@ -205,8 +215,8 @@ CURRENT_PRICES = Layout(
     previous_date date, previous_price double, previous_priced_at timestamp
     """,
     cluster_by=("location_id", "product_id"),
-    partitioning=store_shards(DEFAULT_STORE_SHARDS),
-    combine=combine_prices,
+    partitioning=None,
+    bucket_by=_STORE,
 )
 
 RESPONSE_HEALTH = Layout(

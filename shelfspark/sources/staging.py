@@ -4,26 +4,23 @@ Spark writes a change next to the table, where readers do not look::
 
     <table>/_meta/staging/<random>    being written; ignored if the job stops
     <table>/_meta/pending/<name>      complete; the next job finishes publishing it
-    <table>/_meta/done/<name>         published; holds the files that it replaced
-    <table>/_meta/journal/<number>    the partitions that the change of that number touched
+    <table>/_meta/done/<name>         published; holds the folders that it replaced
 
 Publishing only renames, so data is written once, and each rename can be repeated safely. This
 needs a file system that renames folders atomically, and one writer per table at a time.
 """
 
 import uuid
-from collections.abc import Sequence
 
 from shelfspark.sources.folders import Folder
 
 META = "_meta"
 
-# The parts of a staged change.
+# The parts of a staged change: rows to add, whole partitions, single buckets of them, and logs.
 APPEND = "append"
 REPLACE = "replace"
+REPLACE_BUCKETS = "replace_buckets"
 LOGS = "logs"
-_RETIRED = "retired"
-_TOUCHED = "touched"
 
 
 def new_stage(table: Folder) -> Folder:
@@ -31,16 +28,8 @@ def new_stage(table: Folder) -> Folder:
     return table / META / "staging" / uuid.uuid4().hex
 
 
-def publish(table: Folder, stage: Folder, name: str, retired: Sequence[str] = ()) -> None:
-    """Make a completely written change part of the table, and record it under ``name``.
-
-    Args:
-        retired: the files that leave the table with it, each as ``<partition>/<file>``.
-    """
-    if retired:
-        (stage / _RETIRED).write_lines(retired)
-    written = _partitions(stage / APPEND) + _partitions(stage / REPLACE)
-    (stage / _TOUCHED).write_lines(sorted({*written, *(file.split("/")[0] for file in retired)}))
+def publish(table: Folder, stage: Folder, name: str) -> None:
+    """Make a completely written change part of the table, and record it under ``name``."""
     stage.move_to((table / META / "pending").create() / name)
     finish_pending(table)
 
@@ -52,18 +41,7 @@ def is_published(table: Folder, name: str) -> bool:
 
 def has_pending(table: Folder) -> bool:
     """Whether a change is being published, or was when its job stopped."""
-    return (table / META / "pending").count() > 0
-
-
-def version(table: Folder) -> int:
-    """The number of changes that have been made to the table."""
-    return (table / META / "journal").count()
-
-
-def touched_since(table: Folder, earlier: int) -> list[str]:
-    """The partition folders that the changes after the version ``earlier`` touched."""
-    entries = (table / META / "journal" / str(n + 1) for n in range(earlier, version(table)))
-    return sorted({partition for entry in entries for partition in entry.read_lines()})
+    return bool((table / META / "pending").names())
 
 
 def finish_pending(table: Folder) -> None:
@@ -71,30 +49,20 @@ def finish_pending(table: Folder) -> None:
     meta = table / META
     for name in (meta / "pending").names():
         change = meta / "pending" / name
-        _retire_files(table, change)
-        _replace_partitions(table, change)
-        for partition in _partitions(change / APPEND):
+        for partition in (change / REPLACE).partitions():
+            _swap(change / REPLACE / partition, table / partition, change / f"old-{partition}")
+        for partition in (change / REPLACE_BUCKETS).partitions():
+            new, stored = change / REPLACE_BUCKETS / partition, (table / partition).create()
+            for bucket in new.partitions():
+                _swap(new / bucket, stored / bucket, change / f"old-{partition}-{bucket}")
+        for partition in (change / APPEND).partitions():
             (change / APPEND / partition).move_into(table / partition)
         for log in (change / LOGS).names():
             (change / LOGS / log).move_into((meta / LOGS).create() / log)
-        if (change / _TOUCHED).exists():
-            (change / _TOUCHED).move_to((meta / "journal").create() / str(version(table) + 1))
         change.move_to((meta / "done").create() / name)
 
 
-def _retire_files(table: Folder, change: Folder) -> None:
-    for file in (change / _RETIRED).read_lines():
-        partition, name = file.split("/")
-        if (table / file).exists():
-            (table / file).move_to((change / "previous" / partition).create() / name)
-
-
-def _replace_partitions(table: Folder, change: Folder) -> None:
-    for partition in _partitions(change / REPLACE):
-        if (table / partition).exists():
-            (table / partition).move_to((change / "previous").create() / partition)
-        (change / REPLACE / partition).move_to(table / partition)
-
-
-def _partitions(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if "=" in name]
+def _swap(new: Folder, stored: Folder, aside: Folder) -> None:
+    if stored.exists():
+        stored.move_to(aside)
+    new.move_to(stored)

@@ -1,10 +1,15 @@
-"""Stored tables: plain partitioned files that any Spark job can read."""
+"""Stored tables: plain partitioned files, which give any Spark job the table's true rows.
+
+A table that is merged into splits each partition into buckets of stores. A *slice* is the smallest
+folder of a table: a bucket if it has them, or else a partition. A write either adds rows, or puts
+new slices in the place of whole old ones.
+"""
 
 import datetime
-import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,18 +20,21 @@ from pyspark.sql.types import StructType
 from shelfspark.errors import SettingError, UnfinishedChangeError
 from shelfspark.operators.common.columns import join_null_safe
 from shelfspark.operators.common.conform import conform_table, fail_on_problem
-from shelfspark.operators.common.upsert import FILE, Revision, merge_upsert, replace_groups
-from shelfspark.scratch import broadcast_if_small, materialize, materialize_measured, total_bytes
+from shelfspark.operators.common.upsert import rows_beside
+from shelfspark.scratch import broadcast_if_small, materialize_measured, total_bytes
 from shelfspark.sources import staging
 from shelfspark.sources.files import JSON_OPTIONS
 from shelfspark.sources.folders import Folder
 from shelfspark.sources.layouts import Layout
 
+BUCKETS_SETTING = "spark.shelfspark.storeBuckets"
+DEFAULT_BUCKETS = 4
+
 # Side records by name, such as rejected rows, that are published together with a write.
 Logs = Mapping[str, DataFrame]
-
-# All files of one write have its id in their names.
-_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+# A log that has this column is partitioned by it.
+LOG_DAY = "log_day"
+_APPENDS_LOG = "appends"
 
 
 def read_table(
@@ -39,11 +47,12 @@ def read_table(
             or any other writer of the table completes it.
     """
     table = Folder(spark, path)
-    rows = _scan(spark, table, layout, _folder_names(table, layout, partitions))
+    names = None if partitions is None else map(layout.levels()[0].folder_name, partitions)
+    rows = _scan(spark, table, layout, names)
     # The files are listed by now, so this also catches a change that began meanwhile.
     if staging.has_pending(table):
         raise UnfinishedChangeError(f"{path} is halfway through a change; retry, or run its writer")
-    return _as_read(rows, layout)
+    return rows.select(*layout.columns)
 
 
 class Table:
@@ -52,16 +61,20 @@ class Table:
     Opening creates the table if need be and completes a change that a stopped job left
     half-published. Every write fits its rows to the layout; one that does not fit fails the
     write and leaves the table unchanged. A write given a ``change`` name happens at most once.
+
+    A new table with buckets takes their number from ``spark.shelfspark.storeBuckets``, for good.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark
         self.layout = layout
         self.folder = Folder(spark, path).create()
-        expected = ("_", ".", layout.partitioning.folder_name(""))
+        expected = ("_", ".", layout.levels()[0].folder_name(""))
         if foreign := [name for name in self.folder.names() if not name.startswith(expected)]:
             raise SettingError(f"{path} is not a table of this kind: it holds {foreign[0]}")
         staging.finish_pending(self.folder)
+        self._levels = layout.levels(self._bucket_count() if layout.bucket_by else 1)
+        self._slice_mode = staging.REPLACE_BUCKETS if len(self._levels) > 1 else staging.REPLACE
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The rows stored now. The result goes stale once its partitions are replaced."""
@@ -72,9 +85,12 @@ class Table:
         return self.folder / staging.META / staging.LOGS / name
 
     def read_log(self, name: str, schema: StructType | str) -> DataFrame | None:
-        """The rows that writes have recorded under ``name``; None if none ever did."""
+        """These columns of the rows that writes recorded under ``name``; None if none ever did."""
         log = self.log_folder(name)
-        return self.spark.read.schema(schema).parquet(log.path) if log.exists() else None
+        if not log.exists():
+            return None
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return self.spark.read.schema(schema).parquet(log.path).select(*schema.names)
 
     def is_new(self) -> bool:
         """Whether no row has been written yet."""
@@ -84,28 +100,36 @@ class Table:
         """Whether the write of that name has already happened."""
         return change is not None and staging.is_published(self.folder, change)
 
-    def version(self) -> int:
-        """The number of writes so far."""
-        return staging.version(self.folder)
+    def partitions(self) -> list[str]:
+        """The values of all partitions, as text."""
+        return [name.partition("=")[2] for name in self.folder.partitions()]
 
-    def partitions(self, since_version: int | None = None) -> list[str]:
-        """The values of all partitions, or of those written to after a version, as text."""
-        if since_version is None:
-            names = [name for name in self.folder.names() if "=" in name]
-        else:
-            names = staging.touched_since(self.folder, since_version)
-        return [name.partition("=")[2] for name in names]
+    def append_counts(self) -> dict[str, int]:
+        """For each of :meth:`partitions`, how often it gained rows, if the layout logs that."""
+        log = self.read_log(_APPENDS_LOG, "folder string")
+        counts = {} if log is None else dict(log.groupBy("folder").count().collect())
+        return {name.partition("=")[2]: counts.get(name, 0) for name in self.folder.partitions()}
 
     def locate(self, rows: DataFrame) -> tuple[DataFrame, list[Any]]:
         """Materialize ``rows``, and find in the same pass the partitions that they fall in."""
-        stored, found = materialize_measured(rows, partitions=self._partition_values())
+        # The struct keeps a null from being left out.
+        partitions = F.collect_set(F.struct(self._levels[0].value()))
+        stored, found = materialize_measured(rows, partitions=partitions)
         return stored, [value for (value,) in found["partitions"]]
 
     def append(
         self, rows: DataFrame, *, logs: Logs | None = None, change: str | None = None
     ) -> int:
         """Add rows, repeats included, and return their number."""
-        return self._commit(staging.APPEND, rows, (), logs, change)
+        if self.has_change(change):
+            return 0
+        with self._staged(logs, change) as stage:
+            written, slices = self._write(self._fit(rows), stage / staging.APPEND)
+            if self.layout.logs_appends and slices:
+                folders = F.explode(F.lit(sorted({name.split("/")[0] for name in slices})))
+                appends = self.spark.range(0, 1, 1, 1).select(folders.alias("folder"))
+                appends.write.parquet((stage / staging.LOGS / _APPENDS_LOG).path)
+        return written
 
     def replace(
         self,
@@ -119,7 +143,13 @@ class Table:
 
         Those of ``partitions`` that get no row end empty. All others stay untouched.
         """
-        return self._commit(staging.REPLACE, rows, partitions, logs, change)
+        if self.has_change(change):
+            return 0
+        with self._staged(logs, change) as stage:
+            written, _ = self._write(self._fit(rows), stage / staging.REPLACE)
+            for value in partitions:
+                (stage / staging.REPLACE / self._levels[0].folder_name(value)).create()
+        return written
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the content of the whole table, and return their number."""
@@ -132,60 +162,52 @@ class Table:
         *,
         nulls_match: bool = False,
         logs: Logs | None = None,
+        change: str | None = None,
     ) -> int:
-        """Upsert ``source`` as :func:`merge_upsert` does, and return its number of rows.
+        """Overwrite the stored rows that a source row matches, and insert the other source rows.
 
-        The keys must determine the partition. Only the source's partitions are read, and of their
-        files only those with a row that really changes are written anew.
+        The source is computed once, straight into new slices. The rows of the old slices that
+        :func:`rows_beside` keeps join it there. No other slice is read or written, so the keys must
+        determine the slice. Returns the number of source rows.
         """
-        if self.is_new():
-            return self.append(source, logs=logs)
-        source, found = materialize_measured(
-            self._fit(source), partitions=self._partition_values(), rows=F.count("*")
-        )
-        stored = self._read_with_files(value for (value,) in found["partitions"])
-        self._apply(merge_upsert(stored, source, keys, nulls_match=nulls_match), logs, None)
-        return found["rows"]
+        if self.is_new() or self.has_change(change):
+            return self.append(source, logs=logs, change=change)
+        with self._staged(logs, change) as stage:
+            new = stage / self._slice_mode
+            written, slices = self._write(self._fit(source), new)
+            stored, incoming = (self._read_slices(side, slices) for side in (self.folder, new))
+            self._write(rows_beside(stored, incoming, keys, nulls_match=nulls_match), new)
+        return written
 
-    def revise(
+    def replace_groups(
         self,
         scope: DataFrame,
         keys: Sequence[str],
-        update: Callable[[DataFrame], DataFrame],
+        rows: DataFrame,
         *,
         logs: Logs | None = None,
         change: str | None = None,
     ) -> int:
-        """Replace the stored rows that have the keys of ``scope`` by ``update`` of them.
+        """Put ``rows`` in the place of all stored rows that have the keys of ``scope``.
 
-        Null matches null. Keys whose rows stay the same are not written, and of the stored files
-        only those with a row that goes. Returns the number of rows that ``update`` gave.
+        Null matches null. Only the slices of ``scope`` are read and written, and ``rows`` must lie
+        within them. Returns the number of ``rows``.
 
         Args:
-            scope: materialized rows with the keys and whatever decides their partition.
+            scope: materialized rows with the keys and whatever decides their slice.
         """
-        if self.has_change(change):
-            return 0
-        if self.is_new():
-            return self.append(update(self.read()), logs=logs, change=change)
-        wanted = scope.select(*keys)
-        partitions, size = scope.agg(self._partition_values(), total_bytes(wanted)).first()
-        stored = self._read_with_files(value for (value,) in partitions)
-        old = materialize(join_null_safe(stored, broadcast_if_small(wanted, size), keys, "semi"))
-        new, found = materialize_measured(self._fit(update(old.drop(FILE))), rows=F.count("*"))
-        self._apply(replace_groups(old, new, keys), logs, change)
-        return found["rows"]
-
-    def compact(self, max_writes: int) -> None:
-        """Rewrite those partitions of the last write that hold the files of too many writes."""
-        scattered = []
-        for partition in staging.touched_since(self.folder, self.version() - 1):
-            files = list(filter(None, map(_WRITE_ID.match, (self.folder / partition).names())))
-            if len({file[1] for file in files}) > max_writes:
-                scattered += [f"{partition}/{file.string}" for file in files]
-        if scattered:
-            rows = _scan(self.spark, self.folder, self.layout, scattered)
-            self._commit(staging.APPEND, _as_read(rows, self.layout), (), None, None, scattered)
+        if self.is_new() or self.has_change(change):
+            return self.append(rows, logs=logs, change=change)
+        outdated = scope.select(*keys)
+        slices, size = scope.agg(F.collect_set(self._slice()), total_bytes(outdated)).first()
+        stored = self._read_slices(self.folder, slices)
+        staying = join_null_safe(stored, broadcast_if_small(outdated, size), keys, "left_anti")
+        with self._staged(logs, change) as stage:
+            written, _ = self._write(self._fit(rows), stage / self._slice_mode)
+            self._write(staying, stage / self._slice_mode)
+            for name in slices:
+                (stage / self._slice_mode / name).create()
+        return written
 
     def fold(
         self,
@@ -194,101 +216,85 @@ class Table:
         *,
         change: str | None = None,
     ) -> int:
-        """Replace the partitions that ``rows`` fall in by ``combine`` of their old and new rows."""
-        if self.has_change(change):
-            return 0
-        rows = self._fit(rows)
-        if not self.is_new():
-            rows, partitions = self.locate(rows)
-            rows = self.read(partitions).union(rows)
-        return self.replace(combine(rows), change=change)
-
-    def _apply(self, revision: Revision, logs: Logs | None, change: str | None) -> None:
-        rows = revision.incoming
-        if revision.files:
-            stored = _scan(self.spark, self.folder, self.layout, revision.files)
-            rows = revision.applied_to(stored.select(*self.layout.columns))
-        self._commit(staging.APPEND, rows, (), logs, change, revision.files)
-
-    def _commit(
-        self,
-        mode: str,
-        rows: DataFrame,
-        emptied: Iterable[Any],
-        logs: Logs | None,
-        change: str | None,
-        retired: Sequence[str] = (),
-    ) -> int:
-        if self.has_change(change):
-            return 0
+        """Replace the slices that ``rows`` fall in by ``combine`` of their old and new rows.
+
+        ``rows`` has the table's columns. Returns the number of rows written.
+        """
+        if self.is_new() or self.has_change(change):
+            return self.append(combine(rows), change=change)
+        rows, found = materialize_measured(rows, slices=F.collect_set(self._slice()))
+        combined = combine(self._read_slices(self.folder, found["slices"]).unionByName(rows))
+        with self._staged(None, change) as stage:
+            return self._write(self._fit(combined), stage / self._slice_mode)[0]
+
+    def _bucket_count(self) -> int:
+        marks = self.folder / staging.META / "buckets"
+        if not marks.names():
+            count = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            if count < 1:
+                raise SettingError(f"{BUCKETS_SETTING} must be 1 or more")
+            if not self.is_new():
+                raise SettingError(f"{self.folder.path} has no buckets; copy it into a new table")
+            (marks / str(count)).create()
+        return int(marks.names()[0])
+
+    @contextmanager
+    def _staged(self, logs: Logs | None, change: str | None) -> Iterator[Folder]:
+        """A folder to write a change in. It is published with ``logs`` unless a write fails."""
         stage, logs = staging.new_stage(self.folder), logs or {}
 
         def write_log(name: str) -> None:
-            logs[name].hint("rebalance").write.parquet((stage / staging.LOGS / name).path)
+            day = [LOG_DAY] if LOG_DAY in logs[name].columns else []
+            writer = logs[name].hint("rebalance", *day).write.partitionBy(day)
+            writer.parquet((stage / staging.LOGS / name).path)
 
         with ThreadPoolExecutor() as pool:
             in_this_job = inheritable_thread_target(self.spark)
             log_writes = [pool.submit(in_this_job(write_log), name) for name in logs]
-            written = self._write(rows, stage / mode)
+            yield stage
         for log_write in log_writes:
             log_write.result()
-        for value in emptied:
-            (stage / mode / self.layout.partitioning.folder_name(value)).create()
-        staging.publish(self.folder, stage, change or _unique_name(), retired)
-        return written
+        staging.publish(self.folder, stage, change or _unique_name())
 
-    def _partition_values(self) -> Column:
-        """An aggregate for the partitions that rows fall in. The structs keep a null from going."""
-        return F.collect_set(F.struct(self.layout.partitioning.value()))
+    def _slice(self, *, stored: bool = False) -> Column:
+        """The path of a row's slice within the table. Stored rows have it in their folder names."""
+        values = (F.col(level.column) if stored else level.value() for level in self._levels)
+        return F.concat_ws("/", *(level.folder_of(at) for level, at in zip(self._levels, values)))
 
-    def _read_with_files(self, partitions: Iterable[Any]) -> DataFrame:
-        names = _folder_names(self.folder, self.layout, partitions)
-        file = F.substring_index("_metadata.file_path", "/", -2).alias(FILE)
-        return _scan(self.spark, self.folder, self.layout, names).select(*self.layout.columns, file)
+    def _read_slices(self, table: Folder, slices: Sequence[str]) -> DataFrame:
+        rows = _scan(self.spark, table, self.layout, (name.split("/")[0] for name in slices))
+        return rows.where(self._slice(stored=True).isin(slices)).select(*self.layout.columns)
 
     def _fit(self, rows: DataFrame) -> DataFrame:
         return fail_on_problem(conform_table(rows, self.layout.schema))
 
-    def _write(self, rows: DataFrame, target: Folder) -> int:
-        partitioning = self.layout.partitioning
-        fitted = self._fit(rows).withColumn(partitioning.column, partitioning.value())
+    def _write(self, fitted: DataFrame, target: Folder) -> tuple[int, list[str]]:
+        """Add rows to a staged folder, and return their number and their slices."""
+        columns = [level.column for level in self._levels]
+        slices = F.collect_set(self._slice(stored=True)).alias("slices")
         written = Observation()
-        # Rebalancing joins small partitions into one task and spreads a large one over many.
+        # Rebalancing joins small slices into one task and spreads a large one over many.
         (
-            fitted.hint("rebalance", partitioning.column)
-            .observe(written, F.count("*").alias("rows"))
-            .sortWithinPartitions(partitioning.column, *self.layout.cluster_by)
+            fitted.withColumns({level.column: level.value() for level in self._levels})
+            .hint("rebalance", *columns)
+            .observe(written, F.count("*").alias("rows"), slices)
+            .sortWithinPartitions(*columns, *self.layout.cluster_by)
             .write.format(self.layout.file_format)
             .options(**(JSON_OPTIONS if self.layout.file_format == "json" else {}))
-            .partitionBy(partitioning.column)
-            .save(target.path)
+            .partitionBy(columns)
+            .save(target.path, mode="append")
         )
-        return written.get["rows"]
-
-
-def _folder_names(
-    table: Folder, layout: Layout, partitions: Iterable[Any] | None
-) -> list[str] | None:
-    if partitions is None:
-        return None
-    wanted = sorted(set(map(layout.partitioning.folder_name, partitions)))
-    return [name for name in wanted if (table / name).exists()]
+        return written.get["rows"], written.get["slices"]
 
 
 def _scan(
-    spark: SparkSession, table: Folder, layout: Layout, names: Sequence[str] | None
+    spark: SparkSession, table: Folder, layout: Layout, names: Iterable[str] | None
 ) -> DataFrame:
-    """The whole table, or the folders or files of the given names within it."""
-    partitioning = layout.partitioning
-    hidden = f", {partitioning.column} {partitioning.data_type}" if partitioning.derive else ""
-    reader = spark.read.schema(layout.ddl + hidden).option("basePath", table.path)
-    paths = [table.path] if names is None else [f"{table.path}/{name}" for name in names]
-    return reader.format(layout.file_format).load(paths)
-
-
-def _as_read(rows: DataFrame, layout: Layout) -> DataFrame:
-    rows = rows.select(*layout.columns)
-    return layout.combine(rows) if layout.combine else rows
+    """The whole table with its hidden columns, or those of the named folders that exist."""
+    hidden = [f"{level.column} {level.data_type}" for level in layout.levels() if level.derive]
+    reader = spark.read.schema(", ".join([layout.ddl, *hidden])).option("basePath", table.path)
+    folders = [table] if names is None else [table / name for name in sorted(set(names))]
+    return reader.format(layout.file_format).load([each.path for each in folders if each.exists()])
 
 
 def _unique_name() -> str:

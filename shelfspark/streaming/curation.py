@@ -10,7 +10,6 @@ from shelfspark.operators.common.ranking import first_per_key
 from shelfspark.operators.coverage import coverage_status
 from shelfspark.operators.curation import newest_first, project_curated
 from shelfspark.operators.matching import is_match, keep_matches, score_matches
-from shelfspark.scratch import materialize
 from shelfspark.sources.layouts import CURATED_PRODUCTS, HIT_KEY, TERM_COVERAGE
 from shelfspark.sources.tables import Table
 from shelfspark.streaming.runner import StreamOptions, for_each_batch, for_each_result
@@ -22,20 +21,14 @@ def stream_curate(
     """Keep the curated table equal to a batch curation of all hits so far, in whatever order.
 
     A batch's matches compete with the stored rows of their keys, so an older hit that arrives
-    late replaces nothing, and rows without a product id do not pile up. A batch writes its winners,
-    and rewrites only the files that hold a row they beat.
+    late replaces nothing, and rows without a product id do not pile up. A batch reads and writes,
+    once each, only the store buckets of the dates that it has a match in.
     """
     matches = project_curated(keep_matches(hits, build_term_map(catalog)))
     table = Table(hits.sparkSession, table_path, CURATED_PRODUCTS)
 
     def upsert(batch: DataFrame, name: str) -> None:
-        batch = materialize(batch)
-
-        def newest(stored: DataFrame) -> DataFrame:
-            return first_per_key(stored.unionByName(batch), HIT_KEY, newest_first())
-
-        table.revise(batch, HIT_KEY, newest, change=name)
-        table.compact(options.compact_after)
+        table.fold(batch, lambda rows: first_per_key(rows, HIT_KEY, newest_first()), change=name)
 
     return for_each_batch(matches, upsert, options)
 

@@ -1,7 +1,6 @@
 """Streams that keep prices current."""
 
 import datetime
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,17 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfspark.functions.dates import add_seconds, time_slot
 from shelfspark.operators.basket import LOOKUP_KEY, extract_price, first_hits, succeeded
 from shelfspark.operators.common.columns import join_null_safe
-from shelfspark.operators.current_prices import observed_prices
+from shelfspark.operators.current_prices import combine_prices, observed_prices
 from shelfspark.operators.price_series import priced
 from shelfspark.operators.responses import BASKET, of_feed
 from shelfspark.scratch import as_lookup, materialize
-from shelfspark.sources.layouts import (
-    BASKET_FETCHES,
-    BASKET_PRICES,
-    CURRENT_PRICES,
-    DEFAULT_STORE_SHARDS,
-    store_shards,
-)
+from shelfspark.sources.layouts import BASKET_FETCHES, BASKET_PRICES, CURRENT_PRICES
 from shelfspark.sources.tables import Table
 from shelfspark.streaming.runner import StreamOptions, for_each_batch
 
@@ -29,23 +22,17 @@ PAIRING_SECONDS = 10 * 60
 
 
 def stream_current_prices(
-    hits: DataFrame, table_path: str, options: StreamOptions, shards: int = DEFAULT_STORE_SHARDS
+    hits: DataFrame, table_path: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep each store's and product's prices of its latest two dates.
+    """Keep one row for each store and product, with the prices of its latest two dates.
 
-    A batch reads nothing, and appends one row per store and product that it has a price for.
-    :func:`read_table` folds these rows into one, and so does the occasional compaction of a shard.
-    The table therefore does not grow with the number of days.
-
-    Args:
-        shards: into how many partitions the stores are hashed. It may change between runs.
+    A batch is first cut to such rows itself, and then folded into the buckets of its stores. The
+    table does not grow with the number of days.
     """
-    layout = replace(CURRENT_PRICES, partitioning=store_shards(shards))
-    table = Table(hits.sparkSession, table_path, layout)
+    table = Table(hits.sparkSession, table_path, CURRENT_PRICES)
 
     def update(batch: DataFrame, name: str) -> None:
-        table.append(observed_prices(batch), change=name)
-        table.compact(options.compact_after)
+        table.fold(observed_prices(batch), combine_prices, change=name)
 
     observed = ("location_id", "product_id", "snapshot_date", "price", "ingestion_ts")
     return for_each_batch(priced(hits).select(*observed), update, options)
@@ -84,9 +71,7 @@ def stream_basket_prices(
 
         reply_days = {*days, *(day + datetime.timedelta(days=1) for day in days)}
         paired = pair_in_time(side("response_id", {*days}), side("detail_id", reply_days))
-        prices.revise(scope, LOOKUP_KEY, lambda _: paired, change=name)
-        for table in (fetches, prices):
-            table.compact(options.compact_after)
+        prices.replace_groups(scope, LOOKUP_KEY, paired, change=name)
 
     return for_each_batch(arriving.select(*BASKET_FETCHES.columns), pair, options)
 

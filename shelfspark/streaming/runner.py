@@ -25,13 +25,11 @@ class StreamOptions:
         interval: how often to look for input, such as ``5 minutes``. Without one the stream works
             through what has landed and then stops.
         state_partitions: over how many stores a streaming aggregation spreads its state.
-        compact_after: how many batches may add files to a partition before it is rewritten.
     """
 
     checkpoint: str
     interval: str | None = None
     state_partitions: int = 4
-    compact_after: int = 32
 
 
 def read_stream(

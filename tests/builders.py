@@ -2,7 +2,8 @@
 
 import datetime
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -51,7 +52,7 @@ def applied(spark: SparkSession, function: Callable[[Column], Column], texts: It
 def data_files(table: Path | str) -> dict[str, list[str]]:
     """The names of the data files in each partition of a table."""
     folders = Path(table).glob("*=*")
-    return {folder.name: sorted(file.name for file in folder.glob("part-*")) for folder in folders}
+    return {each.name: sorted(file.name for file in each.rglob("part-*")) for each in folders}
 
 
 def rows_ever_written(table: Path | str) -> int:
@@ -59,6 +60,19 @@ def rows_ever_written(table: Path | str) -> int:
     return sum(pq.read_metadata(file).num_rows for file in Path(table).rglob("*=*/part-*.parquet"))
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Put made-up garbage in place of some files for a while, so that reading one fails a test."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_text("not Parquet")
+    yield
+    for file, content in contents.items():
+        assert file.exists(), f"{file} was replaced"
+        file.write_bytes(content)
+
+
 def hit(**given: Any) -> dict:
     """A raw hit that matches the term "milk", unless told otherwise."""
     row = {

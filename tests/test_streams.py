@@ -1,5 +1,7 @@
 """Streams under late input, restarts and replayed batches."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,7 +10,7 @@ from shelfspark.jobs.loading import REJECTED_LOG
 from shelfspark.plans.statements import statement
 from shelfspark.plans.streams import queries
 from shelfspark.sources import layouts, staging
-from shelfspark.sources.tables import Table, read_table
+from shelfspark.sources.tables import BUCKETS_SETTING, Table, read_table
 from shelfspark.streaming import runner
 from shelfspark.streaming.curation import stream_curate, stream_term_coverage
 from shelfspark.streaming.ingest import (
@@ -22,7 +24,6 @@ from shelfspark.streaming.sessions import scrape_sessions, stream_scrape_session
 from tests.builders import (
     at,
     catalog,
-    data_files,
     day,
     detail,
     frame,
@@ -30,6 +31,7 @@ from tests.builders import (
     record,
     response,
     rows_ever_written,
+    unreadable,
     values,
 )
 from tests.comparing import assert_equals_sql
@@ -214,44 +216,55 @@ def test_a_late_hit_can_change_only_the_previous_price(landing):
     assert current == [(day(9), 5.0, day(5), 2.5)]
 
 
-def large_table_then_small_batch(landing, start, *more):
-    """The rows written for a new product in each of 40 stores, once they have 4,000 in all."""
-    stores = [f"{n:03}" for n in range(40)]
-    assortment = [hit(location_id=store, product_id=str(n)) for store in stores for n in range(100)]
-    novelties = [hit(location_id=store, product_id="new") for store in stores]
-    for batch in (assortment, [*novelties, *more]):
-        landing.land(search_hits=batch)
-        start().awaitTermination()
-    return rows_ever_written(landing.table) - 4000
+def large_table_then_one_store(landing, start, *batch):
+    """Stream 50 products of 40 stores on two days, then a batch about store 007 on the second.
+
+    That batch cannot read any file of other dates or store buckets. Returns the rows that it wrote,
+    and the table as a plain Parquet reader sees it.
+    """
+    assortment = [
+        hit(snapshot_date=day(number), location_id=f"{store:03}", product_id=str(product))
+        for number in (1, 2)
+        for store in range(40)
+        for product in range(50)
+    ]
+    landing.land(search_hits=assortment)
+    start().awaitTermination()
+    before, plain = rows_ever_written(landing.table), landing.spark.read.parquet(landing.table)
+    own = f"store_bucket={plain.where(plain['location_id'] == '007').first()['store_bucket']}"
+    files = Path(landing.table).glob("*=*/**/part-*")
+    with unreadable(file for file in files if file.parent.name != own or "03-01/" in str(file)):
+        landing.deliver(start, search_hits=batch)
+    return rows_ever_written(landing.table) - before, landing.spark.read.parquet(landing.table)
 
 
-def test_a_curation_batch_writes_its_winners_and_the_files_they_change(spark, landing, configure):
+def bucket_of_the_store(plain):
+    return plain.join(plain.where("location_id = '007'"), "store_bucket", "left_semi")
+
+
+def test_a_curation_batch_touches_only_its_own_store_buckets(spark, landing, configure):
     def start():
         terms = catalog(spark, {"milk": {}})
         return stream_curate(landing.stream("search_hits"), terms, landing.table, landing.options)
 
-    configure("spark.sql.files.maxRecordsPerFile", 200)
-    losers = [hit(location_id=f"{n:03}", product_id="7", ingestion_ts=at(1)) for n in range(40)]
-    winner = hit(product_id="8", price=3.0, ingestion_ts=at(1, 9))
-    assert large_table_then_small_batch(landing, start, *losers, winner) == 40 + 200
-    assert values(landing.read(layouts.CURATED_PRODUCTS), "price") == [2.0] * 4039 + [3.0]
+    configure(BUCKETS_SETTING, 10)
+    loser = hit(snapshot_date=day(2), product_id="7", price=9.0, ingestion_ts=at(1))
+    winner = hit(snapshot_date=day(2), product_id="8", price=3.0, ingestion_ts=at(2))
+    novelty = hit(snapshot_date=day(2), product_id="new", price=4.0)
+    written, plain = large_table_then_one_store(landing, start, loser, winner, novelty)
+    assert written == bucket_of_the_store(plain).where(f"snapshot_date = '{day(2)}'").count() < 400
+    assert values(plain, "price") == [2.0] * 3999 + [3.0, 4.0]
 
 
-def test_a_price_batch_writes_only_its_own_keys_until_a_shard_is_compacted(landing):
+def test_the_price_table_holds_one_row_per_key_for_any_reader(landing, configure):
     def start():
-        options = StreamOptions(landing.options.checkpoint, compact_after=2)
-        hits = landing.stream("search_hits")
-        return stream_current_prices(hits, landing.table, options, shards=2)
-
-    dearer = {"product_id": "7", "snapshot_date": day(2), "price": 3.0}
-    rises = [hit(location_id=f"{n:03}", **dearer) for n in range(40)]
-    assert large_table_then_small_batch(landing, start, *rises) == 80
-    expected = [(2.0, None)] * 4000 + [(3.0, 2.0)] * 40
-    assert values(landing.read(layouts.CURRENT_PRICES), "price", "previous_price") == expected
-
-    landing.deliver(start, search_hits=rises)
-    assert [len(files) for files in data_files(landing.table).values()] == [1, 1]
-    assert values(landing.read(layouts.CURRENT_PRICES), "price", "previous_price") == expected
+        return stream_current_prices(landing.stream("search_hits"), landing.table, landing.options)
+
+    configure(BUCKETS_SETTING, 10)
+    dearer = hit(product_id="7", snapshot_date=day(3), price=3.0)
+    written, plain = large_table_then_one_store(landing, start, dearer)
+    assert written == bucket_of_the_store(plain).count() < 400
+    assert values(plain, "price", "previous_price") == [(2.0, 2.0)] * 1999 + [(3.0, 2.0)]
 
 
 def test_a_running_stream_follows_a_raw_table_that_starts_empty(spark, landing):

@@ -2,6 +2,7 @@
 
 import contextlib
 import itertools
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,11 +11,12 @@ from shelfspark.errors import LoadError, MergeError, SettingError, UnfinishedCha
 from shelfspark.operators.common.conform import conform_table
 from shelfspark.sources.folders import Folder
 from shelfspark.sources.layouts import Layout
-from shelfspark.sources.tables import Table, read_table
-from tests.builders import data_files, day, frame, rows_ever_written, values
+from shelfspark.sources.tables import BUCKETS_SETTING, Table, read_table
+from tests.builders import data_files, day, frame, rows_ever_written, unreadable, values
 
 COLUMNS = "snapshot_date date, id string, price double"
 KEYS = ["snapshot_date", "id"]
+BUCKETED = Layout(COLUMNS, bucket_by=("id",), logs_appends=True)
 
 
 @pytest.fixture
@@ -92,16 +94,33 @@ def test_merge_refuses_repeated_keys_only_where_they_match(spark, table):
     assert values(table.read(), "price") == [1.0, 4.0, 5.0]
 
 
-def test_a_merge_writes_only_new_rows_and_the_files_of_changed_ones(spark, table, configure):
-    configure("spark.sql.files.maxRecordsPerFile", 10)
-    stored = [(number, f"{n:02}", 1.0) for number in (1, 2) for n in range(50)]
-    table.append(rows(spark, *stored))
-    assert table.merge(rows(spark, *stored, (2, "new", 2.0)), KEYS) == 101
-    assert rows_ever_written(table.folder.path) == 101
-    table.merge(rows(spark, *stored[:-1], (2, "49", None)), KEYS)
-    assert rows_ever_written(table.folder.path) == 111
-    assert values(table.read(), "price") == [None, *[1.0] * 99, 2.0]
-    assert table.partitions(since_version=1) == ["2025-03-02"]
+def test_a_merge_reads_and_writes_only_the_buckets_of_its_rows(spark, tmp_path, configure):
+    configure(BUCKETS_SETTING, 8)
+    stored = [(number, f"{n:02}", 1.0) for number in (1, 2) for n in range(80)]
+    Table(spark, tmp_path, BUCKETED).append(rows(spark, *stored))
+    plain = spark.read.parquet(str(tmp_path)).where("snapshot_date = '2025-03-02'")
+    bucket = plain.where("id = '49'").first()["store_bucket"]
+    in_bucket = plain.where(plain["store_bucket"] == bucket).count()
+    changed = Path(tmp_path, "snapshot_date=2025-03-02", f"store_bucket={bucket}")
+
+    # The table keeps the number of buckets that it began with.
+    configure(BUCKETS_SETTING, 3)
+    with unreadable(file for file in tmp_path.glob("*/*/part-*") if file.parent != changed):
+        assert Table(spark, tmp_path, BUCKETED).merge(rows(spark, (2, "49", None)), KEYS) == 1
+    assert rows_ever_written(tmp_path) - len(stored) == in_bucket < 20
+    assert values(spark.read.parquet(str(tmp_path)), "price") == [None, *[1.0] * 159]
+
+
+def test_merging_nothing_changes_nothing(spark, table):
+    table.append(rows(spark, (1, "a", 1.0)))
+    before = data_files(table.folder.path)
+    assert table.merge(rows(spark), KEYS) == 0 and data_files(table.folder.path) == before
+
+
+def test_a_table_without_buckets_is_not_taken_for_one_with_them(spark, table):
+    table.append(rows(spark, (1, "a", 1.0)))
+    with pytest.raises(SettingError, match="no buckets"):
+        Table(spark, table.folder.path, BUCKETED)
 
 
 class Stopped(Exception):
@@ -128,23 +147,29 @@ def replace_two_dates(table):
     table.replace(rows(table.spark, (1, "b", 4.0)), [day(2)], change="under test")
 
 
-def revise_a_row(table):
-    new = rows(table.spark, (1, "a", 4.0))
-    table.revise(new, KEYS, lambda _: new, change="under test")
+def merge_two_rows(table):
+    table.merge(rows(table.spark, (1, "a", 4.0), (4, "a", 5.0)), KEYS, change="under test")
+
+
+def replace_two_groups(table):
+    scope = rows(table.spark, (1, "a", None), (2, "a", None))
+    table.replace_groups(scope, KEYS, rows(table.spark, (1, "a", 4.0)), change="under test")
 
 
 @pytest.mark.parametrize(
     ("write", "after"),
     [
-        (append_with_log, [1.0, 2.0, 3.0, 4.0, 5.0]),
+        (append_with_log, [0.5, 1.0, 2.0, 3.0, 4.0, 5.0]),
         (replace_two_dates, [3.0, 4.0]),
-        (revise_a_row, [2.0, 3.0, 4.0]),
+        (merge_two_rows, [0.5, 2.0, 3.0, 4.0, 5.0]),
+        (replace_two_groups, [0.5, 3.0, 4.0]),
     ],
 )
 def test_a_write_stopped_at_any_step_is_all_or_nothing(spark, tmp_path, write, after):
     for moves in itertools.count():
-        table = Table(spark, tmp_path / str(moves), Layout(COLUMNS))
-        table.append(rows(spark, (1, "a", 1.0), (2, "a", 2.0), (3, "a", 3.0)))
+        table = Table(spark, tmp_path / str(moves), BUCKETED)
+        table.append(rows(spark, (1, "a", 1.0), (1, "z", 0.5), (2, "a", 2.0), (3, "a", 3.0)))
+        assert len((table.folder / "snapshot_date=2025-03-01").partitions()) == 2
         try:
             with pytest.MonkeyPatch.context() as patch:
                 stop_after(moves, patch)
@@ -152,15 +177,16 @@ def test_a_write_stopped_at_any_step_is_all_or_nothing(spark, tmp_path, write, a
         except Stopped:
             with contextlib.suppress(UnfinishedChangeError):
                 seen = values(read_table(spark, table.folder.path, table.layout), "price")
-                assert seen in ([1.0, 2.0, 3.0], after)
+                assert seen in ([0.5, 1.0, 2.0, 3.0], after)
             reopened = Table(spark, table.folder.path, table.layout)
         else:
             assert moves >= 4
             return
         done = reopened.has_change("under test")
-        assert values(reopened.read(), "price") == (after if done else [1.0, 2.0, 3.0])
+        assert values(reopened.read(), "price") == (after if done else [0.5, 1.0, 2.0, 3.0])
         assert (reopened.read_log("seen", "id string") is not None) == (
             done and write is append_with_log
         )
         write(reopened)
-        assert (values(reopened.read(), "price"), reopened.version()) == (after, 2)
+        assert values(reopened.read(), "price") == after
+        assert reopened.append_counts()["2025-03-01"] == 1 + (write is append_with_log)
