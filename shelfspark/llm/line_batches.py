@@ -14,7 +14,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.errors import SettingError
-from shelfspark.llm.lines import LineIndex, Run, drop_indexed_lines, hash_lines
+from shelfspark.llm.frames import shuffle_partitions
+from shelfspark.llm.lines import LineIndex, drop_indexed_lines, hash_lines
 from shelfspark.scratch import materialize_as_table
 from shelfspark.sources.folders import Folder
 
@@ -27,6 +28,7 @@ def drop_lines_of_batch(
     min_chars: int = 20,
     min_docs: int = 3,
     fanout: int = 4,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``docs`` to the index in ``folder``, and take out the lines that are shared so far.
 
@@ -39,6 +41,8 @@ def drop_lines_of_batch(
         folder: shared by all executors, and written by one job at a time.
         batch: a name of letters, digits, dots, dashes and underscores. A batch that is run again
             under its name is not counted twice, and gets the result that it got the first time.
+        buckets: into how many tasks the runs of a new index are split, for good. By default, the
+            session's shuffle partitions.
 
     Raises:
         SettingError: if ``min_chars`` or ``min_docs`` are not those that the index was built with.
@@ -50,7 +54,8 @@ def drop_lines_of_batch(
     published = root / "manifests"
     manifests = {name.partition("-")[2]: published / name for name in published.names()}
 
-    index = LineIndex(min_docs, fanout, folder=(root / "runs").path)
+    buckets = buckets or shuffle_partitions(docs)
+    index = LineIndex(min_docs, fanout, buckets, folder=(root / "runs").path)
     if manifests:
         latest = next(reversed(manifests.values()))
         index = _with_listed_runs(spark, index, manifests.get(batch, latest), settings)
@@ -59,7 +64,8 @@ def drop_lines_of_batch(
         index = index.add(lines)
         runs = [(run.level, run.name) for run in index.runs]
         draft = root / "drafts" / uuid.uuid4().hex
-        draft.write_lines([json.dumps({"settings": settings, "runs": runs})])
+        listed = {"settings": settings, "buckets": index.buckets, "runs": runs}
+        draft.write_lines([json.dumps(listed)])
         draft.move_to(published.create() / f"{len(manifests):08}-{batch}")
     return drop_indexed_lines(docs, lines, index)
 
@@ -70,5 +76,8 @@ def _with_listed_runs(
     listed = json.loads(manifest.read_lines()[0])
     if listed["settings"] != settings:
         raise SettingError(f"the index in {index.folder} was built with {listed['settings']}")
-    runs = (Run.read(spark, index.folder, level, name) for level, name in listed["runs"])
+    if "buckets" not in listed:
+        raise SettingError(f"the runs in {index.folder} have no buckets; build a new index")
+    index = replace(index, buckets=listed["buckets"])
+    runs = (index.read_run(spark, level, name) for level, name in listed["runs"])
     return replace(index, runs=tuple(runs))

@@ -1,21 +1,33 @@
 """Lines that many documents share, tracked in levelled sorted runs. Nothing here leaves the JVM.
 
-A run is a stored table of line hashes, sorted within each file, with the number of documents that
-hold the line and the largest id among them, its owner. Each batch of documents is merge-anti-joined
-with the runs, which removes the lines that it can tell nothing new about, and adds the rest as a
-run of its own. Whenever a level fills up, its runs are compacted into one run of the next level.
+A run is a stored table of line hashes, with the number of documents that hold the line and the
+largest id among them, its owner. Each batch of documents is merge-anti-joined with the runs, which
+removes the lines that it can tell nothing new about, and adds the rest as a run of its own.
+Whenever a level fills up, its runs are merged into one run of the next level.
+
+All runs are split into the same buckets, each of them one sorted file. Joins and merges therefore
+stream through a run as it lies, and never shuffle or sort it again.
 """
 
 import functools
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.errors import SettingError
-from shelfspark.llm.frames import WHITE_SPACE, ascii_lower, text_or_empty, with_facts
+from shelfspark.llm.frames import (
+    WHITE_SPACE,
+    ascii_lower,
+    shuffle_partitions,
+    text_or_empty,
+    with_facts,
+)
 from shelfspark.scratch import as_lookup, materialize_as_table, materialize_measured, shared_folder
+from shelfspark.sources.folders import Folder
 
 # Two halves of a 128-bit hash, which is long enough for trillions of lines.
 _HASH = ["hash_high", "hash_low"]
@@ -33,7 +45,8 @@ def drop_repeated_lines(
 
     A null or empty text is one empty line and stays as it is. A text that loses all its lines
     becomes empty. Rows that share an id count as one document. A row without an id does not count
-    and loses nothing.
+    and loses nothing. Texts and lines of any length are read whole. Input columns of the added
+    names are replaced. An empty table stays empty.
 
     Args:
         batches: in how many ranges of ids the documents are indexed, from the largest down. The
@@ -48,7 +61,7 @@ def drop_repeated_lines(
         least=F.coalesce(F.min("doc_id"), F.lit(0)),
         largest=F.coalesce(F.max("doc_id"), F.lit(0)),
     )
-    index = LineIndex(min_docs, fanout)
+    index = LineIndex(min_docs, fanout, shuffle_partitions(docs))
     step = (ids["largest"] - ids["least"]) // batches + 1
     for top in range(ids["largest"], ids["least"] - 1, -step):
         bottom = max(top - step + 1, ids["least"])
@@ -59,7 +72,7 @@ def drop_repeated_lines(
 def drop_indexed_lines(docs: DataFrame, lines: DataFrame, index: "LineIndex") -> DataFrame:
     """Like :func:`drop_repeated_lines`, given the ``lines`` of ``docs`` and an index with them."""
     dropped = (
-        lines.join(as_lookup(index.shared_lines()), _HASH)
+        lines.join(index.shared_among(lines), _HASH)
         .where(F.col("doc_id") != F.col("owner"))
         .groupBy("doc_id", "version")
         .agg(F.collect_set("line_no").alias("line_nos"))
@@ -90,26 +103,24 @@ class Run:
     name: str
     rows: DataFrame
 
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str, level: int, name: str) -> "Run":
-        return cls(level, name, spark.read.schema(_RUN_SCHEMA).parquet(f"{folder}/{name}"))
-
 
 @dataclass(frozen=True)
 class LineIndex:
     """The runs so far, oldest first. Adding a batch gives a new index and leaves this one valid.
 
-    Runs are written to ``folder``, or without one to the application's shared folder.
+    Runs are written to ``folder``, or without one to the application's shared folder. One task
+    reads each of their ``buckets``.
     """
 
     min_docs: int
     fanout: int = 2
+    buckets: int = 8
     runs: tuple[Run, ...] = ()
     folder: str | None = None
 
     def __post_init__(self) -> None:
-        if self.min_docs < 2 or self.fanout < 2:
-            raise SettingError("min_docs and fanout must be 2 or more")
+        if self.min_docs < 2 or self.fanout < 2 or self.buckets < 1:
+            raise SettingError("min_docs and fanout must be 2 or more, and there must be a bucket")
 
     def add(self, lines: DataFrame) -> "LineIndex":
         """Index the :func:`hash_lines` of documents that no earlier batch held.
@@ -117,43 +128,95 @@ class LineIndex:
         Batches may come in any order. Descending ids are cheapest, because a line that is known to
         be shared then never gets a new owner, and is never written again.
         """
-        news = lines.groupBy(*_HASH).agg(
-            F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").cast("long").alias("owner")
-        )
-        if self.runs:
-            known = _union(self.runs).where(F.col("n_docs") >= self.min_docs).alias("known")
-            tells_nothing = [F.col(f"new.{half}") == F.col(f"known.{half}") for half in _HASH]
-            tells_nothing.append(F.col("new.owner") <= F.col("known.owner"))
-            news = news.alias("new").join(known.hint("merge"), tells_nothing, "left_anti")
-        return replace(self, runs=self._compacted((*self.runs, self._store(0, news))))
-
-    def shared_lines(self) -> DataFrame:
-        """The hash and ``owner`` of each line that enough documents hold, after a batch or more."""
-        merged = self.runs[0].rows if len(self.runs) == 1 else _merge(self.runs)
-        return merged.where(F.col("n_docs") >= self.min_docs).drop("n_docs")
-
-    def _compacted(self, runs: tuple[Run, ...]) -> tuple[Run, ...]:
-        """Merge the lowest level if it is full, in one go with the levels that this would fill."""
-        level = 0
-        while sum(run.level == level for run in runs) + (level > 0) >= self.fanout:
+        runs, level = (*self.runs, self._store(0, self.news_in(lines))), 0
+        while len(full := [run for run in runs if run.level == level]) >= self.fanout:
             level += 1
-        full = tuple(run for run in runs if run.level < level)
-        return (*runs[: -len(full)], self._store(level, _merge(full))) if full else runs
+            merged = functools.reduce(lambda a, b: self._store(level, merge_runs(a, b)), full)
+            runs = (*runs[: -len(full)], merged)
+        return replace(self, runs=runs)
+
+    def news_in(self, lines: DataFrame) -> DataFrame:
+        """A row for each of these lines, unless a run has it as shared, with an owner as large."""
+        counts = lines.groupBy(*_HASH).agg(F.count_distinct("doc_id"), F.max("doc_id").cast("long"))
+        news = counts.toDF(*_HASH, "n_docs", "owner").alias("new")
+        tells_nothing = [F.col(f"new.{half}") == F.col(f"known.{half}") for half in _HASH]
+        tells_nothing.append(F.col("new.owner") <= F.col("known.owner"))
+        for run in self.runs:
+            known = run.rows.where(F.col("n_docs") >= self.min_docs).alias("known")
+            news = news.join(known.hint("merge"), tells_nothing, "left_anti")
+        return news
+
+    def shared_among(self, lines: DataFrame) -> DataFrame:
+        """A lookup with the hash and ``owner`` of the indexed ``lines`` that are shared."""
+        if len(self.runs) == 1:
+            totals = self.runs[0].rows
+        else:
+            unknown = dict.fromkeys(("n_docs", "owner"), F.lit(None).cast("long"))
+            totals = lines.select(*_HASH).distinct().withColumns(unknown)
+            for run in self.runs:
+                totals = _added_up(totals, run.rows, "left")
+        with self.aligned(lines.sparkSession):
+            return as_lookup(totals.where(F.col("n_docs") >= self.min_docs).drop("n_docs"))
+
+    @contextmanager
+    def aligned(self, spark: SparkSession) -> Iterator[None]:
+        """For the time being, let plans shuffle into the runs' buckets and rely on their order."""
+        wanted = {
+            "spark.sql.shuffle.partitions": self.buckets,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.legacy.bucketedTableScan.outputOrdering": True,
+        }
+        with ExitStack() as afterwards:
+            for name, value in wanted.items():
+                afterwards.callback(spark.conf.set, name, spark.conf.get(name))
+                spark.conf.set(name, value)
+            yield
+
+    def read_run(self, spark: SparkSession, level: int, name: str) -> Run:
+        """A run of this index that is already stored."""
+        columns, path = ", ".join(_HASH), F.lit(self._path(spark, name))
+        with _passing_table(spark) as table:
+            spark.sql(
+                f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet OPTIONS (path :path)"
+                f" CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {self.buckets} BUCKETS",
+                {"path": path},
+            )
+            return Run(level, name, spark.table(table))
 
     def _store(self, level: int, rows: DataFrame) -> Run:
+        """Write rows that are grouped or joined by hash, so that each task makes one bucket."""
         spark, name = rows.sparkSession, f"run-{uuid.uuid4().hex}"
-        folder = self.folder or shared_folder(spark)
-        rows.sortWithinPartitions(*_HASH).write.parquet(f"{folder}/{name}")
-        return Run.read(spark, folder, level, name)
+        writer = rows.write.bucketBy(self.buckets, *_HASH).sortBy(*_HASH)
+        with _passing_table(spark) as table, self.aligned(spark):
+            writer.saveAsTable(table, "parquet", path=self._path(spark, name))
+            return Run(level, name, spark.table(table))
+
+    def _path(self, spark: SparkSession, name: str) -> str:
+        return Folder(spark, f"{self.folder or shared_folder(spark)}/{name}").uri
 
 
-def _union(runs: tuple[Run, ...]) -> DataFrame:
-    return functools.reduce(DataFrame.unionByName, (run.rows for run in runs))
+def merge_runs(one: Run, other: Run) -> DataFrame:
+    """The rows of two runs as one, by a merge of their sorted buckets."""
+    return _added_up(one.rows, other.rows, "full")
 
 
-def _merge(runs: tuple[Run, ...]) -> DataFrame:
-    grouped = _union(runs).groupBy(*_HASH)
-    return grouped.agg(F.sum("n_docs").alias("n_docs"), F.max("owner").alias("owner"))
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A catalog name, which buckets need. The table is external, so its files outlive it."""
+    table = f"line_run_{uuid.uuid4().hex}"
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _added_up(rows: DataFrame, more: DataFrame, how: str) -> DataFrame:
+    joined = rows.join(more.toDF(*_HASH, "more_docs", "other_owner").hint("merge"), _HASH, how)
+    return joined.select(
+        *_HASH,
+        (F.zeroifnull("n_docs") + F.zeroifnull("more_docs")).alias("n_docs"),
+        F.greatest("owner", "other_owner").alias("owner"),
+    )
 
 
 def _without(line_nos: Column) -> Column:

@@ -9,7 +9,7 @@ import pytest
 from shelfspark.errors import SettingError
 from shelfspark.llm import queries
 from shelfspark.llm.line_batches import drop_lines_of_batch
-from shelfspark.llm.lines import LineIndex, drop_repeated_lines, hash_lines
+from shelfspark.llm.lines import LineIndex, drop_repeated_lines, hash_lines, merge_runs
 from shelfspark.sources.folders import Folder
 from tests.comparing import assert_same_records, records
 from tests.llm.corpora import assert_equals_statement, documents, physical_plan, words
@@ -63,7 +63,22 @@ def test_runs_are_levelled_and_take_only_what_is_new(spark):
     assert [(run.level, run.rows.count()) for run in index.runs] == [(1, 1), (0, 0)]
     later = index.add(batch(60))
     assert [run.level for run in later.runs] == [2]
-    assert [each.shared_lines().first().owner for each in (index, later)] == [51, 60]
+    assert [each.shared_among(batch(1)).first().owner for each in (index, later)] == [51, 60]
+
+
+def test_stored_runs_are_neither_shuffled_nor_sorted_again(spark):
+    lines = hash_lines(documents(spark, [(at, f"{SHARED} {at % 50}") for at in range(200)]), 20)
+    index = LineIndex(min_docs=3, fanout=3, buckets=5).add(lines).add(lines)
+    reopened = [index.read_run(spark, run.level, run.name) for run in index.runs]
+    with index.aligned(spark):
+        batch_alone = physical_plan(LineIndex(min_docs=3, buckets=5).news_in(lines))
+        anti_joins = physical_plan(index.news_in(lines))
+        merge = physical_plan(merge_runs(*reopened))
+    assert anti_joins.count("SortMergeJoin") == anti_joins.count("Bucketed: true") == 2
+    assert anti_joins.count("Exchange") == batch_alone.count("Exchange")
+    assert anti_joins.count("Sort [") == 1
+    assert "SortMergeJoin" in merge and not re.search(r"Exchange|Sort \[|Aggregate", merge)
+    assert not spark.catalog.listTables() and spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def cleaned_batch(spark, folder, name, rows):
