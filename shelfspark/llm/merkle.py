@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 
 from shelfspark.errors import SettingError
 from shelfspark.operators.common.ranking import number_rows
-from shelfspark.scratch import broadcast_if_small, materialize_as_table, materialize_measured
+from shelfspark.scratch import as_lookup, materialize_as_table, materialize_measured
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # A proof has a step for each level: the digests that come before and after the node in its run.
 _NO_STEPS = "cast(array() as array<struct<before: binary, after: binary>>)"
 _NODE = ["tree", "place"]
-# What a node takes in a broadcast, beside the name of its tree.
-_NODE_BYTES = 128
+# Levels shrink fast, and each gets no more tasks than it has this many nodes.
+_NODES_PER_TASK = 16_384
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class Manifest:
         subroots = _hand_down(self.top_levels, summit).select(
             F.col("name").alias("tree"), F.col("digest").alias("subroot"), "root", "proof"
         )
-        return _hand_down(self.source_levels, materialize_as_table(subroots)).select(
+        return _hand_down(self.source_levels, subroots).select(
             F.col("name").alias("doc_id"),
             "tree.source",
             _hex(F.col("digest")).alias("leaf"),
@@ -119,10 +119,7 @@ def verify_rows(
         F.min("leaf").alias("least"), F.count("*").alias("n_rows")
     )
     spares = shown.join(by_id, F.struct("doc_id") == F.col("id")).where("leaf != least")
-    spares, measured = materialize_measured(
-        spares.select(F.col("leaf").alias("own")).distinct(), rows=F.count("*")
-    )
-    spares = broadcast_if_small(spares, measured["rows"] * _NODE_BYTES)
+    spares = as_lookup(spares.select(F.col("leaf").alias("own")).distinct())
     return (
         proofs.join(by_id, F.struct("doc_id") == F.col("id"), "full")
         .join(spares, F.col("leaf") == F.col("own"), "left")
@@ -159,35 +156,29 @@ def _grow(leaves: DataFrame, arity: int) -> list[DataFrame]:
     A level has every node with its ``place``, its ``parent``'s place and its siblings. A tree's
     last level is the one in which it has a single node.
     """
-    size = F.coalesce(F.sum(F.octet_length(F.col("tree").cast("string")) + _NODE_BYTES), F.lit(0))
-    leaves, measured = materialize_measured(leaves, materialize_as_table, size=size)
+    leaves, measured = materialize_measured(leaves, materialize_as_table, nodes=F.count("*"))
     numbered = number_rows(leaves, ["tree"], ["name", "digest"])
     nodes = materialize_as_table(numbered.withColumn("place", F.col("place") - 1))
 
-    emits = (F.col("place") % arity == 0) & ~_is_root()
-    parent_bytes = F.when(emits, F.octet_length(F.col("tree").cast("string")) + _NODE_BYTES)
-    levels = []
-    while not levels or measured["size"]:
-        level, measured = materialize_measured(
-            _with_siblings(nodes, arity, measured["size"]),
-            materialize_as_table,
-            size=F.sum(parent_bytes),
-        )
+    levels, emits = [], (F.col("place") % arity == 0) & ~_is_root()
+    while not levels or measured["nodes"]:
+        level = _with_siblings(nodes, arity).coalesce(measured["nodes"] // _NODES_PER_TASK + 1)
+        level, measured = materialize_measured(level, materialize_as_table, nodes=F.count_if(emits))
         levels.append(level)
         digest = F.unhex(F.sha2(_hex(F.concat("digest", "after")), 256))
-        nodes = level.where(emits).select("tree", F.col("parent").alias("place"), digest)
-        nodes = nodes.toDF(*_NODE, "digest")
+        parents = level.where(emits).withColumns({"place": F.col("parent"), "digest": digest})
+        nodes = parents.select(*nodes.columns)
     return levels
 
 
-def _with_siblings(nodes: DataFrame, arity: int, size: int) -> DataFrame:
+def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
     """Join a level with itself, shifted by each offset within a run. For two, that is XOR 1."""
     slot, joined, siblings = F.col("place") % arity, nodes, {}
     for offset in range(1, arity):
         name = siblings[offset] = f"sibling_{offset}"
         wanted_by = F.col("place") - slot + F.pmod(slot - offset, F.lit(arity))
         shifted = nodes.select("tree", wanted_by, "digest").toDF(*_NODE, name)
-        joined = joined.join(broadcast_if_small(shifted, size), _NODE, "left")
+        joined = joined.join(shifted.hint("merge"), _NODE, "left")
 
     def side(wrapped: bool) -> Column:
         own = (F.when((slot + at >= arity) == wrapped, F.col(siblings[at])) for at in siblings)
@@ -204,22 +195,23 @@ def _with_siblings(nodes: DataFrame, arity: int, size: int) -> DataFrame:
 def _hand_down(levels: Sequence[DataFrame], above: DataFrame) -> DataFrame:
     """The leaves, each with its tree's row of ``above``, whose ``proof`` it extends downwards."""
     inherited = [name for name in above.columns if name not in ("tree", "proof")]
-    step = F.array(F.struct("before", "after"))
+    columns, step = [*_NODE, "name", "digest", *inherited], F.array(F.struct("before", "after"))
+    roots = materialize_as_table(_roots(levels).join(above, "tree").hint("rebalance"))
     reached = None
-    for level in reversed(levels):
-        own = [name for name in level.columns if name not in ("parent", "before", "after")]
-        nodes = level.where(_is_root()).join(above, "tree").select(*own, *inherited, "proof")
+    for height, level in reversed(list(enumerate(levels))):
+        nodes = roots.where(F.col("height") == height).select(*columns, "proof")
         if reached is not None:
             parents = reached.select("tree", F.col("place").alias("parent"), *inherited, "proof")
             children = level.join(parents.hint("merge"), ["tree", "parent"])
-            nodes = nodes.union(children.select(*own, *inherited, F.concat(step, "proof")))
+            nodes = nodes.union(children.select(*columns, F.concat(step, "proof")))
         reached = nodes
     return reached
 
 
 def _roots(levels: Sequence[DataFrame]) -> DataFrame:
-    roots = (level.where(_is_root()).select("tree", "digest") for level in levels)
-    return functools.reduce(DataFrame.union, roots)
+    """Each tree's last node, with the ``height`` of its level."""
+    roots = (level.withColumn("height", F.lit(height)) for height, level in enumerate(levels))
+    return functools.reduce(DataFrame.union, roots).where(_is_root())
 
 
 def _is_root() -> Column:
