@@ -15,7 +15,7 @@ from shelfspark.llm.lattice import embedding_duplicates
 from shelfspark.llm.line_batches import drop_lines_of_batch
 from shelfspark.llm.lines import drop_repeated_lines
 from shelfspark.llm.minhash import drop_near_duplicates
-from shelfspark.llm.mixing import mix_sources
+from shelfspark.llm.mixing import PASS, mix_sources
 from shelfspark.llm.model_files import Model
 from shelfspark.llm.quality import fit_quality_model, score_quality
 from shelfspark.llm.substrings import remove_repeated_passages
@@ -128,8 +128,9 @@ def _mix(docs: DataFrame, weights: str, **settings: float) -> DataFrame:
 
 
 def _encode(docs: DataFrame, model: str | None = None, **settings: float) -> DataFrame:
-    """Replace each text by its SentencePiece ids."""
-    return pieces.encode(docs, pieces.load_vocabulary(model), **settings).drop("text")
+    """Replace each text by its SentencePiece ids, cut anew for each pass of a mix."""
+    keys = [name for name in ("doc_id", PASS) if name in docs.columns]
+    return pieces.encode(docs, pieces.load_vocabulary(model), keys=keys, **settings).drop("text")
 
 
 def _decode(rows: DataFrame, model: str | None = None) -> DataFrame:

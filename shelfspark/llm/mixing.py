@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.errors import SettingError
-from shelfspark.llm.frames import spare_name, with_facts, word_count
+from shelfspark.llm.frames import shuffle_partitions, spare_name, with_facts, word_count
 from shelfspark.operators.common.columns import join_null_safe
 from shelfspark.operators.common.ranking import number_rows, running_totals
 from shelfspark.scratch import (
@@ -24,6 +24,9 @@ from shelfspark.scratch import (
     total_bytes,
 )
 
+# The columns that say where a row stands in the mix, and in which pass over its source.
+POSITION, PASS = "mix_position", "mix_pass"
+
 _DOCUMENT = ("doc_id", "digest", "source", "size")
 # Points find their source by an equality join on one of this many equal ranges.
 _POINT_RANGES = 4096
@@ -57,29 +60,35 @@ class Mixture:
         )
 
     def arrange(self, docs: DataFrame) -> DataFrame:
-        """The rows of the mixed ``docs`` in the order in which they begin, once for each pass.
+        """The mixed rows of ``docs``, once for each pass, with ``mix_position`` and ``mix_pass``.
+
+        Positions count the rows from 0 in the order in which they begin in the mix, so sorting by
+        them restores the schedule wherever the rows have been stored. Passes count from 0 too.
+        Input columns of these names are replaced.
 
         Documents stay whole. The one at which a source reaches its target is included if at least
-        half of it is taken.
+        half of it is taken. Of the rows of one document, the least by all its columns is used.
         """
-        passes = (
+        passes = materialize(
             self.pieces.groupBy(*_DOCUMENT, "epoch")
             .agg(F.min(F.struct("slot", "offset")).alias("start"), F.sum("n_words").alias("taken"))
             .where(2 * F.col("taken") >= F.col("size"))
-            .select(_id_or_zero().alias("doc_id"), "digest", "start")
+            .select(_id_or_zero().alias("doc_id"), "digest", "start", "epoch")
         )
-        start = spare_name()
         placed = with_facts(
             docs,
-            as_lookup(passes),
+            as_lookup(number_rows(passes, [], ["start"]).drop("start")),
             {"doc_id": _id_or_zero(), "digest": _digest()},
-            lambda fact: F.struct(fact["start"].alias(start)),
+            lambda fact: F.struct((fact["place"] - 1).alias(POSITION), fact["epoch"].alias(PASS)),
             "inner",
         )
-        copy = spare_name()
-        copy_no = F.row_number().over(Window.partitionBy(start).orderBy(start))
-        numbered = placed.repartitionByRange(start).withColumn(copy, copy_no)
-        return numbered.where(F.col(copy) == 1).sortWithinPartitions(start).drop(start, copy)
+        # Equal shares of the positions need no sample of the texts, as a range partitioning would.
+        tasks, task, copy = shuffle_partitions(docs), spare_name(), spare_name()
+        share = F.expr(f"int({POSITION} div {passes.count() // tasks + 1})")
+        others = F.struct("*").withField("text", F.lit("")).cast("string")
+        copy_no = F.row_number().over(Window.partitionBy(task, POSITION).orderBy(copy))
+        in_order = placed.withColumns({copy: others, task: share}).repartitionById(tasks, task)
+        return in_order.withColumn(copy, copy_no).where(F.col(copy) == 1).drop(task, copy)
 
 
 def mix_sources(
@@ -98,7 +107,8 @@ def mix_sources(
     depends on the rows and the seed alone.
 
     Null is a source, and an id, like any other. A null or empty text has no words and is never
-    taken. Rows that agree in id, source and text are one document.
+    taken. Rows that agree in id, source and text are one document. A long text spans as many
+    blocks as it fills. Other columns are not read. An empty table gives an empty mix.
 
     Args:
         weights: rows of ``source`` and ``weight``. Repeated sources add up. A source without a

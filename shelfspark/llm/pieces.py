@@ -10,12 +10,12 @@ seed to seed, yet a retried task, or a rerun on other partitions, gives the same
 import heapq
 import os
 from collections.abc import Iterator, Sequence
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +30,9 @@ from shelfspark.llm.arrays import (
 )
 from shelfspark.llm.frames import with_fields
 
+if TYPE_CHECKING:
+    import sentencepiece
+
 _DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 # An agenda entry is a candidate's rank above its position, so the least entry is the next merge.
@@ -48,17 +51,22 @@ def encode(
     *,
     dropout: float = 0.1,
     seed: int = 0,
+    keys: Sequence[str] = ("doc_id",),
     with_decoded: bool = False,
 ) -> DataFrame:
     """Add the ``ids`` of each whole ``text``.
 
-    A null text has null ids and an empty one none. Rows that agree in ``doc_id`` and text get the
-    same ids, and a null id is a key like any other. Characters outside the vocabulary are spelled
-    in bytes. So is the mark that stands for a space in pieces, which would not survive otherwise.
-    That aside, a ``dropout`` of 0 gives the ids of the SentencePiece library.
+    A null text has null ids and an empty one none. Rows that agree in ``keys`` and text get the
+    same ids, and null is a key like any other. Characters outside the vocabulary are spelled in
+    bytes. So is the mark that stands for a space in pieces, which would not survive otherwise.
+    That aside, a ``dropout`` of 0 gives the ids of the SentencePiece library. Of equally good
+    merges the leftmost goes first. A text of any length is encoded in bounded steps. Input columns
+    of the added names are replaced. An empty table stays empty.
 
     Args:
         dropout: the chance that a candidate merge is skipped.
+        keys: the integer columns that, with the seed, decide which merges those are. Include the
+            number of the pass where a document is taken several times.
         with_decoded: also add ``decoded``, the text that the ids decode to.
     """
     if not 0 <= dropout <= 1:
@@ -70,7 +78,7 @@ def encode(
         return {"ids": lists, "decoded": vocabulary.decode(lists) if with_decoded else None}
 
     schema = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
-    key = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
+    key = F.xxhash64(F.lit(seed), *(F.col(name).cast("long") for name in keys))
     text = F.col("text")
     return with_fields(docs, map_texts(encoded, schema, text, text.isNull(), key))
 
@@ -95,6 +103,9 @@ def load_vocabulary(path: str | None = None) -> "Vocabulary":
         path: the model file; by default ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR``.
             Executors do not need the file.
     """
+    # Only reading a model needs the package, so all other operators work without it.
+    import sentencepiece
+
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise SettingError("give the path of a SentencePiece model, or set TOKENIZER_DIR")
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_MODEL)

@@ -3,6 +3,7 @@
 Where SQL can state a result, a DuckDB statement of the same name lies beside this module.
 """
 
+from collections.abc import Sequence
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -123,10 +124,11 @@ def standard_mix(docs: DataFrame) -> Mixture:
     return mix_sources(docs, weights, share=1.5, max_epochs=2)
 
 
-def checked_ids(docs: DataFrame) -> DataFrame:
-    """Each document's ids with a tenth of the merges dropped, and whether they decode to it."""
-    return pieces.encode(docs, pieces.load_vocabulary(), dropout=0.1, with_decoded=True).select(
-        "doc_id",
+def checked_ids(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Each row's ``keys``, its ids with a tenth of the merges dropped, and whether they decode."""
+    vocabulary = pieces.load_vocabulary()
+    return pieces.encode(docs, vocabulary, dropout=0.1, keys=keys, with_decoded=True).select(
+        *keys,
         "ids",
         F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
         F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),

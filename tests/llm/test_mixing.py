@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfspark.llm import queries
 from shelfspark.llm.mixing import golden_step, mix_sources
@@ -72,10 +73,14 @@ def test_targets_blocks_and_schedule(spark, rows):
         so_far = itertools.accumulate(own == source for own in order)
         assert all(abs(n - total * at / len(order)) < 5 for at, n in enumerate(so_far, start=1))
 
-    arranged = mixture.arrange(docs)
-    assert arranged.columns == docs.columns
+    arranged = mixture.arrange(docs.withColumn("item", F.lit("later")).union(docs))
+    assert arranged.columns == [*docs.columns, "mix_position", "mix_pass"]
+    arranged = records(arranged)
+    assert [row["mix_position"] for row in arranged] == list(range(len(arranged)))
+    assert len({(row["doc_id"], row["mix_pass"]) for row in arranged}) == len(arranged)
+    assert {row["item"] for row in arranged} == {"extra"}
     passes = Counter({r["doc_id"]: int(r["taken"] / r["size"] + 0.5) for r in usage if r["size"]})
-    found = [row["doc_id"] for row in records(arranged)]
+    found = [row["doc_id"] for row in arranged]
     assert Counter(found) == passes
     begun = iter(p["doc_id"] for block in slots.values() for p in block if not p["first_word"])
     assert all(doc_id in begun for doc_id in found)
@@ -98,6 +103,13 @@ def test_the_query_meets_the_standard_targets(spark, data_dir):
     assert usage.groupby("source").taken.sum().to_dict() == pytest.approx(targets, abs=0.5)
 
 
+def test_the_standard_weights_go_by_code_point_with_null_last(spark):
+    rows = [(at, "w " * 100, source) for at, source in enumerate([None, "é", "a", "Z"])]
+    targets = queries.standard_mix(table(spark, SCHEMA, rows)).sources.select("source", "target")
+    expected = {"Z": 200, "a": 200 / 3, "é": 400 / 3, None: 200}
+    assert dict(targets.collect()) == pytest.approx(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert queries.standard_mix(table(spark, SCHEMA, [])).usage().count() == 0
 
