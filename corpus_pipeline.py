@@ -1,8 +1,12 @@
 """From raw documents to token ids: filter by language, deduplicate, mix and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given. The operators' docstrings say
-what becomes of nulls, empty texts and repeated rows. An empty table stays empty.
+tables. All but the last return the columns that they were given, whatever their names. The mix adds
+``mix_position`` and ``mix_pass`` to them, which the last stage passes on: files keep no order, so
+sort the result by its position to train on it.
+
+The operators' docstrings say what becomes of nulls, empty and long texts, ties and repeated rows.
+An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfspark.llm.language import fit_language_model, identify_language
 from shelfspark.llm.lines import drop_repeated_lines
 from shelfspark.llm.minhash import drop_near_duplicates
+from shelfspark.llm.mixing import PASS, POSITION
 from shelfspark.llm.queries import checked_ids, read_table, standard_mix
 from shelfspark.scratch import materialize_as_table
 
@@ -24,8 +29,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that many documents share. A document that loses all of them goes."""
     cleaned = drop_repeated_lines(_beside_row(docs)).where(F.col("n_dropped") < F.col("n_lines"))
-    n_chars = F.char_length("text").cast("long")
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.char_length("text").cast("long"))
     return cleaned.select(row.alias("row")).select("row.*")
 
 
@@ -35,13 +41,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in the order of the mix: each one not at all, once or twice."""
+    """The documents with their places in the mix: each one not at all, once or twice."""
     return standard_mix(docs).arrange(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, and whether they decode to its text."""
-    return checked_ids(docs)
+    """The token ids of every row, and whether they decode. Each pass gets a cut of its own."""
+    return checked_ids(docs, [name for name in ("doc_id", POSITION, PASS) if name in docs.columns])
 
 
 STAGES = [
