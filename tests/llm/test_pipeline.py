@@ -1,9 +1,9 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import corpus_pipeline
-from shelfspark.llm.queries import read_table
+from shelfspark.llm.queries import read_table, standard_mix
 from shelfspark.scratch import materialize_as_table
 from tests.comparing import records
 from tests.llm.corpora import table, with_clashing_columns
@@ -24,7 +24,7 @@ def test_every_stage_takes_effect_and_copes_with_odd_rows(spark, data_dir):
 
     columns, kept = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:
-        assert docs.columns == columns
+        assert docs.columns in (columns, [*columns, "mix_position", "mix_pass"])
         docs = materialize_as_table(stage(spark, docs, data_dir))
         kept.append(records(docs))
 
@@ -44,7 +44,33 @@ def test_every_stage_takes_effect_and_copes_with_odd_rows(spark, data_dir):
     assert all(row["lossless"] for row in kept[4])
 
 
+def test_the_stored_result_keeps_the_schedule_and_cuts_each_pass_anew(spark, data_dir):
+    docs = read_table(spark, data_dir, "documents")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, data_dir)
+    scattered = materialize_as_table(mixed.repartition(5))
+    stored = materialize_as_table(corpus_pipeline.encode_pieces(spark, scattered, data_dir))
+    found = records(stored.orderBy("mix_position"))
+
+    taken = Counter()
+    for piece in records(standard_mix(docs).pieces.orderBy("slot", "offset")):
+        taken[piece["doc_id"], piece["epoch"], piece["size"]] += piece["n_words"]
+    schedule = [(doc_id, epoch) for (doc_id, epoch, size), n in taken.items() if 2 * n >= size]
+    assert [(row["doc_id"], row["mix_pass"]) for row in found] == schedule
+
+    cuts = defaultdict(list)
+    for row in found:
+        cuts[row["doc_id"]].append(row["ids"])
+    long_twice = [both for both in cuts.values() if len(both) == 2 and len(both[0]) > 100]
+    assert len(long_twice) > 100 and all(first != second for first, second in long_twice)
+
+
+def test_the_line_stage_adds_no_column(spark, data_dir):
+    docs = table(spark, "doc_id long, text string", [(1, "a")])
+    assert corpus_pipeline.drop_shared_lines(spark, docs, data_dir).columns == docs.columns
+
+
 def test_an_empty_corpus_gives_no_ids(spark, tmp_path):
     table(spark, SCHEMA, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "ids", "n_tokens", "lossless"] and not records(result)
+    assert result.columns == ["doc_id", "mix_position", "mix_pass", "ids", "n_tokens", "lossless"]
+    assert not records(result)
