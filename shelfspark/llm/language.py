@@ -86,6 +86,10 @@ def identify_language(
     the nearest language even if it is rejected. A model that has learned nothing calls every text
     ``und``, and rejects only those without a letter.
 
+    Of equally near languages, the one that sorts first wins. A text of any length is read whole,
+    and each row on its own, so repeated rows get the same answer. Input columns of the added names
+    are replaced. An empty table stays empty.
+
     Args:
         tolerance: the share of the usual cosine by which a text may fall short of it.
     """
@@ -102,6 +106,10 @@ def fit_language_model(
 
     Args:
         sample_per_language: how many distinct texts of a language are clustered at most.
+
+    Raises:
+        SettingError: if the languages would have over 1,024 centroids in all, since every task
+            holds the whole model. Fewer centroids per language allow more languages.
     """
     has_letter = F.col("text").rlike(r"\p{L}")
     labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull() & has_letter)

@@ -38,7 +38,12 @@ STATISTICS = (
 
 
 def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:
-    """Add ``score``, the chance from 0 to 1 that ``text`` is good. Null scores as empty does."""
+    """Add ``score``, the chance from 0 to 1 that ``text`` is good.
+
+    A null text scores as an empty one does, and a text of any length is measured whole. A statistic
+    that ties with a tree's threshold counts as below it. Repeated rows get the same score. An input
+    column ``score`` is replaced. An empty table stays empty.
+    """
 
     def score(texts: Sequence[bytes]) -> dict[str, np.ndarray]:
         return {"score": forest.probabilities(document_statistics(texts))}

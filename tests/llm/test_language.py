@@ -1,6 +1,9 @@
 """Language identification: held-out accuracy, rejection and odd rows."""
 
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -46,6 +49,52 @@ def test_a_language_that_was_never_learned_is_rejected_though_its_script_is_know
     assert np.mean([row["rejected"] for row in found if row["lang"] != "fr"]) <= 0.01
 
 
+def plain_grams(text):
+    """The letters of each word, and its pairs and triples of characters with the gaps around it."""
+    words = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+    grams = (
+        word[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) - n + 1)
+    )
+    return Counter(gram for gram in grams if gram != " ")
+
+
+def to_unit(weights):
+    length = math.hypot(*weights.values())
+    return Counter({gram: weight / length for gram, weight in weights.items()})
+
+
+def test_scores_equal_a_plain_tf_idf_and_cosine(spark):
+    labelled = [("aa", "la lala alla"), ("aa", "Al, la ola!"), ("aa", "olla")]
+    labelled += [("bb", "zu zul über"), ("bb", "uzu 12 la"), ("cc", "kik iko"), ("cc", "ok zu ki")]
+    holders = Counter(gram for _, text in labelled for gram in plain_grams(text))
+
+    def vector(text):
+        counts = plain_grams(text)
+        idf = {gram: 1 + math.log((1 + len(labelled)) / (1 + holders[gram])) for gram in counts}
+        return to_unit({gram: math.sqrt(count) * idf[gram] for gram, count in counts.items()})
+
+    rows = table(spark, "lang string, text string", labelled)
+    texts = ["la la la", "ZULU ala", "kiko-ü", "oz", "ki la zu " * 5000]
+    means = [
+        (lang, to_unit(sum((vector(text) for own, text in labelled if own == lang), Counter())))
+        for lang in ("aa", "bb", "cc")
+    ]
+    # With as many centroids as texts, each text is one.
+    for count, centroids in ((1, means), (3, [(lang, vector(text)) for lang, text in labelled])):
+        model = fit_language_model(rows, centroids_per_language=count)
+        found = by_id(identify_language(documents(spark, enumerate(texts)), model))
+        for at, own in enumerate(map(vector, texts)):
+            score, lang = max(
+                (sum(own[gram] * each[gram] for gram in own), lang) for lang, each in centroids
+            )
+            assert (found[at]["score"], found[at]["lang_pred"]) == (pytest.approx(score), lang)
+
+
+def test_of_equally_near_languages_the_first_wins(spark):
+    rows = table(spark, "lang string, text string", [("zz", "la lo"), ("bb", "la lo")])
+    assert list(fit_language_model(rows).classify([b"la"], 0.6)["lang_pred"]) == ["bb"]
+
+
 def test_rows_without_a_label_or_a_letter_teach_nothing(spark):
     rows = [("aa", "la la"), ("aa", "la la"), ("bb", "zu"), (None, "zu"), ("cc", None), ("dd", "1")]
     model = fit_language_model(table(spark, "lang string, text string", rows))

@@ -59,6 +59,35 @@ def test_trees_learn_an_interaction_and_flat_arrays_equal_a_plain_walk():
         assert chance == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
+def exhaustive_tree(rows, gradients, hessians, depth):
+    """What a tree adds for each row, if every node tries every value of every feature."""
+
+    def merit(side):
+        return gradients[side].sum() ** 2 / (hessians[side].sum() + 1)
+
+    sides = [column <= value for column in rows.T for value in np.unique(column)]
+    sides = [left for left in sides if min(hessians[left].sum(), hessians[~left].sum()) >= 0.25]
+    left = max(sides, key=lambda side: merit(side) + merit(~side), default=None)
+    steps = np.full(len(rows), -gradients.sum() / (hessians.sum() + 1))
+    if depth and left is not None and merit(left) + merit(~left) > merit(left | ~left):
+        for side in (left, ~left):
+            steps[side] = exhaustive_tree(rows[side], gradients[side], hessians[side], depth - 1)
+    return steps
+
+
+def test_histograms_find_the_splits_of_an_exhaustive_search():
+    rng = np.random.default_rng(1)
+    rows = rng.integers(0, 12, (900, 4)).astype(float)
+    labels = (rng.random(900) < 0.2 + 0.6 * ((rows[:, 0] > 4) ^ (rows[:, 2] > 7))).astype(float)
+    forest = fit_forest(rows, labels, trees=6, depth=3, learning_rate=0.5)
+
+    log_odds = np.full(len(rows), forest.bias)
+    for _ in range(6):
+        chances = 1 / (1 + np.exp(-log_odds))
+        log_odds += 0.5 * exhaustive_tree(rows, chances - labels, chances * (1 - chances), 3)
+    assert forest.probabilities(rows) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_odd_documents_and_labels(spark):
     # The shouting text is made up as an example of junk.
     good, junk = "A calm and ordinary sentence.", "BUY!! NOW!! $$$"
