@@ -1,13 +1,11 @@
-"""The most similar word set by Jaccard similarity, without comparing all pairs.
+"""The most similar word set by Jaccard similarity, found through MinHash bands.
 
-Two similar texts become equal once each drops the few words that the other lacks. So every text
-is keyed by each subset that it can shrink to. Among the targets with one key only the shortest
-can be the best, so the target side is cut to one row per key, and the join never multiplies rows.
+A band keys a text by its least word under each of several hashes. Two texts agree on one such word
+with a chance that is their similarity, whatever their lengths, and unrelated texts hardly ever
+agree on a whole band. Every candidate is verified, and no bucket is cut.
 
-That is complete for short texts. Long ones have too many subsets and drop at most one word. What
-this misses is found by MinHash bands, each of which keys a text by its first few words in a random
-order. Unrelated texts hardly ever agree on several words at once, so the candidates grow with the
-number of similar pairs and not of all pairs. Every candidate is verified, and no bucket is cut.
+The search descends in steps. Wide bands first settle the probes that have a very similar target, at
+the cost of few candidates. Only the others go on to the narrower bands that the threshold needs.
 """
 
 import functools
@@ -16,154 +14,82 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.errors import SettingError
 from shelfspark.operators.common.ranking import first_per_key
-from shelfspark.scratch import materialize
+from shelfspark.scratch import materialize, materialize_as_table
 
-# A short text has at most 378 subsets.
-_MAX_SHORT_WORDS = 13
-_MAX_DROPPED = 3
-
-# The chance that bands miss a pair right on the threshold, and how many are spent on that.
+# The chance that bands miss a pair right on a step's similarity, and the hashes spent on that.
 _MISS_CHANCE = 1e-4
-_BAND_BUDGET = 100
-
-# Keeps a product such as 0.7 * 10 from being taken for more than 7.
-_SLACK = 1e-9
+_HASH_BUDGET = 512
+# Each step's similarity, as a share of the way from the threshold to 1.
+_STEPS = (0.9, 0.4, 0.0)
 
 
 def most_similar(probes: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
     """Pair each probe with its most similar target, if their ``similarity`` reaches ``threshold``.
 
     Both sides have a non-empty list of distinct ``words``. Their other columns are returned, and
-    must be named differently.
+    must be named differently. The best target is missed with a chance of 1 in 10,000 at most.
     """
-    probe_sets, target_sets = _word_sets(probes), _word_sets(targets)
-    short = max(
-        size
-        for size in range(1, _MAX_SHORT_WORDS + 1)
-        if size - math.ceil(threshold * size - _SLACK) <= _MAX_DROPPED
-    )
-    found = materialize(_best_by_subsets(probe_sets, target_sets, threshold, short))
-    candidates = found.select("probe_id", "target_id").union(
-        _long_text_candidates(probe_sets, target_sets, found, threshold, short)
-    )
-    shared = F.size(F.array_intersect("probe_words", "target_words"))
-    scored = (
-        candidates.join(_as_side(probe_sets, "probe"), "probe_id")
-        .join(_as_side(target_sets, "target"), "target_id")
-        .withColumn("similarity", _jaccard(shared))
-    )
-    best = first_per_key(scored, ["probe_id"], [F.desc("similarity"), "target_words"])
+    if not 0 < threshold <= 1:
+        raise SettingError("the threshold must be above 0, and 1 at most")
     kept = [column for column in probes.columns + targets.columns if column != "words"]
-    return best.where(F.col("similarity") >= threshold).select(*kept, "similarity")
-
-
-def _word_sets(texts: DataFrame) -> DataFrame:
-    return materialize(
-        texts.withColumns(
-            {
-                "id": F.monotonically_increasing_id(),
-                "size": F.size("words"),
-                "hashes": F.transform("words", lambda word: F.xxhash64(word)),
-            }
-        )
-    )
+    unsettled, targets = _as_side(probes, "probe"), _as_side(targets, "target")
+    found = []
+    for step in _STEPS:
+        found.append(_best_above(unsettled, targets, threshold + step * (1 - threshold)))
+        unsettled = unsettled.join(found[-1], "probe_id", "left_anti")
+    return functools.reduce(DataFrame.unionByName, found).select(*kept, "similarity")
 
 
-def _best_by_subsets(
-    probes: DataFrame, targets: DataFrame, threshold: float, short: int
-) -> DataFrame:
-    # The key of the whole set breaks ties, because ids depend on how rows are partitioned.
-    shortest = first_per_key(_subset_keys(targets, threshold, short), ["key"], ["size", "whole"])
-    # Spark's size estimates ignore how many subsets a text has, so it must not pick a broadcast.
-    pairs = (
-        _as_side(_subset_keys(probes, threshold, short).drop("whole"), "probe")
-        .join(_as_side(shortest, "target").hint("merge"), ["key", "kept"])
-        .withColumn("at_least", _jaccard(F.col("kept")))
-        .where(F.col("at_least") >= threshold)
-    )
-    best = first_per_key(pairs, ["probe_id"], [F.desc("at_least"), "whole"])
-    return best.select("probe_id", "target_id", "at_least")
-
-
-def _subset_keys(sets: DataFrame, threshold: float, short: int) -> DataFrame:
-    """A ``key`` for each subset of ``kept`` words: the exclusive or of their hashes."""
-    size = F.col("size")
-    droppable = F.when(size <= short, _spare_words(size, F.lit(threshold))).otherwise(1)
-    whole = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda key, word: key.bitwiseXOR(word))
-    full_sets = sets.withColumns({"whole": whole, "key": whole, "kept": size, "last": F.lit(-1)})
-    levels = [full_sets]
-    for dropped in range(1, _MAX_DROPPED + 1):
-        levels.append(
-            levels[-1]
-            .where(droppable >= dropped)
-            .select("*", F.posexplode("hashes").alias("at", "word"))
-            .where(F.col("at") > F.col("last"))
-            .withColumns(
-                {
-                    "key": F.col("key").bitwiseXOR(F.col("word")),
-                    "kept": size - dropped,
-                    "last": F.col("at"),
-                }
-            )
-            .drop("at", "word")
-        )
-    return functools.reduce(DataFrame.union, levels).select("id", "size", "whole", "key", "kept")
-
-
-def _long_text_candidates(
-    probes: DataFrame, targets: DataFrame, found: DataFrame, threshold: float, short: int
-) -> DataFrame:
-    """The pairs with a long text that share a band and could beat the best one ``found``."""
-    may_pair_with_long = F.col("size") >= threshold * (short + 1) - _SLACK
-    probes = (
-        probes.where(may_pair_with_long)
-        .join(found.select(F.col("probe_id").alias("id"), "at_least"), "id", "left")
-        .withColumn("needed", F.coalesce("at_least", F.lit(threshold)))
-        .where(F.col("needed") < 1)
-        .where(F.col("size") >= F.col("needed") * (short + 1) - _SLACK)
-    )
-    is_long = F.col("size") > short
-    may_take_short = is_long & (F.col("size") * F.col("needed") - _SLACK <= short)
-    wanted_kinds = F.when(may_take_short, F.lit([True, False])).otherwise(F.lit([True]))
-    asking = _band_keys(probes, threshold, short).withColumn("long_target", F.explode(wanted_kinds))
-    listed = _band_keys(targets.where(may_pair_with_long), threshold, short)
-    asking = asking.select("id", "size", "needed", "key", "long_target")
-    listed = listed.select("id", "size", "key", is_long.alias("long_target"))
-    return (
-        _as_side(asking, "probe")
-        .join(_as_side(listed, "target").hint("merge"), ["key", "long_target"])
-        .where(_jaccard(F.least("probe_size", "target_size")) >= F.col("needed"))
-        .select("probe_id", "target_id")
-        .distinct()
-    )
+def band_shape(similarity: float) -> tuple[int, int]:
+    """The widest affordable band, and how many of them find pairs of this similarity."""
 
+    def bands_needed(width: int) -> int:
+        return math.ceil(math.log(_MISS_CHANCE, max(1 - similarity**width, _MISS_CHANCE)))
 
-def _band_keys(sets: DataFrame, threshold: float, short: int) -> DataFrame:
-    """A row for every band, with the ``key`` of as many words as the budget of bands allows."""
+    width = 1
+    while (width + 1) * bands_needed(width + 1) <= _HASH_BUDGET:
+        width += 1
+    return width, bands_needed(width)
 
-    def bands_needed(width: int) -> float:
-        # Two sets agree if the first words of their union are all shared. Small unions are hardest.
-        union = short + 1
-        agree = math.prod(max(threshold * union - n, 0) / (union - n) for n in range(width))
-        return math.log(_MISS_CHANCE) / math.log1p(-min(agree, 1 - _SLACK)) if agree else math.inf
 
-    width = max((n for n in range(1, short + 1) if bands_needed(n) <= _BAND_BUDGET), default=1)
-    bands = F.sequence(F.lit(1), F.lit(math.ceil(bands_needed(width))))
-    shuffled = F.sort_array(F.transform("hashes", lambda word: F.xxhash64(word, "band")))
-    key = F.xxhash64(F.slice(shuffled, 1, width))
-    return sets.withColumn("band", F.explode(bands)).withColumn("key", key)
+def _as_side(texts: DataFrame, side: str) -> DataFrame:
+    numbered = texts.withColumn(f"{side}_id", F.monotonically_increasing_id())
+    return materialize(numbered.withColumnRenamed("words", f"{side}_words"))
 
 
-def _spare_words(size: Column, similarity: Column) -> Column:
-    """How many of a set's words a partner of that similarity may lack."""
-    return size - F.ceil(size * similarity - _SLACK)
+def _best_above(probes: DataFrame, targets: DataFrame, least: float) -> DataFrame:
+    """The stored best pair of each probe that has one of similarity ``least`` or more."""
+    sizes = F.col("probe_size"), F.col("target_size")
+    # Spark's size estimates ignore how many bands a text has, so it must not pick a broadcast.
+    candidates = (
+        _band_keys(probes, "probe", least)
+        .join(_band_keys(targets, "target", least).hint("merge"), "key")
+        .where(F.least(*sizes) / F.greatest(*sizes) >= least)
+        .select("probe_id", "target_id")
+        .distinct()
+    )
+    scored = candidates.join(probes, "probe_id").join(targets, "target_id")
+    scored = scored.withColumn("similarity", _jaccard("probe_words", "target_words"))
+    best = first_per_key(scored, ["probe_id"], [F.desc("similarity"), "target_words"])
+    return materialize_as_table(best.where(F.col("similarity") >= least))
 
 
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("probe_size") + F.col("target_size") - shared)
+def _band_keys(sets: DataFrame, side: str, similarity: float) -> DataFrame:
+    """A row with the ``key`` of every band of every set."""
+    words, (width, bands) = f"{side}_words", band_shape(similarity)
+    hashes = (F.min(F.xxhash64("word", "band", F.lit(at))) for at in range(width))
+    return (
+        sets.repartition(f"{side}_id")
+        .select(f"{side}_id", F.size(words).alias(f"{side}_size"), F.explode(words).alias("word"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy(f"{side}_id", f"{side}_size", "band")
+        .agg(F.xxhash64(*hashes).alias("key"))
+        .drop("band")
+    )
 
 
-def _as_side(sets: DataFrame, side: str) -> DataFrame:
-    own = ("id", "size", "words", "hashes")
-    return sets.withColumnsRenamed({column: f"{side}_{column}" for column in own})
+def _jaccard(one: str, other: str) -> Column:
+    shared = F.size(F.array_intersect(one, other))
+    return shared / (F.size(one) + F.size(other) - shared)

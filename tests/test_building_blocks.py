@@ -132,6 +132,19 @@ def test_the_closest_spelling_equals_a_comparison_of_all_pairs(spark):
     assert values(closest_spellings(terms, known, 2), *columns) == values(expected, *columns)
 
 
+def test_pairs_right_on_the_threshold_are_found_at_every_length(spark):
+    pairs = [
+        ([f"{n}-{at}" for at in range(8 * tenth)], [f"{n}-{at}" for at in range(tenth, 10 * tenth)])
+        for n, tenth in enumerate([1, 2, 5, 30] * 100)
+    ]
+    probes, targets = (
+        frame(spark, f"{side} int, words array<string>", enumerate(texts))
+        for side, texts in zip(("probe", "target"), zip(*pairs))
+    )
+    found = values(most_similar(probes, targets, 0.7), "probe", "target", "similarity")
+    assert found == [(n, n, 0.7) for n in range(len(pairs))]
+
+
 @pytest.mark.parametrize("threshold", [0.7, 0.5])
 def test_the_most_similar_set_equals_a_comparison_of_all_pairs(spark, threshold):
     chance = random.Random(4)
