@@ -11,6 +11,8 @@ from shelfspark.operators.catalog import (
     assign_term_buckets,
     build_term_map,
     flatten_term_catalog,
+    rules_in_force,
+    term_buckets,
     validate_catalog,
 )
 from shelfspark.sources.catalog_files import read_catalog
@@ -35,6 +37,49 @@ def test_a_repeated_term_is_listed_first_but_belongs_to_its_last_bucket(spark):
     ]
 
 
+def test_terms_are_normalized_and_a_catalog_without_any_is_refused(spark):
+    listed = [(1, "a", [" Crème\u00a0 FRAÎCHE", "2% Milk"], None), (2, "b", [], ["2%\tmilk "])]
+    found = term_buckets(frame(spark, "term_buckets", listed))
+    assert values(found, *found.columns) == [("2% milk", "b"), ("crème fraîche", "a")]
+    for blank in ([], [(1, "a", [None, " \t"], None)]):
+        with pytest.raises(CatalogError, match="no_terms"):
+            term_buckets(frame(spark, "term_buckets", blank))
+
+
+def with_rules(spark, *rules):
+    return dataclasses.replace(catalog(spark, {"tea": {}}), rules=frame(spark, "term_rules", rules))
+
+
+def test_the_latest_live_rule_wins_whole_and_reads_as_matching_does(spark):
+    phrases = ["Café-Crème!", None, " 1% ", "®", "1"]
+    rules = with_rules(
+        spark,
+        rule(1, "tea", strategy="none_of", none_of=["soap"], strip_tokens=["oz"]),
+        rule(7, " TEA\u2003", strategy=" Any_Of ", any_of=phrases, require_all_of=["B", "a"]),
+        rule(9, "tea", draft=True, strategy="fuzzy"),
+        rule(2, "Not  in the catalog, 2%"),
+        rule(3, None, strategy="fuzzy"),
+        rule(4, " ", strategy="any_of"),
+    )
+    found = rules_in_force(rules)
+    tea = ("tea", "any_of", ["caf cr me", "1", "1"], [], ["b", "a"], [], [])
+    unlisted = ("not in the catalog, 2%", "all_tokens", [], [], [], [], [])
+    assert values(found, *found.columns) == [unlisted, tea]
+    assert values(build_term_map(rules), *found.columns) == [tea]
+
+
+@pytest.mark.parametrize(
+    ("given", "problem"),
+    [
+        ({"strategy": "fuzzy"}, "unknown_strategy"),
+        ({"strategy": "any_of", "any_of": ["®", None], "none_of": ["soap"]}, "empty_list"),
+    ],
+)
+def test_an_invalid_live_rule_is_refused_even_if_a_later_one_replaces_it(spark, given, problem):
+    with pytest.raises(CatalogError, match=rf"{problem} 'mate' \(rule 1\)"):
+        rules_in_force(with_rules(spark, rule(1, "Mate", **given), rule(2, "mate")))
+
+
 @pytest.mark.parametrize(
     ("table", "rows", "problems"),
     [
