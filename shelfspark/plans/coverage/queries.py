@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.jobs.quality import check_coverage
 from shelfspark.operators import collection, coverage, raw_quality
+from shelfspark.operators import missed_matches as missed
 from shelfspark.plans.inputs import Inputs
 
 
@@ -77,3 +78,9 @@ def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def _presence(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return coverage.term_presence(inputs["term_buckets"], inputs.hits, inputs.curated_keys)
+
+
+def missed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products seen at a store that pass a term's rule, yet were never returned for it there."""
+    inputs = Inputs(spark, data_dir)
+    return missed.missed_matches(inputs.hits, inputs.term_map)
