@@ -367,6 +367,13 @@ def _write_price_facts(call: _Call) -> None:
     marts.write_price_facts(call.read_curated(), call.table)
 
 
+@_command("raw stores catalog out format")
+def _publish_price_mart(call: _Call) -> None:
+    """Rebuild and check the price facts with their products and stores, then publish them."""
+    stores = call.read_landed("store_locations", call.stores)
+    marts.publish_price_mart(call.read_raw(), stores, call.read_catalog(), call.out)
+
+
 @_command("name data out curated-table")
 def _query(call: _Call) -> None:
     """Write the result of a ready-made query to a new folder, as Parquet."""

@@ -1,12 +1,25 @@
 """Derived tables for analysts. Each job recomputes what its input covers, so reruns add nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.errors import LoadError
 from shelfspark.operators.assortment import daily_product_sketches
+from shelfspark.operators.catalog import Catalog, build_term_map
+from shelfspark.operators.curation import curate_products
+from shelfspark.operators.price_mart import PriceMart, build_price_mart
 from shelfspark.operators.price_series import daily_price_facts
 from shelfspark.operators.products import product_history
-from shelfspark.sources.layouts import PRICE_FACTS, PRODUCT_HISTORY, PRODUCT_SKETCHES
-from shelfspark.sources.tables import Table
+from shelfspark.sources.layouts import (
+    MART_FACTS,
+    MART_STORES,
+    PRICE_FACTS,
+    PRODUCT_HISTORY,
+    PRODUCT_SKETCHES,
+)
+from shelfspark.sources.tables import Table, read_table
+
+# The mart's tables by folder, in the order of publishing: facts come after what they refer to.
+_MART = {"stores": MART_STORES, "products": PRODUCT_HISTORY, "facts": MART_FACTS}
 
 
 def write_product_history(hits: DataFrame, table_path: str) -> int:
@@ -23,3 +36,30 @@ def write_product_sketches(hits: DataFrame, table_path: str) -> int:
     """Rebuild the product sketches of the dates in ``hits``, which must hold those dates whole."""
     table = Table(hits.sparkSession, table_path, PRODUCT_SKETCHES)
     return table.replace(daily_product_sketches(hits))
+
+
+def publish_price_mart(hits: DataFrame, stores: DataFrame, catalog: Catalog, folder: str) -> int:
+    """Rebuild the tables ``facts``, ``products`` and ``stores``, and return the number of facts.
+
+    All three are computed from the raw hits and checked against each other before any is written.
+    Each is then replaced whole, so a rerun, also after a stop, ends with the same tables.
+
+    Raises:
+        CatalogError: if the catalog or a rule in force is invalid.
+        LoadError: if a key is repeated, or a fact names a store or version that is not there.
+    """
+    mart = build_price_mart(hits, curate_products(hits, build_term_map(catalog)), stores)
+    if found := sorted(mart.violations().collect()):
+        listed = ", ".join(f"{keys} {problem}" for problem, keys in found)
+        raise LoadError(f"the price mart was not published: {listed}")
+    written = {
+        name: Table(hits.sparkSession, f"{folder}/{name}", layout).overwrite(getattr(mart, name))
+        for name, layout in _MART.items()
+    }
+    return written["facts"]
+
+
+def read_price_mart(spark: SparkSession, folder: str) -> PriceMart:
+    """The tables that :func:`publish_price_mart` wrote to ``folder``."""
+    tables = {name: read_table(spark, f"{folder}/{name}", layout) for name, layout in _MART.items()}
+    return PriceMart(**tables)

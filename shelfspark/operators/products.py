@@ -37,7 +37,7 @@ def product_history(hits: DataFrame) -> DataFrame:
     ``valid_to`` is exclusive, and null for the current version. Hits are first cut to one per
     product and day, so even a product that is sold everywhere has a short window.
     """
-    order = [*newest_first(), *map(F.asc_nulls_last, TRACKED_ATTRIBUTES)]
+    order = [*newest_first(), "location_id", "search_term"]
     daily = first_per_key(described(hits), ["product_id", "snapshot_date"], order)
     by_date = Window.partitionBy("product_id").orderBy("snapshot_date")
     state = F.struct(*TRACKED_ATTRIBUTES)

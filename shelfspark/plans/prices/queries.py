@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.jobs.marts import write_price_facts
+from shelfspark.jobs import marts
 from shelfspark.operators import basket, price_levels, price_reports, price_series
 from shelfspark.operators.listings import curate_scraped_listings
 from shelfspark.plans.inputs import Inputs
@@ -14,10 +14,17 @@ from shelfspark.sources.tables import read_table
 def daily_price_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new fact table, with one price per day, store and curated product."""
     path = scratch_path(spark, "price_facts")
-    write_price_facts(Inputs(spark, data_dir).curated, path)
+    marts.write_price_facts(Inputs(spark, data_dir).curated, path)
     return read_table(spark, path, PRICE_FACTS)
 
 
+def publish_price_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A newly published mart, read back: each price with that day's product and its store."""
+    inputs, folder = Inputs(spark, data_dir), scratch_path(spark, "price_mart")
+    marts.publish_price_mart(inputs.hits, inputs["store_locations"], inputs.catalog, folder)
+    return marts.read_price_mart(spark, folder).flattened()
+
+
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a product's regular price at a store."""
     return price_series.price_changes(Inputs(spark, data_dir).hits)

@@ -4,7 +4,7 @@ WITH states AS (
     WHERE product_id IS NOT NULL AND description <> ''
     QUALIFY row_number() OVER (
         PARTITION BY product_id, snapshot_date
-        ORDER BY ingestion_ts DESC, raw, upc, brand, description, categories, size
+        ORDER BY ingestion_ts DESC, raw, location_id, search_term NULLS FIRST
     ) = 1
 ), starts AS (
     SELECT * FROM states

@@ -205,6 +205,17 @@ PRICE_FACTS = Layout(
     cluster_by=("location_id", "product_id"),
 )
 
+MART_FACTS = Layout(
+    f"{PRICE_FACTS.ddl}, group_id string not null, version_no int", PRICE_FACTS.cluster_by
+)
+
+MART_STORES = Layout(
+    "location_id string not null, zipcode string, city string",
+    cluster_by=_STORE,
+    partitioning=None,
+    bucket_by=_STORE,
+)
+
 PRODUCT_SKETCHES = Layout(
     "snapshot_date date, term string, hits bigint, sketch binary", cluster_by=("term",)
 )
