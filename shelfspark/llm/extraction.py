@@ -1,103 +1,130 @@
 """The main text of web pages, as the best-scoring run of their words and tags.
 
-Words score above zero and tags below, and one linear scan finds the contiguous run with the highest
-sum (Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence
-Segmentation", 2009). The weights come from labelled pages: a word earns the share of its kind that
-was content there, and a tag costs in proportion to the share of its kind that was not.
-
-The scan covers the whole page. A declared article is favoured, but a word outside it earns as much
-as on a page that declares none.
+Words earn and tags cost, and one linear scan finds the contiguous run with the highest sum
+(Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence Segmentation",
+2009). How much they earn and cost is learned from labelled pages. Every feature of a token, such as
+a tag around it or a word in a class name, has a weight, and the weights add up to the log-odds that
+the token lies in the content. A word that is likelier outside earns nothing, so furniture gains
+nothing from being long. A tag that is likelier inside costs next to nothing.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+import itertools
+import math
+import zlib
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.arrays import as_bytes, map_texts
-from shelfspark.llm.frames import bounded_sample, with_fields
-from shelfspark.llm.markup import Page, Token, read_page, text_blocks
+from shelfspark.llm.arrays import map_texts, text_chunks
+from shelfspark.llm.frames import bounded_sample, thinned, with_fields
+from shelfspark.llm.logistic import fit_log_odds
+from shelfspark.llm.markup import INLINE, Page, read_page
+from shelfspark.llm.page_features import PageFeatures
+from shelfspark.llm.practice_pages import practice_page
+from shelfspark.scratch import materialize
 
-# A tag that is never part of the content costs as much as so many words earn.
+# A tag that is surely outside the content costs as much as so many words of sure content earn.
 _TAG_COST = 3.25
-# A run earns this for reaching the end of the declared article, and gives it back if it goes on
-# past all declared content. A remark below the article thus stays out, and a longer sequel gets in.
-_ENDING_BONUS = 120.0
-# The shares of content assumed before any page is seen, and how many tokens they are worth.
-_PRIOR_SHARES = {
-    "inside": 1.0,
-    "prose": 0.95,
-    "item": 0.8,
-    "item link": 0.1,
-    "item menu": 0.1,
-    "loose": 0.1,
-    "loose inline": 0.7,
-    "loose short": 0.3,
-    "loose long": 0.9,
-}
-_PRIOR_TOKENS = 100
-# Shares stay this far from 0 and 1, so that every word earns and every tag costs something.
-_MARGIN = 1e-4
-
-# A token's zone (inside the declared article, or unmarked) and kind.
-Feature = tuple[str, str]
+_LEAST_TAG_COST = 1e-3
+# The log-odds of being content before any weight: this for a word, and its negative for a tag.
+_PRIOR_ODDS = 2.0
+# A block within the best run is an inset, such as an advert, if its log-odds are below this.
+_INSET_ODDS = -1.0
+_PENALTY = 0.1
+
+_EXAMPLE = pa.schema({"features": pa.list_(pa.int64()), "is_word": pa.bool_(), "label": pa.bool_()})
+_EXAMPLE_DDL = "features array<long>, is_word boolean, label boolean"
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """The share of content among the tokens of each feature. Other features keep their prior."""
+    """What each feature, known by its CRC-32, adds to the log-odds. Unknown ones add nothing."""
 
-    shares: Mapping[Feature, float] = field(default_factory=dict)
+    by_feature: Mapping[int, float] = field(default_factory=dict)
 
-    def score(self, feature: Feature, token: Token) -> float:
-        share = self.shares[feature] if feature in self.shares else _prior(feature)
-        share = min(max(share, _MARGIN), 1 - _MARGIN)
-        return _TAG_COST * (share - 1) if token.text is None else token.words * share
+    def total(self, features: Iterable[str]) -> float:
+        return sum(map(self.by_feature.get, _keys(features), itertools.repeat(0.0)))
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
-    """Add the article of each page's ``html`` as ``text``, one block to a line.
+    """Add the article of each page's whole ``html`` as ``text``, one block to a line.
 
     Character references are decoded, and white space inside a block becomes one space. Scripts,
-    styles and whatever the markup declares to be a menu, header, footer, sidebar, notice, advert,
-    form or reader comment are skipped, even in the middle of the article. A null or empty page, or
-    one without content, gives an empty text. Broken markup is read as far as it goes. Of runs that
-    score the same, the first wins.
+    styles, controls and hidden elements are never read. Everything else is left to the weights.
+
+    A null or empty page, or one without content, gives an empty text. Broken markup is read as far
+    as it goes, and a page of any length or depth in linear time. Of runs that score the same, the
+    first wins. Each row is read on its own, so repeated rows get the same text. An input column
+    ``text`` is replaced. An empty table stays empty.
     """
 
     def extract(sources: Sequence[bytes]) -> dict[str, list[str]]:
-        return {"text": [_main_text(read_page(source), weights) for source in sources]}
+        return {"text": [main_text(read_page(source), weights) for source in sources]}
 
     return with_fields(pages, map_texts(extract, "text string", F.col("html")))
 
 
 def fit_token_weights(
-    pages: DataFrame, *, label: str | None = None, sample_pages: int = 5000
+    pages: DataFrame,
+    *,
+    label: str | None = None,
+    sample_pages: int = 5000,
+    sample_tokens: int = 50_000,
+    practice_pages: int = 3000,
 ) -> TokenWeights:
-    """Learn the weights from at most ``sample_pages`` pages, picked by a hash of ``page_id``.
+    """Learn the weights from the labelled ones among ``pages``, and from made-up practice pages.
+
+    Repeated pages and tokens count once. With nothing to learn from, all weights are zero.
 
     Args:
-        label: the column that holds a page's true main text. Where there is none, a page is
-            labelled by its own markup if that names an article, and otherwise ignored.
+        label: the column that holds a page's true main text, or null for an unlabelled page.
+            Without one, a page is labelled by its own markup if that has a single ``article``
+            around an ``h1``.
+        sample_pages: about how many labelled pages are read at most, picked by a hash of their id.
+        sample_tokens: how many of their blocks and runs of tags are learned from at most.
+        practice_pages: how many :mod:`~shelfspark.llm.practice_pages` are added to them.
     """
-    main_text = F.col(label) if label else F.lit(None).cast("string")
-    sample = bounded_sample(
-        pages.select("page_id", "html", main_text.alias("main_text")), ["page_id"], sample_pages
-    )
-    counts = (
-        sample.mapInArrow(_count_tokens, "zone string, kind string, content boolean, tokens long")
-        .groupBy("zone", "kind")
-        .agg(F.sum(F.col("tokens") * F.col("content").cast("int")), F.sum("tokens"))
-    )
-    return TokenWeights(
-        {
-            (zone, kind): (content + _PRIOR_TOKENS * _prior((zone, kind))) / (seen + _PRIOR_TOKENS)
-            for zone, kind, content, seen in counts.collect()
-        }
-    )
+    if label:
+        labelled = pages.where(F.col(label).isNotNull()).select("page_id", "html", label)
+    else:
+        labelled = pages.where(F.col("html").rlike("(?i)<article")).select("page_id", "html")
+        labelled = labelled.withColumn("main_text", F.lit(None).cast("string"))
+    sample = thinned(labelled.toDF("page_id", "text", "main_text"), ["page_id"], sample_pages)
+    own = materialize(sample.mapInArrow(_examples_of_pages, _EXAMPLE_DDL).distinct())
+    practice = pages.sparkSession.range(practice_pages).mapInArrow(_practice_examples, _EXAMPLE_DDL)
+    examples = bounded_sample(own, own.columns, sample_tokens).union(practice.distinct())
+    ordered = examples.withColumn("order", F.xxhash64(*own.columns)).toArrow().sort_by("order")
+    return _fit(ordered) if len(ordered) else TokenWeights()
+
+
+def main_text(page: Page, weights: TokenWeights) -> str:
+    """The blocks of the page's best run, but for its insets."""
+    odds = log_odds(page, weights)
+    run = best_run(token_scores(page, odds))
+    within = range(run.start // 2, run.stop // 2)
+    return "\n".join(page.blocks[at].text for at in within if odds[at][1] >= _INSET_ODDS)
+
+
+def log_odds(page: Page, weights: TokenWeights) -> list[tuple[float, float]]:
+    """For each block, the log-odds that the tags before it, and its words, lie in the content."""
+    return [
+        (weights.total(of_tags) - _PRIOR_ODDS, weights.total(of_words) + _PRIOR_ODDS)
+        for of_tags, of_words in PageFeatures(page)
+    ]
+
+
+def token_scores(page: Page, odds: Sequence[tuple[float, float]]) -> list[float]:
+    """In turns, what the tags before a block cost and what its words earn."""
+    scores = []
+    for block, (of_tags, of_words) in zip(page.blocks, odds):
+        scores.append(len(block.tags) * min(_TAG_COST * math.tanh(of_tags / 2), -_LEAST_TAG_COST))
+        scores.append(block.words * max(math.tanh(of_words / 2), 0))
+    return scores
 
 
 def best_run(scores: Sequence[float]) -> range:
@@ -112,54 +139,70 @@ def best_run(scores: Sequence[float]) -> range:
     return best
 
 
-def _main_text(page: Page, weights: TokenWeights) -> str:
-    tokens, scores = [], []
-    for at, token in enumerate(page.tokens):
-        if not page.furniture[at]:
-            tokens.append(token)
-            scores.append(weights.score((_zone(page, at), token.kind), token))
-        else:
-            # Furniture does not count, but still parts the texts before and after it.
-            tokens.append(token if token.text is None else Token(token.kind, None, 0, False))
-            scores.append(0.0)
-    if page.content_stop is not None and page.content_stop < len(scores):
-        scores[page.article.stop - 1] += _ENDING_BONUS
-        scores[page.content_stop] -= _ENDING_BONUS
-    run, blocks = best_run(scores), text_blocks(tokens)
-    touched = (text for span, text in blocks if span.start < run.stop and run.start < span.stop)
-    return "\n".join(touched)
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count every token as it is, and also as if its page's markup declared nothing."""
-    counts = Counter()
+def _fit(examples: pa.Table) -> TokenWeights:
+    numbered = pc.list_flatten(examples["features"]).combine_chunks().dictionary_encode()
+    weights = fit_log_odds(
+        numbered.indices.to_numpy().astype(np.intp),
+        pc.list_value_length(examples["features"]).to_numpy(),
+        examples["label"].to_numpy(),
+        np.where(examples["is_word"].to_numpy(), _PRIOR_ODDS, -_PRIOR_ODDS),
+        _PENALTY,
+    )
+    return TokenWeights(dict(zip(numbered.dictionary.to_pylist(), weights.round(4).tolist())))
+
+
+def _examples_of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for source, main_text in zip(as_bytes(batch["html"]), batch["main_text"].to_pylist()):
-            page = read_page(source)
-            content = page.article if main_text is None else _locate(page, main_text)
-            if content is None:
-                continue
-            for at, token in enumerate(page.tokens):
-                zones = {"unmarked"} if page.furniture[at] else {"unmarked", _zone(page, at)}
-                is_content = at in content and not page.furniture[at]
-                for zone in zones:
-                    counts[zone, token.kind, is_content] += 1 if token.text is None else token.words
-    if counts:
-        columns = [*map(list, zip(*counts)), list(counts.values())]
-        yield pa.record_batch(columns, names=["zone", "kind", "content", "tokens"])
-
-
-def _locate(page: Page, main_text: str) -> range:
-    """The tokens from the first to the last block that is a line of ``main_text``."""
-    lines = {" ".join(line.split()) for line in main_text.splitlines()}
-    spans = [span for span, text in text_blocks(page.tokens) if text in lines]
-    return range(spans[0].start - 1, spans[-1].stop + 1) if spans else range(0)
-
-
-def _zone(page: Page, at: int) -> str:
-    return "inside" if page.article and at in page.article else "unmarked"
-
-
-def _prior(feature: Feature) -> float:
-    zone, kind = feature
-    return next(_PRIOR_SHARES[key] for key in (zone, kind, kind.split()[0]) if key in _PRIOR_SHARES)
+        for chunk, sources in text_chunks(batch):
+            yield _examples(zip(sources, chunk["main_text"].to_pylist()))
+
+
+def _practice_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pages = map(practice_page, batch["id"].to_pylist())
+        yield _examples((source.encode(), truth) for source, truth in pages)
+
+
+def _examples(pages: Iterable[tuple[bytes, str | None]]) -> pa.RecordBatch:
+    """A row for the words of each labelled block, and one for the tags before it."""
+    rows = []
+    for source, truth in pages:
+        page = read_page(source)
+        labels = _labels_by_markup(page) if truth is None else _labels_by_text(page, truth)
+        content = [at for at, label in labels.items() if label]
+        region = range(content[0] + 1, content[-1] + 1) if content else ()
+        for at, (of_tags, of_words) in enumerate(PageFeatures(page)):
+            if at in labels:
+                rows += [(_keys(of_tags), False, at in region), (_keys(of_words), True, labels[at])]
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_EXAMPLE)))
+
+
+def _labels_by_text(page: Page, truth: str) -> dict[int, bool]:
+    lines = {" ".join(line.split()) for line in truth.splitlines()}
+    return {at: block.text in lines for at, block in enumerate(page.blocks)}
+
+
+def _labels_by_markup(page: Page) -> dict[int, bool]:
+    """The labels that a lone article with a headline leaves no doubt about.
+
+    Its own paragraphs and headline are content, and what is outside is not. Boxes within it may be
+    either, and get no label.
+    """
+    articles = [element for element in page.elements if element.tag == "article"]
+    headlines = (element for element in page.elements if element.tag == "h1")
+    if len(articles) != 1 or not any(articles[0].holds(each.first) for each in headlines):
+        return {}
+    labels = {}
+    for at, block in enumerate(page.blocks):
+        element = block.element
+        while element.tag in INLINE:
+            element = element.parent
+        if not articles[0].holds(at):
+            labels[at] = False
+        elif element.parent in articles and element.tag in ("h1", "p") and not element.attributes:
+            labels[at] = True
+    return labels
+
+
+def _keys(features: Iterable[str]) -> list[int]:
+    return list(map(zlib.crc32, map(str.encode, dict.fromkeys(features))))

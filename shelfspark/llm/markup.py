@@ -1,38 +1,28 @@
-"""A web page as a flat list of tags and texts, with what its markup says about their roles."""
+"""A web page as its blocks of text, the elements around them and the tags between them."""
 
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
 # Elements that have no end tag, and elements that do not end a block of text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = frozenset(
+INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
-# Elements that hold running text, and elements of lists and tables.
-_PROSE = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
-_ITEMS = frozenset("caption dd dl dt li ol table tbody td th thead tr ul".split())
-_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
-# Elements, and words in a class, id or role, that declare page furniture or the main part.
-_FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies share sharing sidebar social "
-    "sponsor sponsored subscribe widget".split()
-)
-_MAIN_WORDS = frozenset("article content entry main post story".split())
+# Elements that the next one of their kind ends.
+_ITEMS = frozenset("dd dt li td th tr".split())
+# Controls and graphics, whose text is no reading matter.
+_UNREAD = frozenset("button select svg template".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(?P<raw>iframe|noscript|script|style|textarea|title)(?=[\s>])(?![^>]*/>)
-        .*?(?:</(?P=raw)\s*>|\Z)
-      | <(?P<closing>/?)(?P<name>[a-z][^\s/>]*)
+        (?P<raw_text>.*?)(?:</(?P=raw)\s*>|\Z)
+      | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)
         (?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)
       | <[!?][^>]*>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -41,206 +31,143 @@ _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # No character has such a number, and Python refuses to read one of thousands of digits.
 _OVERLONG_CHARACTER = re.compile(r"&#[0-9]{100,};?")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_REPLY_COUNT = re.compile(r"\s*\d+\s+(?:comments?|reply|replies)\s*", re.IGNORECASE)
-
-_LONG_TEXT_WORDS = 40
-# An element is taken to hold the article only if it has this share of the words outside furniture.
-_ARTICLE_SHARE = 0.25
 
 
-class Token(NamedTuple):
-    """A tag, whose ``text`` is None, or the text between two tags.
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element, which holds the page's blocks from ``first`` to just before ``stop``."""
 
-    Its ``kind`` is its setting (prose, item or loose) and what it is: an inline or block tag, the
-    text of a link, a short text or a long one. The tags of an item that is only a link are a menu.
-    """
+    tag: str
+    attributes: dict[str, str]
+    parent: "Element | None" = None
+    depth: int = 0
+    in_link: bool = False
+    hidden: bool = False
+    first: int = 0
+    stop: int = 0
 
-    kind: str
-    text: str | None
-    words: int
-    ends_block: bool
+    def holds(self, block: int) -> bool:
+        return self.first <= block < self.stop
 
 
-class Page(NamedTuple):
-    """A page's tokens, and what its markup tells about them.
+class Block(NamedTuple):
+    """A text between two tags that are not inline, with single spaces.
 
     Attributes:
-        furniture: whether each token is declared to be no content.
-        article: the tokens of the element that is declared to be the article, if there is one.
-        content_stop: where the last element ends that is declared to be an article or a main part.
-            It is only known if the article has both a headline and a long text.
+        element: the innermost element around all of its words.
+        tags: the tags between it and the block before, such as ``/p`` and ``li``.
+        joint: the innermost element around both of these blocks.
     """
 
-    tokens: list[Token]
-    furniture: list[bool]
-    article: range | None
-    content_stop: int | None
-
-
-@dataclass
-class _Element:
-    name: str
-    role: str | None
-    setting: str
-    in_link: bool
-    start: int
-    parent: "_Element | None" = None
-    stop: int = 0
-
-    @property
-    def content(self) -> range:
-        return range(self.start + bool(self.name), self.stop)
-
-
-class _Measures:
-    """Running totals over a page's tokens, which answer for any element in constant time."""
+    text: str
+    words: int
+    link_words: int
+    element: Element
+    tags: list[str]
+    joint: Element
 
-    def __init__(self, tokens: Sequence[Token], declared: Sequence[_Element]) -> None:
-        starts = {element.start for element in declared if element.role == "headline"}
-        self._headlines = list(accumulate((at in starts for at in range(len(tokens))), initial=0))
-        self._words = list(accumulate(map(_plain_words, tokens), initial=0))
-        self.all_words = self._words[-1]
 
-    def words(self, element: _Element) -> int:
-        return self._words[element.stop] - self._words[element.start]
+class Page(NamedTuple):
+    """A page's blocks, and all its elements with parents before their children."""
 
-    def standing(self, element: _Element) -> tuple[bool, int]:
-        """Whether the element holds a headline, and its words outside links."""
-        return self._headlines[element.stop] > self._headlines[element.start], self.words(element)
+    title: str
+    blocks: list[Block]
+    elements: list[Element]
 
 
 def read_page(source: bytes) -> Page:
-    """Tokenize a page. Comments, scripts and styles leave no token."""
-    tokens, declared = _scan(_OVERLONG_CHARACTER.sub("\ufffd", source.decode(errors="replace")))
-    measures = _Measures(tokens, declared)
-    furniture = _mark_furniture(len(tokens), declared, measures)
-    shown = [element for element in declared if not furniture[element.start]]
-    words = sum(_plain_words(token) for token, hidden in zip(tokens, furniture) if not hidden)
-    articles = (element for element in shown if element.role == "article")
-    article = max(articles, key=measures.standing, default=None)
-    if not article or measures.standing(article) <= (False, _ARTICLE_SHARE * words):
-        return Page(tokens, furniture, None, None)
-    has_headline, _ = measures.standing(article)
-    has_body = any(tokens[at].kind.endswith("long") and not furniture[at] for at in article.content)
-    stop = max(element.stop for element in shown if element.role in ("article", "main"))
-    return Page(tokens, furniture, article.content, stop if has_headline and has_body else None)
-
-
-def text_blocks(tokens: Sequence[Token]) -> Iterator[tuple[range, str]]:
-    """Each block that has words: the places of its tokens, and its text with single spaces."""
-    ends = [at for at, token in enumerate(tokens) if token.ends_block]
-    for before, stop in zip([-1, *ends], [*ends, len(tokens)]):
-        if words := "".join([token.text or "" for token in tokens[before + 1 : stop]]).split():
-            yield range(before + 1, stop), " ".join(words)
-
-
-def _plain_words(token: Token) -> int:
-    return 0 if token.kind.endswith("link") else token.words
-
-
-def _mark_furniture(count: int, declared: Sequence[_Element], measures: _Measures) -> list[bool]:
-    furniture, article_stop = [False] * count, 0
-    for element in declared:
-        if furniture[element.start]:
-            continue
-        # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
-        wraps_page = measures.standing(element) > (True, measures.all_words / 2)
-        heads_page = element.role == "header" and element.start >= article_stop
-        if element.role in ("article", "main"):
-            article_stop = max(article_stop, element.stop)
-        elif (element.role == "furniture" or heads_page) and not wraps_page:
-            furniture[element.start : element.stop] = [True] * (element.stop - element.start)
-    return furniture
-
-
-def _scan(source: str) -> tuple[list[Token], list[_Element]]:
-    """The tokens, and the elements that have a role. Missing end tags are supplied."""
-    tokens, declared = [], []
-    stack, open_names = [_Element("", None, "loose", False, 0)], Counter()
-    latest = {"link": -1, "plain": -1, "long": -1}
-
-    def add_text(raw: str) -> None:
-        text, parent = html.unescape(raw), stack[-1]
-        words = len(text.split())
-        sort = "link" if parent.in_link else "long" if words >= _LONG_TEXT_WORDS else "short"
-        tokens.append(Token(f"{parent.setting} {sort}", text, words, False))
-        if parent.name in _SUBHEADINGS and _REPLY_COUNT.fullmatch(text):
-            declare_replies(parent.parent)
-        if words:
-            latest["link" if parent.in_link else "plain"] = len(tokens) - 1
-        if sort == "long":
-            latest["long"] = len(tokens) - 1
-
-    def declare_replies(box: _Element) -> None:
-        """A box that follows a long text and opens with a count of replies holds those replies."""
-        opens_box = max(latest.values()) < box.start
-        if opens_box and latest["long"] >= 0 and box.role is None:
-            box.role = "furniture"
-            declared.append(box)
-
-    def close(name: str) -> None:
-        while stack:
-            element = stack.pop()
-            element.stop = len(tokens)
-            open_names[element.name] -= 1
-            if element.name in _ITEMS and latest["plain"] < element.start < latest["link"]:
-                for at in (element.start, -1):
-                    if tokens[at].kind == "item block":
-                        tokens[at] = Token("item menu", None, 0, True)
-            if element.name == name:
-                break
+    """Read a page as far as it goes, and supply missing end tags.
 
+    Scripts, styles, comments in the markup, controls and hidden elements leave no text.
+    """
+    reader, title = _Reader(), ""
+    for text, match in _pieces(_OVERLONG_CHARACTER.sub("�", source.decode(errors="replace"))):
+        if text:
+            reader.add_text(html.unescape(text))
+        if match and match["tag"]:
+            reader.add_tag(match["tag"].lower(), match["closing"], match["attributes"])
+        elif match and not title and (match["raw"] or "").lower() == "title":
+            title = html.unescape(match["raw_text"].partition(">")[2])
+    reader.finish()
+    return Page(" ".join(title.split()), reader.blocks, reader.elements)
+
+
+def _pieces(source: str) -> Iterator[tuple[str, re.Match | None]]:
+    """Each piece of markup with the text before it, and at last the text after them all."""
     position = 0
     for match in _MARKUP.finditer(source):
-        if match.start() > position:
-            add_text(source[position : match.start()])
+        yield source[position : match.start()], match
         position = match.end()
-        _, closing, name, attributes = match.groups()
-        if not name:
-            continue
-        name = name.lower()
-        inline = name in _INLINE or name == "br"
-        if not (closing or inline) and (open_names["p"] or name == stack[-1].name in _ITEMS):
-            close("p" if open_names["p"] else name)
-        parent = stack[-1]
-        own_setting = "prose" if name in _PROSE else "item" if name in _ITEMS else "loose"
-        setting = parent.setting if inline else own_setting
-        kind = f"{setting} {'inline' if inline else 'block'}"
-        tokens.append(Token(kind, None, 0, name not in _INLINE))
+    yield source[position:], None
+
+
+class _Reader:
+    """The open elements, and the block that is being read."""
+
+    def __init__(self) -> None:
+        root = Element("", {})
+        self.blocks, self.elements = [], [root]
+        self._innermost, self._open_tags = root, Counter()
+        # The innermost element that has been open ever since the last word.
+        self._joint = root
+        self._tags, self._texts, self._begun, self._link_words = [], [], None, 0
+
+    def add_text(self, text: str) -> None:
+        element = self._innermost
+        if element.hidden:
+            return
+        self._texts.append(text)
+        if not text.strip():
+            return
+        if self._begun is None:
+            self._begun = [element, self._tags, self._joint]
+        elif self._joint.depth < self._begun[0].depth:
+            self._begun[0] = self._joint
+        self._joint, self._tags = element, []
+        self._link_words += len(text.split()) if element.in_link else 0
+
+    def add_tag(self, tag: str, closing: str, attributes: str) -> None:
+        if tag not in INLINE:
+            self._end_block()
+            self._tags.append(closing + tag)
+            if not closing and tag != "br":
+                self._close("p")
+                if tag in _ITEMS and tag == self._innermost.tag:
+                    self._close(tag)
         if closing:
-            if open_names[name]:
-                close(name)
-        elif name not in _VOID and not attributes.endswith(('"/', "'/", " /")):
-            in_link = parent.in_link or name == "a"
-            role = _role(name, attributes)
-            stack.append(_Element(name, role, setting, in_link, len(tokens) - 1, parent))
-            open_names[name] += 1
-            if role:
-                declared.append(stack[-1])
-    if position < len(source):
-        add_text(source[position:])
-    close("")
-    return tokens, declared
-
-
-def _role(name: str, attributes: str) -> str | None:
-    """What an element declares itself to be, by its name or its attributes."""
-    if name in ("html", "body"):
-        return None
-    words = set()
-    for attribute, value in _ATTRIBUTE.findall(attributes):
-        attribute = attribute.lower()
-        if attribute == "hidden" or (attribute == "style" and _NOT_SHOWN.search(value)):
-            return "furniture"
-        if attribute in ("class", "id", "itemprop", "role"):
-            words.update(word.lower() for word in _NAME_WORD.findall(value))
-    if name in ("h1", "main"):
-        return "headline" if name == "h1" else "main"
-    if name in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS):
-        return "furniture"
-    if name == "header" or "header" in words:
-        return "header"
-    if name == "article" or {"article", "body"} <= words:
-        return "article"
-    return "main" if name in ("div", "section", "td") and words & _MAIN_WORDS else None
+            self._close(tag)
+        elif tag not in _VOID and not attributes.endswith(('"/', "'/", " /")):
+            pairs = _ATTRIBUTE.findall(attributes)
+            self._open(tag, {name.lower(): value.strip("\"'") for name, value in pairs})
+
+    def finish(self) -> None:
+        self._end_block()
+        while self._innermost:
+            self._innermost.stop, self._innermost = len(self.blocks), self._innermost.parent
+
+    def _open(self, tag: str, attributes: dict[str, str]) -> None:
+        parent = self._innermost
+        in_link = parent.in_link or (tag == "a" and "href" in attributes)
+        hidden = parent.hidden or tag in _UNREAD or "hidden" in attributes
+        if tag not in ("html", "body") and _NOT_SHOWN.search(attributes.get("style", "")):
+            hidden = True
+        self._innermost = Element(
+            tag, attributes, parent, parent.depth + 1, in_link, hidden, len(self.blocks)
+        )
+        self.elements.append(self._innermost)
+        self._open_tags[tag] += 1
+
+    def _close(self, tag: str) -> None:
+        """End the innermost open element of this kind, if there is one, and all within it."""
+        closed = None
+        while self._open_tags[tag] and closed != tag:
+            closed, self._innermost.stop = self._innermost.tag, len(self.blocks)
+            self._open_tags[closed] -= 1
+            self._innermost = self._innermost.parent
+
+    def _end_block(self) -> None:
+        if self._begun:
+            words = "".join(self._texts).split()
+            link_words = min(self._link_words, len(words))
+            self.blocks.append(Block(" ".join(words), len(words), link_words, *self._begun))
+        self._texts, self._begun, self._link_words = [], None, 0

@@ -1,15 +1,27 @@
 """Main text extraction, on the sample pages and on made-up pages of other layouts."""
 
 import html
+import itertools
 import random
 import re
 
 import pytest
 
 from shelfspark.llm import queries
-from shelfspark.llm.extraction import best_run, extract_main_text, fit_token_weights
+from shelfspark.llm.extraction import (
+    TokenWeights,
+    best_run,
+    extract_main_text,
+    fit_token_weights,
+    log_odds,
+    main_text,
+    token_scores,
+)
+from shelfspark.llm.markup import read_page
+from shelfspark.llm.practice_pages import practice_page
 from tests.comparing import records
 from tests.llm.corpora import by_id, table, with_clashing_columns
+from tests.llm.layouts import LAYOUTS, filled
 
 SCHEMA = "page_id long, html string"
 STORY = "The river rose all night and by morning the lower town was cut off from the mill. " * 3
@@ -52,6 +64,19 @@ def sample_pages(spark, data_dir):
     return queries.read_table(spark, data_dir, "pages")
 
 
+@pytest.fixture(scope="module")
+def weights(sample_pages):
+    return fit_token_weights(sample_pages)
+
+
+def extracted(source, weights):
+    return main_text(read_page(source.encode()), weights)
+
+
+def prose(count, word="rain"):
+    return " ".join([word] * count) + "."
+
+
 def test_the_query_returns_the_article_of_every_sample_page(spark, data_dir, sample_pages):
     found = by_id(queries.html_extraction(spark, data_dir), "page_id")
     for page in records(sample_pages):
@@ -61,14 +86,14 @@ def test_the_query_returns_the_article_of_every_sample_page(spark, data_dir, sam
         assert list(found[page["page_id"]].values())[1:] == [page["url"], text, len(text)]
 
 
-def test_the_weights_carry_over_to_other_layouts_and_odd_pages(spark, sample_pages):
+def test_the_weights_carry_over_to_other_layouts_and_odd_pages(spark, weights):
     rows = [(at, source) for at, (source, _) in enumerate(PAGES)]
     pages = with_clashing_columns(table(spark, SCHEMA, [*rows, rows[0], (None, rows[0][1])]))
-    found = records(extract_main_text(pages, fit_token_weights(sample_pages)))
+    found = records(extract_main_text(pages, weights))
     assert [row["text"] for row in found] == [text for _, text in PAGES] + [TEXT, TEXT]
 
 
-def test_an_article_spread_over_sibling_elements_is_kept_whole(spark, sample_pages):
+def test_an_article_spread_over_sibling_elements_is_kept_whole(spark, weights):
     layouts = [
         ("<main><section>{}</section><section>{}</section></main>", 700),
         ("<main><section>{}</section><section>{}</section></main>", 20),
@@ -87,35 +112,102 @@ def test_an_article_spread_over_sibling_elements_is_kept_whole(spark, sample_pag
         story = layout.format(f"<h1>T</h1><p>{first}</p>", f"<p>{second}</p>")
         rows.append((at, f"{MENU}{story}{MENU}<div>Imprint and terms</div>"))
         expected.append(f"T\n{first}\n{second}")
-    found = records(extract_main_text(table(spark, SCHEMA, rows), fit_token_weights(sample_pages)))
+    found = records(extract_main_text(table(spark, SCHEMA, rows), weights))
     assert [len(row["text"].split()) for row in found] == [301 + words for _, words in layouts]
     assert [row["text"] for row in found] == expected
 
 
-def test_a_count_of_replies_above_or_within_the_story_hides_none_of_it(spark, sample_pages):
+def test_a_count_of_replies_above_or_within_the_story_hides_none_of_it(spark, weights):
     sources = [
         f"<h1>T</h1><div><h4>3 comments</h4><p>{STORY}</p><p>{STORY}</p></div>",
         f"<h1>T</h1><div><p>{STORY}</p><h4>3 comments</h4><p>{STORY}</p></div>",
     ]
     pages = table(spark, SCHEMA, list(enumerate(sources)))
-    found = records(extract_main_text(pages, fit_token_weights(sample_pages)))
+    found = records(extract_main_text(pages, weights))
     assert [row["text"].count(STORY.strip()) for row in found] == [2, 2]
 
 
-def test_hand_labels_change_what_counts_as_content(spark):
-    source = "<div>first line</div><div>second line</div>" + MENU
-    rows = [(at, source, "first line\nsecond line") for at in range(300)] + [(None, None, None)]
-    pages = table(spark, f"{SCHEMA}, truth string", rows)
-
-    def extracted(**settings):
-        return extract_main_text(pages, fit_token_weights(pages, **settings)).first().text
-
-    assert (extracted(), extracted(label="truth")) == ("first line", "first line\nsecond line")
+def test_fitted_weights_get_unseen_layouts_right_and_unfitted_ones_do_not(weights):
+    pages = [filled(layout, seed) for layout in LAYOUTS for seed in range(20)]
+    assert [extracted(source, weights) for source, _ in pages] == [text for _, text in pages]
+    assert sum(extracted(source, TokenWeights()) == text for source, text in pages) < len(pages) / 4
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>T</h1>{}<section id='related-work'>{}</section></article>",
+        "<article><h1>T</h1>{}<section id='social-impact'>{}</section></article>",
+        "<h1>T</h1><article class='post tag-cookies'>{}{}</article>",
+        "<h1>T</h1><div class='text-widget'>{}{}</div>",
+        "<div class='layout has-sidebar'><article><h2>T</h2>{}{}</article></div>",
+        "<article><h1>T</h1>{}</article><div>{}</div>",
+    ],
+)
+def test_no_name_or_length_alone_loses_article_text(weights, layout):
+    for first, second in ((300, 200), (250, 250), (400, 100)):
+        source = layout.format(f"<p>{prose(first)}</p>", f"<p>{prose(second, 'flood')}</p>")
+        assert extracted(source, weights) == f"T\n{prose(first)}\n{prose(second, 'flood')}"
+
+
+def test_a_code_sample_keeps_its_remarks(weights):
+    code = "<pre><code>x = 1 <span class='token comment'># why</span></code></pre>"
+    assert extracted(f"<article>{BODY}{code}</article>", weights) == f"{TEXT}\nx = 1 # why"
+
+
+@pytest.mark.parametrize("length", [5, 40, 110, 130, 5000])
+def test_a_comment_goes_whatever_its_length(weights, length):
+    remark = f"<p>{prose(length, 'nonsense')}</p>"
+    for comments in (
+        f"<section><h2>Comments</h2>{remark * 5}</section>",
+        f"<div class=comment>{remark}</div>",
+        f"<div><p>I {prose(length, 'object')}</p></div>",
+    ):
+        assert extracted(f"<article>{BODY}</article>{comments}", weights) == TEXT
+
+
+def test_the_scan_overrules_the_odds_of_single_blocks():
+    page = f"<p>{prose(40)}</p><p>lone</p><p>{prose(30)}</p>{MENU}<p>{prose(20)}</p>"
+    assert all(of_words > 0 for _, of_words in log_odds(read_page(page.encode()), TokenWeights()))
+    assert extracted(page, TokenWeights()) == f"{prose(40)}\nlone\n{prose(30)}"
+
+
+def test_the_scan_gets_pages_right_that_no_threshold_on_the_same_odds_does(weights):
+    by_scan, by_threshold = set(), {least: set() for least in (-1, 0, 1)}
+    for seed in range(10**6, 10**6 + 1000):
+        source, text = practice_page(seed)
+        page = read_page(source.encode())
+        judged = list(zip(page.blocks, log_odds(page, weights)))
+        by_scan |= {seed} if main_text(page, weights) == text else set()
+        for least, right in by_threshold.items():
+            if "\n".join(block.text for block, (_, odds) in judged if odds > least) == text:
+                right.add(seed)
+    assert len(by_scan) > max(map(len, by_threshold.values()))
+    assert by_scan.difference(*by_threshold.values())
+
+
+def test_the_text_spans_the_best_of_all_runs_of_a_scored_page(weights):
+    for layout in LAYOUTS:
+        page = read_page(filled(layout, seed=99)[0].encode())
+        scores = token_scores(page, log_odds(page, weights))
+        runs = itertools.combinations(range(len(scores) + 1), 2)
+        start, stop = max(runs, key=lambda run: sum(scores[run[0] : run[1]]))
+        first, *_, last = main_text(page, weights).split("\n")
+        assert (first, last) == (page.blocks[start // 2].text, page.blocks[stop // 2 - 1].text)
+
+
+def test_a_few_hand_labels_among_many_pages_change_what_counts_as_content(spark, weights):
+    source = f"{MENU}<div class=teaser>first line</div><div class=teaser>second line</div>"
+    rows = [(at, source, None if at % 1000 else "first line\nsecond line") for at in range(3000)]
+    pages = table(spark, f"{SCHEMA}, truth string", [*rows, (None, None, "")])
+    taught = fit_token_weights(pages, label="truth", sample_pages=5, practice_pages=0)
+    assert extracted(source, weights) == ""
+    assert extracted(source, taught) == "first line\nsecond line"
 
 
 def test_an_empty_table_stays_empty(spark):
     pages = table(spark, SCHEMA, [])
-    assert not records(extract_main_text(pages, fit_token_weights(pages)))
+    assert not records(extract_main_text(pages, fit_token_weights(pages, practice_pages=0)))
 
 
 def test_the_scan_finds_the_best_of_all_runs():

@@ -13,7 +13,7 @@ ROWS = np.random.default_rng(0).random((200, 3))
 MODELS = [
     fit_forest(ROWS, 1.0 * (ROWS[:, 0] > 0.5), trees=5, depth=3, learning_rate=0.2),
     LanguageModel(("aa", "it's"), ROWS[:, 0], ROWS.astype(np.float32), np.arange(3), ROWS[:0]),
-    TokenWeights({("inside", "prose long"): 1 / 3}),
+    TokenWeights({2**32 - 1: 1 / 3}),
 ]
 
 
