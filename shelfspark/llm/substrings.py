@@ -9,6 +9,9 @@ The index has two levels, so that only a few windows are ever shuffled one by on
 windows form a *stretch* if they share their seed, the short phrase in them with the least hash.
 Equal windows have equal seeds. So a stretch with a seed of its own is new, and one that equals an
 earlier stretch is a copy. Only different stretches with one seed are looked up window by window.
+
+A key that very many documents share is never gathered in one task. A small sample tells which keys
+are that popular, and their first occurrences are found by partial aggregates and joined back.
 """
 
 import functools
@@ -28,18 +31,17 @@ from shelfspark.llm.arrays import (
     map_texts,
     mix,
     offsets_of,
-    run_starts,
     split_words,
     text_chunks,
 )
-from shelfspark.llm.frames import with_facts, with_fields, word_count
-from shelfspark.scratch import materialize_as_table
+from shelfspark.llm.frames import shuffle_partitions, thinned, with_facts, with_fields, word_count
+from shelfspark.scratch import as_lookup, materialize_as_table
 
 # A reference block holds the windows that start in so many consecutive words.
 _BLOCK_WINDOWS = 128
 _SEED_WORDS = 7
-# A batch of documents sends at most this many entries under one key; see _spread_crowded_keys.
-_ENTRIES_PER_KEY = 2
+# Popular keys are those with so many entries in a sample of so many documents per task.
+_POPULAR_ENTRIES, _SAMPLED_DOCS_PER_TASK = 4, 8
 
 _BLOCK = ["source_id", "block_no"]
 _ENTRY_FIELDS = ("key", "content", "doc_id", "start", "windows")
@@ -60,10 +62,12 @@ def remove_repeated_passages(
     occurrence by ``source_id`` and ``source_start``. Spans may overlap.
 
     A null or empty text has no words and stays as it is. A row without an id loses nothing and is
-    nobody's source. Among rows that share an id, only the position tells what is earlier.
+    nobody's source. Among rows that share an id, only the position tells what is earlier. Texts of
+    any length are parsed whole. Of equally long matches, the earliest source is named. Input
+    columns of the added names are replaced. An empty table stays empty.
 
     Args:
-        docs: stored rows. They are read several times, and a retried task needs the same order.
+        docs: stored rows, since they are read several times.
         lane_docs: a reference block is handed out in lanes of about this many documents, so that
             no one task copies a passage for all who share it. The result does not depend on it.
     """
@@ -91,43 +95,55 @@ def remove_repeated_passages(
 
 def _earlier_occurrences(texts: DataFrame, width: int) -> DataFrame:
     """Rows that cover every repeated window: so many ``windows`` also occur at a ``source``."""
-    stretches = texts.mapInArrow(functools.partial(_stretch_entries, width=width), _ENTRY)
-    same_seed = Window.partitionBy("key")
-    contested = F.min("content").over(same_seed) != F.max("content").over(same_seed)
-    accompanied = stretches.select(
-        "*", contested.alias("contested"), F.count("*").over(same_seed).alias("entries")
-    ).where(F.col("entries") > 1)
-    suspects = materialize_as_table(
-        _with_source(accompanied)
-        .where(F.col("contested") | F.col("source").isNotNull())
-        .select("doc_id", "start", "windows", "source")
+    sample = thinned(texts, ["doc_id"], _SAMPLED_DOCS_PER_TASK * shuffle_partitions(texts))
+    sample = materialize_as_table(sample.hint("rebalance"))
+
+    def stretches(some: DataFrame) -> DataFrame:
+        return some.mapInArrow(functools.partial(_stretch_entries, width=width), _ENTRY)
+
+    suspects = _with_source(stretches(texts), stretches(sample))
+    listed = (
+        suspects.where(F.col("source").isNull())
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("start", "windows")).alias("stretches"))
     )
+    listed = materialize_as_table(listed)
+
+    def windows(some: DataFrame) -> DataFrame:
+        entries = functools.partial(_window_entries, width=width)
+        return some.join(listed, "doc_id").mapInArrow(entries, _ENTRY)
 
-    windows = _index_windows(texts, suspects.where(F.col("source").isNull()), width)
-    found = suspects.unionByName(_with_source(windows).select(suspects.columns))
+    found = suspects.union(_with_source(windows(texts), windows(sample)))
     return found.where(F.col("source").isNotNull())
 
 
-def _index_windows(texts: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
-    """The index entries of all windows in some ``stretches``.
+def _with_source(entries: DataFrame, sampled: DataFrame) -> DataFrame:
+    """The entries that may repeat something, with the first equal one before them as ``source``.
 
-    Salts depend on which documents share a batch, and shuffled rows arrive in any order. Sorting
-    them makes a task that is run again, after a lost executor, send each entry where it went first.
+    An entry is left out if it comes first under a key whose entries are all equal. Which keys the
+    ``sampled`` entries show to be popular changes how the work is spread, and never a source.
     """
-    listed = stretches.groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "windows")).alias("stretches")
+    popular = sampled.groupBy("key").agg((F.count("*") >= _POPULAR_ENTRIES).alias("popular"))
+    entries = entries.join(as_lookup(popular.where("popular")), "key", "left")
+
+    lane = F.when(F.col("popular"), F.xxhash64("key", "doc_id")).otherwise(F.col("key"))
+    place, same_lane = F.struct("doc_id", "start"), Window.partitionBy("lane")
+    contested = F.min("content").over(same_lane) != F.max("content").over(same_lane)
+    stored = materialize_as_table(
+        entries.withColumn("lane", lane)
+        .withColumn("contested", contested)
+        .withColumn("first", F.min(place).over(Window.partitionBy("lane", "content")))
+        .where(F.col("popular") | F.col("contested") | (F.col("first") < place))
+        .withColumn("shared", F.when(F.col("popular"), F.xxhash64("key", "content")))
+        .select("doc_id", "start", "windows", "first", "shared")
     )
-    in_order = texts.join(listed, "doc_id").sortWithinPartitions("doc_id")
-    return in_order.mapInArrow(functools.partial(_window_entries, width=width), _ENTRY)
 
-
-def _with_source(entries: DataFrame) -> DataFrame:
-    """Add the first place with the same key and content as ``source``, unless this is it."""
-    place = F.struct("doc_id", "start")
-    first = F.min(place).over(Window.partitionBy("key", "content"))
-    return entries.withColumn("source", first).withColumn(
-        "source", F.when(F.col("source") < place, F.col("source"))
-    )
+    in_lanes = stored.where(F.col("shared").isNotNull())
+    firsts = as_lookup(in_lanes.groupBy("shared").agg(F.min("first").alias("first")))
+    across_lanes = in_lanes.drop("first").join(firsts, "shared")
+    source = F.when(F.col("first") < place, F.col("first")).alias("source")
+    settled = stored.where(F.col("shared").isNull()).unionByName(across_lanes)
+    return settled.select("doc_id", "start", "windows", source)
 
 
 def _blocks_of(occurrences: DataFrame) -> DataFrame:
@@ -185,7 +201,6 @@ def _stretch_entries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
     """An index entry for every stretch, keyed by its seed."""
     seed_words = min(_SEED_WORDS, width)
     for batch in batches:
-        entries = []
         for chunk, texts in text_chunks(batch):
             words = split_words(texts)
             text, start, position = gram_places(words.counts, width)
@@ -199,14 +214,12 @@ def _stretch_entries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
             in_order = gram_hashes(words.hashes, width)[position] + expand(lengths)[1].view("u8")
             content = np.add.reduceat(mix(in_order), first)
             ids = chunk["doc_id"].to_numpy()[text[first]]
-            entries.append(_entries(seeds[first], content, ids, start[first], lengths))
-        yield _spread_crowded_keys(entries)
+            yield _entries(seeds[first], content, ids, start[first], lengths)
 
 
 def _window_entries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """An index entry for every window of the listed ``stretches``, keyed by its own hash."""
     for batch in batches:
-        entries = []
         for chunk, texts in text_chunks(batch):
             words, listed = split_words(texts), chunk["stretches"]
             firsts, lengths = (field.to_numpy() for field in listed.flatten().flatten())
@@ -216,12 +229,11 @@ def _window_entries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
             text, start = text[fits], (start + step)[fits]
             hashes = gram_hashes(words.hashes, width)[offsets_of(words.counts)[text] + start]
             ids, ones = chunk["doc_id"].to_numpy()[text], np.ones_like(start)
-            entries.append(_entries(hashes, ones, ids, start, ones))
-        yield _spread_crowded_keys(entries)
+            yield _entries(hashes, ones, ids, start, ones)
 
 
-def _entries(*fields: np.ndarray) -> np.ndarray:
-    return np.stack([field.astype(np.int64) for field in fields])
+def _entries(*fields: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([field.astype(np.int64) for field in fields], names=_ENTRY_FIELDS)
 
 
 def _sliding_minimum(values: np.ndarray, span: int) -> np.ndarray:
@@ -232,27 +244,6 @@ def _sliding_minimum(values: np.ndarray, span: int) -> np.ndarray:
     return values
 
 
-def _spread_crowded_keys(parts: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """Keep a passage that a third of the corpus shares from reaching one task.
-
-    Entries whose key is crowded in this batch meet each other under a key salted for the batch.
-    Under the true key go only the first entries of two different contents. These are enough to
-    find an earlier copy elsewhere, and to tell the other batches that the key is contested.
-    """
-    entries = np.concatenate([np.empty((len(_ENTRY_FIELDS), 0), np.int64), *parts], axis=1)
-    _, group, sizes = np.unique(entries[0], return_inverse=True, return_counts=True)
-    is_crowded = sizes[group] > _ENTRIES_PER_KEY
-    crowded = entries[:, is_crowded]
-    crowded = crowded[:, np.lexsort(crowded[::-1])]
-
-    firsts = crowded[:, np.union1d(run_starts(crowded[0]), run_starts(crowded[1]))]
-    contents_per_key = np.diff(run_starts(firsts[0]), append=firsts.shape[1])
-    envoys = firsts[:, expand(contents_per_key)[1] < _ENTRIES_PER_KEY]
-    crowded[0] = mix(crowded[0] + mix(entries[2]).sum().view(np.int64)).view(np.int64)
-    sent = np.concatenate([entries[:, ~is_crowded], crowded, envoys], axis=1)
-    return pa.record_batch(list(sent), names=_ENTRY_FIELDS)
-
-
 def _parse_texts(
     texts: Sequence[bytes], nulls: pa.Array, ids: pa.Array, dictionaries: pa.Array, width: int
 ) -> dict[str, list]:

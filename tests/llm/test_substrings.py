@@ -2,12 +2,12 @@
 
 import random
 
-import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfspark.llm import queries, substrings
 from shelfspark.llm.substrings import remove_repeated_passages
+from shelfspark.scratch import materialize_as_table
 from tests.comparing import records
 from tests.llm.corpora import (
     CLASHING,
@@ -73,26 +73,19 @@ def test_spans_name_their_source_and_cross_factor_boundaries(spark):
     assert all(found[3][name] == "extra" for name in CLASHING)
 
 
-def test_batches_share_few_entries_of_a_passage_that_all_documents_hold():
-    rng = random.Random(6)
-    passage = words(rng, 30)
-    texts = [" ".join(words(rng, 20) + passage + words(rng, 20)) for _ in range(1000)]
-    batches = pa.table({"doc_id": range(1000), "text": texts}).to_batches(100)
-    entries = pa.Table.from_batches(substrings._stretch_entries(batches, 20))
-    assert np.unique(entries["key"], return_counts=True)[1].max() <= 100
+def test_a_passage_that_all_documents_hold_is_spread_out(spark, as_if_large, monkeypatch):
+    loads = []
 
+    def watched(rows):
+        if "first" in rows.columns:
+            loads.append(dict(rows.groupBy(F.spark_partition_id()).count().collect()).values())
+        return materialize_as_table(rows)
 
-def test_a_task_that_gets_its_rows_in_another_order_sends_the_same_entries(spark, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
-    rows = [(doc_id, "a passage that all hold") for doc_id in range(20)]
-    listed = [(doc_id, 0, 3) for doc_id, _ in rows]
-    stretches = table(spark, "doc_id long, start long, windows long", listed).hint("broadcast")
-
-    def entries(arriving):
-        texts = table(spark, "doc_id long, text string", arriving).coalesce(1)
-        return sorted(substrings._index_windows(texts, stretches, width=3).collect())
-
-    assert entries(rows) == entries(random.Random(7).sample(rows, len(rows)))
+    monkeypatch.setattr(substrings, "materialize_as_table", watched)
+    rows = [(at, f"own{at} a passage of six shared words") for at in range(2000)]
+    found = remove_repeated_passages(documents(spark, rows).repartition(40), window_words=6)
+    assert dict(found.groupBy("n_removed").count().collect()) == {0: 1, 6: 1999}
+    assert max(loads[0]) < 1.5 * sum(loads[0]) / 8
 
 
 def test_every_lane_gets_a_popular_block_exactly_once(spark, as_if_large):
