@@ -3,9 +3,10 @@
 Words earn and tags cost, and one linear scan finds the contiguous run with the highest sum
 (Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence Segmentation",
 2009). How much they earn and cost is learned from labelled pages. Every feature of a token, such as
-a tag around it or a word in a class name, has a weight, and the weights add up to the log-odds that
-the token lies in the content. A word that is likelier outside earns nothing, so furniture gains
-nothing from being long. A tag that is likelier inside costs next to nothing.
+a tag around it or a word in a class name, has a weight. A token lies in the content if the weights
+of its place speak for that, and those of its marks do not speak against it. A word that is likelier
+outside earns nothing, so furniture gains nothing from being long. A tag that is likelier inside
+costs next to nothing.
 """
 
 import itertools
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.arrays import map_texts, text_chunks
 from shelfspark.llm.frames import bounded_sample, thinned, with_fields
-from shelfspark.llm.logistic import fit_log_odds
+from shelfspark.llm.logistic import fit_log_odds, odds_of_both
 from shelfspark.llm.markup import INLINE, Page, read_page
 from shelfspark.llm.page_features import PageFeatures
 from shelfspark.llm.practice_pages import practice_page
@@ -31,14 +32,16 @@ from shelfspark.scratch import materialize
 # A tag that is surely outside the content costs as much as so many words of sure content earn.
 _TAG_COST = 3.25
 _LEAST_TAG_COST = 1e-3
-# The log-odds of being content before any weight: this for a word, and its negative for a tag.
-_PRIOR_ODDS = 2.0
+# The log-odds before any weight, for tags and for words: by their place, and by their marks.
+_PRIOR_ODDS = np.array([[-2.0, 4.0], [2.0, 4.0]])
 # A block within the best run is an inset, such as an advert, if its log-odds are below this.
 _INSET_ODDS = -1.0
 _PENALTY = 0.1
 
-_EXAMPLE = pa.schema({"features": pa.list_(pa.int64()), "is_word": pa.bool_(), "label": pa.bool_()})
-_EXAMPLE_DDL = "features array<long>, is_word boolean, label boolean"
+_EXAMPLE = pa.struct(
+    {"features": pa.list_(pa.list_(pa.int64())), "is_word": pa.int32(), "label": pa.bool_()}
+)
+_EXAMPLE_DDL = "features array<array<long>>, is_word int, label boolean"
 
 
 @dataclass(frozen=True)
@@ -110,15 +113,14 @@ def main_text(page: Page, weights: TokenWeights) -> str:
     return "\n".join(page.blocks[at].text for at in within if odds[at][1] >= _INSET_ODDS)
 
 
-def log_odds(page: Page, weights: TokenWeights) -> list[tuple[float, float]]:
+def log_odds(page: Page, weights: TokenWeights) -> list[list[float]]:
     """For each block, the log-odds that the tags before it, and its words, lie in the content."""
-    return [
-        (weights.total(of_tags) - _PRIOR_ODDS, weights.total(of_words) + _PRIOR_ODDS)
-        for of_tags, of_words in PageFeatures(page)
-    ]
+    totals = [weights.total(side) for tags, words in PageFeatures(page) for side in tags + words]
+    sides = np.reshape(totals, (-1, 2, 2)) + _PRIOR_ODDS
+    return odds_of_both(sides[..., 0], sides[..., 1]).tolist()
 
 
-def token_scores(page: Page, odds: Sequence[tuple[float, float]]) -> list[float]:
+def token_scores(page: Page, odds: Sequence[Sequence[float]]) -> list[float]:
     """In turns, what the tags before a block cost and what its words earn."""
     scores = []
     for block, (of_tags, of_words) in zip(page.blocks, odds):
@@ -140,12 +142,13 @@ def best_run(scores: Sequence[float]) -> range:
 
 
 def _fit(examples: pa.Table) -> TokenWeights:
-    numbered = pc.list_flatten(examples["features"]).combine_chunks().dictionary_encode()
+    sides = pc.list_flatten(examples["features"])
+    numbered = pc.list_flatten(sides).combine_chunks().dictionary_encode()
     weights = fit_log_odds(
         numbered.indices.to_numpy().astype(np.intp),
-        pc.list_value_length(examples["features"]).to_numpy(),
+        pc.list_value_length(sides).to_numpy(),
+        _PRIOR_ODDS[examples["is_word"].to_numpy()],
         examples["label"].to_numpy(),
-        np.where(examples["is_word"].to_numpy(), _PRIOR_ODDS, -_PRIOR_ODDS),
         _PENALTY,
     )
     return TokenWeights(dict(zip(numbered.dictionary.to_pylist(), weights.round(4).tolist())))
@@ -171,10 +174,11 @@ def _examples(pages: Iterable[tuple[bytes, str | None]]) -> pa.RecordBatch:
         labels = _labels_by_markup(page) if truth is None else _labels_by_text(page, truth)
         content = [at for at, label in labels.items() if label]
         region = range(content[0] + 1, content[-1] + 1) if content else ()
-        for at, (of_tags, of_words) in enumerate(PageFeatures(page)):
+        for at, (tags, words) in enumerate(PageFeatures(page)):
             if at in labels:
-                rows += [(_keys(of_tags), False, at in region), (_keys(of_words), True, labels[at])]
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_EXAMPLE)))
+                rows.append(([*map(_keys, tags)], 0, at in region))
+                rows.append(([*map(_keys, words)], 1, labels[at]))
+    return pa.RecordBatch.from_struct_array(pa.array(rows, _EXAMPLE))
 
 
 def _labels_by_text(page: Page, truth: str) -> dict[int, bool]:

@@ -1,4 +1,8 @@
-"""Logistic regression on features that are either there or not."""
+"""Two logistic regressions, fitted together, that must both say yes.
+
+Each has its own features, which are either there or not. Unlike in a single sum, strong evidence
+against in one of them cannot be outweighed by any evidence in the other.
+"""
 
 import numpy as np
 
@@ -8,15 +12,20 @@ _REMEMBERED_STEPS = 10
 _TOLERANCE = 2e-5
 
 
+def odds_of_both(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The log-odds that two independent events both happen, from the log-odds of each."""
+    return -np.logaddexp(np.logaddexp(-one, -other), -one - other)
+
+
 def fit_log_odds(
-    features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, priors: np.ndarray, penalty: float
+    features: np.ndarray, sizes: np.ndarray, priors: np.ndarray, labels: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """What each feature adds to the log-odds, by L-BFGS with a ``penalty`` on squared weights.
+    """What each feature adds to its side's log-odds, by L-BFGS with a ``penalty`` on squares.
 
     Args:
-        features: the numbers of all examples' features, counted from 0, one example after another.
-        sizes: how many features each example has, which is at least one.
-        priors: each example's log-odds before any feature.
+        features: the numbers of the features, counted from 0, by example and then by side.
+        sizes: how many features each side of each example has, which is at least one.
+        priors: by example and side, the log-odds before any feature.
     """
     starts, signs = offsets_of(sizes)[:-1], 2.0 * labels - 1
     # Steps are taken in units that make rare and frequent features about equally steep.
@@ -24,10 +33,12 @@ def fit_log_odds(
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point * units
-        margins = signs * (priors + np.add.reduceat(weights[features], starts))
-        errors = -signs * (1 - np.tanh(margins / 2)) / 2
+        sides = priors + np.add.reduceat(weights[features], starts).reshape(-1, 2)
+        odds = odds_of_both(*sides.T)
+        blame = -np.expm1(odds[:, None] - sides[:, ::-1])
+        errors = (np.tanh(odds / 2) - signs)[:, None] / 2 * blame
         slope = np.bincount(features, np.repeat(errors, sizes)) + penalty * weights
-        return np.logaddexp(0, -margins).sum() + penalty * (weights**2).sum() / 2, slope * units
+        return np.logaddexp(0, -signs * odds).sum() + penalty * weights @ weights / 2, slope * units
 
     point, history = np.zeros(len(units)), []
     loss, slope = loss_and_slope(point)
@@ -37,7 +48,8 @@ def fit_log_odds(
             step /= 2
         if loss - tried[0] <= _TOLERANCE * loss:
             return (point + step) * units
-        history = [*history[1 - _REMEMBERED_STEPS :], (step, tried[1] - slope)]
+        if step @ (change := tried[1] - slope) > 0:
+            history = [*history[1 - _REMEMBERED_STEPS :], (step, change)]
         point, (loss, slope) = point + step, tried
 
 

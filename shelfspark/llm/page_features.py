@@ -13,6 +13,8 @@ from typing import NamedTuple
 from shelfspark.llm.markup import INLINE, Block, Element, Page
 
 _HEADING_RANKS = {f"h{rank}": rank for rank in range(1, 7)}
+_MAIN_PARTS, _MARGINS = ("article", "main"), ("aside", "footer", "header", "nav")
+_REGIONS = _MAIN_PARTS + _MARGINS
 _NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _TEXT_WORD = re.compile(r"[^\W\d]+|\d+")
@@ -23,6 +25,13 @@ _LINE_WORDS = 8
 _SURROUNDING_FEATURES = 96
 
 
+class Features(NamedTuple):
+    """What there is to know of a token: its place and form, and how the markup marks it."""
+
+    place: list[str]
+    marks: list[str]
+
+
 class _Place(NamedTuple):
     """Where an element stands.
 
@@ -44,14 +53,20 @@ class PageFeatures:
 
     def __init__(self, page: Page) -> None:
         self._blocks = blocks = page.blocks
-        self._words = list(accumulate((block.words for block in blocks), initial=0))
-        self._linked = list(accumulate((block.link_words for block in blocks), initial=0))
-        self._prose = list(accumulate(map(_is_prose, blocks), initial=0))
+        self._kinds = list(map(_kind, blocks))
+        self._plain = list(accumulate((each.words - each.link_words for each in blocks), initial=0))
+        self._links, self._prose = (
+            list(accumulate((own == kind for own in self._kinds), initial=0))
+            for kind in ("link", "prose")
+        )
 
         # An element's frame is itself, or if it is inline the nearest one around it that is not.
-        frames = {}
+        # Its region is the tag of the outermost of the page's declared parts that it lies in.
+        frames, regions = {}, {None: ""}
         for element in page.elements:
             frames[element] = frames[element.parent] if element.tag in INLINE else element
+            regions[element] = regions[element.parent] or element.tag * (element.tag in _REGIONS)
+        self._in_margin = [regions[block.element] in _MARGINS for block in blocks]
         self._frames = [frames[block.element] for block in blocks]
         self._parents = [_container(frame, frames) for frame in self._frames]
         self._headline = self._find_headline(page.title.lower())
@@ -59,31 +74,33 @@ class PageFeatures:
         is_guess = self._headline >= 0 and self._frames[self._headline].tag != "h1"
         self._guessed = self._headline if is_guess else None
         later = range(self._headline + 1, len(blocks))
-        self._lead = next(filter(self._is_paragraph, later), min(later.start, len(blocks) - 1))
+        paragraphs = (at for at in later if self._is_paragraph(at) and not self._in_margin[at])
+        self._lead = next(paragraphs, min(later.start, len(blocks) - 1))
 
         self._places, self._declared, self._leading = {}, [], []
         for element in page.elements:
             self._places[element] = self._place(element)
-            if element.tag in ("article", "main") and element.holds(self._lead):
+            if element.tag in _MAIN_PARTS and element.holds(self._lead):
                 self._declared = [*self._declared[-1:], element]
 
-    def __iter__(self) -> Iterator[tuple[list[str], list[str]]]:
+    def __iter__(self) -> Iterator[tuple[Features, Features]]:
         paths = [self._places[parent].path for parent in self._parents]
-        kin = [at for at, path in enumerate(paths) if path == paths[self._lead]]
+        paragraphs = list(filter(self._is_paragraph, range(len(paths))))
+        last_within = {self._parents[at]: at for at in paragraphs}
+        last_alike = max((at for at in paragraphs if paths[at] == paths[self._lead]), default=-1)
         heading = None
         for at, frame in enumerate(self._frames):
             if frame.tag in _HEADING_RANKS:
                 heading = at
             elif heading is not None and not self._parents[heading].holds(at):
                 heading = None
-            tags = self._of_tags(at, more_to_come=at <= kin[-1])
+            more = at <= last_within.get(self._blocks[at].joint, -1), at <= last_alike
+            tags = self._of_tags(at, more)
             yield tags, self._of_words(at, heading, like_lead=paths[at] == paths[self._lead])
 
-    def _of_words(self, at: int, heading: int | None, like_lead: bool) -> list[str]:
+    def _of_words(self, at: int, heading: int | None, like_lead: bool) -> Features:
         block, parent, tag = self._blocks[at], self._parents[at], self._frames[at].tag
-        place, stage = self._places[block.element], self._stage(at)
-        is_link = 2 * block.link_words > block.words
-        kind = "link" if is_link else "prose" if _is_prose(block) else "line"
+        place, stage, kind = self._places[block.element], self._stage(at), self._kinds[at]
         route = f"{self._steps_up(parent)} up {self._steps_down(parent)} down"
         features = [
             "words",
@@ -96,46 +113,47 @@ class PageFeatures:
             f"length {min(block.words.bit_length(), 6)}",
             f"like lead {like_lead} {kind}",
             *(f"{stage} guess {word}" for word in self._caption(self._guessed)),
-            *(f"outside {each.tag} {stage}" for each in self._declared if not each.holds(at)),
-            *place.features,
+            *(f"{stage} in {each.tag} {each.holds(at)}" for each in self._declared),
         ]
+        marks = ["marks", *place.features]
         if place.box and place.box.depth < parent.depth:
             features += self._of_group("box", place.box, kind)
         if parent is self._parents[self._lead]:
-            own = self._plain_words(parent.first, parent.stop)
-            share = _grade(own, self._plain_words(0, len(self._blocks)))
+            share = _grade(self._plain[parent.stop] - self._plain[parent.first], self._plain[-1])
             features += [f"beside lead {kind}", f"lead has {share}"]
-            features += [f"leading {feature}" for feature in self._leading]
+            marks += [f"leading {feature}" for feature in (f"share {share}", *self._leading)]
         else:
-            features += self._of_group("parent", parent, kind) + self._caption(heading)
+            features += self._of_group("parent", parent, kind)
+            marks += self._caption(heading)
             if kind == "prose" and not like_lead:
                 features += [f"opens with {word}" for word in _words_of(block.text[:20])[:1]]
         if at == heading:
-            features += [f"is {word}" for word in self._caption(at)]
-        return features
+            marks += [f"is {word}" for word in self._caption(at)]
+        return Features(features, marks)
 
-    def _of_tags(self, at: int, more_to_come: bool) -> list[str]:
+    def _of_tags(self, at: int, more_paragraphs: tuple[bool, bool]) -> Features:
         block, stage = self._blocks[at], self._stage(at)
-        features = [
+        place = [
             f"{stage} {self._steps_up(block.joint)} up",
-            f"{stage} more {more_to_come}",
-            *(f"outside {each.tag} {stage}" for each in self._declared if not each.holds(at)),
+            f"{stage} more {more_paragraphs}",
+            *(f"{stage} in {each.tag} {each.holds(at)}" for each in self._declared),
             *block.tags[:_SURROUNDING_FEATURES],
             *self._places[block.joint].features,
         ]
-        return ["tags", *(f"tags {feature}" for feature in features)]
+        # The tags of an inset lie within the content, so no mark alone speaks against a tag.
+        return Features([f"tags {feature}" for feature in place], ["tags"])
 
     def _of_group(self, name: str, group: Element, kind: str) -> list[str]:
         """How the blocks of an element read together."""
         first, stop = group.first, group.stop
-        sums = self._words, self._linked, self._prose
-        words, linked, prose = (running[stop] - running[first] for running in sums)
+        links, prose = (so_far[stop] - so_far[first] for so_far in (self._links, self._prose))
         is_heading = self._frames[first].tag in _HEADING_RANKS
         opener = "heading" if is_heading else "prose" if self._is_paragraph(first) else "line"
+        opener = "headline" if first == self._headline else opener
         return [
-            f"{name} links {_grade(linked, words)} {kind}",
+            f"{name} links {_grade(links, stop - first)} {kind}",
             f"{name} prose {_grade(prose, stop - first)} {kind}",
-            f"{name} opens {'headline' if first == self._headline else opener}",
+            f"{name} opens {opener} {min(self._steps_up(group), 1)} up",
         ]
 
     def _place(self, element: Element) -> _Place:
@@ -144,12 +162,12 @@ class PageFeatures:
         outer, own = self._places[element.parent], _names(element)
         if element.holds(self._lead) and element.tag not in INLINE:
             box, holder = None, element
-            # Names around the headline say nothing, and those around the lead only of the lead.
-            if element.holds(self._headline):
-                own = [f"around {feature}" for feature in own[:1]]
-            else:
+            # Names around a sure headline say nothing, and those around the lead only of the lead.
+            is_close = element.depth >= self._parents[self._lead].depth
+            is_around = element.holds(self._headline)
+            if not is_around or (is_close and self._guessed == element.first):
                 self._leading = [*own, *self._leading][:_SURROUNDING_FEATURES]
-                own = own[:1]
+            own = own[:1] if is_close and not is_around else []
         else:
             box, holder = outer.box or element, outer.holder
         if element.stop - element.first > 1 and (box or element.first == self._guessed):
@@ -173,17 +191,14 @@ class PageFeatures:
             if rank := _HEADING_RANKS.get(self._frames[at].tag):
                 block, end = self._blocks[at], section_ends[rank]
                 section_ends |= {lower: at for lower in section_ends if lower >= rank}
-                if rank <= 2 or block.text.lower() in title:
+                if (rank <= 2 and not block.link_words) or block.text.lower() in title:
                     in_title = block.words * (block.text.lower() in title)
                     has_prose = self._prose[end] > self._prose[at + 1]
-                    merits[at] = (has_prose, in_title, -rank, not block.link_words, -at)
+                    merits[at] = (has_prose, not self._in_margin[at], in_title, -rank, -at)
         return max(merits, key=merits.get, default=-1)
 
     def _is_paragraph(self, at: int) -> bool:
-        return _is_prose(self._blocks[at]) and self._frames[at].tag not in _HEADING_RANKS
-
-    def _plain_words(self, first: int, stop: int) -> int:
-        return self._words[stop] - self._words[first] - self._linked[stop] + self._linked[first]
+        return self._kinds[at] == "prose" and self._frames[at].tag not in _HEADING_RANKS
 
     def _stage(self, at: int) -> str:
         if at <= self._headline:
@@ -222,9 +237,10 @@ def _words_of(text: str) -> list[str]:
     return ["0" if word.isdigit() else word for word in _TEXT_WORD.findall(text.lower())]
 
 
-def _is_prose(block: Block) -> bool:
-    is_long_or_whole = block.words > _LINE_WORDS or block.text.endswith(_SENTENCE_ENDS)
-    return is_long_or_whole and 2 * block.link_words <= block.words
+def _kind(block: Block) -> str:
+    if 2 * block.link_words > block.words:
+        return "link"
+    return "prose" if block.words > _LINE_WORDS or block.text.endswith(_SENTENCE_ENDS) else "line"
 
 
 def _grade(part: int, whole: int) -> int:

@@ -216,7 +216,10 @@ class _Furnisher:
         return f"<a href=/>{self._dice.text(1, most_words)}</a>"
 
     def _remark(self) -> str:
-        return f"<p>{self._dice.sentences((3, 20), (10, 120))}</p>"
+        dice, level = self._dice, self._dice.choice(["h2", "h3", "h4"])
+        title = dice.maybe(0.15, lambda: f"<{level}>{dice.text(1, 6)}</{level}>")
+        frame = "<p>{}</p>" if dice.odds(0.9) else "<ul><li>{}</li></ul>"
+        return title + frame.format(dice.sentences((3, 20), (10, 120)))
 
 
 class _Story:
@@ -232,7 +235,7 @@ class _Story:
     def html(self, headline: str) -> str:
         dice, head = self._dice, self._head(headline)
         parts = [self._passage() for _ in range(dice.choice([1, 1, 2, 2, 3]))]
-        parts[-1] += self._furniture.some(0.08, "share related comments")
+        parts[-1] += self._furniture.some(0.06, "share related comments footer")
         tag, name = dice.choice(_STORY_TAGS), dice.named(_STORY_NAMES)
         if dice.odds(0.55):
             head, parts[0] = "", head + parts[0]
@@ -258,14 +261,17 @@ class _Story:
         if head and dice.odds(0.3):
             name = dice.named(["byline", "meta", "date", "author"])
             head += self._line(dice.choice(["p", "div"]), dice.text(2, 8), name)
-        if dice.odds(0.4):
+        if head and dice.odds(0.15):
+            name = dice.named(["standfirst", "summary", "lead", "intro"])
+            head += self._line("p", dice.sentences((8, 40)), name)
+        if dice.odds(0.5):
             head = dice.wrapped(head, "header", ["header", "title", "headline", "entry"])
         return head + self._furniture.some(0.07, "share advert")
 
     def _passage(self) -> str:
         def piece() -> str:
             inset = self._furniture.some(0.06, "advert")
-            inset += self._furniture.some(0.015, "related form notice sidebar")
+            inset += self._furniture.some(0.025, "related form notice sidebar")
             return inset + (self._feature() if self._dice.odds(0.5) else self._paragraph())
 
         opening = self._paragraph() if self._dice.odds(0.9) else self._feature()

@@ -54,6 +54,75 @@ LAYOUTS = {
         <ul>{links}</ul><h1>{HEAD}</h1><p>{TEXT}</p><p>{TEXT}</p><h3>{LINE}</h3><p>{TEXT}</p>
         <section><h2>Comments</h2><div><p>{text}</p></div><div><p>{text}</p></div></section>
         <ul>{links}</ul>""",
+    "wiki": """
+        <title>{HEAD} - Wiki</title><div id=mw-page-base></div>
+        <div id=content class=mw-body role=main><h1 id=firstHeading>{HEAD}</h1>
+        <div id=bodyContent><div id=mw-content-text><div class=mw-parser-output><p>{TEXT}</p>
+        <h2><span class=mw-headline>{LINE}</span></h2><p>{TEXT}</p><ul><li>{LINE}</li><li>{TEXT}
+        </li></ul><p>{TEXT}</p></div></div><div id=catlinks><ul>{links}</ul></div></div></div>
+        <div id=mw-navigation><h2>Navigation menu</h2><ul>{links}</ul></div><div id=footer><ul>
+        <li>{text}</li></ul></div>""",
+    "named boxes": """
+        <title>{HEAD}</title><div id=header><div class=logo>{line}</div><div class=menu>
+        <ul>{links}</ul></div></div><div class=notice>{text}</div><div id=main>
+        <div class=content><h1>{HEAD}</h1><p>{TEXT}</p><div class=advert>{text}</div><p>{TEXT}
+        </p><p>{LINE}</p></div><div class=sidebar><p>{text}</p></div><div class=comments>
+        <div class=comment><p>{text}</p></div></div></div><div id=footer>{text}</div>""",
+    "telling tags": """
+        <title>{HEAD}</title><header><h1>{line}</h1><p>{text}</p><nav><ul>{links}</ul></nav>
+        </header><main><article><h1>{HEAD}</h1><p>{TEXT}</p><aside><p>{text}</p></aside>
+        <h2>{LINE}</h2><p>{TEXT}</p><form><p>{text}</p><input></form><p>{TEXT}</p><footer>
+        <p>{text}</p></footer></article><section class=comments><h2>{line}</h2><p>{text}</p>
+        </section></main><aside><p>{text}</p></aside><footer><p>{text}</p></footer>""",
+    "motto": """
+        <header><h1>{line}</h1><p>{text}</p><nav><ul>{links}</ul></nav></header><main><article>
+        <h1>{HEAD}</h1><p>{TEXT}</p><p>{TEXT}</p></article></main><aside><p>{text}</p></aside>
+        <footer><p>{text}</p></footer>""",
+    "site name as headline": """
+        <title>{line}</title><header><h1>{line}</h1></header><div class=cookie-notice><p>{text}
+        </p></div><article><h2>{HEAD}</h2><p>{TEXT}</p><p>{TEXT}</p></article><footer>{line}
+        </footer>""",
+    "no headline": """
+        <nav><ul>{links}</ul></nav><div class=cookie>{text}</div><aside><p>{text}</p></aside>
+        <main><p>{TEXT}</p><p>{TEXT}</p></main><footer>{text}</footer>""",
+    "sidebar first": """
+        <div class=wrap><div class=sidebar><h2>{line}</h2><p>{text}</p></div><div class=post>
+        <h2>{HEAD}</h2><p>{TEXT}</p><p>{TEXT}</p></div></div><div class=foot>{line}</div>""",
+    "comments in the article": """
+        <article><h1>{HEAD}</h1><p>{TEXT}</p><p>{TEXT}</p><div id=comments><div class=comment>
+        <p>{text}</p></div><div class=comment><p>{text}</p></div></div></article>""",
+    "marked paragraphs": """
+        <article><h1>{HEAD}</h1><p>{TEXT}</p><p class=ad>{text}</p><p>{TEXT}</p>
+        <p class=comment>{text}</p></article><p class=copyright>{text}</p>""",
+    "recipe": """
+        <nav><ul>{links}</ul></nav><main><h1>{HEAD}</h1><p>{TEXT}</p><div class=ingredients>
+        <h2>{LINE}</h2><ul><li>{LINE}<li>{LINE}<li>{LINE}</ul></div><div class=steps><h2>{LINE}
+        </h2><ol><li>{TEXT}<li>{TEXT}</ol></div></main><footer>{line}</footer>""",
+    "glossary": """
+        <article><h1>{HEAD}</h1><p>{TEXT}</p><dl><dt>{LINE}<dd>{TEXT}<dt>{LINE}<dd>{LINE}</dl>
+        <details><summary>{LINE}</summary><p>{TEXT}</p></details><div class=note><p>{TEXT}</p>
+        </div></article>""",
+    "deeply nested": """
+        <header><ul>{links}</ul></header><div><div><article><div><div><h1>{HEAD}</h1></div>
+        </div><div><section><div><div><p>{TEXT}</p><p>{TEXT}</p></div></div></section><section>
+        <div><div><h2>{LINE}</h2><p>{TEXT}</p></div></div></section></div></article></div></div>
+        <footer>{line}</footer>""",
+    "standfirst": """
+        <nav><ul>{links}</ul></nav><article><header><h1>{HEAD}</h1><p class=standfirst>{TEXT}
+        </p></header><div class=body><p>{TEXT}</p><div class=promo><p>{text}</p></div><p>{TEXT}
+        </p><h2>{LINE}</h2><p>{TEXT}</p></div></article><footer>{text}</footer>""",
+    "camel case": """
+        <div class=siteHeader>{line}</div><div class=mainContent><h1>{HEAD}</h1>
+        <div class=storyText>{TEXT}<br>{TEXT}</div><div class=userComments><div>{text}</div>
+        </div></div><div class=pageFooter>{text}</div>""",
+    "scrambled sidebar": """
+        <div class=a1><ul>{links}</ul></div><div class=a2><div class=a3><h1>{HEAD}</h1><p>{TEXT}
+        </p><p>{TEXT}</p></div><div class=a4><h3>{line}</h3><ul>{links}</ul><p>{text}</p></div>
+        </div><div class=a5><p>{line}</p></div>""",
+    "misleading ids": """
+        <article><h1>{HEAD}</h1><p>{TEXT}</p><section id=cookies><h2>{LINE}</h2><p>{TEXT}</p>
+        </section><div id=menu-design><h2>{LINE}</h2><p>{TEXT}</p></div>
+        <section id=market-share><p>{TEXT}</p></section></article>""",
 }
 
 

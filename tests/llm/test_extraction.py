@@ -205,6 +205,16 @@ def test_a_few_hand_labels_among_many_pages_change_what_counts_as_content(spark,
     assert extracted(source, taught) == "first line\nsecond line"
 
 
+def test_any_jumble_of_tags_is_read(weights):
+    rng = random.Random(1)
+    tags = "a article b body br div h1 h2 li main p span svg td title".split()
+    pieces = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} href=x id=ad>")]
+    pieces += ["word ", "word word. ", " ", "< "] * 8
+    for _ in range(3000):
+        source = "".join(rng.choices(pieces, k=rng.randrange(14)))
+        assert set(extracted(source, weights).split()) <= {"word", "word.", "<"}
+
+
 def test_an_empty_table_stays_empty(spark):
     pages = table(spark, SCHEMA, [])
     assert not records(extract_main_text(pages, fit_token_weights(pages, practice_pages=0)))
