@@ -10,6 +10,9 @@
 ``substrings``  passages that occurred before
 ``mixing``      sources interleaved to target weights
 ``pieces``      SentencePiece ids with merge dropout
+``merkle``      a manifest that vouches for every row, with proofs
+``licenses``    licence names and notices
+``negatives``   hard negatives among labelled embeddings
 
 ``model_files`` stores what the first three have learned, for use on later corpora.
 

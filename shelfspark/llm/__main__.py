@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.errors import SettingError, ShelfsparkError
 from shelfspark.llm import model_files, pieces
@@ -12,11 +13,14 @@ from shelfspark.llm.exact import drop_exact_duplicates, exact_duplicates
 from shelfspark.llm.extraction import TokenWeights, extract_main_text, fit_token_weights
 from shelfspark.llm.language import LanguageModel, fit_language_model, identify_language
 from shelfspark.llm.lattice import embedding_duplicates
+from shelfspark.llm.licenses import index_templates, scan_licenses
 from shelfspark.llm.line_batches import drop_lines_of_batch
 from shelfspark.llm.lines import drop_repeated_lines
+from shelfspark.llm.merkle import build_manifest, verify_rows
 from shelfspark.llm.minhash import drop_near_duplicates
 from shelfspark.llm.mixing import PASS, mix_sources
 from shelfspark.llm.model_files import Model
+from shelfspark.llm.negatives import mine_hard_negatives
 from shelfspark.llm.quality import fit_quality_model, score_quality
 from shelfspark.llm.substrings import remove_repeated_passages
 from shelfspark.session import build_session
@@ -40,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(flag, type=kind, required=setting not in optional)
 
     storable = {"model": str, "save_model": str}
-    add("extract", _extract, sample_pages=int, **storable)
+    add("extract", _extract, label=str, sample_pages=int, practice_pages=int, **storable)
     add("language", _identify_language, labelled=str, tolerance=float, **storable)
     add("quality", _score_quality, labels=str, label=str, sample_rows=int, **storable)
     add("exact", drop_exact_duplicates, keep=str)
@@ -53,6 +57,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("mix", _mix, "weights", share=float, max_epochs=int, seed=int)
     add("encode", _encode, model=str, dropout=float, seed=int)
     add("decode", _decode, model=str)
+    add("manifest", _manifest, fields=str.split, arity=int)
+    add("verify", _verify, "manifest", fields=str.split)
+    add("licenses", _scan_licenses, min_score=float)
+    add("negatives", _mine_negatives, "anchors", positives=int, negatives=int)
     return parser
 
 
@@ -70,7 +78,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _extract(
     pages: DataFrame, model: str | None = None, save_model: str | None = None, **settings: int
 ) -> DataFrame:
-    """Add the main text of each page, by a stored model or the pages that mark their article."""
+    """Add the main text of each page, by a stored model or one learned from labelled pages."""
     weights = _obtain(TokenWeights, model, save_model, lambda: fit_token_weights(pages, **settings))
     return extract_main_text(pages, weights)
 
@@ -138,5 +146,26 @@ def _decode(rows: DataFrame, model: str | None = None) -> DataFrame:
     return pieces.decode(rows, pieces.load_vocabulary(model)).drop("ids")
 
 
+def _manifest(docs: DataFrame, **settings: int | list[str]) -> DataFrame:
+    """Give each row's proof under one Merkle root. Name the columns to cover in one argument."""
+    return build_manifest(docs, **settings).proofs()
+
+
+def _verify(docs: DataFrame, manifest: str, **settings: list[str]) -> DataFrame:
+    """Tell for each id whether its row is as a stored manifest has it."""
+    checked = verify_rows(docs, docs.sparkSession.read.parquet(manifest), **settings)
+    return checked.select("doc_id", "source", "root", "n_rows", "verified")
+
+
+def _scan_licenses(docs: DataFrame, **settings: float) -> DataFrame:
+    """Add the licences that each text names or grants."""
+    return scan_licenses(docs, index_templates(docs), **settings)
+
+
+def _mine_negatives(embeddings: DataFrame, anchors: str, **settings: int) -> DataFrame:
+    """List hard negatives for the rows that meet the SQL condition given as anchors."""
+    return mine_hard_negatives(embeddings, F.expr(anchors), **settings)
+
+
 if __name__ == "__main__":
     main()

@@ -56,6 +56,26 @@ def test_a_saved_model_serves_a_corpus_without_labels(spark, run, tmp_path):
     assert [found[at]["lang_pred"] for at in (1, 2)] == ["aa", "bb"]
 
 
+def test_a_stored_manifest_finds_the_row_that_changed(spark, run, tmp_path):
+    for name, text in (("docs", "Released under the MIT License."), ("later", "All mine.")):
+        rows = [(1, "a", ""), (2, "b", text)]
+        docs = table(spark, "doc_id long, source string, text string", rows)
+        docs.write.parquet(str(tmp_path / name))
+    assert by_id(run("docs", "licenses"))[2]["licenses"][0]["label"] == "mit"
+    fields = "--fields", "doc_id text"
+    run("docs", "manifest", *fields)
+    found = by_id(run("later", "verify", "--manifest", tmp_path / "manifest", *fields))
+    assert [found[at]["verified"] for at in (1, 2)] == [True, False]
+
+
+def test_negatives_are_mined_for_the_rows_that_meet_a_condition(spark, run, tmp_path):
+    rows = [(1, [1.0], 0), (2, [1.0], 0), (3, [0.5], 1), (4, [0.95], 1)]
+    embeddings = table(spark, "vec_id long, embedding array<float>, label int", rows)
+    embeddings.write.parquet(str(tmp_path / "vectors"))
+    found = run("vectors", "negatives", "--anchors", "vec_id = 1")
+    assert found.collect() == [(1, 2, 1, 3, 256 * 256, 256 * 128)]
+
+
 def test_a_senseless_setting_is_refused_and_writes_nothing(run, tmp_path):
     with pytest.raises(SystemExit, match="2"):
         run("pages", "passages", "--window-words", 0)
