@@ -190,8 +190,8 @@ class Table:
     ) -> int:
         """Put ``rows`` in the place of all stored rows that have the keys of ``scope``.
 
-        Null matches null. Only the slices of ``scope`` are read and written, and ``rows`` must lie
-        within them. Returns the number of ``rows``.
+        Null matches null. Only the slices of ``scope`` and ``rows`` are read and written. Returns
+        the number of ``rows``.
 
         Args:
             scope: materialized rows with the keys and whatever decides their slice.
@@ -199,14 +199,15 @@ class Table:
         if self.is_new() or self.has_change(change):
             return self.append(rows, logs=logs, change=change)
         outdated = scope.select(*keys)
-        slices, size = scope.agg(F.collect_set(self._slice()), total_bytes(outdated)).first()
-        stored = self._read_slices(self.folder, slices)
-        staying = join_null_safe(stored, broadcast_if_small(outdated, size), keys, "left_anti")
+        emptied, size = scope.agg(F.collect_set(self._slice()), total_bytes(outdated)).first()
+        outdated = broadcast_if_small(outdated, size)
         with self._staged(logs, change) as stage:
-            written, _ = self._write(self._fit(rows), stage / self._slice_mode)
-            self._write(staying, stage / self._slice_mode)
-            for name in slices:
-                (stage / self._slice_mode / name).create()
+            new = stage / self._slice_mode
+            written, slices = self._write(self._fit(rows), new)
+            stored = self._read_slices(self.folder, [*emptied, *slices])
+            self._write(join_null_safe(stored, outdated, keys, "left_anti"), new)
+            for name in emptied:
+                (new / name).create()
         return written
 
     def fold(
