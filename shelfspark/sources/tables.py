@@ -6,6 +6,7 @@ new slices in the place of whole old ones.
 """
 
 import datetime
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -28,7 +29,8 @@ from shelfspark.sources.folders import Folder
 from shelfspark.sources.layouts import Layout
 
 BUCKETS_SETTING = "spark.shelfspark.storeBuckets"
-DEFAULT_BUCKETS = 4
+# Without the setting, a new table gets one bucket for every so many cores of the cluster.
+_CORES_PER_BUCKET = 8
 
 # Side records by name, such as rejected rows, that are published together with a write.
 Logs = Mapping[str, DataFrame]
@@ -231,7 +233,8 @@ class Table:
     def _bucket_count(self) -> int:
         marks = self.folder / staging.META / "buckets"
         if not marks.names():
-            count = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            default = math.ceil(self.spark.sparkContext.defaultParallelism / _CORES_PER_BUCKET)
+            count = int(self.spark.conf.get(BUCKETS_SETTING, str(default)))
             if count < 1:
                 raise SettingError(f"{BUCKETS_SETTING} must be 1 or more")
             if not self.is_new():

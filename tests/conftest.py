@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "8",
+            "spark.shelfspark.storeBuckets": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, so that any reliance on the session's zone moves dates and fails a test.
             "spark.sql.session.timeZone": "Pacific/Auckland",
