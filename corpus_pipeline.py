@@ -18,10 +18,12 @@ from shelfspark.llm.minhash import drop_near_duplicates
 from shelfspark.llm.mixing import PASS, POSITION
 from shelfspark.llm.queries import checked_ids, read_table, standard_mix
 from shelfspark.scratch import materialize_as_table
+from shelfspark.session import ARROW_BATCH_SETTING, DEFAULT_SETTINGS
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble no language of the corpus, or have no letter at all."""
+    _default_to_small_batches(spark)
     judged = identify_language(_beside_row(docs), fit_language_model(docs))
     return judged.where(~F.col("rejected")).select("row.*")
 
@@ -67,6 +69,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _default_to_small_batches(spark: SparkSession) -> None:
+    """Unless the session says how large Arrow batches are, make them small for all stages."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, DEFAULT_SETTINGS[ARROW_BATCH_SETTING])
+
+
 def _beside_row(docs: DataFrame) -> DataFrame:
     """What an operator reads, next to the whole ``row``, where its outputs overwrite nothing."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))

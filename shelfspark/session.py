@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 DEFAULT_SETTINGS = {
     "spark.app.name": "shelfspark",
     "spark.ui.enabled": "false",
@@ -18,7 +20,7 @@ DEFAULT_SETTINGS = {
     # Streams and iterations run the same few hundred stages again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A batch is held several times over on its way to Python, all of it outside the JVM's heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    ARROW_BATCH_SETTING: "4m",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
