@@ -4,9 +4,11 @@ Each hash table projects a unit vector at random to a few blocks of eight dimens
 every block to its nearest E8 point (Jégou et al., "Query-Adaptive Locality Sensitive Hashing",
 2008). The vector enters that cell and the neighbouring cells that it is closest to. Vectors that
 share a cell meet in a tile, where their cosine decides.
+
+That serves vectors with few neighbours. Those with many are a crowd, which
+:mod:`~shelfspark.llm.crowds` centres and hashes again.
 """
 
-import itertools
 import math
 from collections.abc import Iterator
 
@@ -19,19 +21,29 @@ from pyspark.sql import functions as F
 from shelfspark.errors import SettingError
 from shelfspark.llm import tiles
 from shelfspark.llm.arrays import mix
-from shelfspark.llm.frames import bounded_sample
+from shelfspark.llm.crowds import CrowdLinker
+from shelfspark.llm.frames import shuffle_partitions
+from shelfspark.llm.vectors import (
+    LINKS,
+    e8_neighbours,
+    link_tiles,
+    nearest_e8,
+    split_by,
+    unit_vectors,
+)
 from shelfspark.operators.common.components import component_roots
 from shelfspark.operators.common.ranking import first_per_key
-from shelfspark.scratch import as_lookup, materialize, materialize_as_table
+from shelfspark.scratch import as_lookup, materialize, materialize_as_table, materialize_measured
 
 # The lattice's unit, as a multiple of the distance between two vectors on the threshold.
 _CELL_SCALE = 5.9
 # Each further block of eight dimensions makes chance meetings about this many times rarer.
 _GAIN_PER_LATTICE = 60
 _PROBES_PER_LATTICE = 2
-# Centres of large groups are looked for among this many vectors of crowded cells.
-_CENTRE_SAMPLE = 1024
-_LEAST_CENTRE_SUPPORT = 4
+# A vector is in a crowd if it meets more than about this many others.
+_CROWD = 16
+# A task is handed small tiles in bundles, one more for every so many vectors that meet any other.
+_BUNDLE_VECTORS = 2048
 
 
 def embedding_duplicates(
@@ -40,7 +52,7 @@ def embedding_duplicates(
     threshold: float = 0.93,
     within: str | None = None,
     recall: float = 0.99,
-    block_size: int = 512,
+    block_size: int = 8192,
     seed: int = 0,
 ) -> DataFrame:
     """Each ``vec_id`` with its ``n_links``, its ``component_id`` and whether it is ``kept``.
@@ -51,12 +63,13 @@ def embedding_duplicates(
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with
     nothing. So is a row without an id. Vectors of different lengths are never linked. Of rows that
     share an id only one counts and is returned: a linkable one if there is any, picked by hash.
+    Equal vectors are linked. Other columns are not read. An empty table stays empty.
 
     Args:
         within: a column that must be equal and not null in linked rows.
         recall: the share of links found among pairs exactly on the threshold. Closer pairs are
             found more surely. It sets the number of hash tables.
-        block_size: about how many vectors of one group a task compares at a time.
+        block_size: about how many vectors of a crowd a task compares with as many others.
     """
     if not 0 < threshold < 1 or not 0 < recall < 1:
         raise SettingError("the threshold and the recall must lie between 0 and 1")
@@ -68,20 +81,22 @@ def embedding_duplicates(
     hasher = LatticeHasher(threshold, recall, largest_space or 1, seed)
     cells = vectors.mapInArrow(hasher.enter_cells, "bucket long, item long")
     members = tiles.shared_buckets(cells.withColumn("weight", F.lit(1)))
-    items = materialize(tiles.neighbourhoods(members))
-
-    crowded = items.where(F.col("bucket_size") > block_size)
-    cores = _cores(vectors, crowded, threshold)
-    items = items.join(cores.select("item", "root"), "item", "left")
-    items = items.withColumn("clan", F.coalesce("root", "item"))
-    tiled = vectors.join(as_lookup(tiles.covering_tiles(members, items, block_size)), "item")
-    compared = tiled.groupBy("space", *tiles.TILE).applyInArrow(
-        lambda tile: _link(tile, threshold), "item long, links long, root long"
+    items, measured = materialize_measured(
+        _neighbourhoods(members), items=F.count("*"), crowded=F.count_if("crowded")
     )
-    found = materialize(compared.unionByName(cores))
+
+    bundle = F.pmod("tile", measured["items"] // _BUNDLE_VECTORS + shuffle_partitions(items))
+    bundles = vectors.join(as_lookup(_sparse_tiles(members, items)), "item").groupBy(bundle)
+    found = bundles.applyInArrow(lambda some: link_tiles(some, threshold), LINKS)
+    if measured["crowded"]:
+        crowded = as_lookup(items.where("crowded").select("item"))
+        crowd = materialize_as_table(vectors.join(crowded, "item"))
+        found = found.union(CrowdLinker(threshold, recall, block_size, seed).links(crowd))
+    found = materialize(found)
 
     links = found.groupBy("item").agg(F.sum("links").alias("links"))
-    roots = component_roots(found.select(F.col("item").alias("high"), F.col("root").alias("low")))
+    ends = F.greatest("item", "root").alias("high"), F.least("item", "root").alias("low")
+    roots = component_roots(found.select(*ends))
     linked = (
         rows.join(as_lookup(links), "item", "left")
         .join(roots, F.col("item") == F.col("node"), "left")
@@ -112,102 +127,32 @@ def _prepare(embeddings: DataFrame, within: str | None) -> DataFrame:
     return materialize_as_table(first_per_key(rows, ["vec_id"], order))
 
 
-def _cores(vectors: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
-    """Settle the inside of large, tight groups in linear time.
-
-    Vectors within half the threshold's angle of one centre are all linked with each other. Returns
-    each such ``item``, its ``links`` within that core, and the core's least item as ``root``. Where
-    the centres lie affects only the cost, since all other pairs are left to the tiles.
-    """
-    sampled = F.broadcast(bounded_sample(crowded.select("item"), ["item"], _CENTRE_SAMPLE))
-    sample = vectors.join(sampled, "item").toArrow().sort_by("item")
-    centres = {space: _centres(units, threshold) for space, _, units in _spaces(sample)}
-    least_cosine = math.cos(math.acos(threshold) / 2) + 1e-12
-
-    def enter_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for space, ids, units in itertools.chain.from_iterable(map(_spaces, batches)):
-            if len(centres.get(space, ())):
-                inside = units @ centres[space].T >= least_cosine
-                core = {"item": ids, "space": np.full_like(ids, space), "core": inside.argmax(1)}
-                yield pa.record_batch(core).filter(inside.any(axis=1))
-
-    if not any(map(len, centres.values())):
-        return vectors.select("item", F.lit(0).alias("links"), F.col("item").alias("root")).limit(0)
-    inside = vectors.mapInArrow(enter_cores, "item long, space long, core long")
-    inside = materialize(inside.join(vectors.select("item", "copies"), "item"))
-    totals = inside.groupBy("space", "core").agg(
-        F.min("item").alias("root"), F.sum("copies").alias("size")
+def _neighbourhoods(members: DataFrame) -> DataFrame:
+    """Each item's ``block``, the least item that it meets, and whether it is ``crowded``."""
+    met = F.greatest(F.max("bucket_size"), F.count_distinct("first_item"))
+    return members.groupBy("item").agg(
+        F.min("first_item").alias("block"), (met > _CROWD).alias("crowded")
     )
-    links = (F.col("size") - F.col("copies")).alias("links")
-    members = inside.join(as_lookup(totals), ["space", "core"])
-    return as_lookup(members.select("item", links, "root"))
-
-
-def _centres(units: np.ndarray, threshold: float) -> np.ndarray:
-    """The mean directions of the dense spots among some unit vectors, densest first."""
-    close, centres = units @ units.T >= threshold, []
-    while (support := close.sum(axis=1)).max() >= _LEAST_CENTRE_SUPPORT:
-        group = close[support.argmax()].copy()
-        mean = units[group].mean(axis=0)
-        centres.append(mean / np.linalg.norm(mean))
-        close[:, group] = False
-    return np.array(centres)
-
-
-def _link(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each vector with links in this tile, their number and the least item that it reaches."""
-    ids, clans, blocks = (tile[name].to_numpy() for name in ("item", "clan", "block"))
-    units = _unit_vectors(tile["vector"])
-    facing = (blocks[:, None] != blocks) | tile["low_block"].equals(tile["high_block"])
-    linked = np.triu((units @ units.T >= threshold) & facing & (clans[:, None] != clans))
-    linked |= linked.T
-
-    roots = ids.copy()
-    for one in range(len(ids)):
-        reached = roots[linked[one]]
-        if (reached != roots[one]).any():
-            merged = np.isin(roots, [roots[one], *reached])
-            roots[merged] = roots[merged].min()
-    links = linked @ tile["copies"].to_numpy()
-    return pa.table({"item": ids, "links": links, "root": roots}).filter(links > 0)
 
 
-def _spaces(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each space among ``rows``, with its items and their unit vectors."""
-    spaces = rows["space"].to_numpy()
-    for space in np.unique(spaces).tolist():
-        own = rows.filter(spaces == space)
-        yield space, own["item"].to_numpy(), _unit_vectors(own["vector"])
-
-
-def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def e8_neighbours() -> np.ndarray:
-    """The 240 steps from an E8 point to the points whose cells border on its own."""
-    whole = [step for step in itertools.product((-1, 0, 1), repeat=8) if step.count(0) == 6]
-    halves = [step for step in itertools.product((-0.5, 0.5), repeat=8) if sum(step) % 2 == 0]
-    return np.array(whole + halves)
-
-
-def nearest_e8(points: np.ndarray) -> np.ndarray:
-    """The E8 point nearest to each row: the better of its nearest in D8 and in D8 + 1/2."""
-    whole, halves = _nearest_d8(points), _nearest_d8(points - 0.5) + 0.5
-    whole_wins = ((points - whole) ** 2).sum(axis=1) <= ((points - halves) ** 2).sum(axis=1)
-    return np.where(whole_wins[:, None], whole, halves)
-
-
-def _nearest_d8(points: np.ndarray) -> np.ndarray:
-    """The nearest integers with an even sum: if it is odd, the worst one goes the other way."""
-    nearest = np.rint(points)
-    odd = np.flatnonzero(nearest.sum(axis=1) % 2)
-    errors = points[odd] - nearest[odd]
-    worst = np.abs(errors).argmax(axis=1)
-    nearest[odd, worst] += np.copysign(1, errors[np.arange(len(odd)), worst])
-    return nearest
+def _sparse_tiles(members: DataFrame, items: DataFrame) -> DataFrame:
+    """Tiles in which two items of one cell face each other just once, unless both are crowded."""
+    small = members.where(F.col("bucket_size") <= _CROWD)
+    placed = small.select("bucket", "item").join(items, "item")
+    hosts = placed.groupBy("bucket", F.col("block").alias("host")).agg(
+        F.count("*").alias("present"), F.bool_and("crowded").alias("all_crowded")
+    )
+    return (
+        placed.join(hosts, "bucket")
+        .where("(block != host OR present > 1) AND NOT (crowded AND all_crowded)")
+        .select(
+            *("item", "block", "crowded"),
+            F.xxhash64(F.least("block", "host"), F.greatest("block", "host")).alias("tile"),
+            (F.col("block") == F.col("host")).alias("is_home"),
+        )
+        .distinct()
+        .withColumn("clans", F.array(F.xxhash64(F.when(~F.col("crowded"), F.col("item")))))
+    )
 
 
 class LatticeHasher:
@@ -247,10 +192,8 @@ class LatticeHasher:
     def enter_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of ``bucket`` and ``item`` for each cell of each table that a vector enters."""
         for batch in batches:
-            lengths = pc.list_value_length(batch["vector"]).to_numpy()
-            for length in np.unique(lengths):
-                rows = batch.filter(lengths == length)
-                units, spaces = _unit_vectors(rows["vector"]), rows["space"].to_numpy()
+            for rows in map(batch.take, split_by(pc.list_value_length(batch["vector"]))):
+                units, spaces = unit_vectors(rows["vector"]), rows["space"].to_numpy()
                 for table in range(self.tables):
                     cells = self.cells(self._project(units, table))
                     buckets = (mix(cells) ^ mix(spaces + table)[:, None]).view(np.int64)

@@ -5,7 +5,8 @@ import math
 import numpy as np
 
 from shelfspark.llm import queries
-from shelfspark.llm.lattice import e8_neighbours, embedding_duplicates, nearest_e8
+from shelfspark.llm.lattice import embedding_duplicates
+from shelfspark.llm.vectors import e8_neighbours, link_tiles, nearest_e8
 from tests.comparing import records
 from tests.llm.corpora import by_id, components, table, with_clashing_columns
 
@@ -65,11 +66,49 @@ def test_large_groups_and_odd_rows_equal_brute_force(spark, as_if_large):
     assert {at: tuple(rest) for at, *rest in (row.values() for row in found)} == expected
 
 
+def test_vectors_with_a_common_direction_cost_nearly_linearly(spark, monkeypatch):
+    sent, totals = spark.sparkContext.accumulator(0), []
+
+    def counting(rows, threshold):
+        sent.add(len(rows))
+        return link_tiles(rows, threshold)
+
+    for module in ("lattice", "crowds"):
+        monkeypatch.setattr(f"shelfspark.llm.{module}.link_tiles", counting)
+    rng = np.random.default_rng(3)
+    for count in (2000, 4000):
+        # Strangers have a cosine of about 0.7, and 300 planted pairs one just above the threshold.
+        rests = unit(rng.normal(size=(count - 300, 63)))
+        rests = np.concatenate([rests, at_cosine(rng, rests[:300], (0.9301 - 0.7) / 0.3)])
+        vectors = np.column_stack([np.full(count, math.sqrt(0.7)), math.sqrt(0.3) * rests])
+        rows = [(at, vector, 1) for at, vector in enumerate(vectors.tolist())]
+        found = by_id(embedding_duplicates(table(spark, SCHEMA, rows), block_size=40), "vec_id")
+        links = np.array([found[at]["n_links"] for at in range(count)])
+        true_links = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+        assert (links <= true_links).all() and links.sum() >= 0.97 * true_links.sum() > 0
+        totals.append(sent.value - sum(totals))
+    assert totals[1] < 2.3 * totals[0] < 2.3 * 40 * 2000
+
+
 def test_an_empty_table_stays_empty(spark):
     assert embedding_duplicates(table(spark, SCHEMA, [])).count() == 0
 
 
-def test_the_query_returns_every_vector(spark, data_dir):
-    found = queries.embedding_dedup(spark, data_dir)
+def test_the_query_finds_pairs_planted_among_the_sample_vectors(spark, data_dir, tmp_path):
+    rng = np.random.default_rng(5)
+    given = records(queries.read_table(spark, data_dir, "embeddings"))
+    vectors = unit(np.array([row["embedding"] for row in given]))
+    labels = np.array([row["label"] for row in given])
+    chain = at_cosine(rng, vectors[:60], 0.96)
+    planted = [chain, at_cosine(rng, chain, 0.96), at_cosine(rng, vectors[:60], 0.92), vectors[:60]]
+    vectors = np.concatenate([vectors, *planted])
+    labels = np.concatenate([labels, *[labels[:60]] * 3, labels[:60] + 1])
+    rows = zip(range(len(labels)), vectors.tolist(), labels.tolist())
+    table(spark, SCHEMA, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+
+    found = queries.embedding_dedup(spark, str(tmp_path))
+    linked = (vectors @ vectors.T >= 0.93) & (labels[:, None] == labels)
+    least = components(range(len(labels)), np.argwhere(linked).tolist())
+    expected = [(at, linked[at].sum() - 1, least[at], least[at] == at) for at in least]
     assert [kind for _, kind in found.dtypes] == ["bigint", "bigint", "bigint", "boolean"]
-    assert found.count() == queries.read_table(spark, data_dir, "embeddings").count()
+    assert sorted(tuple(row.values()) for row in records(found)) == expected
