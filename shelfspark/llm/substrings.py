@@ -101,7 +101,8 @@ def _earlier_occurrences(texts: DataFrame, width: int) -> DataFrame:
     def stretches(some: DataFrame) -> DataFrame:
         return some.mapInArrow(functools.partial(_stretch_entries, width=width), _ENTRY)
 
-    suspects = _with_source(stretches(texts), stretches(sample))
+    in_lanes = materialize_as_table(_firsts_in_lanes(stretches(texts), stretches(sample)))
+    suspects = _with_source(in_lanes, as_lookup(_firsts_across_lanes(in_lanes)))
     listed = (
         suspects.where(F.col("source").isNull())
         .groupBy("doc_id")
@@ -113,37 +114,54 @@ def _earlier_occurrences(texts: DataFrame, width: int) -> DataFrame:
         entries = functools.partial(_window_entries, width=width)
         return some.join(listed, "doc_id").mapInArrow(entries, _ENTRY)
 
-    found = suspects.union(_with_source(windows(texts), windows(sample)))
-    return found.where(F.col("source").isNotNull())
+    # This level is not stored, so it shares its shuffle of the texts with the steps that follow.
+    in_lanes = _firsts_in_lanes(windows(texts), windows(sample))
+    found = _with_source(in_lanes, _firsts_across_lanes(in_lanes).hint("rebalance"))
+    return suspects.union(found).where(F.col("source").isNotNull())
 
 
-def _with_source(entries: DataFrame, sampled: DataFrame) -> DataFrame:
-    """The entries that may repeat something, with the first equal one before them as ``source``.
+def _firsts_in_lanes(entries: DataFrame, sampled: DataFrame) -> DataFrame:
+    """The entries that may repeat something, each with the ``first`` equal one of its lane.
 
-    An entry is left out if it comes first under a key whose entries are all equal. Which keys the
-    ``sampled`` entries show to be popular changes how the work is spread, and never a source.
+    A key is one lane, unless the ``sampled`` entries show it to be popular. Then it has a lane for
+    each document, and its equal entries have the same ``shared`` number. An entry is left out if it
+    comes first under an ordinary key whose entries are all equal.
     """
     popular = sampled.groupBy("key").agg((F.count("*") >= _POPULAR_ENTRIES).alias("popular"))
-    entries = entries.join(as_lookup(popular.where("popular")), "key", "left")
-
-    lane = F.when(F.col("popular"), F.xxhash64("key", "doc_id")).otherwise(F.col("key"))
-    place, same_lane = F.struct("doc_id", "start"), Window.partitionBy("lane")
+    is_popular = F.col("popular")
+    in_lanes = entries.join(as_lookup(popular.where(is_popular)), "key", "left").withColumns(
+        {
+            "lane": F.when(is_popular, F.xxhash64("key", "doc_id")).otherwise(F.col("key")),
+            "shared": F.when(is_popular, F.xxhash64("key", "content")),
+        }
+    )
+    same_lane = Window.partitionBy("lane")
     contested = F.min("content").over(same_lane) != F.max("content").over(same_lane)
-    stored = materialize_as_table(
-        entries.withColumn("lane", lane)
-        .withColumn("contested", contested)
-        .withColumn("first", F.min(place).over(Window.partitionBy("lane", "content")))
-        .where(F.col("popular") | F.col("contested") | (F.col("first") < place))
-        .withColumn("shared", F.when(F.col("popular"), F.xxhash64("key", "content")))
+    return (
+        in_lanes.withColumn("contested", contested)
+        .withColumn("first", F.min(_place()).over(Window.partitionBy("lane", "content")))
+        .where(F.col("shared").isNotNull() | F.col("contested") | (F.col("first") < _place()))
         .select("doc_id", "start", "windows", "first", "shared")
     )
 
-    in_lanes = stored.where(F.col("shared").isNotNull())
-    firsts = as_lookup(in_lanes.groupBy("shared").agg(F.min("first").alias("first")))
-    across_lanes = in_lanes.drop("first").join(firsts, "shared")
-    source = F.when(F.col("first") < place, F.col("first")).alias("source")
-    settled = stored.where(F.col("shared").isNull()).unionByName(across_lanes)
-    return settled.select("doc_id", "start", "windows", source)
+
+def _firsts_across_lanes(in_lanes: DataFrame) -> DataFrame:
+    of_popular = in_lanes.where(F.col("shared").isNotNull()).groupBy(F.col("shared").alias("of"))
+    return of_popular.agg(F.min("first").alias("earliest"))
+
+
+def _with_source(in_lanes: DataFrame, across_lanes: DataFrame) -> DataFrame:
+    """The entries, with the first equal one of all as ``source`` unless they are it."""
+    # Entries of ordinary keys match nothing, and a number of their own keeps them spread out.
+    wanted = F.coalesce("shared", F.xxhash64("doc_id"))
+    first = F.coalesce("earliest", "first")
+    return in_lanes.join(across_lanes, wanted == F.col("of"), "left").select(
+        "doc_id", "start", "windows", F.when(first < _place(), first).alias("source")
+    )
+
+
+def _place() -> Column:
+    return F.struct("doc_id", "start")
 
 
 def _blocks_of(occurrences: DataFrame) -> DataFrame:
