@@ -88,14 +88,30 @@ def build_manifest(
     Args:
         fields: the columns that a leaf vouches for, as in :func:`leaf_digest`.
     """
-    if arity < 2 or not fields:
-        raise SettingError("a manifest needs a field, and an arity of 2 or more")
-    leaves = docs.select(
+    return manifest_of_leaves(hash_rows(docs, fields), arity=arity)
+
+
+def hash_rows(docs: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS) -> DataFrame:
+    """Each row's ``doc_id``, ``source`` and ``leaf``: all that a manifest knows of it."""
+    if not fields:
+        raise SettingError("a manifest needs a field")
+    return docs.select("doc_id", "source", leaf_digest(fields).alias("leaf"))
+
+
+def manifest_of_leaves(leaves: DataFrame, *, arity: int = 2) -> Manifest:
+    """Like :func:`build_manifest`, from :func:`hash_rows` or from stored proofs.
+
+    Stored proofs give the published root only if they are complete. That finds a row which was
+    left out together with its proof, as no single proof can.
+    """
+    if arity < 2:
+        raise SettingError("a manifest needs an arity of 2 or more")
+    nodes = leaves.select(
         F.struct("source").alias("tree"),
         F.col("doc_id").alias("name"),
-        F.unhex(leaf_digest(fields)).alias("digest"),
+        F.unhex("leaf").alias("digest"),
     )
-    source_levels = _grow(leaves, arity)
+    source_levels = _grow(nodes, arity)
     subroots = _roots(source_levels).select(
         F.lit(0).alias("tree"), F.col("tree").alias("name"), "digest"
     )
@@ -103,7 +119,11 @@ def build_manifest(
 
 
 def verify_rows(
-    docs: DataFrame, proofs: DataFrame, *, fields: Sequence[str] = DOCUMENT_FIELDS
+    docs: DataFrame,
+    proofs: DataFrame,
+    *,
+    fields: Sequence[str] = DOCUMENT_FIELDS,
+    root: str | None = None,
 ) -> DataFrame:
     """Check the rows of a data set against its :meth:`Manifest.proofs`.
 
@@ -113,7 +133,13 @@ def verify_rows(
 
     A null id matches a null id. Where several rows share an id, each proof is tried on its own row
     if that is still there, and otherwise on the one with the least digest.
+
+    Args:
+        root: the published root, in place of the one stored with each proof. Give it unless the
+            proofs are trusted, since whoever can rewrite a row and its proof can make them agree.
     """
+    if root is not None:
+        proofs = proofs.withColumn("root", F.lit(root.lower()))
     shown = materialize_as_table(docs.select("doc_id", leaf_digest(fields).alias("leaf")))
     by_id = shown.groupBy(F.struct("doc_id").alias("id")).agg(
         F.min("leaf").alias("least"), F.count("*").alias("n_rows")

@@ -8,11 +8,15 @@ from collections import defaultdict
 import pytest
 
 from shelfspark.errors import SettingError
-from shelfspark.llm.merkle import build_manifest, verify_rows
+from shelfspark.llm.merkle import build_manifest, manifest_of_leaves, verify_rows
 from tests.comparing import assert_same_records, records
 from tests.llm.corpora import physical_plan, table, with_clashing_columns
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
+PROOF_SCHEMA = """
+    doc_id long, source string, leaf string, subroot string, root string,
+    proof array<struct<before: string, after: string>>
+"""
 
 
 def sha256(text):
@@ -58,6 +62,10 @@ def proofs_of(rows, arity):
     ]
 
 
+def proof_table(spark, proofs):
+    return table(spark, PROOF_SCHEMA, [proof.values() for proof in proofs])
+
+
 def odd_rows():
     sizes = {"hot": 100, "nine": 9, "ten": 10, "lone": 1, None: 4, "": 2, "\uffff": 3, "😀": 1}
     sources = [source for source, size in sizes.items() for _ in range(size)]
@@ -99,6 +107,21 @@ def test_changed_missing_and_added_rows_fail_and_all_others_verify(spark, as_if_
     assert {row["doc_id"] for row in found if row["n_rows"] == 2} == {rows[0][0], rows[1][0]}
 
 
+def test_the_published_root_exposes_a_forged_proof_and_a_withheld_one(spark):
+    rows = [(at, "a", "en", 1, str(at)) for at in range(3)]
+    proofs = proofs_of(rows, 3)
+    root = proofs[0]["root"]
+    # The last row is forged on purpose, and gets a proof and a root that agree with it.
+    forged = (2, "a", "en", 6, "forged")
+    docs = table(spark, SCHEMA, [*rows[:2], forged])
+    stored = proof_table(spark, proofs[:2] + proofs_of([forged], 3))
+    assert all(row["verified"] for row in records(verify_rows(docs, stored)))
+    found = records(verify_rows(docs, stored, root=root.upper()))
+    assert {row["doc_id"]: row["verified"] for row in found} == {0: True, 1: True, 2: False}
+    assert manifest_of_leaves(proof_table(spark, proofs), arity=3).root == root
+    assert manifest_of_leaves(proof_table(spark, proofs[:2]), arity=3).root != root
+
+
 def test_a_lone_row_is_its_own_root(spark):
     docs = table(spark, SCHEMA, [(1, "a", "en", 1, "x")])
     (row,) = records(verify_rows(docs, build_manifest(docs).proofs()))
