@@ -10,7 +10,7 @@
 ``substrings``  passages that occurred before
 ``mixing``      sources interleaved to target weights
 ``pieces``      SentencePiece ids with merge dropout
-``merkle``      a manifest that vouches for every row, with proofs
+``merkle``      a manifest that vouches for every row; ``manifest_versions`` updates and compares it
 ``licenses``    licence names and notices
 ``negatives``   hard negatives among labelled embeddings
 
