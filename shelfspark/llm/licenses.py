@@ -54,6 +54,26 @@ def scan_licenses(docs: DataFrame, index: "LicenseIndex", *, min_score: float =
     return with_fields(docs, found)
 
 
+def read_templates(rows: DataFrame, *, max_bytes: int = 1024 * 1024) -> list[Template]:
+    """The distinct templates in a table of ``label`` and ``text``, in order of both.
+
+    Every task gets a copy of their index, so the table is measured before it is fetched.
+
+    Raises:
+        SettingError: if they exceed ``max_bytes``, or one has a null or unpaired square brackets.
+    """
+    templates = rows.select("label", "text").distinct()
+    size = F.octet_length("label") + F.octet_length("text")
+    brackets = F.regexp_replace("text", r"[^\[\]]+", "")
+    faulty = size.isNull() | (F.replace(brackets, F.lit("[]")) != "")
+    total, faults = templates.agg(F.zeroifnull(F.sum(size)), F.count_if(faulty)).first()
+    if faults:
+        raise SettingError(f"{faults} templates lack a label or a text, or have unpaired brackets")
+    if total > max_bytes:
+        raise SettingError(f"the templates hold {total} bytes, and at most {max_bytes} are allowed")
+    return sorted(Template(*row) for row in templates.collect())
+
+
 def index_templates(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> "LicenseIndex":
     """Index ``templates`` by the words that are rarest among all of ``docs``.
 

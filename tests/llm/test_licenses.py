@@ -8,9 +8,9 @@ import pytest
 from shelfspark.errors import SettingError
 from shelfspark.llm import queries
 from shelfspark.llm.license_templates import NOTICES, TEMPLATES, Template
-from shelfspark.llm.licenses import index_templates, scan_licenses
+from shelfspark.llm.licenses import index_templates, read_templates, scan_licenses
 from tests.comparing import records
-from tests.llm.corpora import assert_equals_statement, by_id, documents, physical_plan, words
+from tests.llm.corpora import assert_equals_statement, by_id, documents, physical_plan, table, words
 
 BASE_COLUMNS = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"]
 
@@ -95,3 +95,15 @@ def test_an_empty_table_stays_empty(spark):
     assert not scanned(spark, [])
     with pytest.raises(SettingError):
         scanned(spark, [], [Template("none", "...")])
+
+
+def test_a_table_of_templates_is_checked_and_measured_before_it_is_fetched(spark):
+    def read(*rows, **settings):
+        return read_templates(table(spark, "label string, text string", rows), **settings)
+
+    assert read(("b", "x"), ("a", "[x] y [z]"), ("b", "x")) == [("a", "[x] y [z]"), ("b", "x")]
+    assert read() == []
+    with pytest.raises(SettingError, match="5 templates"):
+        read((None, "x"), ("a", None), ("a", "[x"), ("a", "x] [y"), ("a", "[[x]]"))
+    with pytest.raises(SettingError, match="11 bytes"):
+        read(("a", "x" * 10), max_bytes=10)
