@@ -13,10 +13,12 @@ from shelfspark.llm.exact import drop_exact_duplicates, exact_duplicates
 from shelfspark.llm.extraction import TokenWeights, extract_main_text, fit_token_weights
 from shelfspark.llm.language import LanguageModel, fit_language_model, identify_language
 from shelfspark.llm.lattice import embedding_duplicates
-from shelfspark.llm.licenses import index_templates, scan_licenses
+from shelfspark.llm.license_templates import TEMPLATES
+from shelfspark.llm.licenses import index_templates, read_templates, scan_licenses
 from shelfspark.llm.line_batches import drop_lines_of_batch
 from shelfspark.llm.lines import drop_repeated_lines
-from shelfspark.llm.merkle import build_manifest, verify_rows
+from shelfspark.llm.manifest_versions import compare_manifests, update_manifest
+from shelfspark.llm.merkle import build_manifest, manifest_of_leaves, verify_rows
 from shelfspark.llm.minhash import drop_near_duplicates
 from shelfspark.llm.mixing import PASS, mix_sources
 from shelfspark.llm.model_files import Model
@@ -58,8 +60,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("encode", _encode, model=str, dropout=float, seed=int)
     add("decode", _decode, model=str)
     add("manifest", _manifest, fields=str.split, arity=int)
-    add("verify", _verify, "manifest", fields=str.split)
-    add("licenses", _scan_licenses, min_score=float)
+    add("manifest-update", _update_manifest, "manifest", removed=str, fields=str.split, arity=int)
+    add("manifest-diff", _compare_manifests, "manifest")
+    add("verify", _verify, "manifest", fields=str.split, root=str, arity=int)
+    add("licenses", _scan_licenses, templates=str, min_score=float)
     add("negatives", _mine_negatives, "anchors", positives=int, negatives=int)
     return parser
 
@@ -151,15 +155,38 @@ def _manifest(docs: DataFrame, **settings: int | list[str]) -> DataFrame:
     return build_manifest(docs, **settings).proofs()
 
 
-def _verify(docs: DataFrame, manifest: str, **settings: list[str]) -> DataFrame:
-    """Tell for each id whether its row is as a stored manifest has it."""
-    checked = verify_rows(docs, docs.sparkSession.read.parquet(manifest), **settings)
+def _update_manifest(
+    changed: DataFrame, manifest: str, removed: str | None = None, **settings: int | list[str]
+) -> DataFrame:
+    """Give the proofs of a stored manifest after adding or replacing rows and removing ids."""
+    read = changed.sparkSession.read.parquet
+    gone = read(removed) if removed else None
+    return update_manifest(read(manifest), changed, gone, **settings).proofs()
+
+
+def _compare_manifests(proofs: DataFrame, manifest: str) -> DataFrame:
+    """List the ids that the input manifest adds to an earlier one, removes or changes."""
+    return compare_manifests(proofs.sparkSession.read.parquet(manifest), proofs)
+
+
+def _verify(
+    docs: DataFrame, manifest: str, root: str | None = None, arity: int = 2, **settings: list[str]
+) -> DataFrame:
+    """Tell for each id whether its row is as a stored manifest has it.
+
+    Given the published root, a manifest whose leaves do not make that root is refused.
+    """
+    proofs = docs.sparkSession.read.parquet(manifest)
+    if root is not None and manifest_of_leaves(proofs, arity=arity).root != root.lower():
+        raise SettingError(f"at an arity of {arity}, {manifest} does not have the root {root}")
+    checked = verify_rows(docs, proofs, root=root, **settings)
     return checked.select("doc_id", "source", "root", "n_rows", "verified")
 
 
-def _scan_licenses(docs: DataFrame, **settings: float) -> DataFrame:
-    """Add the licences that each text names or grants."""
-    return scan_licenses(docs, index_templates(docs), **settings)
+def _scan_licenses(docs: DataFrame, templates: str | None = None, **settings: float) -> DataFrame:
+    """Add the licences that each text names or grants, also by a table of label and text."""
+    own = read_templates(docs.sparkSession.read.parquet(templates)) if templates else []
+    return scan_licenses(docs, index_templates(docs, [*TEMPLATES, *own]), **settings)
 
 
 def _mine_negatives(embeddings: DataFrame, anchors: str, **settings: int) -> DataFrame:

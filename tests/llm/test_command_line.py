@@ -4,6 +4,7 @@ import pytest
 
 from shelfspark.llm.__main__ import main
 from tests.llm.corpora import by_id, table
+from tests.llm.test_merkle import SCHEMA, proof_table, proofs_of
 
 FOOTER = "All rights are reserved."
 
@@ -68,6 +69,29 @@ def test_a_stored_manifest_finds_the_row_that_changed(spark, run, tmp_path):
     assert [found[at]["verified"] for at in (1, 2)] == [True, False]
 
 
+def test_an_updated_manifest_shows_its_edit_and_has_a_new_root(spark, run, tmp_path):
+    old, new = [(1, "a", "en", 1, "x")], [(1, "a", "en", 1, "y")]
+    proof_table(spark, proofs_of(old, 2)).write.parquet(str(tmp_path / "old"))
+    table(spark, SCHEMA, new).write.parquet(str(tmp_path / "docs"))
+    run("docs", "manifest-update", "--manifest", tmp_path / "old")
+    differences = run("manifest-update", "manifest-diff", "--manifest", tmp_path / "old")
+    assert differences.collect() == [("a", 1, "changed", 1, 1)]
+    verify = "docs", "verify", "--manifest", tmp_path / "manifest-update", "--root"
+    with pytest.raises(SystemExit, match="2"):
+        run(*verify, proofs_of(old, 2)[0]["root"])
+    assert run(*verify, proofs_of(new, 2)[0]["root"]).first()["verified"]
+
+
+def test_own_licence_templates_are_found_beside_the_built_in_ones(spark, run, tmp_path):
+    # This licence is made up for the test.
+    own = [("house", "This text may be [read but never copied] by any guest of the house")]
+    table(spark, "label string, text string", own).write.parquet(str(tmp_path / "own"))
+    rows = [(1, f"MIT License. {own[0][1].replace('any guest', 'any invited guest')}.")]
+    table(spark, "doc_id long, text string", rows).write.parquet(str(tmp_path / "docs"))
+    found = by_id(run("docs", "licenses", "--templates", tmp_path / "own"))[1]["licenses"]
+    assert [match["label"] for match in found] == ["mit", "house"]
+
+
 def test_negatives_are_mined_for_the_rows_that_meet_a_condition(spark, run, tmp_path):
     rows = [(1, [1.0], 0), (2, [1.0], 0), (3, [0.5], 1), (4, [0.95], 1)]
     embeddings = table(spark, "vec_id long, embedding array<float>, label int", rows)
