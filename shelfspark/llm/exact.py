@@ -117,7 +117,8 @@ def _eight_bytes(number: Column) -> Column:
 def _splitters(rows: DataFrame, content: Column, ranges: int) -> list[bytes]:
     """The places that cut a sample of the rows into equal parts, in order."""
     size = _SAMPLES_PER_RANGE * ranges
-    sample = _with_key(thinned(rows, ["doc_id"], size), content).select(_place()).distinct()
+    drawn = thinned(rows, ["doc_id", "text"], size)
+    sample = _with_key(drawn, content).select(_place()).distinct()
     places = sorted(sample.limit(2 * size).toArrow()[0].to_pylist())
     return sorted({places[part * len(places) // ranges] for part in range(1, ranges) if places})
 

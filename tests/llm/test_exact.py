@@ -57,6 +57,15 @@ def test_copies_and_texts_with_one_header_are_spread_over_all_ranges(spark):
     assert len({row["task"] for row in found if row["keep_id"] == 0}) >= 4
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_that_share_an_id_or_have_none_are_spread_over_all_ranges(spark, doc_id):
+    rows = [(doc_id, f"text {at}") for at in range(20_000)]
+    found = exact_duplicates(documents(spark, rows), ranges=8)
+    found = records(found.select("group_size", F.spark_partition_id().alias("task")))
+    assert Counter(row["group_size"] for row in found) == {1: len(rows)}
+    assert max(Counter(row["task"] for row in found).values()) < 2 * len(rows) / 8
+
+
 def test_texts_whose_hashes_collide_are_still_told_apart(spark, monkeypatch):
     monkeypatch.setattr("shelfspark.llm.exact._with_key", same_key_for_all)
     rows = [(at, "abc"[at % 3]) for at in range(90)] + [(90, "aa")]
