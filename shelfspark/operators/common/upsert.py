@@ -20,32 +20,38 @@ def rows_beside(
     merging once. A merge never deletes, so a key that is stored twice is overwritten twice, and its
     second copy is among these rows too.
 
-    Matching shuffles only the keys. Both sides are read twice, so pass stored rows.
+    Matching shuffles only the keys. The target is then filtered by those that go or those that
+    stay, whichever are fewer, so neither a small correction nor a rebuild of nearly everything
+    has to shuffle its payloads. Both sides are read twice, so pass stored rows.
 
     Raises:
         MergeError: if two source rows match the same target row.
     """
-    matchable = target if nulls_match else target.dropna(subset=list(keys))
-    stored = matchable.select(*keys, F.lit(True).alias("is_stored"))
-    matches = (
-        stored.union(source.select(*keys, F.lit(False)))
+    matchable = source if nulls_match else source.dropna(subset=list(keys))
+    stored_keys = (
+        target.select(*keys, F.lit(True).alias("is_stored"))
+        .union(matchable.select(*keys, F.lit(False)))
         .groupBy(*keys)
         .agg(F.count_if("is_stored").alias("copies"), F.count_if(~F.col("is_stored")).alias("news"))
-        .where((F.col("copies") > 0) & (F.col("news") > 0))
+        .where(F.col("copies") > 0)
     )
-    matches, found = materialize_measured(
-        matches,
-        size=total_bytes(matches),
+    goes = F.col("news") > 0
+    is_repeated = goes & (F.col("copies") > 1)
+    stored_keys, found = materialize_measured(
+        stored_keys,
+        going=total_bytes(stored_keys, goes),
+        staying=total_bytes(stored_keys, ~goes),
         clash=F.min(F.when(F.col("news") > 1, F.to_json(F.struct(*keys)))),
-        repeated=F.count_if(F.col("copies") > 1),
+        repeated=F.count_if(is_repeated),
     )
     if found["clash"]:
         raise MergeError(f"several source rows match the stored row {found['clash']}")
 
-    matches = broadcast_if_small(matches, found["size"])
-    staying = join_null_safe(target, matches, keys, "left_anti")
+    size = min(found["going"], found["staying"])
+    fewer, how = (goes, "left_anti") if size == found["going"] else (~goes, "left_semi")
+    staying = join_null_safe(target, broadcast_if_small(stored_keys.where(fewer), size), keys, how)
     if not found["repeated"]:
         return staying
-    repeated = join_null_safe(source, matches.where(F.col("copies") > 1), keys)
+    repeated = join_null_safe(source, stored_keys.where(is_repeated), keys)
     further_copies = repeated.withColumn("copies", F.explode(F.sequence(F.lit(2), "copies")))
     return staying.union(further_copies.select(*target.columns))

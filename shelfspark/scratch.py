@@ -82,12 +82,12 @@ def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     return F.broadcast(rows) if size <= limit else rows
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate for the approximate size of ``rows`` in memory."""
+def total_bytes(rows: DataFrame, where: Column | None = None) -> Column:
+    """An aggregate for the approximate size in memory of ``rows``, or of those ``where`` holds."""
     varying = (field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH))
     lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying]
-    row_size = " + ".join([f"{16 * len(rows.columns)}L", *lengths])
-    return F.expr(f"coalesce(sum({row_size}), 0)")
+    row_size = F.expr(" + ".join([f"{16 * len(rows.columns)}L", *lengths]))
+    return F.coalesce(F.sum(row_size if where is None else F.when(where, row_size)), F.lit(0))
 
 
 @functools.cache

@@ -9,6 +9,8 @@ from pyspark.errors import PySparkException
 
 from shelfspark.errors import LoadError, MergeError, SettingError, UnfinishedChangeError
 from shelfspark.operators.common.conform import conform_table
+from shelfspark.operators.common.upsert import rows_beside
+from shelfspark.scratch import BROADCAST_SETTING
 from shelfspark.sources.folders import Folder
 from shelfspark.sources.layouts import Layout
 from shelfspark.sources.tables import BUCKETS_SETTING, Table, read_table
@@ -111,6 +113,16 @@ def test_a_merge_reads_and_writes_only_the_buckets_of_its_rows(spark, tmp_path,
     assert values(spark.read.parquet(str(tmp_path)), "price") == [None, *[1.0] * 159]
 
 
+@pytest.mark.parametrize("overwritten", [2, 198, 200])
+def test_overwriting_few_or_most_keys_shuffles_no_stored_row(spark, configure, overwritten):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(BROADCAST_SETTING, 1000)
+    stored = [(1, None, -1.0), *((1, str(n), float(n)) for n in range(200))]
+    staying = rows_beside(rows(spark, *stored), rows(spark, *stored[: overwritten + 1]), KEYS)
+    assert values(staying, "price") == [-1.0, *range(overwritten, 200)]
+    assert "hashpartitioning" not in staying._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merging_nothing_changes_nothing(spark, table):
     table.append(rows(spark, (1, "a", 1.0)))
     before = data_files(table.folder.path)
