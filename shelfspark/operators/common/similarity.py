@@ -61,19 +61,24 @@ def _as_side(texts: DataFrame, side: str) -> DataFrame:
 
 def _best_above(probes: DataFrame, targets: DataFrame, least: float) -> DataFrame:
     """The stored best pair of each probe that has one of similarity ``least`` or more."""
+    candidates = _candidates(probes, targets, least)
+    scored = candidates.join(probes, "probe_id").join(targets, "target_id")
+    scored = scored.withColumn("similarity", _jaccard("probe_words", "target_words"))
+    best = first_per_key(scored, ["probe_id"], [F.desc("similarity"), "target_words"])
+    return materialize_as_table(best.where(F.col("similarity") >= least))
+
+
+def _candidates(probes: DataFrame, targets: DataFrame, least: float) -> DataFrame:
+    """The pairs that share a band, and whose sizes allow a similarity of ``least``."""
     sizes = F.col("probe_size"), F.col("target_size")
     # Spark's size estimates ignore how many bands a text has, so it must not pick a broadcast.
-    candidates = (
+    return (
         _band_keys(probes, "probe", least)
         .join(_band_keys(targets, "target", least).hint("merge"), "key")
         .where(F.least(*sizes) / F.greatest(*sizes) >= least)
         .select("probe_id", "target_id")
         .distinct()
     )
-    scored = candidates.join(probes, "probe_id").join(targets, "target_id")
-    scored = scored.withColumn("similarity", _jaccard("probe_words", "target_words"))
-    best = first_per_key(scored, ["probe_id"], [F.desc("similarity"), "target_words"])
-    return materialize_as_table(best.where(F.col("similarity") >= least))
 
 
 def _band_keys(sets: DataFrame, side: str, similarity: float) -> DataFrame:

@@ -184,14 +184,14 @@ def test_the_most_similar_set_equals_a_comparison_of_all_pairs(spark, threshold)
 
 def test_candidates_among_long_texts_grow_in_proportion(spark):
     chance, vocabulary = random.Random(5), [f"w{n}" for n in range(300)]
-    nothing_found = frame(spark, "probe_id bigint, at_least double", [])
 
     def candidates(count):
         drawn = [chance.sample(vocabulary, 18) for _ in range(count)]
         probes, targets = (
-            similarity._word_sets(frame(spark, "words array<string>", [(w[part],) for w in drawn]))
+            frame(spark, "words array<string>", [(words[part],) for words in drawn])
             for part in (slice(16), slice(2, 18))
         )
-        return similarity._long_text_candidates(probes, targets, nothing_found, 0.7, 13).count()
+        sides = similarity._as_side(probes, "probe"), similarity._as_side(targets, "target")
+        return similarity._candidates(*sides, 0.7).count()
 
     assert all(count <= candidates(count) <= 1.05 * count for count in (1000, 2000))
