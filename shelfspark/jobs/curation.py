@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfspark.jobs.loading import LoadReport
 from shelfspark.jobs.searches import SETTLING_TIME, load_search_hits
 from shelfspark.operators.catalog import Catalog, build_term_map, fingerprint
+from shelfspark.operators.common.lanes import lanes_for
 from shelfspark.operators.curation import curate_products, rescore_curated, scan_lookback
 from shelfspark.sources.layouts import CURATED_PRODUCTS, HIT_KEY, SEARCH_HITS
 from shelfspark.sources.tables import Table
@@ -138,7 +139,9 @@ def _merge(
             fingerprint(term_map).alias("rules"),
             F.from_json(F.lit(json.dumps(appends)), "map<string, bigint>").alias("appends"),
         )
-    rows = table.merge(curate_products(hits, term_map), HIT_KEY, nulls_match=nulls_match, logs=logs)
+    lanes = lanes_for(hits, table.buckets)
+    curated = curate_products(hits, term_map, lanes)
+    rows = table.merge(curated, HIT_KEY, nulls_match=nulls_match, rebalance=not lanes, logs=logs)
     log.info("merged %d rows into %s", rows, table.folder.path)
     return rows
 

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfspark.errors import MergeError
 from shelfspark.operators.common.columns import join_null_safe
-from shelfspark.scratch import broadcast_if_small, materialize_measured, total_bytes
+from shelfspark.scratch import broadcast_if_small, broadcast_limit, materialize_measured, total_bytes
+
+# What a row of a bitmap measures: its number and its 64 bits.
+_WORD_BYTES = 32
 
 
 def rows_beside(
@@ -22,7 +25,9 @@ def rows_beside(
 
     Matching shuffles only the keys. The target is then filtered by those that go or those that
     stay, whichever are fewer, so neither a small correction nor a rebuild of nearly everything
-    has to shuffle its payloads. Both sides are read twice, so pass stored rows.
+    has to shuffle its payloads. If the staying keys are the fewer but too many to broadcast, a
+    bitmap of them drops most overwritten rows before the join. Both sides are read twice, so pass
+    stored rows.
 
     Raises:
         MergeError: if two source rows match the same target row.
@@ -49,9 +54,26 @@ def rows_beside(
 
     size = min(found["going"], found["staying"])
     fewer, how = (goes, "left_anti") if size == found["going"] else (~goes, "left_semi")
+    limit = broadcast_limit(target.sparkSession)
+    if how == "left_semi" and size > limit >= _WORD_BYTES:
+        target = _possibly_among(target, stored_keys.where(fewer), keys, limit // _WORD_BYTES)
     staying = join_null_safe(target, broadcast_if_small(stored_keys.where(fewer), size), keys, how)
     if not found["repeated"]:
         return staying
     repeated = join_null_safe(source, stored_keys.where(is_repeated), keys)
     further_copies = repeated.withColumn("copies", F.explode(F.sequence(F.lit(2), "copies")))
     return staying.union(further_copies.select(*target.columns))
+
+
+def _possibly_among(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int
+) -> DataFrame:
+    """All rows with a key of ``wanted``, and those others whose hash falls on the same bit."""
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), words)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+    # The hash depends on the type, which a union with another table may have widened.
+    typed = wanted.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    bitmap = typed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.errors import SettingError
 from shelfspark.functions.text import normalize_term, split_categories
+from shelfspark.operators.common.lanes import Lanes
 from shelfspark.operators.common.ranking import first_per_key
 from shelfspark.operators.matching import keep_matches, score_matches
 from shelfspark.sources.layouts import CURATED_PRODUCTS, HIT_KEY
@@ -57,13 +58,21 @@ def project_curated(matches: DataFrame) -> DataFrame:
     ).select(*CURATED_PRODUCTS.columns)
 
 
-def curate_products(hits: DataFrame, term_map: DataFrame) -> DataFrame:
-    """The newest true match of each hit key.
+def newest_per_key(rows: DataFrame, lanes: Lanes | None = None) -> DataFrame:
+    """The newest version of each hit key. Given ``lanes``, the result is dealt to them."""
+    if lanes is None:
+        return first_per_key(rows, HIT_KEY, newest_first())
+    dealt = lanes.deal(rows).withColumn("_task", lanes.task())
+    return first_per_key(dealt, [*HIT_KEY, "_task"], newest_first()).drop("_task")
+
+
+def curate_products(hits: DataFrame, term_map: DataFrame, lanes: Lanes | None = None) -> DataFrame:
+    """The newest true match of each hit key, dealt to ``lanes`` if there are any.
 
     Matching comes first, so an older hit that passes wins over a newer one that fails. The key
     holds the term as it was searched, so ``Milk`` and ``milk`` stay apart.
     """
-    return project_curated(first_per_key(keep_matches(hits, term_map), HIT_KEY, newest_first()))
+    return project_curated(newest_per_key(keep_matches(hits, term_map), lanes))
 
 
 def rescore_curated(curated: DataFrame, term_map: DataFrame) -> DataFrame:

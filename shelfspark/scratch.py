@@ -76,10 +76,14 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, measured["size"])
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The measured size in bytes up to which rows may be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     """Mark ``rows`` for broadcast if their measured ``size`` in bytes allows it."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(rows) if size <= limit else rows
+    return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows
 
 
 def total_bytes(rows: DataFrame, where: Column | None = None) -> Column:

@@ -65,6 +65,9 @@ class Table:
     write and leaves the table unchanged. A write given a ``change`` name happens at most once.
 
     A new table with buckets takes their number from ``spark.shelfspark.storeBuckets``, for good.
+
+    A write shuffles its rows by slice. Pass ``rebalance=False`` for rows that are already dealt to
+    tasks in that way.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
@@ -75,7 +78,8 @@ class Table:
         if foreign := [name for name in self.folder.names() if not name.startswith(expected)]:
             raise SettingError(f"{path} is not a table of this kind: it holds {foreign[0]}")
         staging.finish_pending(self.folder)
-        self._levels = layout.levels(self._bucket_count() if layout.bucket_by else 1)
+        self.buckets = self._bucket_count() if layout.bucket_by else 1
+        self._levels = layout.levels(self.buckets)
         self._slice_mode = staging.REPLACE_BUCKETS if len(self._levels) > 1 else staging.REPLACE
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
@@ -120,13 +124,18 @@ class Table:
         return stored, [value for (value,) in found["partitions"]]
 
     def append(
-        self, rows: DataFrame, *, logs: Logs | None = None, change: str | None = None
+        self,
+        rows: DataFrame,
+        *,
+        rebalance: bool = True,
+        logs: Logs | None = None,
+        change: str | None = None,
     ) -> int:
         """Add rows, repeats included, and return their number."""
         if self.has_change(change):
             return 0
         with self._staged(logs, change) as stage:
-            written, slices = self._write(self._fit(rows), stage / staging.APPEND)
+            written, slices = self._write(self._fit(rows), stage / staging.APPEND, rebalance)
             if self.layout.logs_appends and slices:
                 folders = F.explode(F.lit(sorted({name.split("/")[0] for name in slices})))
                 appends = self.spark.range(0, 1, 1, 1).select(folders.alias("folder"))
@@ -163,6 +172,7 @@ class Table:
         keys: Sequence[str],
         *,
         nulls_match: bool = False,
+        rebalance: bool = True,
         logs: Logs | None = None,
         change: str | None = None,
     ) -> int:
@@ -173,10 +183,10 @@ class Table:
         determine the slice. Returns the number of source rows.
         """
         if self.is_new() or self.has_change(change):
-            return self.append(source, logs=logs, change=change)
+            return self.append(source, rebalance=rebalance, logs=logs, change=change)
         with self._staged(logs, change) as stage:
             new = stage / self._slice_mode
-            written, slices = self._write(self._fit(source), new)
+            written, slices = self._write(self._fit(source), new, rebalance)
             stored, incoming = (self._read_slices(side, slices) for side in (self.folder, new))
             self._write(rows_beside(stored, incoming, keys, nulls_match=nulls_match), new)
         return written
@@ -272,16 +282,19 @@ class Table:
     def _fit(self, rows: DataFrame) -> DataFrame:
         return fail_on_problem(conform_table(rows, self.layout.schema))
 
-    def _write(self, fitted: DataFrame, target: Folder) -> tuple[int, list[str]]:
+    def _write(
+        self, fitted: DataFrame, target: Folder, rebalance: bool = True
+    ) -> tuple[int, list[str]]:
         """Add rows to a staged folder, and return their number and their slices."""
         columns = [level.column for level in self._levels]
         slices = F.collect_set(self._slice(stored=True)).alias("slices")
         written = Observation()
-        # Rebalancing joins small slices into one task and spreads a large one over many.
+        rows = fitted.withColumns({level.column: level.value() for level in self._levels})
+        if rebalance:
+            # Rebalancing joins small slices into one task and spreads a large one over many.
+            rows = rows.hint("rebalance", *columns)
         (
-            fitted.withColumns({level.column: level.value() for level in self._levels})
-            .hint("rebalance", *columns)
-            .observe(written, F.count("*").alias("rows"), slices)
+            rows.observe(written, F.count("*").alias("rows"), slices)
             .sortWithinPartitions(*columns, *self.layout.cluster_by)
             .write.format(self.layout.file_format)
             .options(**(JSON_OPTIONS if self.layout.file_format == "json" else {}))
