@@ -13,6 +13,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 from shelfspark.errors import SettingError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
 BROADCAST_SETTING = "spark.shelfspark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -38,6 +39,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def parquet_options(spark: SparkSession) -> dict[str, str]:
+    """Zstandard, which suits JSON payloads, unless the session has chosen a codec."""
+    return {"compression": spark.conf.get(CODEC_SETTING, "zstd")}
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     shared_folder(rows.sparkSession)

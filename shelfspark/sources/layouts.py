@@ -16,6 +16,7 @@ LISTING_KEY = ("snapshot_date", "retailer", "zipcode", "term", "product_url")
 REQUEST_KEY = ("retailer", "zipcode", "request_date")
 
 _STORE = ("location_id",)
+_PRODUCT = ("product_id",)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -52,6 +53,8 @@ class Layout:
         bucket_by: columns whose hash splits each partition into folders of its own, so that a
             change to some stores leaves the others alone.
         logs_appends: whether each append notes the partitions that it adds to.
+        alike_by: columns in which rows with much the same content agree. Such rows are shuffled
+            side by side, where they compress best.
     """
 
     ddl: str
@@ -60,6 +63,7 @@ class Layout:
     file_format: str = "parquet"
     bucket_by: tuple[str, ...] = ()
     logs_appends: bool = False
+    alike_by: tuple[str, ...] = ()
 
     @functools.cached_property
     def schema(self) -> StructType:
@@ -82,7 +86,7 @@ def day_of(instant: str, column: str) -> Partitioning:
     return Partitioning(column, derive=lambda: utc_date(instant))
 
 
-SEARCH_HITS = Layout(schemas.SEARCH_HITS, cluster_by=HIT_KEY[1:], logs_appends=True)
+SEARCH_HITS = Layout(schemas.SEARCH_HITS, HIT_KEY[1:], logs_appends=True, alike_by=_PRODUCT)
 
 STREAMED_HITS = Layout(
     f"response_id bigint not null, hit_pos int not null, {schemas.SEARCH_HITS}",
@@ -101,6 +105,7 @@ CURATED_PRODUCTS = Layout(
     """,
     cluster_by=HIT_KEY[1:],
     bucket_by=_STORE,
+    alike_by=_PRODUCT,
 )
 
 QUARANTINED_PRODUCTS = Layout(f"{CURATED_PRODUCTS.ddl}, decided_by string", cluster_by=HIT_KEY[1:])

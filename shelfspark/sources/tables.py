@@ -22,7 +22,7 @@ from shelfspark.errors import SettingError, UnfinishedChangeError
 from shelfspark.operators.common.columns import join_null_safe
 from shelfspark.operators.common.conform import conform_table, fail_on_problem
 from shelfspark.operators.common.upsert import rows_beside
-from shelfspark.scratch import broadcast_if_small, materialize_measured, total_bytes
+from shelfspark.scratch import broadcast_if_small, materialize_measured, parquet_options, total_bytes
 from shelfspark.sources import staging
 from shelfspark.sources.files import JSON_OPTIONS
 from shelfspark.sources.folders import Folder
@@ -282,6 +282,14 @@ class Table:
     def _fit(self, rows: DataFrame) -> DataFrame:
         return fail_on_problem(conform_table(rows, self.layout.schema))
 
+    def _by_slice(self, rows: DataFrame) -> DataFrame:
+        """Join small slices into one task, and spread a large one over many."""
+        if self.layout.alike_by:
+            rows = rows.sortWithinPartitions(*self.layout.alike_by)
+        # Spark drops a sort that comes directly before a rebalance; the new column lies between.
+        named = rows.withColumn("_slice", self._slice(stored=True))
+        return named.hint("rebalance", "_slice").drop("_slice")
+
     def _write(
         self, fitted: DataFrame, target: Folder, rebalance: bool = True
     ) -> tuple[int, list[str]]:
@@ -291,13 +299,13 @@ class Table:
         written = Observation()
         rows = fitted.withColumns({level.column: level.value() for level in self._levels})
         if rebalance:
-            # Rebalancing joins small slices into one task and spreads a large one over many.
-            rows = rows.hint("rebalance", *columns)
+            rows = self._by_slice(rows)
+        is_json = self.layout.file_format == "json"
         (
             rows.observe(written, F.count("*").alias("rows"), slices)
             .sortWithinPartitions(*columns, *self.layout.cluster_by)
             .write.format(self.layout.file_format)
-            .options(**(JSON_OPTIONS if self.layout.file_format == "json" else {}))
+            .options(**(JSON_OPTIONS if is_json else parquet_options(self.spark)))
             .partitionBy(columns)
             .save(target.path, mode="append")
         )

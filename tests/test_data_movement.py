@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from shelfspark.operators.common import upsert
 from shelfspark.operators.common.columns import join_null_safe
 from shelfspark.operators.common.lanes import LANE_ROWS_SETTING, lanes_for
 from shelfspark.operators.curation import curate_products
-from shelfspark.scratch import BROADCAST_SETTING
-from shelfspark.sources.layouts import CURATED_PRODUCTS
-from shelfspark.sources.tables import read_table
+from shelfspark.scratch import BROADCAST_SETTING, CODEC_SETTING
+from shelfspark.sources.layouts import CURATED_PRODUCTS, SEARCH_HITS
+from shelfspark.sources.tables import Table, read_table
 from tests.builders import at, catalog, data_files, day, hit, hits, values
 
 
@@ -107,3 +108,20 @@ def test_overwritten_rows_skip_a_join_whose_keys_fit_no_broadcast(spark, configu
     staying = upsert.rows_beside(stored, spark.range(200, 5000), ["id"])
     assert values(staying, "id") == [None, *range(1, 200)]
     assert joined[0] < 500
+
+
+def test_raw_hits_are_shuffled_by_product_and_stored_by_store(spark, tmp_path, write_plans):
+    table = Table(spark, tmp_path, SEARCH_HITS)
+    table.append(hits(spark, hit(location_id="2"), hit(location_id="1", product_id="002")))
+    _, before_shuffle = write_plans[0].split("Exchange")
+    assert "Sort [product_id" in before_shuffle
+    assert [row.location_id for row in table.read().collect()] == ["1", "2"]
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "ZSTD"), ("gzip", "GZIP")])
+def test_tables_use_zstandard_unless_told_otherwise(spark, tmp_path, configure, chosen, used):
+    if chosen:
+        configure(CODEC_SETTING, chosen)
+    Table(spark, tmp_path, SEARCH_HITS).append(hits(spark, hit()))
+    (file,) = tmp_path.glob("*=*/part-*")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == used
