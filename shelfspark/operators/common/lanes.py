@@ -27,7 +27,8 @@ class Lanes:
 
     def task(self) -> Column:
         """A row's task. Grouping dealt rows by this and further keys takes no shuffle."""
-        day = F.coalesce(F.unix_date("snapshot_date"), F.lit(0)).cast("bigint")
+        date = F.col("snapshot_date").try_cast("date")
+        day = F.coalesce(F.unix_date(date), F.lit(0)).cast("bigint")
         lane = day * self.per_day + F.pmod(F.xxhash64("location_id"), self.per_day)
         return F.pmod(lane, self.tasks).cast("int")
 

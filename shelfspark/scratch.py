@@ -61,6 +61,14 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_compressed(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows with payloads, which a checkpoint keeps uncompressed."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "payloads")
+    rows.write.options(**parquet_options(spark)).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measured(
     rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

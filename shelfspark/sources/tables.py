@@ -21,8 +21,15 @@ from pyspark.sql.types import StructType
 from shelfspark.errors import SettingError, UnfinishedChangeError
 from shelfspark.operators.common.columns import join_null_safe
 from shelfspark.operators.common.conform import conform_table, fail_on_problem
+from shelfspark.operators.common.lanes import Lanes, lanes_for
 from shelfspark.operators.common.upsert import rows_beside
-from shelfspark.scratch import broadcast_if_small, materialize_measured, parquet_options, total_bytes
+from shelfspark.scratch import (
+    broadcast_if_small,
+    materialize_compressed,
+    materialize_measured,
+    parquet_options,
+    total_bytes,
+)
 from shelfspark.sources import staging
 from shelfspark.sources.files import JSON_OPTIONS
 from shelfspark.sources.folders import Folder
@@ -240,6 +247,27 @@ class Table:
         with self._staged(None, change) as stage:
             return self._write(self._fit(combined), stage / self._slice_mode)[0]
 
+    def fold_in_lanes(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, Lanes | None], DataFrame],
+        *,
+        change: str | None = None,
+    ) -> int:
+        """:meth:`fold` for hits with their payloads, in a table by day and store.
+
+        ``combine`` deals its rows to the lanes that it is given, and they are written from there.
+        """
+        if self.has_change(change):
+            return 0
+        slices = F.collect_set(self._slice())
+        rows, found = materialize_measured(self._fit(rows), materialize_compressed, slices=slices)
+        both = self._read_slices(self.folder, found["slices"]).unionByName(rows)
+        lanes = lanes_for(both, self.buckets)
+        combined = self._fit(combine(both, lanes))
+        with self._staged(None, change) as stage:
+            return self._write(combined, stage / self._slice_mode, rebalance=not lanes)[0]
+
     def _bucket_count(self) -> int:
         marks = self.folder / staging.META / "buckets"
         if not marks.names():

@@ -6,11 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.operators.catalog import Catalog, build_term_map
 from shelfspark.operators.common.columns import with_costly_column
-from shelfspark.operators.common.ranking import first_per_key
 from shelfspark.operators.coverage import coverage_status
-from shelfspark.operators.curation import newest_first, project_curated
+from shelfspark.operators.curation import newest_per_key, project_curated
 from shelfspark.operators.matching import is_match, keep_matches, score_matches
-from shelfspark.sources.layouts import CURATED_PRODUCTS, HIT_KEY, TERM_COVERAGE
+from shelfspark.sources.layouts import CURATED_PRODUCTS, TERM_COVERAGE
 from shelfspark.sources.tables import Table
 from shelfspark.streaming.runner import StreamOptions, for_each_batch, for_each_result
 
@@ -28,7 +27,7 @@ def stream_curate(
     table = Table(hits.sparkSession, table_path, CURATED_PRODUCTS)
 
     def upsert(batch: DataFrame, name: str) -> None:
-        table.fold(batch, lambda rows: first_per_key(rows, HIT_KEY, newest_first()), change=name)
+        table.fold_in_lanes(batch, newest_per_key, change=name)
 
     return for_each_batch(matches, upsert, options)
 

@@ -16,6 +16,8 @@ from shelfspark.operators.curation import curate_products
 from shelfspark.scratch import BROADCAST_SETTING, CODEC_SETTING
 from shelfspark.sources.layouts import CURATED_PRODUCTS, SEARCH_HITS
 from shelfspark.sources.tables import Table, read_table
+from shelfspark.streaming.curation import stream_curate
+from shelfspark.streaming.runner import StreamOptions, read_stream
 from tests.builders import at, catalog, data_files, day, hit, hits, values
 
 
@@ -125,3 +127,15 @@ def test_tables_use_zstandard_unless_told_otherwise(spark, tmp_path, configure,
     Table(spark, tmp_path, SEARCH_HITS).append(hits(spark, hit()))
     (file,) = tmp_path.glob("*=*/part-*")
     assert pq.read_metadata(file).row_group(0).column(0).compression == used
+
+
+def test_a_stream_batch_is_shuffled_once_and_not_checkpointed(spark, tmp_path, milk, write_plans):
+    landing, table = str(tmp_path / "landing"), tmp_path / "table"
+    no_match = [hit(description="Soap")]
+    for batch in (no_match, versions([7]), versions([6, 9]), no_match, versions([8])):
+        hits(spark, *batch).coalesce(1).write.parquet(landing, mode="append")
+    arriving = read_stream(spark, "search_hits", landing, files_per_batch=1)
+    stream_curate(arriving, milk, table, StreamOptions(tmp_path / "position")).awaitTermination()
+    assert values(read_table(spark, table, CURATED_PRODUCTS), "price") == [9.0] * 120
+    assert [shuffles(write_plans[batch]) for batch in (1, 2, 4)] == [1, 1, 1]
+    assert not any("ExistingRDD" in plan for plan in write_plans)
