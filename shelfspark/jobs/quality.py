@@ -13,6 +13,7 @@ from shelfspark.errors import CatalogError, SettingError
 from shelfspark.jobs.loading import log_rows
 from shelfspark.models.match_judge import MatchJudge, area_under_curve, split_by_time
 from shelfspark.operators.catalog import Catalog, build_term_map
+from shelfspark.operators.common.lanes import STORE_DAY, lanes_for
 from shelfspark.operators.coverage import (
     coverage_report,
     coverage_summary,
@@ -76,7 +77,9 @@ def verify_curated(hits: DataFrame, catalog: Catalog, curated: DataFrame) -> Dat
     Raises:
         CatalogError: if the catalog or a rule in force is invalid.
     """
-    problems = materialize(compare_curated(curated, curate_products(hits, build_term_map(catalog))))
+    term_map = build_term_map(catalog)
+    lanes = lanes_for(hits.select(*STORE_DAY).union(curated.select(*STORE_DAY)))
+    problems = materialize(compare_curated(curated, curate_products(hits, term_map, lanes), lanes))
     log_rows(logging.WARNING, "{count} keys are {problem}", problems.groupBy("problem").count())
     return problems
 

@@ -16,6 +16,7 @@ from shelfspark.errors import SettingError
 
 LANE_ROWS_SETTING = "spark.shelfspark.laneRows"
 DEFAULT_LANE_ROWS = 100_000
+STORE_DAY = ("snapshot_date", "location_id")
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ def lanes_for(rows: DataFrame, buckets: int = 1) -> Lanes | None:
     if limit < 1:
         raise SettingError(f"{LANE_ROWS_SETTING} must be 1 or more")
     total, largest_day, largest_store = (
-        rows.groupBy("snapshot_date", "location_id")
+        rows.groupBy(*STORE_DAY)
         .count()
         .groupBy("snapshot_date")
         .agg(F.sum("count").alias("day"), F.max("count").alias("store"))

@@ -85,17 +85,22 @@ def rescore_curated(curated: DataFrame, term_map: DataFrame) -> DataFrame:
     return score_matches(texts, term_map, "left").select("row.*", reason.alias("reason"))
 
 
-def compare_curated(stored: DataFrame, expected: DataFrame) -> DataFrame:
+def compare_curated(
+    stored: DataFrame, expected: DataFrame, lanes: Lanes | None = None
+) -> DataFrame:
     """The keys on which a stored curated table departs from the expected rows. Null equals null.
 
     ``problem`` is the first that applies of ``missing``, ``obsolete``, ``repeated`` and
-    ``outdated``. Only the last has ``changed_columns``.
+    ``outdated``. Only the last has ``changed_columns``. The two sides meet in ``lanes``, if given.
     """
     names = sorted(set(CURATED_PRODUCTS.columns) - set(HIT_KEY))
     have, want = F.col("have"), F.col("want")
     sides = stored.select(*HIT_KEY, F.struct(*names).alias("have")).unionByName(
         expected.select(*HIT_KEY, F.struct(*names).alias("want")), allowMissingColumns=True
     )
+    keys = list(HIT_KEY)
+    if lanes:
+        sides, keys = lanes.deal(sides), [*keys, lanes.task()]
     problem = (
         F.when(have.isNull(), "missing")
         .when(want.isNull(), "obsolete")
@@ -106,7 +111,7 @@ def compare_curated(stored: DataFrame, expected: DataFrame) -> DataFrame:
     changed = (F.when(is_outdated & ~have[name].eqNullSafe(want[name]), name) for name in names)
     either = (F.any_value(side, True).alias(side) for side in ("have", "want"))
     return (
-        sides.groupBy(*HIT_KEY)
+        sides.groupBy(*keys)
         .agg(F.count("have").alias("stored_rows"), *either)
         .withColumn("problem", problem)
         .where(F.col("problem").isNotNull())

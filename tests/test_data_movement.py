@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelfspark.jobs import quality
 from shelfspark.jobs.curation import curate
 from shelfspark.operators.catalog import build_term_map
 from shelfspark.operators.common import upsert
 from shelfspark.operators.common.columns import join_null_safe
 from shelfspark.operators.common.lanes import LANE_ROWS_SETTING, lanes_for
 from shelfspark.operators.curation import curate_products
-from shelfspark.scratch import BROADCAST_SETTING, CODEC_SETTING
+from shelfspark.scratch import BROADCAST_SETTING, CODEC_SETTING, materialize
 from shelfspark.sources.layouts import CURATED_PRODUCTS, SEARCH_HITS
 from shelfspark.sources.tables import Table, read_table
 from shelfspark.streaming.curation import stream_curate
@@ -139,3 +140,22 @@ def test_a_stream_batch_is_shuffled_once_and_not_checkpointed(spark, tmp_path, m
     assert values(read_table(spark, table, CURATED_PRODUCTS), "price") == [9.0] * 120
     assert [shuffles(write_plans[batch]) for batch in (1, 2, 4)] == [1, 1, 1]
     assert not any("ExistingRDD" in plan for plan in write_plans)
+
+
+def test_verification_does_not_scatter_payloads_by_key(spark, tmp_path, milk, monkeypatch):
+    def watched(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    plans = []
+    monkeypatch.setattr(quality, "materialize", watched)
+    curate(hits(spark, *versions(), hit(brand="Acme"), hit(product_id="gone")), milk, tmp_path)
+    raw = hits(spark, *versions(), hit(upc="Acme"), hit(product_id="new"))
+    found = quality.verify_curated(raw, milk, read_table(spark, tmp_path, CURATED_PRODUCTS))
+    assert values(found, "product_id", "problem", "changed_columns") == [
+        ("001", "outdated", ["brand", "upc"]),
+        ("gone", "obsolete", []),
+        ("new", "missing", []),
+    ]
+    assert "hashpartitioning" not in plans[0]
+    assert shuffles(plans[0]) == plans[0].count("Sort [product_id") == 2
