@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfspark.errors import MergeError
 from shelfspark.operators.common.columns import join_null_safe
-from shelfspark.scratch import broadcast_if_small, broadcast_limit, materialize_measured, total_bytes
+from shelfspark.scratch import (
+    broadcast_if_small,
+    broadcast_limit,
+    materialize_measured,
+    total_bytes,
+)
 
 # What a row of a bitmap measures: its number and its 64 bits.
 _WORD_BYTES = 32
