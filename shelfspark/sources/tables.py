quarantine_false_positives: stop reshuffling whole curated rows

Symptom: Publishing shuffled every curated row, payload included, only to write it. With too many reviews for a broadcast, the rows were also shuffled for a join once per target table.
Evidence: On 0.07 GB of input, 350 MB of shuffle were written and read, 105 MB of them for the published write and 196 MB for deriving the curated rows.
Fix: Split the rows by the failed cases alone, keep that join's result if it had to shuffle, and write published rows from the tasks that hold them unless a task would leave over 100 files.
Effect: at 1 GB of input CPU 1014 -> 1036 s, shuffle 6.36 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.87 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 755 -> 621 MB; at 6 GB of input CPU 3490 -> 3302 s, shuffle 38.10 -> 24.09 GB, spill 0.33 -> 0.15 GB, read 4.40 -> 5.11 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 1829 -> 940 MB; with hot keys, at 1 GB of input CPU 950 -> 837 s, shuffle 5.57 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.84 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 688 -> 520 MB.

@@ -38,6 +38,8 @@ from shelfspark.sources.layouts import Layout
 BUCKETS_SETTING = "spark.shelfspark.storeBuckets"
 # Without the setting, a new table gets one bucket for every so many cores of the cluster.
 _CORES_PER_BUCKET = 8
+# A task writes a file for each slice that it has rows of. Beyond so many, a shuffle is due.
+_FILES_PER_TASK = 100
 
 # Side records by name, such as rejected rows, that are published together with a write.
 Logs = Mapping[str, DataFrame]
@@ -74,7 +76,7 @@ class Table:
     A new table with buckets takes their number from ``spark.shelfspark.storeBuckets``, for good.
 
     A write shuffles its rows by slice. Pass ``rebalance=False`` for rows that are already dealt to
-    tasks in that way.
+    tasks in that way, or of which each task holds few slices; see :meth:`is_scattered`.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
@@ -130,6 +132,11 @@ class Table:
         stored, found = materialize_measured(rows, partitions=partitions)
         return stored, [value for (value,) in found["partitions"]]
 
+    def is_scattered(self, rows: DataFrame) -> bool:
+        """Whether some task holds ``rows`` of too many slices to write them without a shuffle."""
+        files = rows.select(F.spark_partition_id().alias("task"), self._slice()).distinct()
+        return not files.groupBy("task").count().where(F.col("count") > _FILES_PER_TASK).isEmpty()
+
     def append(
         self,
         rows: DataFrame,
@@ -154,6 +161,7 @@ class Table:
         rows: DataFrame,
         partitions: Iterable[Any] = (),
         *,
+        rebalance: bool = True,
         logs: Logs | None = None,
         change: str | None = None,
     ) -> int:
@@ -164,14 +172,14 @@ class Table:
         if self.has_change(change):
             return 0
         with self._staged(logs, change) as stage:
-            written, _ = self._write(self._fit(rows), stage / staging.REPLACE)
+            written, _ = self._write(self._fit(rows), stage / staging.REPLACE, rebalance)
             for value in partitions:
                 (stage / staging.REPLACE / self._levels[0].folder_name(value)).create()
         return written
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> int:
         """Make ``rows`` the content of the whole table, and return their number."""
-        return self.replace(rows, self.partitions())
+        return self.replace(rows, self.partitions(), rebalance=rebalance)
 
     def merge(
         self,

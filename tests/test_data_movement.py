@@ -19,7 +19,7 @@ from shelfspark.sources.layouts import CURATED_PRODUCTS, SEARCH_HITS
 from shelfspark.sources.tables import Table, read_table
 from shelfspark.streaming.curation import stream_curate
 from shelfspark.streaming.runner import StreamOptions, read_stream
-from tests.builders import at, catalog, data_files, day, hit, hits, values
+from tests.builders import at, catalog, data_files, day, frame, hit, hits, values
 
 
 @pytest.fixture
@@ -159,3 +159,53 @@ def test_verification_does_not_scatter_payloads_by_key(spark, tmp_path, milk, mo
     ]
     assert "hashpartitioning" not in plans[0]
     assert shuffles(plans[0]) == plans[0].count("Sort [product_id") == 2
+
+
+def sorted_out(spark, folder, *rows):
+    """Publish curated rows, held by one task, after made-up reviews of three descriptions."""
+    reviews = [("Acme Milk", "PASS"), ("Milk Soap", "FAIL"), ("", "FAIL")]
+    labels = [(n, "milk", text, "Dairy", label, at(1)) for n, (text, label) in enumerate(reviews)]
+    return quality.quarantine_false_positives(
+        materialize(frame(spark, CURATED_PRODUCTS.ddl, rows).coalesce(1)),
+        frame(spark, "match_labels", labels),
+        frame(spark, "judge_calls", []),
+        folder / "published",
+        folder / "quarantine",
+    )
+
+
+def test_published_rows_are_written_without_a_shuffle(spark, tmp_path, write_plans):
+    assert sorted_out(spark, tmp_path, *versions([6])).count() == 120
+    assert [shuffles(plan) for plan in write_plans] == [0, 1]
+
+
+def test_reviews_that_fit_no_broadcast_are_joined_once(spark, tmp_path, write_plans, as_if_large):
+    assert sorted_out(spark, tmp_path, *versions([6])).count() == 120
+    assert ["Join" in plan for plan in write_plans] == [False, False]
+
+
+def test_rows_scattered_over_many_dates_are_gathered_first(spark, tmp_path, write_plans):
+    rows = [hit(snapshot_date=day(number)) for number in range(101)]
+    assert sorted_out(spark, tmp_path, *rows).count() == 101
+    assert shuffles(write_plans[0]) == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10_000])
+def test_odd_rows_are_sorted_out_like_any_other(spark, tmp_path, configure, broadcast_bytes):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    found = sorted_out(
+        spark,
+        tmp_path,
+        *[hit(), hit(product_id="002", description="Milk Soap")] * 2,
+        hit(product_id=None, snapshot_date=None, location_id=None),
+        hit(product_id="003", description=None),
+        hit(product_id="004", description="Milk Soap", search_term=None),
+    )
+    assert values(found, "product_id", "description", "label", "destination") == [
+        (None, "Acme Milk", "PASS", "published"),
+        *[("001", "Acme Milk", "PASS", "published")] * 2,
+        *[("002", "Milk Soap", "FAIL", "quarantine")] * 2,
+        ("003", None, "FAIL", "quarantine"),
+        ("004", "Milk Soap", None, "published"),
+    ]
+    assert sorted_out(spark, tmp_path).isEmpty()
