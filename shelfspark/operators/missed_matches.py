missed_matches: fold a product's days into one row before matching

Symptom: Each day's hit was shuffled with its texts, multiplied by the terms that it fits, and shuffled twice more before the products already returned were dropped.
Evidence: On 0.06 GB of input, 199 MB of shuffle were written and read: 62 MB for a distinct that removed 7 % of the rows, and 64 and 55 MB for the two groupings.
Fix: Keep one row with a set of dates per store, search, product and text, and drop returned products before a single grouping that reuses that join's shuffle. Deal the distinct texts to all shuffle partitions, so that matching stays parallel.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 494 -> 476 s, shuffle 2.36 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.13 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 555 -> 164 MB; at 6 GB of input CPU 2782 -> 1443 s, shuffle 15.49 -> 4.38 GB, spill 0.07 -> 0.00 GB, read 3.72 -> 0.80 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 1413 -> 344 MB; with hot keys, at 1 GB of input CPU 895 -> 580 s, shuffle 2.43 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.15 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 522 -> 168 MB.

@@ -23,23 +23,28 @@ def missed_matches(hits: DataFrame, term_map: DataFrame) -> DataFrame:
     had this ``description``. ``term_collected`` says whether the term has any hit at that store,
     which tells a weak search from one that was never run.
     """
-    sightings = with_term(hits).select(*_SEARCH, "product_id", "snapshot_date", *_TEXT)
-    sightings = materialize_as_table(sightings.distinct())
+    sightings = materialize_as_table(_sightings(hits))
     identified = sightings.where(F.col("product_id").isNotNull())
-    fitting = as_lookup(fitting_terms(identified.select(*_TEXT).distinct(), term_map))
-    returned = identified.select(*_SEARCH, "product_id").distinct()
+    # Texts are small but costly to match, so by their size Spark would give them too few tasks.
+    tasks = int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = identified.select(*_TEXT).distinct().repartition(tasks, "description")
+    fitting = as_lookup(fitting_terms(texts, term_map))
+    returned = identified.select(*_SEARCH, "product_id")
     collected = sightings.select(*_SEARCH, F.lit(True).alias("term_collected")).distinct()
+
+    days = F.size(F.array_distinct(F.flatten(F.collect_set("dates"))))
+    last_date = F.array_max("dates")
+    newest_text = F.struct(-F.unix_date(last_date), F.isnull("description"), "description")
     return (
         join_null_safe(identified.drop("term"), fitting, _TEXT)
-        .groupBy(*_SEARCH, "product_id", "snapshot_date")
-        .agg(F.min("description").alias("description"))
+        # The shuffle for this join also serves the grouping.
+        .join(returned, returned.columns, "left_anti")
         .groupBy(*_SEARCH, "product_id")
         .agg(
-            F.count("*").alias("days_seen"),
-            F.max("snapshot_date").alias("last_seen"),
-            F.max_by("description", "snapshot_date").alias("description"),
+            (days + F.bool_or("undated").cast("bigint")).alias("days_seen"),
+            F.max(last_date).alias("last_seen"),
+            F.min(F.when(last_date.isNotNull(), newest_text))["description"].alias("description"),
         )
-        .join(returned, returned.columns, "left_anti")
         .join(as_lookup(collected), _SEARCH, "left")
         .fillna(False)
     )
@@ -62,6 +67,18 @@ def fitting_terms(texts: DataFrame, term_map: DataFrame) -> DataFrame:
     return matches.select(*_TEXT, "term")
 
 
+def _sightings(hits: DataFrame) -> DataFrame:
+    """The distinct ``dates`` on which a search returned a product with the same text.
+
+    ``undated`` says that it also did so without a date, which counts as one more day.
+    """
+    by_sighting = with_term(hits).groupBy(*_TEXT, "product_id", *_SEARCH)
+    return by_sighting.agg(
+        F.collect_set("snapshot_date").alias("dates"),
+        F.bool_or(F.isnull("snapshot_date")).alias("undated"),
+    )
+
+
 def _clues(term_map: DataFrame) -> DataFrame:
     """For each term, pieces of words of which every true match has one in the named ``field``."""
     needed = {

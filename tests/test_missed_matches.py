@@ -2,9 +2,11 @@
 
 import itertools
 
+from shelfspark.operators import missed_matches as missed
 from shelfspark.operators.catalog import build_term_map
 from shelfspark.operators.matching import keep_matches
 from shelfspark.operators.missed_matches import fitting_terms, missed_matches
+from shelfspark.scratch import materialize_as_table
 from tests.builders import catalog, day, frame, hit, hits, values
 
 
@@ -28,6 +30,53 @@ def test_a_product_is_missed_only_where_the_term_never_returned_it(spark):
     ]
 
 
+def test_undated_and_repeated_hits_and_null_stores_and_texts_count(spark):
+    under_tea = {"search_term": "tea", "description": "Milk Tea"}
+    raw = hits(
+        spark,
+        *[hit(**under_tea), hit(**under_tea, snapshot_date=None)] * 2,
+        hit(search_term="chai", description="Chai", snapshot_date=None),
+        hit(search_term="chai", description=None),
+        hit(**under_tea, product_id="002", snapshot_date=None),
+        hit(**under_tea, product_id="003"),
+        hit(search_term=None, description=None, product_id="003", snapshot_date=day(2)),
+        hit(location_id=None),
+    )
+    no_soap = build_term_map(catalog(spark, {"milk": {"strategy": "none_of", "none_of": ["soap"]}}))
+    found = missed_matches(raw, no_soap)
+    assert values(found, *found.columns) == [
+        (None, "milk", "001", 1, day(1), "Acme Milk", False),
+        ("007", "milk", "001", 2, day(1), "Milk Tea", False),
+        ("007", "milk", "002", 1, None, None, False),
+        ("007", "milk", "003", 2, day(2), None, False),
+    ]
+    assert missed_matches(hits(spark), no_soap).isEmpty()
+
+
+def test_the_days_of_a_sighting_are_shuffled_as_one_row(spark, monkeypatch, as_if_large):
+    def watched(rows):
+        stored.append(rows.count())
+        return materialize_as_table(rows)
+
+    stored = []
+    monkeypatch.setattr(missed, "materialize_as_table", watched)
+    raw = hits(spark, *(hit(search_term="tea", snapshot_date=day(n)) for n in range(1, 21)))
+    found = missed_matches(raw, build_term_map(catalog(spark, {"milk": {}})))
+    assert values(found, "days_seen", "last_seen") == [(20, day(20))]
+    assert stored == [1]
+
+
+def test_few_texts_are_still_matched_by_all_tasks(spark, monkeypatch):
+    def watched(texts, term_map):
+        tasks.append(texts.rdd.getNumPartitions())
+        return fitting_terms(texts, term_map)
+
+    tasks = []
+    monkeypatch.setattr(missed, "fitting_terms", watched)
+    missed_matches(hits(spark, hit()), build_term_map(catalog(spark, {"milk": {}})))
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
 def test_looking_terms_up_by_clues_equals_trying_them_all(spark):
     rules = {
         "2% milk": {},
