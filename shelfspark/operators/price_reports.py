term_price_summary: work out all figures of a market in one grouping

Symptom: Two distinct counts tripled the offers before their shuffle, and the median and its join moved them several times more, however few offers a day, city and term had.
Evidence: On 0.06 GB of input, 233 MB of shuffle were written and 247 MB read in 17 exchanges. The distinct counts wrote 74 MB, and deriving the curated rows 86 MB.
Fix: Count the offers of each day, city and term. Groups of up to 10,000 are shuffled once and summarized in one aggregate; larger ones stay spread over many tasks, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 685 -> 400 s, shuffle 2.48 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 2152 -> 1217 s, shuffle 15.46 -> 7.63 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.15 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 608 -> 386 s, shuffle 2.16 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -10,11 +10,13 @@ from shelfspark.operators.common.medians import exact_medians
 from shelfspark.operators.common.ranking import first_per_key, top_per_key
 from shelfspark.operators.curation import with_term
 from shelfspark.operators.price_series import priced
-from shelfspark.scratch import materialize
+from shelfspark.scratch import as_lookup, materialize
 from shelfspark.sources.layouts import HIT_KEY
 
 # A term on one day in one city.
 MARKET = ("snapshot_date", "city", "term")
+# The most offers of one market that a task holds in memory together.
+GATHERED_OFFERS = 10_000
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
@@ -30,9 +32,39 @@ def with_store(rows: DataFrame, stores: DataFrame, attribute: str) -> DataFrame:
 
 
 def term_price_summary(curated: DataFrame, stores: DataFrame) -> DataFrame:
-    """The number, range, exact median and mean of each term's prices, per day and city."""
+    """The number, range, exact median and mean of each term's prices, per day and city.
+
+    A market's offers are shuffled once, to one task, unless they are too many for that.
+    """
     located = with_store(offers(curated), stores, "city")
     located = materialize(located.select(*MARKET, "location_id", "product_id", "price"))
+    sizes = located.groupBy(*MARKET).count()
+    crowded = as_lookup(sizes.where(F.col("count") > GATHERED_OFFERS).select(*MARKET))
+    small = join_null_safe(located, crowded, MARKET, "left_anti")
+    large = join_null_safe(located, crowded, MARKET, "left_semi")
+    return _gathered_summary(small).unionByName(_spread_summary(large))
+
+
+def _gathered_summary(located: DataFrame) -> DataFrame:
+    """Summarize markets whose offers fit in memory."""
+    # The built-in median gives the same, but takes longer over many small groups.
+    prices, count = F.sort_array(F.collect_list("price")), F.count("*")
+    lower, upper = prices[F.floor((count - 1) / 2)], prices[F.floor(count / 2)]
+    # Partial aggregates would hold nearly every offer, and be larger to shuffle than the rows.
+    by_market = located.repartition(*MARKET).groupBy(*MARKET)
+    return by_market.agg(
+        count.alias("offers"),
+        F.size(F.collect_set("location_id")).cast("bigint").alias("stores"),
+        F.size(F.collect_set("product_id")).cast("bigint").alias("products"),
+        F.min("price").alias("min_price"),
+        ((lower + upper) / 2).alias("median_price"),
+        F.avg("price").alias("mean_price"),
+        F.max("price").alias("max_price"),
+    )
+
+
+def _spread_summary(located: DataFrame) -> DataFrame:
+    """Summarize markets of any size, each spread over many tasks."""
     summary = located.groupBy(*MARKET).agg(
         F.count("*").alias("offers"),
         F.count_distinct("location_id").alias("stores"),
